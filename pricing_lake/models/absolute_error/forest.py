@@ -1,0 +1,157 @@
+"""A forest of fully grown trees with absolute-error splits and median leaves.
+
+Such a forest is larger than its training data, so it is grown and kept on the cluster, after
+Panda et al., "PLANET" (2009):
+
+1. A tree's *trunk*, the nodes with too many rows for one task, is grown level by level. Each
+   level is one pass that counts rows per node, price class and candidate split.
+2. The rows under each tip of a trunk are shuffled to one task, which grows that *subtree* to the
+   end with exact costs. The subtrees are stored as a table.
+3. To score, rows go down the trunks, meet their subtrees in a shuffle, and are averaged by key.
+
+Trunks travel with the tasks, so trees are handled in waves whose trunks have a bounded size.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricing_lake.models.absolute_error import trunks as passes
+from pricing_lake.models.absolute_error.splitting import Splitter
+from pricing_lake.models.learners import FEATURE_SHARE, MIN_LEAF_ROWS, MODEL_SEED
+from pricing_lake.models.preparation import Preparation
+from pricing_lake.models.price_model import Columns, PriceModel, prepare
+from pricing_lake.models.scoring import per_batch, prepared_sql
+from pricing_lake.sources.files import Folder
+from pricing_lake.sources.scratch import materialize
+
+PRICE_CLASSES = 128
+
+# A generous estimate of a trunk's nodes per ``rows_per_task`` training rows.
+_NODES_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The price forest's full settings. Numbers are split at up to ``max_bins`` quantiles."""
+
+    run_name: ClassVar[str] = "absolute_error_forest"
+
+    num_trees: int = 100
+    max_features: float = FEATURE_SHARE
+    min_samples_leaf: int = MIN_LEAF_ROWS
+    max_bins: int = 32
+    rows_per_task: int = 50_000
+    seed: int = MODEL_SEED
+
+    def params(self) -> dict[str, object]:
+        """Everything that a run must record to be repeated."""
+        fixed = {"criterion": "absolute_error", "bootstrap": False, "max_depth": None}
+        return {**fixed, "min_samples_split": 2 * self.min_samples_leaf, **asdict(self)}
+
+
+class AbsoluteErrorForest:
+    """The forest stored in the folder ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._trunks = Folder(spark, f"{location}/trunks")
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        preparation: Preparation,
+        location: str,
+        settings: ForestSettings = ForestSettings(),
+    ) -> AbsoluteErrorForest:
+        """Grow a forest on rows with a finite price, and store it in a new folder."""
+        spark = train.sparkSession
+        forest = cls(spark, location)
+        questions, price_grid = _candidates(train, preparation, settings.max_bins)
+        preparation.save(spark, location)
+        Folder(spark, location).create("questions.json", json.dumps(questions))
+        splitter = Splitter(
+            np.array([position for position, _ in questions]),
+            len(preparation.inputs),
+            settings.max_features,
+            settings.min_samples_leaf,
+            settings.seed,
+        )
+        answered = materialize(forest._answers(train, "price"), "answers")
+        tasks_per_tree = math.ceil(answered.count() / settings.rows_per_task)
+        wave_size = max(1, passes.MAX_TRUNK_NODES // (_NODES_PER_TASK * tasks_per_tree))
+        for first in range(0, settings.num_trees, wave_size):
+            trees = range(first, min(first + wave_size, settings.num_trees))
+            trunks = passes.grow_trunks(
+                answered, trees, splitter, price_grid, settings.rows_per_task
+            )
+            subtrees = passes.grow_subtrees(answered, trunks, splitter)
+            subtrees.write.parquet(f"{location}/subtrees/{first}")
+            forest._trunks.create(str(first), json.dumps(trunks))
+        return forest
+
+    def subtrees(self, wave: str = "*") -> DataFrame:
+        """One row per subtree: its tree, its node in the trunk, and arrays over its own nodes."""
+        return self.spark.read.parquet(f"{self.location}/subtrees/{wave}")
+
+    def predict(self, rows: DataFrame, key: str = "id") -> DataFrame:
+        """The ``prediction`` for each row, by its unique bigint ``key``."""
+        answered = self._answers(rows, key)
+        totals = []
+        for wave in self._trunks.names():
+            trunks = {int(n): nodes for n, nodes in json.loads(self._trunks.read(wave)).items()}
+            votes = passes.leaf_values(answered, trunks, self.subtrees(wave))
+            summed = votes.groupBy("payload").agg(F.expr("sum(value) total"), F.expr("count(*) n"))
+            totals.append(materialize(summed, "votes"))
+        return (
+            reduce(DataFrame.unionByName, totals)
+            .groupBy(F.col("payload").alias(key))
+            .agg(F.expr("sum(total) / sum(n) AS prediction"))
+        )
+
+    def _answers(self, rows: DataFrame, payload: str) -> DataFrame:
+        """Each row as its answers to all questions, one bit each, and one column to carry."""
+        inputs = Preparation.load(self.spark, self.location).inputs
+        questions = json.loads(Folder(self.spark, self.location).read("questions.json"))
+        positions, thresholds = map(np.array, zip(*questions))
+
+        def answer(columns: Columns) -> pa.Array:
+            packed = np.packbits(prepare(inputs, columns)[positions].T > thresholds, axis=1)
+            return pa.array(map(bytes, packed), pa.binary(), size=len(packed))
+
+        answers = per_batch(answer, "binary", [PriceModel(inputs)], rows)
+        return rows.select(F.col(payload).alias("payload"), answers.alias("answers"))
+
+
+def _candidates(
+    train: DataFrame, preparation: Preparation, max_bins: int
+) -> tuple[list[tuple[int, float]], np.ndarray]:
+    """The questions as pairs of input and threshold, and the prices that stand for each class."""
+
+    def quantiles(value: str, shares: Sequence[float]) -> str:
+        return f"array_distinct(percentile_approx({value}, array({', '.join(map(str, shares))})))"
+
+    bins = [step / max_bins for step in range(max_bins)]
+    classes = [(step + 0.5) / PRICE_CLASSES for step in range(PRICE_CLASSES)]
+    numeric = {n: item for n, item in enumerate(preparation.inputs) if item.category is None}
+    sketches = [quantiles(prepared_sql(item), bins) for item in numeric.values()]
+    price_grid, *cuts = train.selectExpr(quantiles("price", classes), *sketches).first()
+    thresholds = dict(zip(numeric, cuts))
+    questions = [
+        (position, threshold)
+        for position, item in enumerate(preparation.inputs)
+        for threshold in thresholds.get(position, [item.scale(0.5)])
+    ]
+    return questions, np.array(price_grid)

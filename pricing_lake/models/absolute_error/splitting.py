@@ -1,0 +1,92 @@
+"""The per-task arithmetic of the absolute-error forest.
+
+A candidate split is a yes-or-no question, "is this input above that threshold?". Rows are held
+as their answers to all questions, one matrix row per question, and "yes" leads to the right.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from pricing_lake.models.price_model import Tree
+
+
+@dataclass(frozen=True, eq=False)
+class Splitter:
+    """Chooses splits. ``input_of`` maps each question to the input that it asks about."""
+
+    input_of: np.ndarray
+    num_inputs: int
+    max_features: float
+    min_leaf_rows: int
+    seed: int
+
+    def split_counted(
+        self, tree: int, node: int, prices: np.ndarray, rows: np.ndarray, yes: np.ndarray
+    ) -> int | None:
+        """The best question for a node known by its ``rows`` and ``yes`` counts per price."""
+        usable = np.flatnonzero(self._leaves_enough(yes.sum(axis=1), rows.sum()))
+        if not len(usable):
+            return None
+        offered = usable[self._offer(usable, self._random(tree, node))]
+        rows_so_far, yes_so_far = rows.cumsum(), yes[offered].cumsum(axis=1)
+        return int(offered[_cheapest(prices, rows_so_far, yes_so_far)])
+
+    def grow(self, tree: int, node: int, prices: np.ndarray, answers: np.ndarray) -> Tree:
+        """Split a node's rows until no leaf can be split again. A leaf holds its median price."""
+        random = self._random(tree, node)
+        by_price = np.argsort(prices)
+        nodes = [{}]
+        pending = [(nodes[0], prices[by_price], answers[:, by_price], np.arange(len(answers)))]
+        while pending:
+            current, prices, answers, questions = pending.pop()
+            usable = ()
+            if len(prices) >= 2 * self.min_leaf_rows and prices[0] < prices[-1]:
+                usable = self._leaves_enough(answers.sum(axis=1), len(prices)).nonzero()[0]
+            if not len(usable):
+                current["leaf_value"] = (prices[len(prices) // 2] + prices[~(len(prices) // 2)]) / 2
+                continue
+            # A question that cannot split this node cannot split any node below it.
+            answers, questions = answers[usable], questions[usable]
+            offered = self._offer(questions, random)
+            last_at_price = np.append(prices[1:] > prices[:-1], True).nonzero()[0].astype(np.int32)
+            yes_so_far = answers[offered].cumsum(axis=1, dtype=np.int32).take(last_at_price, axis=1)
+            best = offered[_cheapest(prices[last_at_price], last_at_price + 1, yes_so_far)]
+            current |= branch(int(questions[best]), first_child=len(nodes))
+            for side in (~answers[best], answers[best]):
+                nodes.append({})
+                pending.append((nodes[-1], prices[side], answers.compress(side, axis=1), questions))
+        return Tree.from_nodes(nodes)
+
+    def _random(self, tree: int, node: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed, tree, node])
+
+    def _leaves_enough(self, yes: np.ndarray, num_rows: int) -> np.ndarray:
+        return (yes >= self.min_leaf_rows) & (yes <= num_rows - self.min_leaf_rows)
+
+    def _offer(self, questions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The positions of the questions about a random share of the inputs; all if none is."""
+        drawn = random.permutation(self.num_inputs) < int(self.max_features * self.num_inputs)
+        offered = drawn[self.input_of[questions]].nonzero()[0]
+        return offered if len(offered) else np.arange(len(questions))
+
+
+def branch(question: int, first_child: int) -> dict:
+    """The node that asks a question, in the form that ``Tree.from_nodes`` takes."""
+    children = {"left_pos": first_child, "right_pos": first_child + 1}
+    return {"input_pos": question, "threshold": 0.5, **children}
+
+
+def _cheapest(prices: np.ndarray, rows_so_far: np.ndarray, yes_so_far: np.ndarray) -> int:
+    """The question whose two sides lie closest to their medians; on a tie, the most even one.
+
+    The counts run over ascending ``prices``. On each side, a step between neighbouring prices is
+    crossed by the rows below it or by the rows above it, whichever are fewer.
+    """
+    no_so_far = rows_so_far - yes_so_far
+    crossings = np.minimum(yes_so_far, yes_so_far[:, -1:] - yes_so_far)
+    crossings += np.minimum(no_so_far, no_so_far[:, -1:] - no_so_far)
+    costs = crossings[:, :-1] @ (prices[1:] - prices[:-1])
+    return np.lexsort((abs(yes_so_far[:, -1] - no_so_far[:, -1]), costs))[0]

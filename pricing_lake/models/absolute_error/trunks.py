@@ -1,0 +1,203 @@
+"""The Spark passes of the absolute-error forest.
+
+They work on *answered* rows: a ``payload`` (the price or the key) and ``answers``, one bit per
+candidate split. Rows bound for the same tip of the same trunk move as one *parcel*, so a shuffle
+handles a few large records instead of one per row and tree.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricing_lake.models.absolute_error.splitting import Splitter, branch
+from pricing_lake.models.price_model import Tree
+from pricing_lake.models.scoring import as_lists
+
+MAX_TRUNK_NODES = 1_000_000
+
+_BATCHES_PER_BLOCK = 10
+_TIP = ["tree", "node"]
+
+# The top nodes of each tree. A tip has ``num_rows``, and a ``leaf_value`` unless a subtree follows.
+Trunks = dict[int, list[dict]]
+Tips = set[tuple[int, int]]
+Batches = Iterator[pa.RecordBatch]
+
+
+def grow_trunks(
+    answered: DataFrame, trees: range, splitter: Splitter, price_grid: np.ndarray, limit: int
+) -> Trunks:
+    """Split all trees level by level, until each tip has at most ``limit`` rows or is a leaf."""
+    num_rows = answered.count()
+    trunks = {tree: [{"num_rows": num_rows, "leaf_value": None}] for tree in trees}
+    unsplittable = set()
+    while level := _tips(trunks, lambda tip: tip["num_rows"] > limit) - unsplittable:
+        counts = _count_answers(answered, trunks, level, price_grid)
+        splits = _choose_splits(counts, splitter, price_grid).collect()
+        unsplittable |= level - {(split.tree, split.node) for split in splits}
+        for tree, node, question, yes in sorted(splits):
+            nodes = trunks[tree]
+            no = nodes[node]["num_rows"] - yes
+            nodes[node] = branch(question, first_child=len(nodes))
+            nodes += [{"num_rows": rows, "leaf_value": None} for rows in (no, yes)]
+        if sum(map(len, trunks.values())) > MAX_TRUNK_NODES:
+            raise ValueError("the trunks have grown too large to ship; raise rows_per_task")
+    if unsplittable:
+        for tree, node, median in _median_prices(_parcels(answered, trunks, unsplittable)).collect():
+            trunks[tree][node]["leaf_value"] = median
+    return trunks
+
+
+def grow_subtrees(answered: DataFrame, trunks: Trunks, splitter: Splitter) -> DataFrame:
+    """One row per open tip, with the arrays of the subtree that one task grew from its rows."""
+
+    def grow(key: tuple, parcels: pa.Table) -> pa.Table:
+        tree, node = (part.as_py() for part in key)
+        prices = parcels["payloads"].combine_chunks().flatten().to_numpy()
+        answers = _unpack(b"".join(parcels["answers"].to_pylist()), len(prices))
+        subtree = splitter.grow(tree, node, prices, answers[: len(splitter.input_of)])
+        arrays = {"input_pos": subtree.input_pos, "children": subtree.children, "value": subtree.value}
+        lists = {name: as_lists(array.reshape(1, -1)) for name, array in arrays.items()}
+        return pa.table({"tree": [tree], "node": [node], **lists})
+
+    tips = _tips(trunks, lambda tip: tip["leaf_value"] is None)
+    arrays = "input_pos array<long>, children array<long>, value array<double>"
+    # Parcels are small for the work they cause, so the number of tasks is not left to their size.
+    parcels = _parcels(answered, trunks, tips).repartition(len(tips) // 4 + 1, *_TIP)
+    return parcels.groupBy(*_TIP).applyInArrow(grow, f"tree long, node long, {arrays}")
+
+
+def leaf_values(answered: DataFrame, trunks: Trunks, subtrees: DataFrame) -> DataFrame:
+    """One ``value`` per tree for each row's ``payload``."""
+
+    def descend(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                if row["value"].is_valid:
+                    input_pos, children, value = (
+                        row[name].values.to_numpy() for name in ("input_pos", "children", "value")
+                    )
+                    tree = Tree(input_pos, np.full(len(value), 0.5), children.reshape(-1, 2), value)
+                else:
+                    payloads = row["payloads"].values
+                    leaves = tree.leaves(_unpack(row["answers"].as_py(), len(payloads)))
+                    yield pa.record_batch({"payload": payloads, "value": tree.value[leaves]})
+
+    # Each subtree sorts just ahead of its parcels, which then stream past it.
+    values = (
+        _parcels(answered, trunks, _tips(trunks, lambda tip: tip["leaf_value"] is None))
+        .unionByName(subtrees, allowMissingColumns=True)
+        .repartition(*_TIP)
+        .sortWithinPartitions(*_TIP, F.col("value").isNull())
+        .mapInArrow(descend, f"payload {_payload_type(answered)}, value double")
+    )
+    if leaves := _tips(trunks, lambda tip: tip["leaf_value"] is not None):
+        in_trunk = _parcels(answered, trunks, leaves)
+        return values.union(in_trunk.selectExpr("explode(payloads)", "leaf_value"))
+    return values
+
+
+def _tips(trunks: Trunks, condition) -> Tips:
+    return {
+        (tree, position)
+        for tree, nodes in trunks.items()
+        for position, node in enumerate(nodes)
+        if "num_rows" in node and condition(node)
+    }
+
+
+def _payload_type(answered: DataFrame) -> str:
+    return dict(answered.dtypes)["payload"]
+
+
+def _unpack(answers: bytes | np.ndarray, num_rows: int) -> np.ndarray:
+    """Packed rows as a boolean matrix with one row per question."""
+    packed = np.frombuffer(answers, np.uint8).reshape(num_rows, -1)
+    return np.unpackbits(np.ascontiguousarray(packed.T), axis=0).view(bool)
+
+
+def _route(batches: Batches, trunks: Trunks, tips: Tips) -> Iterator[tuple]:
+    """Tree, node, sorted payloads and packed answers of the rows that reach each of ``tips``."""
+    trees = {tree: Tree.from_nodes(trunks[tree]) for tree in {tree for tree, _ in tips}}
+    for some in batched(batches, _BATCHES_PER_BLOCK):
+        block = pa.Table.from_batches(some).sort_by("payload")
+        payloads, answers = block["payload"].to_numpy(), b"".join(block["answers"].to_pylist())
+        packed = np.frombuffer(answers, np.uint8).reshape(len(payloads), -1)
+        unpacked = _unpack(answers, len(payloads))
+        for tree, trunk in trees.items():
+            reached = trunk.leaves(unpacked)
+            order = np.argsort(reached, kind="stable")
+            nodes, starts = np.unique(reached[order], return_index=True)
+            for node, rows in zip(nodes.tolist(), np.split(order, starts[1:])):
+                if (tree, node) in tips:
+                    yield tree, node, payloads[rows], packed[rows]
+
+
+def _parcels(answered: DataFrame, trunks: Trunks, tips: Tips) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        for tree, node, payloads, packed in _route(batches, trunks, tips):
+            yield pa.record_batch(
+                {
+                    "tree": [tree],
+                    "node": [node],
+                    "leaf_value": pa.array([trunks[tree][node]["leaf_value"]], pa.float64()),
+                    "payloads": as_lists(payloads.reshape(1, -1)),
+                    "answers": [packed.tobytes()],
+                }
+            )
+
+    contents = f"payloads array<{_payload_type(answered)}>, answers binary"
+    return answered.mapInArrow(pack, f"tree long, node long, leaf_value double, {contents}")
+
+
+def _count_answers(
+    answered: DataFrame, trunks: Trunks, tips: Tips, price_grid: np.ndarray
+) -> DataFrame:
+    """Partial counts per tip and price class: its rows, and its "yes" rows for each question."""
+    class_limits = (price_grid[1:] + price_grid[:-1]) / 2
+
+    def count(batches: Batches) -> Batches:
+        for tree, node, prices, packed in _route(batches, trunks, tips):
+            classes, rows = np.unique(class_limits.searchsorted(prices), return_counts=True)
+            parts = np.split(packed, rows.cumsum()[:-1])
+            yes = [np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int32) for part in parts]
+            tip = {"tree": [tree] * len(classes), "node": [node] * len(classes)}
+            counts = {"price_class": classes, "rows": rows, "yes": as_lists(np.array(yes))}
+            yield pa.record_batch(tip | counts)
+
+    schema = "tree long, node long, price_class long, rows long, yes array<int>"
+    return answered.mapInArrow(count, schema)
+
+
+def _choose_splits(counts: DataFrame, splitter: Splitter, price_grid: np.ndarray) -> DataFrame:
+    """The best question of each tip that can be split, with its number of "yes" rows."""
+
+    def choose(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        tree, node = (part.as_py() for part in key)
+        rows = np.zeros(len(price_grid), np.int64)
+        yes = np.zeros((len(price_grid), len(splitter.input_of)), np.int64)
+        for batch in batches:
+            classes = batch["price_class"].to_numpy()
+            partial = batch["yes"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            np.add.at(rows, classes, batch["rows"].to_numpy())
+            np.add.at(yes, classes, partial[:, : yes.shape[1]].astype(np.int64))
+        question = splitter.split_counted(tree, node, price_grid, rows, yes.T)
+        if question is not None:
+            split = {"question": question, "yes": yes[:, question].sum()}
+            yield pa.RecordBatch.from_pylist([{"tree": tree, "node": node, **split}])
+
+    schema = "tree long, node long, question long, yes long"
+    return counts.groupBy(*_TIP).applyInArrow(choose, schema)
+
+
+def _median_prices(parcels: DataFrame) -> DataFrame:
+    counted = parcels.select(*_TIP, F.explode("payloads").alias("price")).groupBy(*_TIP, "price")
+    return counted.count().groupBy(*_TIP).agg(F.percentile("price", 0.5, F.col("count")))
