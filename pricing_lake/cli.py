@@ -1,0 +1,170 @@
+"""Run the pricing service's jobs against a lake, or look at its tables."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from pricing_lake.models.feature_store import FeatureStore
+from pricing_lake.models.learners import RandomForest
+from pricing_lake.models.registry import PRICE_MODEL, PRODUCTION, PRODUCTION_BY_KEY, ModelRegistry
+from pricing_lake.models.tracking import DEFAULT_EXPERIMENT, Experiment
+from pricing_lake.plans import jobs
+from pricing_lake.plans.experiments import leaderboard
+from pricing_lake.plans.features import score_keys
+from pricing_lake.schemas import LISTINGS
+from pricing_lake.sources import inspection
+from pricing_lake.sources.inputs import read_parquet
+from pricing_lake.sources.lake import Lake
+from pricing_lake.streaming.runner import Feed
+from pricing_lake.streaming.upserts import stream_into_silver
+
+Command = Callable[[Lake, argparse.Namespace], None]
+
+_REPORTS = {
+    "history": inspection.history,
+    "columns": inspection.describe,
+    "files": inspection.list_files,
+    "inventory": inspection.file_inventory,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and run one command."""
+    args = _parser().parse_args(argv)
+    builder = SparkSession.builder.appName("pricing-lake").config("spark.ui.enabled", "false")
+    args.command(Lake(builder.getOrCreate(), args.lake, args.database), args)
+
+
+def _ingest(lake: Lake, args: argparse.Namespace) -> None:
+    """Load the export and the new update batches into bronze and silver."""
+    jobs.ingest(lake, args.listings, args.updates)
+
+
+def _train(lake: Lake, args: argparse.Namespace) -> None:
+    """Train the price forest on silver and print its address."""
+    print(jobs.train(lake, _forest(args), args.experiment).model_uri)
+
+
+def _explain(lake: Lake, args: argparse.Namespace) -> None:
+    """Rank the features by their influence on a model's predictions."""
+    jobs.explain(lake, args.model).orderBy("importance_rank").show(args.rows, truncate=False)
+
+
+def _runs(lake: Lake, args: argparse.Namespace) -> None:
+    """Show an experiment's runs, best first."""
+    experiment = Experiment(lake, args.experiment)
+    ranked = leaderboard(experiment.runs(), experiment.run_metrics())
+    ranked.orderBy("trial_rank").show(args.rows, truncate=False)
+
+
+def _register(lake: Lake, args: argparse.Namespace) -> None:
+    """Register the model at an address and print its new version."""
+    registry = ModelRegistry(lake)
+    print(registry.register(args.name, registry.load(args.model).run_id))
+
+
+def _transition(lake: Lake, args: argparse.Namespace) -> None:
+    """Move a registered version to a stage."""
+    ModelRegistry(lake).transition(args.name, args.version, args.stage)
+
+
+def _score(lake: Lake, args: argparse.Namespace) -> None:
+    """Score silver with a model and rebuild gold."""
+    jobs.score(lake, args.model)
+
+
+def _features(lake: Lake, args: argparse.Namespace) -> None:
+    """Publish silver as a feature table and release a model that scores from keys."""
+    run = jobs.train_with_feature_store(lake, lake.silver.read(), _forest(args), args.experiment)
+    print(run.model_uri)
+
+
+def _score_keys(lake: Lake, args: argparse.Namespace) -> None:
+    """Score a Parquet folder of listing_id values into a new folder."""
+    keys = lake.spark.read.parquet(args.keys)
+    loaded = ModelRegistry(lake).load(args.model)
+    score_keys(FeatureStore(lake), loaded, keys).write.parquet(args.output)
+
+
+def _all(lake: Lake, args: argparse.Namespace) -> None:
+    """Ingest, train, release, score and build gold."""
+    print(jobs.raw_to_gold(lake, args.listings, args.updates, _forest(args)).model_uri)
+
+
+def _stream(lake: Lake, args: argparse.Namespace) -> None:
+    """Keep scored silver and gold current as update files arrive."""
+    model = ModelRegistry(lake).load(args.model).model
+    listings = read_parquet(lake.spark, args.listings, LISTINGS)
+    feed = Feed(args.updates, interval=args.interval)
+    stream_into_silver(lake, listings, feed, model, with_gold=True).awaitTermination()
+
+
+def _show(lake: Lake, args: argparse.Namespace) -> None:
+    """Show a table's first rows, as they are now or as they were."""
+    table = lake.table(args.table)
+    commit = table.commit_of(table.version_at(args.at) if args.at else args.version)
+    order = commit.layout.key or commit.schema.names[:1]
+    table.rows_of(commit).orderBy(*order).show(args.rows)
+
+
+def _inspect(lake: Lake, args: argparse.Namespace) -> None:
+    """Show a table's history, columns or files."""
+    _REPORTS[args.report](lake.table(args.table)).show(args.rows, truncate=False)
+
+
+def _forest(args: argparse.Namespace) -> RandomForest:
+    return RandomForest(num_trees=args.trees, max_depth=args.depth)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pricing-lake", description=__doc__)
+    parser.add_argument("--lake", required=True, help="the folder that holds the tables")
+    parser.add_argument("--database", default="pricing", help="where SQL finds the tables")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, parents=parents)
+        command.set_defaults(command=run)
+        return command
+
+    inputs, experiment, forest, model, name, shown = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
+    inputs.add_argument("--listings", required=True, help="the Parquet files of the export")
+    inputs.add_argument("--updates", required=True, help="the Parquet files of the updates")
+    experiment.add_argument("--experiment", default=DEFAULT_EXPERIMENT)
+    forest.add_argument("--trees", type=int, default=RandomForest.num_trees)
+    forest.add_argument("--depth", type=int, default=RandomForest.max_depth)
+    model.add_argument("--model", default=PRODUCTION, help="the model's address")
+    name.add_argument("--name", default=PRICE_MODEL, help="the registered name")
+    shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    add(_all, inputs, forest)
+    add(_ingest, inputs)
+    add(_train, experiment, forest)
+    add(_runs, experiment, shown)
+    add(_explain, model, shown)
+    add(_register, name).add_argument("model", help="the model's address")
+    transition = add(_transition, name)
+    transition.add_argument("version", type=int)
+    transition.add_argument("stage")
+    add(_score, model)
+    add(_features, experiment, forest)
+    by_key = add(_score_keys)
+    by_key.add_argument("keys")
+    by_key.add_argument("output")
+    by_key.add_argument("--model", default=PRODUCTION_BY_KEY, help="the model's address")
+    add(_stream, inputs, model).add_argument("--interval", help='keep running, as in "1 minute"')
+    show = add(_show, shown)
+    show.add_argument("table")
+    moment = show.add_mutually_exclusive_group()
+    moment.add_argument("--version", type=int)
+    moment.add_argument("--at", help="a UTC instant")
+    inspect = add(_inspect, shown)
+    inspect.add_argument("table")
+    inspect.add_argument("report", choices=_REPORTS)
+    return parser

@@ -94,6 +94,10 @@ class Preparation:
         inputs = self._inputs_of(feature)
         return F.expr(filled_sql(inputs[0]) if inputs else "double(NULL)")
 
+    def filled_boolean(self, feature: str) -> Column:
+        """A boolean without gaps; left as it is if training saw no value."""
+        return F.coalesce(feature, self.filled(feature).cast("boolean"))
+
     def standardized(self, feature: str) -> Column:
         """A number filled, centred and scaled; null if training saw no value."""
         inputs = self._inputs_of(feature)

@@ -129,6 +129,12 @@ def unseen_rows(table: VersionedTable, source: DataFrame) -> DataFrame:
     return with_stored(table, table.commit_of(), source).where("stored IS NULL").drop("stored")
 
 
+def padded_with_nulls(table: VersionedTable, source: DataFrame) -> DataFrame:
+    """``source`` with a null for each of the table's columns that it lacks."""
+    lacking = [name for name in table.commit_of().schema.names if name not in source.columns]
+    return source.withColumns(dict.fromkeys(lacking, F.lit(None)))
+
+
 def _refuse_ambiguous(table: VersionedTable, base: Commit, source: DataFrame) -> None:
     counts = source.groupBy(*base.layout.key).agg(F.count("*").alias("num_rows"))
     repeated = counts.where("num_rows > 1").alias("source")

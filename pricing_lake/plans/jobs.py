@@ -14,13 +14,14 @@ from pricing_lake.models.registry import (
     ModelCatalog,
     ModelRegistry,
 )
+from pricing_lake.models.shapley import rank_features, shapley_values
 from pricing_lake.models.tracking import DEFAULT_EXPERIMENT, Experiment, Run
 from pricing_lake.models.trials import labelled
 from pricing_lake.plans import bronze
 from pricing_lake.plans.features import listing_lookups, publish_listing_features
 from pricing_lake.plans.gold import rebuild_gold
 from pricing_lake.plans.silver import refresh_silver, score_silver
-from pricing_lake.plans.training import release, train_and_log
+from pricing_lake.plans.training import background_sample, example_sample, release, train_and_log
 from pricing_lake.schemas import LISTING_UPDATES, LISTINGS
 from pricing_lake.sources.inputs import read_parquet
 from pricing_lake.sources.lake import Lake
@@ -43,11 +44,18 @@ def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
 def train(
     lake: Lake, learner: Learner = RandomForest(), experiment: str = DEFAULT_EXPERIMENT
 ) -> Run:
-    """Train on three quarters of the priced listings in the published silver, and log the run."""
-    silver = lake.spark.table(lake.sql_name(lake.silver))
+    """Train on three quarters of the priced listings in silver, and log the run."""
+    silver = lake.spark.table(lake.publish(lake.silver))
     return train_and_log(Experiment(lake, experiment), labelled(silver), learner)
 
 
+def explain(lake: Lake, address: str = PRODUCTION) -> DataFrame:
+    """Rank the features by their Shapley values in a model's predictions for sampled listings."""
+    model = ModelRegistry(lake).load(address).model
+    rows = labelled(lake.silver.read())
+    return rank_features(shapley_values(model, example_sample(rows), background_sample(rows)))
+
+
 def score(lake: Lake, address: str = PRODUCTION, catalog: ModelCatalog | None = None) -> None:
     """Write the predictions of the model at ``address`` into silver, and rebuild gold.
 

@@ -28,9 +28,8 @@ def to_silver(listings: DataFrame, model: PriceModel | None = None) -> DataFrame
 
 def merge_into_silver(lake: Lake, rows: DataFrame, stamp: Stamp = Stamp()) -> Commit:
     """Upsert one silver row per id. Stored columns that the rows lack, such as scores, go null."""
-    lacking = [name for name in lake.silver.commit_of().schema.names if name not in rows.columns]
     deleted = F.col(CHANGE) == "delete" if CHANGE in rows.columns else None
-    whole = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
+    whole = merge.padded_with_nulls(lake.silver, rows)
     return merge.upsert_unique(lake.silver, whole, stamp, delete_when=deleted)
 
 
@@ -53,8 +52,7 @@ def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = S
 
 def score_silver(lake: Lake, model: PriceModel, where: str | None = None) -> Commit:
     """Score silver, or just its rows that satisfy ``where``, and merge the scores back by id."""
-    if "predicted_price" not in lake.silver.commit_of().schema.names:
-        lake.silver.add_column("predicted_price", DOUBLE)
+    lake.silver.add_column_if_absent("predicted_price", DOUBLE)
     rows = lake.silver.read()
     if where:
         rows = rows.where(where)

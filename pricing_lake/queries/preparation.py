@@ -37,7 +37,7 @@ def impute_encode_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booleans filled with the training rows' most frequent value, and one-hot encoded."""
     rows = _split_listings(spark, data_dir)
     preparation = Preparation.fit(training_side(rows), BOOLEAN_FEATURES)
-    filled = [preparation.filled(name).cast("boolean").alias(name) for name in BOOLEAN_FEATURES]
+    filled = [preparation.filled_boolean(name).alias(name) for name in BOOLEAN_FEATURES]
     indicators = [
         preparation.indicator(name, value).alias(f"{name}_{str(value).lower()}")
         for name in BOOLEAN_FEATURES

@@ -48,7 +48,6 @@ def train_price_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
     current = current_listings(tables.listings, tables.listing_updates)
     lake.silver.create_if_absent(to_silver(current))
-    lake.publish(lake.silver)
     return _predicted(labelled(lake.silver.read()), jobs.train(lake))
 
 

@@ -15,10 +15,10 @@ class Folder:
     """A folder of small files, such as commit records, that are written once and read whole."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(location)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._fs.makeQualified(self._root).toString()
 
     def names(self) -> list[str]:
         """The names of the finished files, sorted; none if the folder does not exist."""

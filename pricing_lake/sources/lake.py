@@ -4,29 +4,27 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from pricing_lake.schemas import GOLD_KEY
 from pricing_lake.sources.commits import Layout
+from pricing_lake.sources.files import Folder
 from pricing_lake.sources.scratch import scratch_path
 from pricing_lake.sources.versioned_table import VersionedTable
 
 LISTING_LAYOUT = Layout(key=("id",), partition_by=("host_is_superhost",))
 
 
-@dataclass(frozen=True)
 class Lake:
     """The tables under ``location``. Published ones are views in ``database``."""
 
-    spark: SparkSession
-    location: str
-    database: str = "pricing"
-
-    def __post_init__(self) -> None:
-        _require_identifier(self.database)
+    def __init__(self, spark: SparkSession, location: str, database: str = "pricing"):
+        _require_identifier(database)
+        self.spark = spark
+        self.location = Folder(spark, location).location
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:

@@ -164,6 +164,11 @@ class VersionedTable:
         draft = replace(base, version=base.version + 1, operation="ADD COLUMN", written=None)
         return self._record(replace(draft, schema=schema), stamp)
 
+    def add_column_if_absent(self, name: str, data_type: DataType) -> Commit:
+        """Like :meth:`add_column`, but a table that has the column stays as it is."""
+        base = self.commit_of()
+        return base if name in base.schema.names else self.add_column(name, data_type)
+
     def commit_changes(
         self, base: Commit, changes: DataFrame, stamp: Stamp = Stamp(), operation: str = "MERGE"
     ) -> Commit:

@@ -2,30 +2,35 @@
 
 Each table stores, with every row, the order of the update it came from. An arriving row wins
 only if it is later by that order, so the outcome does not depend on how the files are ordered or
-cut, and no row is too late. Each table starts as the initial export unless it exists.
+cut, and no row is too late. Each table starts as the initial export. If a batch job has already
+made it, its rows count as older than every streamed update.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricing_lake.models.feature_store import FeatureStore
 from pricing_lake.models.price_model import PriceModel
-from pricing_lake.operators.merge import upsert_unique
+from pricing_lake.operators.merge import padded_with_nulls, upsert_unique
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.plans.bronze import last_arrivals, never_updated, quarantine_null_ids
 from pricing_lake.plans.features import LISTING_FEATURES, publish_listing_features
 from pricing_lake.plans.gold import refresh_gold
 from pricing_lake.plans.silver import to_silver
-from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, FEATURES, LISTING_UPDATES
+from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DOUBLE, FEATURES, LISTING_UPDATES
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.versioned_table import VersionedTable
 from pricing_lake.streaming.runner import Feed, Increment, start_stream
 
 
 def stream_into_bronze(lake: Lake, listings: DataFrame, feed: Feed) -> StreamingQuery:
     """Merge arriving updates into bronze, and quarantine those without an id."""
     lake.bronze.create_if_absent(never_updated(listings, ARRIVAL_ORDER))
+    _keep_order(lake.bronze, ARRIVAL_ORDER)
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(lake.quarantine):
@@ -43,6 +48,8 @@ def stream_into_silver(
 ) -> StreamingQuery:
     """Score arriving updates and merge them into silver; ``with_gold`` carries them on to gold."""
     lake.silver.create_if_absent(to_silver(never_updated(listings, ARRIVAL_ORDER), model))
+    lake.silver.add_column_if_absent("predicted_price", DOUBLE)
+    _keep_order(lake.silver, ARRIVAL_ORDER)
     if with_gold:
         refresh_gold(lake)
 
@@ -64,12 +71,19 @@ def stream_into_features(store: FeatureStore, listings: DataFrame, feed: Feed) -
     if not table.exists():
         initial = to_silver(listings).selectExpr("id", *FEATURES)
         publish_listing_features(store, never_updated(initial, CHANGE_ORDER))
+    _keep_order(table, CHANGE_ORDER)
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
             newest = to_silver(latest_per_key(increment.rows, ["id"], CHANGE_ORDER))
-            upsert_unique(table, newest, increment.stamp, newer_by=CHANGE_ORDER)
+            whole = padded_with_nulls(table, newest)
+            upsert_unique(table, whole, increment.stamp, newer_by=CHANGE_ORDER)
         store.lake.publish(table)
 
     updates = feed.read(store.lake.spark, LISTING_UPDATES)
     return start_stream(store.lake, "features", feed, updates, apply)
+
+
+def _keep_order(table: VersionedTable, order_by: Sequence[str]) -> None:
+    for name in order_by:
+        table.add_column_if_absent(name, LISTING_UPDATES[name].dataType)
