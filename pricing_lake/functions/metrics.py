@@ -20,3 +20,10 @@ def regression_metrics(label: str = "price", prediction: str = "prediction") ->
         F.avg(F.abs(error)).alias("mae"),
         F.when(labels_vary, 1 - F.try_divide(mse, F.var_pop(label))).alias("r2_score"),
     ]
+
+
+def correlation(first: str, second: str) -> Column:
+    """Pearson's correlation over the rows that have both values; null if either is constant."""
+    x, y = F.expr(f"nvl2({second}, {first}, NULL)"), F.expr(f"nvl2({first}, {second}, NULL)")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +33,33 @@ def is_finite(name: str) -> Column:
     return F.expr(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)")
 
 
+def differing_columns_sql(left: str, right: str, names: Iterable[str]) -> str:
+    """SQL for an array of the columns in which two aliased rows differ.
+
+    Null equals only null, and NaN only NaN.
+    """
+    marks = (f"if({left}.`{name}` <=> {right}.`{name}`, NULL, '{name}')" for name in names)
+    return f"array_compact(array({', '.join(marks)}))"
+
+
 def double_sql(value: float) -> str:
     """A SQL literal that holds exactly this double."""
     return f"({float(value)!r}D)"
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A literal array that holds exactly these doubles."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
 def without_residue_sql(expression: str) -> str:
     """SQL for the expression, with 0 in place of floating-point residue."""
     return f"if(abs({expression}) < {double_sql(RESIDUE)}, 0D, {expression})"
+
+
+def array_without_residue(expressions: Iterable[str]) -> Column:
+    """An array of the SQL expressions, with 0 in place of floating-point residue.
+
+    Checking a few dozen columns one by one would generate a method too long for the JIT.
+    """
+    return F.expr(f"transform(array({', '.join(expressions)}), _x -> {without_residue_sql('_x')})")

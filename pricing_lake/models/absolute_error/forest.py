@@ -30,8 +30,8 @@ from pricing_lake.models.absolute_error import trunks as passes
 from pricing_lake.models.absolute_error.splitting import Splitter
 from pricing_lake.models.learners import FEATURE_SHARE, MIN_LEAF_ROWS, MODEL_SEED
 from pricing_lake.models.preparation import Preparation
-from pricing_lake.models.price_model import Columns, PriceModel, prepare
-from pricing_lake.models.scoring import per_batch, prepared_sql
+from pricing_lake.models.price_model import Columns, features_of, prepare
+from pricing_lake.models.scoring import per_batch, prepared_sql, require_features
 from pricing_lake.sources.files import Folder
 from pricing_lake.sources.scratch import materialize
 
@@ -60,6 +60,9 @@ class ForestSettings:
         return {**fixed, "min_samples_split": 2 * self.min_samples_leaf, **asdict(self)}
 
 
+FULL_FOREST = ForestSettings()
+
+
 class AbsoluteErrorForest:
     """The forest stored in the folder ``location``."""
 
@@ -74,7 +77,7 @@ class AbsoluteErrorForest:
         train: DataFrame,
         preparation: Preparation,
         location: str,
-        settings: ForestSettings = ForestSettings(),
+        settings: ForestSettings = FULL_FOREST,
     ) -> AbsoluteErrorForest:
         """Grow a forest on rows with a finite price, and store it in a new folder."""
         spark = train.sparkSession
@@ -131,7 +134,8 @@ class AbsoluteErrorForest:
             packed = np.packbits(prepare(inputs, columns)[positions].T > thresholds, axis=1)
             return pa.array(map(bytes, packed), pa.binary(), size=len(packed))
 
-        answers = per_batch(answer, "binary", [PriceModel(inputs)], rows)
+        require_features(inputs, rows)
+        answers = per_batch(answer, "binary", features_of(inputs))
         return rows.select(F.col(payload).alias("payload"), answers.alias("answers"))
 
 
@@ -145,7 +149,7 @@ def _candidates(
 
     bins = [step / max_bins for step in range(max_bins)]
     classes = [(step + 0.5) / PRICE_CLASSES for step in range(PRICE_CLASSES)]
-    numeric = {n: item for n, item in enumerate(preparation.inputs) if item.category is None}
+    numeric = {n: item for n, item in enumerate(preparation.inputs) if item.is_numeric}
     sketches = [quantiles(prepared_sql(item), bins) for item in numeric.values()]
     price_grid, *cuts = train.selectExpr(quantiles("price", classes), *sketches).first()
     thresholds = dict(zip(numeric, cuts))

@@ -5,20 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.functions.values import double_sql, is_finite
+from pricing_lake.functions.values import doubles, is_finite
 from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.scoring import prepared_sql
-from pricing_lake.sources.scratch import materialize
+from pricing_lake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 # Errors below this share of the mean error weigh the same, which keeps the weights finite.
 _SMOOTHING = 1e-4
+# Reweighting takes short steps. Stretched by less than 2 they still go downhill, in fewer passes.
+_STRETCH = 1.7
 
 
 @dataclass(frozen=True)
@@ -42,56 +45,61 @@ def fit_median_regression(
     """
     priced = rows.where(is_finite("price"))
     scaling = Preparation.fit(priced, inputs).inputs
-    columns = ["1D", *map(prepared_sql, scaling)]
-    standardized = priced.selectExpr(*(f"{x} AS x{i}" for i, x in enumerate(columns)), "price")
-    points = materialize(standardized.groupBy(standardized.columns).count(), "median-points")
-
-    best = np.zeros(len(columns))
-    num_rows, best_mae, proposal = _reweighted_step(points, best, floor=None)
-    for iteration in range(max_iterations):
-        if best_mae == 0:
-            break
-        current = proposal
-        _, mae, proposal = _reweighted_step(points, current, floor=_SMOOTHING * best_mae)
-        settled = iteration > 0 and mae > best_mae * (1 - tolerance)
-        if iteration == 0 or mae < best_mae:
-            best, best_mae = current, mae
-        if settled:
-            break
-    else:
-        logger.warning("the median regression had not settled after %d steps", max_iterations)
-
-    weights = {item.feature: float(w / item.spread) for item, w in zip(scaling, best[1:])}
-    intercept = float(best[0]) - sum(weights[item.feature] * item.centre for item in scaling)
-    return MedianFit(intercept, dict.fromkeys(inputs, 0.0) | weights, num_rows, best_mae)
-
-
-def _reweighted_step(
-    points: DataFrame, coefficients: np.ndarray, floor: float | None
-) -> tuple[int, float, np.ndarray]:
-    """The row count, the error of ``coefficients``, and the next coefficients to try.
-
-    Without a ``floor`` for the errors, all rows weigh the same: ordinary least squares.
-    """
-    terms = [f"x{i}" for i in range(len(coefficients))]
-    # As one array, the numbers stay out of the generated code, which is compiled only once.
-    numbers = f"array({', '.join(map(double_sql, (*coefficients, floor or 0.0)))})"
-    fitted = " + ".join(f"numbers[int(x0) + {i - 1}] * {term}" for i, term in enumerate(terms))
-    weight = "count" if floor is None else "count / greatest(error, element_at(numbers, -int(x0)))"
-    moments = (f"sum(weight * {a} * {b})" for a in terms for b in (*terms, "price"))
-    totals = (
-        points.selectExpr("*", f"{numbers} AS numbers")
-        .selectExpr("*", f"abs(price - ({fitted})) AS error")
-        .selectExpr("*", f"{weight} AS weight")
-        .select(
-            F.expr("sum(count) AS num_rows"),
-            F.expr("sum(count * error) AS error"),
-            F.expr(f"array({', '.join(moments)}) AS moments"),
-        )
+    terms = F.expr(f"array({', '.join(['1D', *map(prepared_sql, scaling)])}) AS x")
+    counted = priced.groupBy(*inputs, "price").count().select(terms, "price", "count")
+    with cached(counted) as points:
+        best = _iterate(points, 1 + len(scaling), tolerance, max_iterations)
+
+    intercept, *scaled_weights = best.coefficients.tolist()
+    weights = {item.feature: weight / item.spread for item, weight in zip(scaling, scaled_weights)}
+    intercept -= sum(weights[item.feature] * item.centre for item in scaling)
+    return MedianFit(intercept, dict.fromkeys(inputs, 0.0) | weights, best.num_rows, best.mae)
+
+
+class _Step(NamedTuple):
+    """The error that some coefficients give, and the ones to try next."""
+
+    coefficients: np.ndarray
+    num_rows: int
+    mae: float
+    proposal: np.ndarray
+
+
+def _iterate(points: DataFrame, num_terms: int, tolerance: float, max_iterations: int) -> _Step:
+    """Start from the least-squares fit, and reweight until the error settles."""
+    least_squares = _step(points, np.zeros(num_terms), floor=None)
+    if least_squares.mae == 0:
+        return least_squares
+    best = _step(points, least_squares.proposal, _SMOOTHING * least_squares.mae)
+    for _ in range(max_iterations):
+        if best.mae == 0:
+            return best
+        stretched = best.coefficients + _STRETCH * (best.proposal - best.coefficients)
+        step = _step(points, stretched, _SMOOTHING * best.mae)
+        if step.mae > best.mae * (1 - tolerance):
+            return step if step.mae < best.mae else best
+        best = step
+    logger.warning("the median regression had not settled after %d steps", max_iterations)
+    return best
+
+
+def _step(points: DataFrame, coefficients: np.ndarray, floor: float | None) -> _Step:
+    """One pass over the points. Without a ``floor`` for the errors, all rows weigh the same."""
+    residual = "aggregate(zip_with(x, beta, (a, b) -> a * b), price, (rest, term) -> rest - term)"
+    weight = "count" if floor is None else f"count / greatest(error, {double_sql(floor)})"
+    size = len(coefficients)
+    upper = np.triu_indices(size)
+    squares = ", ".join(f"sum(weight * x[{i}] * x[{j}])" for i, j in zip(*upper))
+    targets = ", ".join(f"sum(weight * x[{i}] * price)" for i in range(size))
+    num_rows, total_error, square_sums, target_sums = (
+        points.withColumn("beta", doubles(coefficients))
+        .selectExpr("*", f"abs({residual}) AS error", f"{weight} AS weight")
+        .selectExpr("sum(count)", "sum(count * error)", f"array({squares})", f"array({targets})")
         .first()
     )
-    if not totals.num_rows:
+    if not num_rows:
         raise ValueError("there are no rows with a price")
-    equations = np.reshape(totals.moments, (len(terms), -1))
-    solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0]
-    return totals.num_rows, totals.error / totals.num_rows, solution
+    gram = np.zeros((size, size))
+    gram[upper] = gram.T[upper] = square_sums
+    proposal = np.linalg.lstsq(gram, target_sums)[0]
+    return _Step(coefficients, num_rows, total_error / num_rows, proposal)

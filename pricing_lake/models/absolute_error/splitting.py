@@ -1,7 +1,7 @@
 """The per-task arithmetic of the absolute-error forest.
 
 A candidate split is a yes-or-no question, "is this input above that threshold?". Rows are held
-as their answers to all questions, one matrix row per question, and "yes" leads to the right.
+as their answers to all questions, and "yes" leads to the right.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricing_lake.models.price_model import Tree
+from pricing_lake.models.price_model import LEAF, Tree
+
+# The threshold of every node, which lies between "no" (0) and "yes" (1).
+YES_ABOVE = 0.5
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,66 +30,108 @@ class Splitter:
         self, tree: int, node: int, prices: np.ndarray, rows: np.ndarray, yes: np.ndarray
     ) -> int | None:
         """The best question for a node known by its ``rows`` and ``yes`` counts per price."""
-        usable = np.flatnonzero(self._leaves_enough(yes.sum(axis=1), rows.sum()))
-        if not len(usable):
-            return None
-        offered = usable[self._offer(usable, self._random(tree, node))]
-        rows_so_far, yes_so_far = rows.cumsum(), yes[offered].cumsum(axis=1)
-        return int(offered[_cheapest(prices, rows_so_far, yes_so_far)])
+        nodes, questions = self._candidates(
+            yes.sum(axis=1)[None], rows.sum(keepdims=True), self._random(tree, node)
+        )
+        best = _cheapest(nodes, prices[None], rows.cumsum()[None], yes[questions].cumsum(axis=1))
+        return int(questions[best[0]]) if len(best) else None
 
     def grow(self, tree: int, node: int, prices: np.ndarray, answers: np.ndarray) -> Tree:
-        """Split a node's rows until no leaf can be split again. A leaf holds its median price."""
-        random = self._random(tree, node)
-        by_price = np.argsort(prices)
-        nodes = [{}]
-        pending = [(nodes[0], prices[by_price], answers[:, by_price], np.arange(len(answers)))]
-        while pending:
-            current, prices, answers, questions = pending.pop()
-            usable = ()
-            if len(prices) >= 2 * self.min_leaf_rows and prices[0] < prices[-1]:
-                usable = self._leaves_enough(answers.sum(axis=1), len(prices)).nonzero()[0]
-            if not len(usable):
-                current["leaf_value"] = (prices[len(prices) // 2] + prices[~(len(prices) // 2)]) / 2
-                continue
-            # A question that cannot split this node cannot split any node below it.
-            answers, questions = answers[usable], questions[usable]
-            offered = self._offer(questions, random)
-            last_at_price = np.append(prices[1:] > prices[:-1], True).nonzero()[0].astype(np.int32)
-            yes_so_far = answers[offered].cumsum(axis=1, dtype=np.int32).take(last_at_price, axis=1)
-            best = offered[_cheapest(prices[last_at_price], last_at_price + 1, yes_so_far)]
-            current |= branch(int(questions[best]), first_child=len(nodes))
-            for side in (~answers[best], answers[best]):
-                nodes.append({})
-                pending.append((nodes[-1], prices[side], answers.compress(side, axis=1), questions))
-        return Tree.from_nodes(nodes)
+        """Split a node's rows level by level until no leaf can be split. Leaves hold medians.
+
+        ``answers`` has one row per question. ``members`` lists the rows of a level's nodes, one
+        node after the other and each by ascending price; ``sizes`` says how many each has.
+        """
+        random, answers = self._random(tree, node), np.ascontiguousarray(answers.T)
+        members, sizes = np.argsort(prices), np.array([len(prices)])
+        questions, medians = [], []
+        while len(sizes):
+            starts, level_prices = sizes.cumsum() - sizes, prices[members]
+            middles = level_prices[[starts + (sizes - 1) // 2, starts + sizes // 2]]
+            chosen = self._split_level(level_prices, answers[members], sizes, random)
+            medians.append(middles.mean(axis=0))
+            questions.append(chosen)
+
+            is_split = chosen != LEAF
+            members = members[is_split.repeat(sizes)]
+            parent = np.arange(is_split.sum()).repeat(sizes[is_split])
+            child = 2 * parent + answers[members, chosen[is_split][parent]]
+            members, sizes = members[np.argsort(child, kind="stable")], np.bincount(child)
+        return _breadth_first_tree(np.concatenate(questions), np.concatenate(medians))
+
+    def _split_level(
+        self,
+        prices: np.ndarray,
+        answers: np.ndarray,
+        sizes: np.ndarray,
+        random: np.random.Generator,
+    ) -> np.ndarray:
+        """Each node's best question, or LEAF. Nodes of like size are padded and priced together."""
+        starts = sizes.cumsum() - sizes
+        lasts = starts + sizes - 1
+        splittable = (sizes >= 2 * self.min_leaf_rows) & (prices[starts] < prices[lasts])
+        size_classes = np.ceil(2 * np.log2(sizes))
+        chosen = np.full(len(sizes), LEAF)
+        for size_class in np.unique(size_classes[splittable]):
+            alike = np.flatnonzero(splittable & (size_classes == size_class))
+            width = sizes[alike].max()
+            counter = np.min_scalar_type(width)
+            slots, last = starts[alike, None] + np.arange(width), lasts[alike, None]
+            is_row, rows = slots <= last, np.minimum(slots, last)
+            yes = answers[rows]
+            yes[~is_row] = False
+            nodes, questions = self._candidates(yes.sum(1, counter), sizes[alike], random)
+            yes_so_far = yes[nodes, :, questions].cumsum(1, counter)
+            best = _cheapest(nodes, prices[rows], is_row.cumsum(1, counter), yes_so_far)
+            chosen[alike[nodes[best]]] = questions[best]
+        return chosen
+
+    def _candidates(
+        self, yes: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of node and question to price, given each pair's number of "yes" rows.
+
+        Both sides must keep enough rows. A node is offered the questions about a random share of
+        the inputs, or all questions if none of those can split it.
+        """
+        usable = (yes >= self.min_leaf_rows) & (yes <= sizes[:, None] - self.min_leaf_rows)
+        share = np.arange(self.num_inputs) < int(self.max_features * self.num_inputs)
+        drawn = random.permuted(np.tile(share, (len(sizes), 1)), axis=1)
+        offered = usable & drawn[:, self.input_of]
+        return np.nonzero(np.where(offered.any(axis=1, keepdims=True), offered, usable))
 
     def _random(self, tree: int, node: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, tree, node])
 
-    def _leaves_enough(self, yes: np.ndarray, num_rows: int) -> np.ndarray:
-        return (yes >= self.min_leaf_rows) & (yes <= num_rows - self.min_leaf_rows)
-
-    def _offer(self, questions: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The positions of the questions about a random share of the inputs; all if none is."""
-        drawn = random.permutation(self.num_inputs) < int(self.max_features * self.num_inputs)
-        offered = drawn[self.input_of[questions]].nonzero()[0]
-        return offered if len(offered) else np.arange(len(questions))
-
 
 def branch(question: int, first_child: int) -> dict:
     """The node that asks a question, in the form that ``Tree.from_nodes`` takes."""
     children = {"left_pos": first_child, "right_pos": first_child + 1}
-    return {"input_pos": question, "threshold": 0.5, **children}
+    return {"input_pos": question, "threshold": YES_ABOVE, **children}
 
 
-def _cheapest(prices: np.ndarray, rows_so_far: np.ndarray, yes_so_far: np.ndarray) -> int:
-    """The question whose two sides lie closest to their medians; on a tie, the most even one.
+def _cheapest(
+    nodes: np.ndarray, prices: np.ndarray, rows_so_far: np.ndarray, yes_so_far: np.ndarray
+) -> np.ndarray:
+    """Per node, the candidate whose sides lie closest to their medians; on a tie, the most even.
 
-    The counts run over ascending ``prices``. On each side, a step between neighbouring prices is
-    crossed by the rows below it or by the rows above it, whichever are fewer.
+    ``nodes`` and ``yes_so_far`` have a row per candidate, the others a row per node. The counts
+    run over ascending ``prices``. On each side, a step between neighbouring prices is crossed by
+    the rows below it or by the rows above it, whichever are fewer.
     """
-    no_so_far = rows_so_far - yes_so_far
-    crossings = np.minimum(yes_so_far, yes_so_far[:, -1:] - yes_so_far)
-    crossings += np.minimum(no_so_far, no_so_far[:, -1:] - no_so_far)
-    costs = crossings[:, :-1] @ (prices[1:] - prices[:-1])
-    return np.lexsort((abs(yes_so_far[:, -1] - no_so_far[:, -1]), costs))[0]
+    steps = np.diff(prices, axis=1)
+    rising = np.flatnonzero(steps.any(axis=0))
+    yes, all_yes = yes_so_far.take(rising, axis=1), yes_so_far[:, -1:]
+    no, all_no = rows_so_far.take(rising, axis=1)[nodes] - yes, rows_so_far[nodes, -1:] - all_yes
+    crossings = np.minimum(yes, all_yes - yes) + np.minimum(no, all_no - no)
+    costs = np.einsum("ij,ij->i", crossings, steps.take(rising, axis=1)[nodes])
+    best_first = np.lexsort((np.maximum(all_yes, all_no)[:, 0], costs, nodes))
+    return best_first[np.unique(nodes[best_first], return_index=True)[1]]
+
+
+def _breadth_first_tree(questions: np.ndarray, medians: np.ndarray) -> Tree:
+    """The tree of nodes listed level by level: the nth split leads to nodes 2n - 1 and 2n."""
+    is_split = questions != LEAF
+    children = 2 * is_split.cumsum()[:, None] + [-1, 0]
+    children[~is_split] = np.flatnonzero(~is_split)[:, None]
+    return Tree(questions, np.full(len(questions), YES_ABOVE), children, medians)

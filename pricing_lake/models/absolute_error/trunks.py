@@ -7,7 +7,7 @@ handles a few large records instead of one per row and tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.models.absolute_error.splitting import Splitter, branch
+from pricing_lake.models.absolute_error.splitting import YES_ABOVE, Splitter, branch
 from pricing_lake.models.price_model import Tree
 from pricing_lake.models.scoring import as_lists
 
@@ -23,6 +23,7 @@ MAX_TRUNK_NODES = 1_000_000
 
 _BATCHES_PER_BLOCK = 10
 _TIP = ["tree", "node"]
+_SUBTREE_ARRAYS = ("input_pos", "children", "value")
 
 # The top nodes of each tree. A tip has ``num_rows``, and a ``leaf_value`` unless a subtree follows.
 Trunks = dict[int, list[dict]]
@@ -49,7 +50,8 @@ def grow_trunks(
         if sum(map(len, trunks.values())) > MAX_TRUNK_NODES:
             raise ValueError("the trunks have grown too large to ship; raise rows_per_task")
     if unsplittable:
-        for tree, node, median in _median_prices(_parcels(answered, trunks, unsplittable)).collect():
+        medians = _median_prices(_parcels(answered, trunks, unsplittable))
+        for tree, node, median in medians.collect():
             trunks[tree][node]["leaf_value"] = median
     return trunks
 
@@ -62,8 +64,7 @@ def grow_subtrees(answered: DataFrame, trunks: Trunks, splitter: Splitter) -> Da
         prices = parcels["payloads"].combine_chunks().flatten().to_numpy()
         answers = _unpack(b"".join(parcels["answers"].to_pylist()), len(prices))
         subtree = splitter.grow(tree, node, prices, answers[: len(splitter.input_of)])
-        arrays = {"input_pos": subtree.input_pos, "children": subtree.children, "value": subtree.value}
-        lists = {name: as_lists(array.reshape(1, -1)) for name, array in arrays.items()}
+        lists = {name: as_lists(getattr(subtree, name).reshape(1, -1)) for name in _SUBTREE_ARRAYS}
         return pa.table({"tree": [tree], "node": [node], **lists})
 
     tips = _tips(trunks, lambda tip: tip["leaf_value"] is None)
@@ -80,10 +81,7 @@ def leaf_values(answered: DataFrame, trunks: Trunks, subtrees: DataFrame) -> Dat
         for batch in batches:
             for row in batch.to_struct_array():
                 if row["value"].is_valid:
-                    input_pos, children, value = (
-                        row[name].values.to_numpy() for name in ("input_pos", "children", "value")
-                    )
-                    tree = Tree(input_pos, np.full(len(value), 0.5), children.reshape(-1, 2), value)
+                    tree = _subtree_in(row)
                 else:
                     payloads = row["payloads"].values
                     leaves = tree.leaves(_unpack(row["answers"].as_py(), len(payloads)))
@@ -103,7 +101,12 @@ def leaf_values(answered: DataFrame, trunks: Trunks, subtrees: DataFrame) -> Dat
     return values
 
 
-def _tips(trunks: Trunks, condition) -> Tips:
+def _subtree_in(row: pa.StructScalar) -> Tree:
+    input_pos, children, value = (row[name].values.to_numpy() for name in _SUBTREE_ARRAYS)
+    return Tree(input_pos, np.full(len(value), YES_ABOVE), children.reshape(-1, 2), value)
+
+
+def _tips(trunks: Trunks, condition: Callable[[dict], bool]) -> Tips:
     return {
         (tree, position)
         for tree, nodes in trunks.items()

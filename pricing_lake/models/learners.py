@@ -72,6 +72,9 @@ class RandomForest:
         return PriceModel(preparation.inputs, trees_of(forest))
 
 
+PRICE_FOREST = RandomForest()
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted regression trees on squared error."""

@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricing_lake import schemas
-from pricing_lake.functions.values import RESIDUE, double_sql, without_residue_sql
-from pricing_lake.models.price_model import ModelInput, features_of
-from pricing_lake.models.scoring import category_number, filled_sql, prepared_sql
+from pricing_lake.functions.values import RESIDUE, array_without_residue, doubles
+from pricing_lake.models.price_model import ModelInput
+from pricing_lake.models.scoring import filled_sql, prepared_sql
 from pricing_lake.operators.profiling import stack_columns
 from pricing_lake.sources.files import Folder
 
@@ -98,10 +99,12 @@ class Preparation:
         """A boolean without gaps; left as it is if training saw no value."""
         return F.coalesce(feature, self.filled(feature).cast("boolean"))
 
-    def standardized(self, feature: str) -> Column:
-        """A number filled, centred and scaled; null if training saw no value."""
-        inputs = self._inputs_of(feature)
-        return F.expr(without_residue_sql(prepared_sql(inputs[0])) if inputs else "double(NULL)")
+    def standardize(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Fill, centre and scale numeric features in place; null where training saw no value."""
+        prepared = {item.feature: prepared_sql(item) for item in self.inputs if item.is_numeric}
+        scaled = array_without_residue(prepared.get(name, "double(NULL)") for name in features)
+        columns = {name: F.expr(f"_scaled[{slot}]") for slot, name in enumerate(features)}
+        return rows.withColumn("_scaled", scaled).withColumns(columns).drop("_scaled")
 
     def indicator(self, feature: str, value: bool) -> Column:
         """1 where a filled boolean has ``value`` and training saw that value, else 0."""
@@ -111,40 +114,41 @@ class Preparation:
 
     def with_vector(self, rows: DataFrame, name: str, drop_residue: bool = False) -> DataFrame:
         """Add all inputs as one ``array<double>``; ``drop_residue`` turns near-zeros into 0."""
-        numbers, blocks = {}, []
-        for feature in features_of(self.inputs):
-            inputs = self._inputs_of(feature)
-            if inputs[0].category is None:
-                values = map(prepared_sql, inputs)
-                if not blocks or isinstance(blocks[-1], str):
-                    blocks.append([])
-                blocks[-1] += map(without_residue_sql, values) if drop_residue else values
-            else:
-                number = f"_category_{len(numbers)}"
-                numbers[number] = category_number(feature, [item.category for item in inputs])
-                blocks.append(_one_hot_sql(inputs, number, RESIDUE if drop_residue else 0.0))
-        arrays = [b if isinstance(b, str) else f"array({', '.join(b)})" for b in blocks]
-        vector = F.expr(f"concat({', '.join(arrays)})" if arrays else "array()")
-        return rows.withColumns(numbers).withColumn(name, vector.cast("array<double>")).drop(*numbers)
+        blocks = [
+            _one_hot_block(list(run), drop_residue) if text else _number_block(run, drop_residue)
+            for text, run in groupby(self.inputs, _text_feature)
+        ]
+        return rows.withColumn(name, F.concat(F.array().cast("array<double>"), *blocks))
 
     def _inputs_of(self, feature: str) -> list[ModelInput]:
         return [item for item in self.inputs if item.feature == feature]
 
 
-def _one_hot_sql(inputs: Sequence[ModelInput], number: str, residue: float) -> str:
-    """A text feature's scaled indicators: a constant array with one slot exchanged.
+def _text_feature(item: ModelInput) -> str | None:
+    return None if item.is_numeric else item.feature
+
+
+def _number_block(inputs: Iterable[ModelInput], drop_residue: bool) -> Column:
+    values = map(prepared_sql, inputs)
+    return array_without_residue(values) if drop_residue else F.expr(f"array({', '.join(values)})")
+
+
+def _one_hot_block(inputs: Sequence[ModelInput], drop_residue: bool) -> Column:
+    """A text feature's scaled indicators.
 
-    The generated code stays the same size however many categories there are.
+    Looping over the categories keeps the code small however many there are. It also takes the
+    vector out of whole-stage codegen, which would make it one method too long for the JIT.
     """
 
-    def constants(x: float) -> str:
+    def scaled(x: float) -> Column:
         values = (item.scale(x) for item in inputs)
-        return f"array({', '.join(double_sql(v if abs(v) >= residue else 0) for v in values)})"
+        return doubles(0 if drop_residue and abs(value) < RESIDUE else value for value in values)
 
-    off, on = constants(0.0), constants(1.0)
-    before = f"slice({off}, 1, {number} - 1)"
-    after = f"slice({off}, {number} + 1, {len(inputs)})"
-    return f"if({number} = 0, {off}, concat({before}, slice({on}, {number}, 1), {after}))"
+    text, on, off = F.coalesce(inputs[0].feature, F.lit("")), scaled(1.0), scaled(0.0)
+    return F.transform(
+        F.lit([item.category for item in inputs]),
+        lambda category, slot: F.when(category == text, on).otherwise(off)[slot],
+    )
 
 
 def _indicator_spread(share: float) -> float:

@@ -7,7 +7,7 @@ trees. The methods that take ``columns`` run inside Spark tasks, on one Arrow ba
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,11 @@ class ModelInput:
     spread: float
     weight: float = 0.0
 
+    @property
+    def is_numeric(self) -> bool:
+        """Whether the input reads a number or a boolean, as opposed to text."""
+        return self.category is None
+
     def scale(self, x: float | np.ndarray) -> float | np.ndarray:
         """The prepared value of x."""
         return (x - self.centre) / self.spread
@@ -49,7 +54,7 @@ def prepare(inputs: Sequence[ModelInput], columns: Columns) -> np.ndarray:
     codes = {}
     for position, item in enumerate(inputs):
         column = columns[item.feature]
-        if item.category is None:
+        if item.is_numeric:
             x = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
             prepared[position] = item.scale(np.where(np.isnan(x), item.fill, x))
             continue
@@ -97,6 +102,11 @@ class Tree:
             for pos, threshold, left, right, value in zip(*(field.tolist() for field in fields))
         ]
 
+    def reading_only(self, positions: Sequence[int]) -> Tree:
+        """This tree for a vector cut down to the inputs at the ascending ``positions``."""
+        renumbered = np.searchsorted(positions, self.input_pos)
+        return replace(self, input_pos=np.where(self.input_pos == LEAF, LEAF, renumbered))
+
     def leaves(self, prepared: np.ndarray) -> np.ndarray:
         """The leaf that each column of ``prepared`` ends in. All of them descend in step."""
         num_rows = prepared.shape[1]
@@ -142,6 +152,13 @@ class PriceModel:
             "trees": [tree.to_nodes() for tree in self.trees],
         }
 
+    def pruned(self) -> PriceModel:
+        """The same predictions from only those inputs that have a weight or are split on."""
+        split_on = {position for tree in self.trees for position in tree.input_pos.tolist()}
+        used = [n for n, item in enumerate(self.inputs) if item.weight or n in split_on]
+        trees = [tree.reading_only(used) for tree in self.trees]
+        return PriceModel([self.inputs[n] for n in used], trees, self.intercept)
+
     def predict(self, columns: Columns) -> np.ndarray:
         """The predictions of a batch.
 

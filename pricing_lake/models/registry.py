@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.functions.addresses import address_key, run_key, stage_key, version_key
@@ -15,10 +15,10 @@ from pricing_lake.models.tracking import MODEL_RECORDS, saved_models_table
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.merge import unseen_rows
 from pricing_lake.schemas import MODEL_VERSIONS
-from pricing_lake.sources.commits import Layout
+from pricing_lake.sources.commits import CHANGE, Layout
 from pricing_lake.sources.inputs import InputTables, from_records
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.versioned_table import CHANGE
+from pricing_lake.sources.versioned_table import retry_on_conflict
 
 PRICE_MODEL = "listing_pricing"
 PRICE_MODEL_BY_KEY = "listing_pricing_fs"
@@ -77,12 +77,12 @@ class ModelCatalog:
 
     def load_first(self, name: str) -> LoadedModel:
         """The lowest version of a name."""
-        return self._load_version(name, self.versions, "min")
+        return self._load_version(name, self.versions, F.min)
 
     def load_last(self, name: str, kind: str) -> LoadedModel:
         """The highest version of a name whose model is of the given kind."""
         of_kind = self.saved_models.where(F.col("model_kind") == kind)
-        return self._load_version(name, self.versions.join(of_kind, "run_id", "left_semi"), "max")
+        return self._load_version(name, self.versions.join(of_kind, "run_id", "left_semi"), F.max)
 
     def load_runs(self, runs: DataFrame) -> list[dict[str, PriceModel]]:
         """The models of the ``run_id`` values in ``runs``, in groups that each fit one pass."""
@@ -121,11 +121,13 @@ class ModelCatalog:
         resolved = lookup_join(keyed, targets, {"_address": "_address"})
         return resolved.withColumn("outcome", outcome).drop("_address")
 
-    def _load_version(self, name: str, versions: DataFrame, pick: str) -> LoadedModel:
-        version = versions.where(F.col("model_name") == name).agg({"model_version": pick}).first()
-        if version[0] is None:
+    def _load_version(
+        self, name: str, versions: DataFrame, pick: Callable[[str], Column]
+    ) -> LoadedModel:
+        (version,) = versions.where(F.col("model_name") == name).agg(pick("model_version")).first()
+        if version is None:
             raise ModelNotFoundError(f"{name} has no such version")
-        return self.load(f"models:/{name}/{version[0]}")
+        return self.load(f"models:/{name}/{version}")
 
 
 class ModelRegistry:
@@ -156,11 +158,12 @@ class ModelRegistry:
         """Read the model at an address from storage."""
         return self.catalog().load(address)
 
+    @retry_on_conflict
     def register(self, name: str, run_id: str) -> int:
         """Make a run's model the next version of ``name``, in no stage; return its number."""
         if not name or "/" in name:
             raise ValueError(f"no address could name a model called {name!r}")
-        base = self.versions.create_if_absent(from_records(self.lake.spark, [], MODEL_VERSIONS))
+        base = self.versions.create_empty_if_absent(MODEL_VERSIONS)
         own = self.versions.rows_of(base).where(F.col("model_name") == name)
         version = (own.agg(F.max("model_version")).first()[0] or 0) + 1
         record = {"model_name": name, "model_version": version, "stage": "None", "run_id": run_id}
@@ -169,6 +172,7 @@ class ModelRegistry:
         self.versions.commit_changes(base, added.withColumn(CHANGE, F.lit("insert")))
         return version
 
+    @retry_on_conflict
     def transition(self, name: str, version: int, stage: str) -> None:
         """Move one version to a stage, given in any case. Other versions keep theirs."""
         stage = stage.capitalize()

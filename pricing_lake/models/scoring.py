@@ -6,7 +6,7 @@ faster than the thousands of branches that they would take as a CASE expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from pricing_lake.functions.values import double_sql, finite_sql
+from pricing_lake.functions.values import double_sql, doubles, finite_sql
 from pricing_lake.models.price_model import Columns, ModelInput, PriceModel, features_of
 from pricing_lake.schemas import SchemaMismatchError
 
 
 def prediction(model: PriceModel, rows: DataFrame) -> Column:
     """The model's prediction for each of ``rows``, as a double that is never null."""
+    model = _ready_for(model, rows)
     if model.trees:
-        return per_batch(lambda columns: pa.array(model.predict(columns)), "double", [model], rows)
-    require_features(model.inputs, rows)
+        return per_batch(lambda columns: pa.array(model.predict(columns)), "double", model.features)
     return sum((linear_term(model, name) for name in model.features), F.lit(model.intercept))
 
 
@@ -35,15 +35,17 @@ def predicted_price(model: PriceModel, rows: DataFrame) -> Column:
 
 def predictions(models: Sequence[PriceModel], rows: DataFrame) -> Column:
     """An array with each model's prediction. The features cross to Python only once."""
+    models = [_ready_for(model, rows) for model in models]
 
     def predict_all(columns: Columns) -> pa.Array:
         return as_lists(np.column_stack([model.predict(columns) for model in models]))
 
-    return per_batch(predict_all, "array<double>", models, rows)
+    return per_batch(predict_all, "array<double>", _all_features(models))
 
 
 def prediction_by(choice: str, models: Mapping[str | int, PriceModel], rows: DataFrame) -> Column:
     """The prediction of the model that the column ``choice`` names; null if it names none."""
+    models = {name: _ready_for(model, rows) for name, model in models.items()}
 
     def predict_chosen(columns: Columns) -> pa.Array:
         result = np.full(len(columns[choice]), np.nan)
@@ -54,7 +56,7 @@ def prediction_by(choice: str, models: Mapping[str | int, PriceModel], rows: Dat
                 result[chosen.to_numpy()] = model.predict(own)
         return pa.array(result, mask=np.isnan(result))
 
-    return per_batch(predict_chosen, "double", list(models.values()), rows, also=[choice])
+    return per_batch(predict_chosen, "double", [choice, *_all_features(models.values())])
 
 
 def register_function(spark: SparkSession, name: str, model: PriceModel) -> Callable[..., Column]:
@@ -62,32 +64,29 @@ def register_function(spark: SparkSession, name: str, model: PriceModel) -> Call
 
     It returns a 32-bit float. The function is also returned, for use with DataFrames.
     """
+    required, pruned = model.features, model.pruned()
 
     @F.arrow_udf("float")
     def predict_row(row: pa.Array) -> pa.Array:
         columns = dict(zip(row.type.names, row.flatten()))
-        return pa.array(model.predict(columns).astype(np.float32))
+        if absent := [feature for feature in required if feature not in columns]:
+            raise ValueError(f"the row passed to {name} lacks {', '.join(absent)}")
+        return pa.array(pruned.predict(columns).astype(np.float32))
 
     return spark.udf.register(name, predict_row)
 
 
 def per_batch(
-    compute: Callable[[Columns], pa.Array],
-    result_type: str,
-    models: Sequence[PriceModel],
-    rows: DataFrame,
-    also: Sequence[str] = (),
+    compute: Callable[[Columns], pa.Array], result_type: str, columns: Sequence[str]
 ) -> Column:
-    """A column computed from Arrow batches of the features that ``models`` read."""
-    inputs = [item for model in models for item in model.inputs]
-    require_features(inputs, rows)
-    names = [*features_of(inputs), *also] or rows.columns[:1]
+    """A column that ``compute`` makes from Arrow batches of the named columns."""
 
     @F.arrow_udf(result_type)
-    def apply_model(*columns: pa.Array) -> pa.Array:
-        return compute(dict(zip(names, columns)))
+    def apply_model(*arrays: pa.Array) -> pa.Array:
+        return compute(dict(zip(columns or ["_row"], arrays)))
 
-    return apply_model(*names)
+    # Even a model without inputs needs one column, to tell it how many rows a batch has.
+    return apply_model(*(columns or [F.lit(True)]))
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -100,7 +99,7 @@ def require_features(inputs: Sequence[ModelInput], rows: DataFrame) -> None:
     """Raise SchemaMismatchError unless ``rows`` has each feature, as text or number as needed."""
     types = {field.name: field.dataType for field in rows.schema}
     accepted = {
-        item.feature: (NumericType, BooleanType) if item.category is None else StringType
+        item.feature: (NumericType, BooleanType) if item.is_numeric else StringType
         for item in inputs
     }
     unusable = [name for name, kinds in accepted.items() if not isinstance(types.get(name), kinds)]
@@ -124,7 +123,7 @@ def linear_term(model: PriceModel, feature: str) -> Column:
     A text feature's indicators are summed ahead of time, into one number per category.
     """
     inputs = [item for item in model.inputs if item.feature == feature]
-    categories = list(dict.fromkeys(item.category for item in inputs if item.category is not None))
+    categories = list(dict.fromkeys(item.category for item in inputs if not item.is_numeric))
     if not categories:
         terms = [f"{double_sql(item.weight)} * {prepared_sql(item)}" for item in inputs]
         return F.expr(" + ".join(terms) or "0D")
@@ -132,10 +131,20 @@ def linear_term(model: PriceModel, feature: str) -> Column:
     def term_for(text: str | None) -> float:
         return sum(item.weight * item.scale(float(item.category == text)) for item in inputs)
 
-    terms = ", ".join(double_sql(term_for(text)) for text in (None, *categories))
-    return F.get(F.expr(f"array({terms})"), category_number(feature, categories))
+    terms = doubles(term_for(text) for text in (None, *categories))
+    return F.get(terms, _category_number(feature, categories))
 
 
-def category_number(feature: str, categories: Sequence[str]) -> Column:
+def _category_number(feature: str, categories: Sequence[str]) -> Column:
     """Which of ``categories`` the feature's text is, from 1, or 0 if it is none of them."""
     return F.array_position(F.lit(list(categories)), F.expr(f"nvl(`{feature}`, '')")).cast("int")
+
+
+def _ready_for(model: PriceModel, rows: DataFrame) -> PriceModel:
+    """Check that the rows suit the model, and prune it so that unused columns are not read."""
+    require_features(model.inputs, rows)
+    return model.pruned()
+
+
+def _all_features(models: Iterable[PriceModel]) -> list[str]:
+    return features_of([item for model in models for item in model.inputs])

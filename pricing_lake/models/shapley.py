@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricing_lake.functions.values import double_sql, without_residue_sql
+from pricing_lake.functions.metrics import correlation
+from pricing_lake.functions.values import array_without_residue, double_sql, finite_sql
 from pricing_lake.models.price_model import LEAF, Columns, PriceModel, Tree, prepare
 from pricing_lake.models.scoring import as_lists, linear_term, per_batch, require_features
 from pricing_lake.schemas import FEATURES
@@ -37,7 +38,67 @@ def shapley_values(
     An example's values add up to its prediction minus the base value, which is the background's
     mean prediction. There may be any number of examples.
     """
+    return _explained(model, examples, background, key, features).drop("feature_value")
+
+
+def summarize_effects(
+    model: PriceModel,
+    examples: DataFrame,
+    background: DataFrame,
+    key: str = "id",
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """Per feature its importance and rank, the range of its effects, and their direction.
+
+    ``value_correlation`` is positive if higher values of the feature raise the prediction. It is
+    null for text, and where the values or their effects are all equal.
+    """
+    return rank_features(
+        _explained(model, examples, background, key, features),
+        F.min("shapley_value").alias("min_effect"),
+        F.max("shapley_value").alias("max_effect"),
+        correlation("feature_value", "shapley_value").alias("value_correlation"),
+    )
+
+
+def rank_features(values: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each feature's mean absolute Shapley value and its rank, the most influential first."""
+    magnitude = F.avg(F.abs("shapley_value")).alias("importance")
+    importance = values.groupBy("feature").agg(magnitude, *aggregates)
+    # This window has one row per feature.
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return importance.withColumn("importance_rank", rank.cast("bigint"))
+
+
+def linear_shapley_values(
+    model: PriceModel, rows: DataFrame, key: str = "id", features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Explain a linear model for every row against all rows, one ``phi_<feature>`` column each.
+
+    A feature's value is its term minus that term's mean, so one aggregate stands in for the
+    background however large it is.
+    """
+    if model.trees:
+        raise ValueError("the model has trees; use shapley_values with a background sample")
+    require_features(model.inputs, rows)
+    terms = rows.select(key, *(linear_term(model, name).alias(name) for name in features))
+    means = terms.selectExpr(*(f"nvl(avg({name}), 0D)" for name in features)).first()
+    centred = (f"{name} - {double_sql(mean)}" for name, mean in zip(features, means))
+    return terms.withColumn("_values", array_without_residue(centred)).selectExpr(
+        key,
+        f"{' + '.join([double_sql(model.intercept), *features])} AS prediction",
+        f"{double_sql(model.intercept + sum(means))} AS base_value",
+        *(f"_values[{slot}] AS phi_{name}" for slot, name in enumerate(features)),
+    )
+
+
+def _explained(
+    model: PriceModel, examples: DataFrame, background: DataFrame, key: str, features: Sequence[str]
+) -> DataFrame:
+    """The rows of :func:`shapley_values`, with each number's or boolean's ``feature_value``."""
+    require_features(model.inputs, examples)
     require_features(model.inputs, background)
+    model = model.pruned()
     sample = background.select(*features).limit(MAX_BACKGROUND_ROWS + 1).toArrow()
     if not 0 < sample.num_rows <= MAX_BACKGROUND_ROWS:
         raise ValueError(f"the background must have 1 to {MAX_BACKGROUND_ROWS} rows")
@@ -59,51 +120,23 @@ def shapley_values(
     spark = examples.sparkSession
     num_tasks = max(spark.sparkContext.defaultParallelism, len(examples.inputFiles()))
     spread = examples.select(key, *features).repartition(num_tasks, key)
+    types = dict(spread.dtypes)
+    numbers = ["double(NULL)" if types[name] == "string" else finite_sql(name) for name in features]
     return (
-        spread.select(key, per_batch(explain, "array<double>", [model], spread).alias("result"))
-        .select(key, "result", F.posexplode(F.lit(list(features))).alias("position", "feature"))
+        spread.withColumn("result", per_batch(explain, "array<double>", model.features))
+        .withColumn("numbers", F.expr(f"array({', '.join(numbers)})"))
+        .select("*", F.posexplode(F.lit(list(features))).alias("position", "feature"))
         .selectExpr(
             key,
             "feature",
             "result[position + 1] AS shapley_value",
             "result[0] AS prediction",
             f"{double_sql(model.predict(baseline).mean())} AS base_value",
+            "numbers[position] AS feature_value",
         )
     )
 
 
-def rank_features(values: DataFrame) -> DataFrame:
-    """Each feature's mean absolute Shapley value and its rank, the most influential first."""
-    importance = values.groupBy("feature").agg(F.avg(F.abs("shapley_value")).alias("importance"))
-    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-    return importance.withColumn("importance_rank", rank.cast("bigint"))
-
-
-def linear_shapley_values(
-    model: PriceModel, rows: DataFrame, key: str = "id", features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Explain a linear model for every row against all rows, one ``phi_<feature>`` column each.
-
-    A feature's value is its term minus that term's mean, so one aggregate stands in for the
-    background however large it is.
-    """
-    if model.trees:
-        raise ValueError("the model has trees; use shapley_values with a background sample")
-    require_features(model.inputs, rows)
-    terms = rows.select(key, *(linear_term(model, name).alias(name) for name in features))
-    means = terms.selectExpr(*(f"nvl(avg({name}), 0D)" for name in features)).first()
-    values = [
-        f"{without_residue_sql(f'{name} - {double_sql(mean)}')} AS phi_{name}"
-        for name, mean in zip(features, means)
-    ]
-    return terms.selectExpr(
-        key,
-        f"{' + '.join([double_sql(model.intercept), *features])} AS prediction",
-        f"{double_sql(model.intercept + sum(means))} AS base_value",
-        *values,
-    )
-
-
 class _Cohorts(NamedTuple):
     """Rows grouped by which features keep them off a path through a tree."""
 

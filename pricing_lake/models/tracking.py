@@ -17,7 +17,7 @@ from pricing_lake.schemas import DOUBLE, EXPERIMENT_RUNS, SAVED_MODELS, STRING,
 from pricing_lake.sources.commits import Layout, utc_now
 from pricing_lake.sources.inputs import from_records
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.versioned_table import VersionedTable
+from pricing_lake.sources.versioned_table import VersionedTable, retry_on_conflict
 
 DEFAULT_EXPERIMENT = "/pricing/listings_silver"
 
@@ -71,11 +71,11 @@ class Experiment:
 
     def log(self, *runs: Run) -> None:
         """Record runs. Their models are saved first, so a visible run always has its model."""
-        spark = self.lake.spark
+        spark, append = self.lake.spark, retry_on_conflict(VersionedTable.append)
         models = [_model_record(run) for run in runs if run.model]
         if models:
-            saved_models_table(self.lake).append(from_records(spark, models, MODEL_RECORDS))
-        self._runs.append(from_records(spark, [self._run_record(r) for r in runs], RUN_RECORDS))
+            append(saved_models_table(self.lake), from_records(spark, models, MODEL_RECORDS))
+        append(self._runs, from_records(spark, list(map(self._run_record, runs)), RUN_RECORDS))
 
     def runs(self) -> DataFrame:
         """One row per run, with its parameters and metrics as maps."""

@@ -23,10 +23,14 @@ from pricing_lake.models.price_model import PriceModel, features_of
 from pricing_lake.models.scoring import prediction, prediction_by
 from pricing_lake.models.tracking import Run
 from pricing_lake.sources.commits import utc_now
+from pricing_lake.sources.scratch import cached
 
-MIN_PARTITIONS = 8
+# A partition of this many dense vectors takes a few hundred megabytes.
 ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 8
+
 CONCURRENT_FITS = 4
+# How many training rows a run keeps as its input example.
 EXAMPLE_ROWS = 5
 
 
@@ -51,18 +55,13 @@ def split_metrics(scored: DataFrame) -> dict[str, float]:
     return metrics
 
 
-@contextmanager
-def laid_out(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """The rows cached in a layout that depends only on their unique ``key`` and their number.
+def laid_out(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in a layout that depends only on their unique ``key`` and their number.
 
     MLlib samples its split candidates per partition, so a seed alone does not fix a forest.
     """
     num_partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    cached = rows.repartition(num_partitions, key).sortWithinPartitions(key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return rows.repartition(num_partitions, key).sortWithinPartitions(key)
 
 
 @dataclass(frozen=True)
@@ -74,17 +73,6 @@ class TrainingData:
     preparation: Preparation
     matrix: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str] = VECTOR_FEATURES) -> TrainingData:
-        """Learn the preparation; validation rows have no part in it."""
-        train = training_side(rows)
-        preparation = Preparation.fit(train, features)
-        if not preparation.inputs:
-            raise ValueError("there are no training rows with a price")
-        vectors = preparation.with_vector(train, "inputs")
-        matrix = vectors.select(array_to_vector("inputs").alias("features"), F.expr("price label"))
-        return cls(rows, features, preparation, matrix)
-
     def fit(self, learner: Learner) -> PriceModel:
         """Train a model on the training side."""
         return learner.fit(self.matrix, self.preparation)
@@ -117,8 +105,28 @@ def training_data(
 ) -> Iterator[TrainingData]:
     """Lay out and prepare rows with a price and a ``split``, for any number of trials."""
     columns = dict.fromkeys((key, *features, "price", "split"))
-    with laid_out(rows.selectExpr(*columns), key) as cached:
-        yield TrainingData.of(cached, features)
+    with (
+        cached(laid_out(rows.selectExpr(*columns), key)) as stable,
+        _prepared(stable, features) as data,
+    ):
+        yield data
+
+
+@contextmanager
+def _prepared(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
+    """Learn the preparation from the training side alone, and build its vectors.
+
+    MLlib reads the vectors three times or more for each fit, so they are cached.
+    """
+    train = training_side(rows)
+    preparation = Preparation.fit(train, features)
+    if not preparation.inputs:
+        raise ValueError("there are no training rows with a price")
+    vectors = preparation.with_vector(train, "inputs").select(
+        array_to_vector("inputs").alias("features"), F.col("price").alias("label")
+    )
+    with cached(vectors) as matrix:
+        yield TrainingData(rows, features, preparation, matrix)
 
 
 def cross_validate(
@@ -126,11 +134,12 @@ def cross_validate(
 ) -> DataFrame:
     """Give each priced row its ``fold`` and the ``prediction`` of a model that never saw it."""
     folded = rows.where(is_finite("price")).withColumn("fold", holdout.fold(key))
-    with laid_out(folded, key) as cached:
+    with cached(laid_out(folded, key)) as stable:
 
         def fit_without(fold: int) -> PriceModel:
-            sides = cached.withColumn("split", holdout.side(F.col("fold") == fold))
-            return TrainingData.of(sides, features).fit(learner)
+            sides = stable.withColumn("split", holdout.side(F.col("fold") == fold))
+            with _prepared(sides, features) as data:
+                return data.fit(learner)
 
         models = concurrently(rows.sparkSession, fit_without, range(holdout.NUM_FOLDS))
     return folded.withColumn("prediction", prediction_by("fold", dict(enumerate(models)), folded))

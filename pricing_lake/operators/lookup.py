@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.operators.ordering import with_running_max
@@ -25,7 +25,7 @@ def lookup_join(
     A key with more than ``rows_per_salt`` rows, the null key included, is spread over several
     salts, and its one table row is copied to each. The list of such keys holds two numbers for
     each of the hottest ``MAX_SALTED_KEYS``, so it is safe to broadcast; all other keys join
-    unsalted. A salt is a hash of the row, so a retried task sends each row the same way.
+    unsalted.
     """
     row_key = F.xxhash64(*on)
     table_key = F.xxhash64(*(F.col(k).cast(rows.schema[name].dataType) for name, k in on.items()))
@@ -36,10 +36,9 @@ def lookup_join(
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_SALTED_KEYS)
     )
-    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
     spread = (
         rows.join(hot_keys, row_key == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.expr(f"nvl2(_salts, pmod(hash({', '.join(hashable)}), _salts), 0)"))
+        .withColumn("_salt", F.coalesce(F.pmod(_row_hash(rows), "_salts"), F.lit(0)))
         .drop("_hot_key", "_salts")
     )
     renamed = {name: f"_key_{name}" for name in (*on.values(), "_salt")}
@@ -80,3 +79,12 @@ def as_of_lookup(
     spread = timeline.withColumn("_spread", F.xxhash64(*timeline.columns))
     found = with_running_max(spread, name, list(on), [at, "_is_row", "_spread"])
     return found.where("_is_row").drop("_is_row", "_spread")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of each row and its partition, so that even exact copies spread out.
+
+    Unlike a random number it is the same when a lost task runs again.
+    """
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.expr(f"hash(spark_partition_id(), {', '.join(hashable)})")

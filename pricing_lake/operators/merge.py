@@ -1,4 +1,4 @@
-"""Merges into a versioned table, each one commit.
+"""Merges into a versioned table, each one atomic commit.
 
 A merge joins its source with the table's key columns to tell updates from inserts, and writes
 only the rows that it changes. Values are cast to the table's types. The source is evaluated more
@@ -7,14 +7,15 @@ than once, so it must be deterministic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
-from pricing_lake.sources.commits import Commit, Stamp
-from pricing_lake.sources.versioned_table import CHANGE, VersionedTable
+from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
+from pricing_lake.sources.versioned_table import VersionedTable
 
 
 class AmbiguousMatchError(ValueError):
@@ -55,7 +56,7 @@ def with_stored(
 def upsert_unique(
     table: VersionedTable,
     source: DataFrame,
-    stamp: Stamp = Stamp(),
+    stamp: Stamp = NOW,
     newer_by: Sequence[str] = (),
     delete_when: Column | None = None,
 ) -> Commit:
@@ -68,9 +69,7 @@ def upsert_unique(
     base = table.commit_of()
     paired = with_stored(table, base, source, newer_by)
     if newer_by:
-        own = ", ".join(f"source.`{name}`" for name in newer_by)
-        stored = ", ".join(f"stored.`{name}`" for name in newer_by)
-        paired = paired.where(f"stored IS NULL OR struct({own}) > struct({stored})")
+        paired = paired.where(_outranks_stored(newer_by))
     is_stored = F.col("stored").isNotNull()
     change = F.when(is_stored, "update").otherwise("insert")
     if delete_when is not None:
@@ -79,7 +78,45 @@ def upsert_unique(
     return table.commit_changes(base, changes, stamp)
 
 
-def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+def upsert_batches(
+    table: VersionedTable,
+    source: DataFrame,
+    batch: str,
+    stamps: Mapping[int, Stamp],
+    order_by: Sequence[str],
+    only_newer: bool = False,
+) -> Commit:
+    """Upsert several batches, each as its own version, reading source and table once for all.
+
+    ``stamps`` has the values of the column ``batch`` in the order of merging; one without rows
+    still gets its version. In a batch, each non-null key's greatest row by ``order_by`` counts.
+    With ``only_newer``, it also has to be greater than the row that it would replace.
+
+    What each batch does to a key is decided on keys alone, in a window that holds at most one
+    row per batch. The whole rows are shuffled only once.
+    """
+    base = table.commit_of()
+    version = base.version + F.array_position(F.lit(list(stamps)), F.col(batch))
+    rows = source.where(F.col(batch).isin(*stamps)).withColumn(VERSION, version)
+    slot = [*base.layout.key, VERSION]
+
+    winners = rows.groupBy(*slot).agg(F.max(F.struct(*order_by)).alias("_order"))
+    compared = order_by if only_newer else ()
+    paired = with_stored(table, base, winners.select("*", "_order.*"), compared)
+    history = Window.partitionBy(*base.layout.key).orderBy(VERSION)
+    earlier = F.max("_order").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    replaces = F.lit(True)
+    if only_newer:
+        replaces = _outranks_stored(order_by) & (earlier.isNull() | (F.col("_order") > earlier))
+    is_new = F.col("stored").isNull() & earlier.isNull()
+    change = F.when(is_new, "insert").when(replaces, "update").alias(CHANGE)
+    decisions = paired.select(*slot, change).where(F.col(CHANGE).isNotNull())
+
+    changes = latest_per_key(rows, slot, order_by).join(decisions, slot)
+    return table.commit_series(base, changes, list(stamps.values()))
+
+
+def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = NOW) -> Commit:
     """Update all columns of matched rows and insert the rest, by the rules of SQL's MERGE.
 
     Keys may be null or repeated on either side. Every stored copy of a matched key is updated,
@@ -89,27 +126,28 @@ def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = Stamp()) ->
     base = table.commit_of()
     _refuse_ambiguous(table, base, source)
     matches = F.expr(base.layout.key_match("source", "stored"))
-    source = source.alias("source")
-    source_keys = source.select(*base.layout.key).distinct()
-    stored_keys = table.rows_of(base).select(*base.layout.key).alias("stored")
-    matched = stored_keys.join(source_keys, matches, "left_semi")
-    updates = source.join(matched, matches).select("source.*", F.lit("update").alias(CHANGE))
-    inserts = source.join(matched.distinct(), matches, "left_anti")
-    changes = updates.unionByName(inserts.withColumn(CHANGE, F.lit("insert")))
-    return table.commit_changes(base, changes, stamp)
+    key = F.struct(*(F.col(name).cast(base.schema[name].dataType) for name in base.layout.key))
+    source_keys = source.select(*base.layout.key).distinct().alias("source")
+    stored = table.rows_of(base).alias("stored")
+    matched = stored.join(source_keys, matches, "left_semi").select(key.alias("_key"))
+    # A new key may be hot in the source and a matched one in the table, hence the two lookups.
+    marks = matched.distinct().withColumn(CHANGE, F.lit("update"))
+    marked = lookup_join(source.withColumn("_key", key), marks, {"_key": "_key"})
+    with cached(marked.fillna({CHANGE: "insert"})) as rows:
+        is_update = F.col(CHANGE) == "update"
+        updates = lookup_join(matched, rows.where(is_update), {"_key": "_key"})
+        return table.commit_changes(base, updates.unionByName(rows.where(~is_update)), stamp)
 
 
 def update_columns(
-    table: VersionedTable, source: DataFrame, columns: Sequence[str], stamp: Stamp = Stamp()
+    table: VersionedTable, source: DataFrame, columns: Sequence[str], stamp: Stamp = NOW
 ) -> Commit:
     """Set ``columns`` of matched rows to the source's values, nulls too, and insert nothing.
 
     Raises AmbiguousMatchError, changing nothing, if two source rows match the same stored row.
     """
     base = table.commit_of()
-    refused = set(columns) - (set(base.schema.names) - set(base.layout.key))
-    if refused:
-        raise ValueError(f"{table.name} has no columns {sorted(refused)} outside its key")
+    _require_updatable(table, base, columns)
     _refuse_ambiguous(table, base, source)
     matches = F.expr(base.layout.key_match("source", "stored"))
     values = [f"{'source' if n in columns else 'stored'}.`{n}`" for n in base.schema.names]
@@ -122,9 +160,26 @@ def update_columns(
     return table.commit_changes(base, changes, stamp)
 
 
+def update_from_self(
+    table: VersionedTable,
+    values: Mapping[str, Column],
+    where: Column | str | None = None,
+    stamp: Stamp = NOW,
+) -> Commit:
+    """Merge in values that each row computes from its own columns, in all rows or some.
+
+    The outcome is that of :func:`update_columns` with the table as its own source: the new rows
+    replace the stored ones by key, which must be unique. It takes one scan and no join.
+    """
+    base = table.commit_of()
+    _require_updatable(table, base, list(values))
+    rows = table.rows_of(base) if where is None else table.rows_of(base).where(where)
+    return table.commit_changes(base, rows.withColumns({**values, CHANGE: F.lit("update")}), stamp)
+
+
 def unseen_rows(table: VersionedTable, source: DataFrame) -> DataFrame:
     """The source rows whose key the table does not hold; all of them if it does not exist yet."""
-    if not table.exists():
+    if not table.exists() or not table.commit_of().num_rows:
         return source
     return with_stored(table, table.commit_of(), source).where("stored IS NULL").drop("stored")
 
@@ -135,6 +190,19 @@ def padded_with_nulls(table: VersionedTable, source: DataFrame) -> DataFrame:
     return source.withColumns(dict.fromkeys(lacking, F.lit(None)))
 
 
+def _outranks_stored(order_by: Sequence[str]) -> Column:
+    """Whether a row of :func:`with_stored` has no match, or is greater than it."""
+    own = ", ".join(f"source.`{name}`" for name in order_by)
+    stored = ", ".join(f"stored.`{name}`" for name in order_by)
+    return F.expr(f"stored IS NULL OR struct({own}) > struct({stored})")
+
+
+def _require_updatable(table: VersionedTable, base: Commit, columns: Sequence[str]) -> None:
+    refused = set(columns) - (set(base.schema.names) - set(base.layout.key))
+    if refused:
+        raise ValueError(f"{table.name} has no columns {sorted(refused)} outside its key")
+
+
 def _refuse_ambiguous(table: VersionedTable, base: Commit, source: DataFrame) -> None:
     counts = source.groupBy(*base.layout.key).agg(F.count("*").alias("num_rows"))
     repeated = counts.where("num_rows > 1").alias("source")

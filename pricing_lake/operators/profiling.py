@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricing_lake.functions.metrics import correlation
 from pricing_lake.functions.values import finite, finite_sql, without_residue_sql
 
 
@@ -44,19 +45,16 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], label: str) -> Data
         )
     )
     doubles = [name for name, kind in rows.dtypes if name in columns and kind == "double"]
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     moments = (
         stack_columns(rows.withColumn("y", finite(label)), doubles, keep=["y"])
         .where("number IS NOT NULL")
-        .withColumn("x", F.expr("if(y IS NULL, NULL, number)"))
         .groupBy("column_name")
         .agg(
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
             F.avg("number").alias("mean_value"),
             F.stddev_pop("number").alias("std_value"),
-            F.when(both_vary, correlation).alias(f"{label}_correlation"),
+            correlation("number", "y").alias(f"{label}_correlation"),
         )
     )
     return counts.join(moments, "column_name", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricing_lake.functions import holdout
@@ -22,22 +22,18 @@ def exact_split(
     per hash range and zooming in on one range, so the rows themselves are never shuffled.
     """
     hashed = F.xxhash64(F.lit(seed), key)
-    candidates, missing = rows, None
-    for shift in (*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0):
-        hash_range = F.shiftright(hashed, shift)
-        counts = sorted(candidates.groupBy(hash_range).count().collect())
-        if missing is None:
-            missing = math.ceil(share * sum(count for _, count in counts))
-        if missing == 0:
-            return rows.withColumn("split", F.lit(holdout.TRAIN))
-        for last_range, count in counts:
-            if count >= missing:
-                break
-            missing -= count
-        if count == missing:
-            break
-        candidates = rows.where(hash_range == last_range)
-    return rows.withColumn("split", holdout.side(hash_range <= last_range))
+    shift = 64 - _BITS_PER_PASS
+    counts = _rows_per_range(rows, hashed, shift)
+    wanted = math.ceil(share * sum(counts.values()))
+    if wanted == 0:
+        return rows.withColumn("split", F.lit(holdout.TRAIN))
+    last_range, wanted = _range_of_row(counts, wanted)
+    while shift and wanted < counts[last_range]:
+        undecided = rows.where(F.shiftright(hashed, shift) == last_range)
+        shift = max(shift - _BITS_PER_PASS, 0)
+        counts = _rows_per_range(undecided, hashed, shift)
+        last_range, wanted = _range_of_row(counts, wanted)
+    return rows.withColumn("split", holdout.side(F.shiftright(hashed, shift) <= last_range))
 
 
 def draw(rows: DataFrame, size: int, key: str = "id", seed: int = holdout.SPLIT_SEED) -> DataFrame:
@@ -46,3 +42,16 @@ def draw(rows: DataFrame, size: int, key: str = "id", seed: int = holdout.SPLIT_
     drawn = rows.withColumn("_digest", holdout.digest(key, seed)).orderBy(*order).limit(size)
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return drawn.withColumn("draw_order", position).drop("_digest")
+
+
+def _rows_per_range(rows: DataFrame, hashed: Column, shift: int) -> dict[int, int]:
+    return dict(rows.groupBy(F.shiftright(hashed, shift)).count().collect())
+
+
+def _range_of_row(counts: dict[int, int], number: int) -> tuple[int, int]:
+    """The range that holds the row with this number, from 1, and the row's number within it."""
+    for hash_range, count in sorted(counts.items()):
+        if number <= count:
+            return hash_range, number
+        number -= count
+    raise ValueError("more rows are to be held out than there are")

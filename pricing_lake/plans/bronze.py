@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pricing_lake.operators import merge
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, LISTING_UPDATES
-from pricing_lake.sources.commits import Commit, Stamp
+from pricing_lake.sources.commits import NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -22,6 +23,9 @@ logger = logging.getLogger(__name__)
 # The progress marker that holds the id of the last merged batch.
 LAST_BATCH = "last_batch"
 
+# How many waiting deliveries share one pass over the updates and over bronze's keys.
+DELIVERIES_PER_PASS = 24
+
 
 class Delivery(NamedTuple):
     """One batch of updates. A known landing time becomes the time of its commit."""
@@ -72,30 +76,30 @@ def load_bronze(lake: Lake, listings: DataFrame, loaded_at: datetime | None = No
     return lake.publish(lake.bronze)
 
 
-def quarantine_null_ids(lake: Lake, updates: DataFrame, stamp: Stamp = Stamp()) -> None:
+def quarantine_null_ids(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> None:
     """Set aside the updates that name no listing, each once however often it is seen."""
     nameless = updates.where("id IS NULL").distinct()
     lake.quarantine.append(merge.unseen_rows(lake.quarantine, nameless), stamp)
 
 
-def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> Commit:
     """Upsert each listing's last arrival into bronze, as one version."""
     return merge.upsert_unique(lake.bronze, last_arrivals(updates), stamp)
 
 
-def merge_deliveries(lake: Lake, updates: DataFrame, delivered: Iterable[Delivery]) -> None:
-    """Commit one bronze version for each delivery that is not merged yet, even an empty one."""
-    for delivery in pending(lake.bronze, delivered):
-        merge_updates(lake, delivery.rows(updates), delivery.stamp())
-
-
-def merge_newest_changes(lake: Lake, updates: DataFrame, stamp: Stamp = Stamp()) -> Commit:
-    """Upsert so that a late row never overwrites a newer change.
+def merge_deliveries(
+    lake: Lake, updates: DataFrame, delivered: Iterable[Delivery], keep_newest: bool = False
+) -> None:
+    """Commit one bronze version for each delivery that is not merged yet, even an empty one.
 
-    Bronze must have the columns of ``CHANGE_ORDER``; see :func:`never_updated`.
+    A listing's last arrival wins. With ``keep_newest`` its newest change wins instead, so that a
+    late row overwrites nothing. Bronze then needs the columns of ``CHANGE_ORDER``, which
+    :func:`never_updated` adds.
     """
-    newest = latest_per_key(updates, ["id"], CHANGE_ORDER)
-    return merge.upsert_unique(lake.bronze, newest, stamp, newer_by=CHANGE_ORDER)
+    order_by = CHANGE_ORDER if keep_newest else ("update_id",)
+    for waiting in batched(pending(lake.bronze, delivered), DELIVERIES_PER_PASS):
+        stamps = {delivery.batch_id: delivery.stamp() for delivery in waiting}
+        merge.upsert_batches(lake.bronze, updates, "batch_id", stamps, order_by, keep_newest)
 
 
 def rejected_batches(lake: Lake) -> VersionedTable:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricing_lake.sources.versioned_table import CHANGE, VersionedTable
+from pricing_lake.functions.values import differing_columns_sql
+from pricing_lake.sources.commits import CHANGE
+from pricing_lake.sources.versioned_table import VersionedTable
 
 
 def changed_listings(table: VersionedTable, old: int, new: int) -> DataFrame:
@@ -17,14 +19,14 @@ def changed_listings(table: VersionedTable, old: int, new: int) -> DataFrame:
     after = table.read(new) if written is None else written.where(F.col(CHANGE) != "delete")
     before = table.read(old).join(after.select("id"), "id", "left_semi")
     compared = sorted(set(before.columns) & set(after.columns))
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    differing = differing_columns_sql("old", "new", compared)
     return (
         after.alias("new")
         .join(before.alias("old"), F.expr("new.id = old.id"), "left")
         .selectExpr(
             "new.id",
             "nvl2(old.id, 'updated', 'inserted') AS change_type",
-            f"nvl2(old.id, concat_ws(',', {differing}), NULL) AS changed_columns",
+            f"nvl2(old.id, array_join({differing}, ','), NULL) AS changed_columns",
             "old.price AS old_price",
             "new.price AS new_price",
         )

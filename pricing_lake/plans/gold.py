@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.schemas import GOLD_KEY
-from pricing_lake.sources.commits import Commit, Stamp
+from pricing_lake.sources.commits import CHANGE, NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.scratch import materialize
-from pricing_lake.sources.versioned_table import CHANGE
+from pricing_lake.sources.scratch import cached
 
 # The progress marker that holds the silver version which gold reflects.
 SILVER_VERSION = "silver_version"
@@ -24,14 +23,14 @@ def to_gold(scored: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_gold(lake: Lake, stamp: Stamp = Stamp()) -> Commit:
+def rebuild_gold(lake: Lake, stamp: Stamp = NOW) -> Commit:
     """Replace gold by the totals of all of silver."""
     silver = lake.silver.commit_of()
     totals = to_gold(lake.silver.rows_of(silver))
     return lake.gold.create_or_replace(totals, stamp.reaching(SILVER_VERSION, silver.version))
 
 
-def refresh_gold(lake: Lake, stamp: Stamp = Stamp()) -> None:
+def refresh_gold(lake: Lake, stamp: Stamp = NOW) -> None:
     """Bring gold up to date with silver, writing only the groups that silver's changes touch.
 
     A group is touched if a changed row was or is in it. Touched groups are totalled afresh
@@ -50,22 +49,16 @@ def refresh_gold(lake: Lake, stamp: Stamp = Stamp()) -> None:
     base = lake.gold.commit_of()
     replaced = lake.silver.read(reflected).join(changed.select("id"), "id", "left_semi")
     groups = replaced.select(*GOLD_KEY).union(changed.select(*GOLD_KEY)).distinct()
-    # Stored, the groups have a known size. Spark filters silver by them before aggregating if they
-    # are few enough to broadcast, and afterwards if not, so a hot group never skews the join.
-    touched = materialize(groups, "touched-groups").alias("touched")
     is_touched = F.expr(base.layout.key_match("gold", "touched"))
-    before = lake.gold.rows_of(base).alias("gold").join(touched, is_touched, "left_semi")
-    after = to_gold(lake.silver.read(version)).alias("gold").join(touched, is_touched, "left_semi")
-    values = ("sum_price", "sum_predicted_price", "num_listings", "was_stored")
-    change = "if(num_listings IS NULL, 'delete', if(was_stored, 'update', 'insert'))"
-    changes = (
-        before.select(*GOLD_KEY, F.lit(True).alias("was_stored"))
-        .unionByName(after, allowMissingColumns=True)
-        .groupBy(*GOLD_KEY)
-        .agg(*(F.max(name).alias(name) for name in values))
-        .withColumn(CHANGE, F.expr(change))
-    )
-    lake.gold.commit_changes(base, changes, stamp.reaching(SILVER_VERSION, version))
+    # Cached, the groups have a known size. Spark filters silver by them before aggregating if they
+    # are few enough to broadcast, and afterwards if not, so a hot group never skews the join.
+    with cached(groups) as touched:
+        before, after = (
+            totals.alias("gold").join(touched.alias("touched"), is_touched, "left_semi")
+            for totals in (lake.gold.rows_of(base), to_gold(lake.silver.read(version)))
+        )
+        changes = _group_changes(before, after)
+        lake.gold.commit_changes(base, changes, stamp.reaching(SILVER_VERSION, version))
 
 
 def refreshed_groups(lake: Lake, version: int) -> DataFrame:
@@ -85,3 +78,16 @@ def refreshed_groups(lake: Lake, version: int) -> DataFrame:
             "new.sum_predicted_price",
         )
     )
+
+
+def _group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn some stored groups into their new totals."""
+    values = ("sum_price", "sum_predicted_price", "num_listings", "was_stored")
+    change = "if(num_listings IS NULL, 'delete', if(was_stored, 'update', 'insert'))"
+    return (
+        before.select(*GOLD_KEY, F.lit(True).alias("was_stored"))
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(*GOLD_KEY)
+        .agg(*(F.max(name).alias(name) for name in values))
+        .withColumn(CHANGE, F.expr(change))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.models.feature_store import FeatureStore
-from pricing_lake.models.learners import Learner, RandomForest
+from pricing_lake.models.learners import PRICE_FOREST, Learner
 from pricing_lake.models.registry import (
     PRICE_MODEL,
     PRICE_MODEL_BY_KEY,
@@ -14,11 +14,11 @@ from pricing_lake.models.registry import (
     ModelCatalog,
     ModelRegistry,
 )
-from pricing_lake.models.shapley import rank_features, shapley_values
+from pricing_lake.models.shapley import summarize_effects
 from pricing_lake.models.tracking import DEFAULT_EXPERIMENT, Experiment, Run
 from pricing_lake.models.trials import labelled
 from pricing_lake.plans import bronze
-from pricing_lake.plans.features import listing_lookups, publish_listing_features
+from pricing_lake.plans.features import LISTING_FEATURES, listing_lookups, publish_listing_features
 from pricing_lake.plans.gold import rebuild_gold
 from pricing_lake.plans.silver import refresh_silver, score_silver
 from pricing_lake.plans.training import background_sample, example_sample, release, train_and_log
@@ -28,7 +28,11 @@ from pricing_lake.sources.lake import Lake
 
 
 def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
-    """Load the export into bronze, merge each new batch as its own version, and refresh silver."""
+    """Load the export into bronze, merge each new batch as its own version, and refresh silver.
+
+    A batch is new if its id is above the last merged one, so it has to arrive whole and in turn.
+    Files that trickle in, in any order, are for the streams in ``pricing_lake.streaming``.
+    """
     listings = read_parquet(lake.spark, listings_path, LISTINGS)
     updates = read_parquet(lake.spark, updates_path, LISTING_UPDATES)
     lake.bronze.create_if_absent(listings)
@@ -41,19 +45,17 @@ def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
     lake.publish(lake.silver)
 
 
-def train(
-    lake: Lake, learner: Learner = RandomForest(), experiment: str = DEFAULT_EXPERIMENT
-) -> Run:
+def train(lake: Lake, learner: Learner = PRICE_FOREST, experiment: str = DEFAULT_EXPERIMENT) -> Run:
     """Train on three quarters of the priced listings in silver, and log the run."""
     silver = lake.spark.table(lake.publish(lake.silver))
     return train_and_log(Experiment(lake, experiment), labelled(silver), learner)
 
 
 def explain(lake: Lake, address: str = PRODUCTION) -> DataFrame:
-    """Rank the features by their Shapley values in a model's predictions for sampled listings."""
+    """How strongly, and which way, each feature moves a model's predictions for a sample."""
     model = ModelRegistry(lake).load(address).model
     rows = labelled(lake.silver.read())
-    return rank_features(shapley_values(model, example_sample(rows), background_sample(rows)))
+    return summarize_effects(model, example_sample(rows), background_sample(rows))
 
 
 def score(lake: Lake, address: str = PRODUCTION, catalog: ModelCatalog | None = None) -> None:
@@ -71,17 +73,17 @@ def score(lake: Lake, address: str = PRODUCTION, catalog: ModelCatalog | None =
 def train_with_feature_store(
     lake: Lake,
     silver: DataFrame,
-    learner: Learner = RandomForest(),
+    learner: Learner = PRICE_FOREST,
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> Run:
     """Publish silver as features, train on lookups, and release a model that scores from keys."""
     store = FeatureStore(lake)
     publish_listing_features(store, silver)
     lookups = listing_lookups(store)
-    base = labelled(silver.selectExpr("id AS listing_id", "price"), "listing_id")
+    prices = store.read_table(LISTING_FEATURES).selectExpr("id AS listing_id", "price")
     run = train_and_log(
         Experiment(lake, experiment),
-        store.training_set(base, lookups, label="price"),
+        store.training_set(labelled(prices, "listing_id"), lookups, label="price"),
         learner,
         key="listing_id",
         run_name=f"{learner.run_name}_feature_store",
@@ -92,7 +94,7 @@ def train_with_feature_store(
 
 
 def raw_to_gold(
-    lake: Lake, listings_path: str, updates_path: str, learner: Learner = RandomForest()
+    lake: Lake, listings_path: str, updates_path: str, learner: Learner = PRICE_FOREST
 ) -> Run:
     """Ingest, train, release the new model, and score silver and build gold with it."""
     ingest(lake, listings_path, updates_path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,22 +36,29 @@ def run_medallion(
     committed = []
     for step, delivery in enumerate([None, *delivered]):
         stamp = (delivery.stamp() if delivery else Stamp()).reaching(STEP, step)
-        for layer in ("bronze", "silver", "gold"):
-            if not getattr(lake, layer).has_reached(STEP, step):
-                if layer == "gold":
-                    rebuild_gold(lake, stamp)
-                elif layer == "silver":
-                    refresh_silver(lake, model, stamp)
-                elif delivery:
-                    merge_updates(lake, delivery.rows(updates), stamp)
-                else:
-                    lake.bronze.create_if_absent(listings, stamp)
+        work = (
+            ("bronze", lake.bronze, partial(_load_or_merge, lake, listings, updates, delivery)),
+            ("silver", lake.silver, partial(refresh_silver, lake, model)),
+            ("gold", lake.gold, partial(rebuild_gold, lake)),
+        )
+        for layer, table, commit in work:
+            if not table.has_reached(STEP, step):
+                commit(stamp)
                 committed.append((layer, step))
             if (layer, step) == stop_after:
                 return committed
     return committed
 
 
+def _load_or_merge(
+    lake: Lake, listings: DataFrame, updates: DataFrame, delivery: Delivery | None, stamp: Stamp
+) -> None:
+    if delivery is None:
+        lake.bronze.create_if_absent(listings, stamp)
+    else:
+        merge_updates(lake, delivery.rows(updates), stamp)
+
+
 def step_totals(lake: Lake) -> DataFrame:
     """Rows and price totals of each layer at each step, read from the stored versions."""
     layers = {

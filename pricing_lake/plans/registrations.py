@@ -9,9 +9,10 @@ from pricing_lake.functions.addresses import stage_name
 from pricing_lake.models.registry import STAGES, ModelRegistry
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import with_row_number
+from pricing_lake.sources.commits import CHANGE
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.scratch import materialize
-from pricing_lake.sources.versioned_table import CHANGE, VersionedTable
+from pricing_lake.sources.versioned_table import VersionedTable
 
 _VERSION_KEY = ["model_name", "model_version"]
 

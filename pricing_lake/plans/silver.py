@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.functions.values import size_score
+from pricing_lake.functions.values import differing_columns_sql, size_score
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.registry import LoadedModel
-from pricing_lake.models.scoring import predicted_price
+from pricing_lake.models.scoring import predicted_price, prediction_by
 from pricing_lake.operators import merge
 from pricing_lake.schemas import DOUBLE, FEATURES
-from pricing_lake.sources.commits import Commit, Stamp
+from pricing_lake.sources.commits import CHANGE, NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.scratch import materialize
-from pricing_lake.sources.versioned_table import CHANGE
 
 # The progress marker that holds the bronze version which silver reflects.
 BRONZE_VERSION = "bronze_version"
@@ -26,14 +24,14 @@ def to_silver(listings: DataFrame, model: PriceModel | None = None) -> DataFrame
     return rows.withColumn("predicted_price", predicted_price(model, rows)) if model else rows
 
 
-def merge_into_silver(lake: Lake, rows: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+def merge_into_silver(lake: Lake, rows: DataFrame, stamp: Stamp = NOW) -> Commit:
     """Upsert one silver row per id. Stored columns that the rows lack, such as scores, go null."""
     deleted = F.col(CHANGE) == "delete" if CHANGE in rows.columns else None
     whole = merge.padded_with_nulls(lake.silver, rows)
     return merge.upsert_unique(lake.silver, whole, stamp, delete_when=deleted)
 
 
-def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = Stamp()) -> None:
+def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = NOW) -> None:
     """Bring silver up to date with bronze, reading only what changed there since the last time.
 
     A given model scores the changed rows. If bronze has not moved, nothing is committed.
@@ -53,11 +51,8 @@ def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = S
 def score_silver(lake: Lake, model: PriceModel, where: str | None = None) -> Commit:
     """Score silver, or just its rows that satisfy ``where``, and merge the scores back by id."""
     lake.silver.add_column_if_absent("predicted_price", DOUBLE)
-    rows = lake.silver.read()
-    if where:
-        rows = rows.where(where)
-    scores = rows.select("id", predicted_price(model, rows).alias("predicted_price"))
-    return merge.update_columns(lake.silver, scores, ["predicted_price"])
+    scores = {"predicted_price": predicted_price(model, lake.silver.read())}
+    return merge.update_from_self(lake.silver, scores, where)
 
 
 def scored_by_version(listings: DataFrame, loaded: LoadedModel) -> DataFrame:
@@ -67,22 +62,31 @@ def scored_by_version(listings: DataFrame, loaded: LoadedModel) -> DataFrame:
 
 
 def merge_and_rescore(lake: Lake, changes: DataFrame, loaded: LoadedModel) -> Commit:
-    """Upsert one listing row per id, scoring only those that are new or have other features.
+    """Upsert one listing row per id, scoring only those that lack a score or have new features.
 
     The rest keep their score and its ``model_version``, even if their price changed.
     """
     base = lake.silver.commit_of()
-    score = ["predicted_price", "model_version"]
-    same_features = " AND ".join(f"source.{name} <=> stored.{name}" for name in FEATURES)
-    paired = merge.with_stored(lake.silver, base, to_silver(changes), [*FEATURES, *score])
-    paired = materialize(
-        paired.selectExpr(
-            "source.*",
-            *(f"stored.{name} AS {name}" for name in score),
-            f"if(stored IS NULL, 'insert', 'update') AS {CHANGE}",
-            f"stored IS NOT NULL AND {same_features} AS score_holds",
-        ),
-        "changed-listings",
+    stored = lake.silver.rows_of(base).join(changes.select("id"), "id", "left_semi")
+    differing = differing_columns_sql("old", "new", FEATURES)
+    rows = (
+        to_silver(changes)
+        .alias("new")
+        .join(stored.alias("old"), F.expr("new.id = old.id"), "left")
+        .selectExpr(
+            "new.*",
+            "old.predicted_price",
+            "old.model_version",
+            f"nvl2(old.id, 'update', 'insert') AS {CHANGE}",
+            f"old.predicted_price IS NULL OR size({differing}) > 0 AS needs_score",
+        )
     )
-    rescored = scored_by_version(paired.where("NOT score_holds"), loaded)
-    return lake.silver.commit_changes(base, paired.where("score_holds").unionByName(rescored))
+    fresh_score = {
+        "predicted_price": prediction_by("needs_score", {True: loaded.model}, rows).cast("float"),
+        "model_version": F.lit(loaded.version),
+    }
+    chosen = {
+        name: F.when(F.col("needs_score"), fresh).otherwise(F.col(name))
+        for name, fresh in fresh_score.items()
+    }
+    return lake.silver.commit_changes(base, rows.withColumns(chosen))

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from pricing_lake.functions import holdout
 from pricing_lake.functions.values import is_finite
-from pricing_lake.models.absolute_error.forest import AbsoluteErrorForest, ForestSettings
+from pricing_lake.models.absolute_error.forest import (
+    FULL_FOREST,
+    AbsoluteErrorForest,
+    ForestSettings,
+)
 from pricing_lake.models.feature_store import FeatureLookup
-from pricing_lake.models.learners import Learner, RandomForest
+from pricing_lake.models.learners import PRICE_FOREST, Learner
 from pricing_lake.models.preparation import VECTOR_FEATURES
 from pricing_lake.models.registry import PRICE_MODEL, ModelRegistry
 from pricing_lake.models.scoring import prediction
@@ -36,7 +40,7 @@ NUM_EXAMPLES = 50
 def train_and_log(
     experiment: Experiment,
     rows: DataFrame,
-    learner: Learner = RandomForest(),
+    learner: Learner = PRICE_FOREST,
     key: str = "id",
     features: Sequence[str] = VECTOR_FEATURES,
     run_name: str | None = None,
@@ -51,7 +55,7 @@ def train_and_log(
 
 
 def train_full_forest(
-    experiment: Experiment, rows: DataFrame, settings: ForestSettings = ForestSettings()
+    experiment: Experiment, rows: DataFrame, settings: ForestSettings = FULL_FOREST
 ) -> tuple[Run, DataFrame]:
     """Train the absolute-error forest; return its run and ``rows`` with their predictions.
 
@@ -113,7 +117,7 @@ def retrain_and_promote(
     silver: DataFrame,
     labels: DataFrame,
     validate_from: datetime | str,
-    learner: Learner = RandomForest(),
+    learner: Learner = PRICE_FOREST,
     name: str = PRICE_MODEL,
 ) -> Challenge:
     """Train on prices observed before ``validate_from``, and judge on the later ones.
@@ -134,7 +138,8 @@ def retrain_and_promote(
     run = train_and_log(Experiment(registry.lake), rows, learner, key="label_id")
 
     mean_price = training_side(rows).agg(F.avg("price")).first()[0]
-    errors = (F.avg(F.abs(F.col("price") - p)) for p in (prediction(incumbent.model, rows), mean_price))
+    rivals = (prediction(incumbent.model, rows), F.lit(mean_price))
+    errors = (F.avg(F.abs(F.col("price") - predicted)) for predicted in rivals)
     incumbent_mae, baseline_mae = rows.where(F.col("observed_at") >= cutoff).agg(*errors).first()
     candidate_mae = run.metrics.get("val_mae")
     wins = candidate_mae is not None and candidate_mae < incumbent_mae

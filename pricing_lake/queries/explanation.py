@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from pricing_lake.functions import holdout
 from pricing_lake.models.registry import PRICE_MODEL, PRODUCTION, ModelCatalog
-from pricing_lake.models.shapley import linear_shapley_values, rank_features, shapley_values
+from pricing_lake.models.shapley import (
+    linear_shapley_values,
+    rank_features,
+    shapley_values,
+    summarize_effects,
+)
 from pricing_lake.models.tracking import Experiment
 from pricing_lake.models.trials import labelled
 from pricing_lake.plans.silver import to_silver
-from pricing_lake.plans.training import background_sample, example_sample, explain_run, train_and_log
+from pricing_lake.plans.training import (
+    background_sample,
+    example_sample,
+    explain_run,
+    train_and_log,
+)
 from pricing_lake.schemas import FEATURES
 from pricing_lake.sources.inputs import InputTables
 from pricing_lake.sources.lake import Lake
@@ -56,5 +66,14 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_features(shapley_values(model, validation, background_sample(rows)))
 
 
+def feature_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly, how far and which way each feature moves the validation predictions."""
+    tables = InputTables(spark, data_dir)
+    model = ModelCatalog.of(tables).load(PRODUCTION).model
+    rows = _split_listings(tables)
+    validation = rows.where(F.col("split") == holdout.VALIDATION)
+    return summarize_effects(model, validation, background_sample(rows))
+
+
 def _split_listings(tables: InputTables) -> DataFrame:
     return to_silver(tables.listings).withColumn("split", holdout.split())

@@ -90,10 +90,10 @@ def feature_store_train_and_score(spark: SparkSession, data_dir: str) -> DataFra
     tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
     silver = to_silver(current_listings(tables.listings, tables.listing_updates))
     jobs.train_with_feature_store(lake, silver)
+    store = FeatureStore(lake)
     split = F.when(is_finite("price"), holdout.split()).alias("split")
-    keys = silver.select(F.col("id").alias("listing_id"), split)
-    loaded = ModelRegistry(lake).load(PRODUCTION_BY_KEY)
-    scored = features.score_keys(FeatureStore(lake), loaded, keys)
+    keys = store.read_table(LISTING_FEATURES).select(F.col("id").alias("listing_id"), split)
+    scored = features.score_keys(store, ModelRegistry(lake).load(PRODUCTION_BY_KEY), keys)
     return scored.selectExpr("listing_id", *FEATURES, "split", "prediction")
 
 

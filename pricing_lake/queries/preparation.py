@@ -57,8 +57,7 @@ def standardize_numeric_features(spark: SparkSession, data_dir: str) -> DataFram
     """The numeric features filled, centred and scaled to unit variance by the training rows."""
     rows = _split_listings(spark, data_dir)
     preparation = Preparation.fit(training_side(rows), NUMERIC_FEATURES)
-    scaled = (preparation.standardized(name).alias(name) for name in NUMERIC_FEATURES)
-    return rows.select("id", *scaled)
+    return preparation.standardize(rows.selectExpr("id", *NUMERIC_FEATURES), NUMERIC_FEATURES)
 
 
 def prepared_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

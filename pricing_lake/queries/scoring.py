@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from pricing_lake.models.registry import PRICE_MODEL, PRODUCTION, ModelCatalog
-from pricing_lake.models.scoring import prediction
+from pricing_lake.models.scoring import prediction, register_function
 from pricing_lake.plans import gold, jobs, silver
 from pricing_lake.plans.bronze import current_listings, last_arrivals
 from pricing_lake.plans.evaluation import score_by_address
@@ -95,6 +95,14 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, version: int = 3) ->
     return arrivals.select("update_id", "id", predicted)
 
 
+def score_rows_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing scored from SQL, with the production model as a function of the whole row."""
+    tables = InputTables(spark, data_dir)
+    register_function(spark, "predict_price", ModelCatalog.of(tables).load(PRODUCTION).model)
+    query = "SELECT id, price, predict_price(struct(*)) AS predicted_price FROM {silver}"
+    return spark.sql(query, silver=to_silver(tables.listings))
+
+
 def score_requests_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request scored by the model that its own address names."""
     tables = InputTables(spark, data_dir)

@@ -62,6 +62,10 @@ untouched AS (FROM current_silver ANTI JOIN last_arrivals USING (id)),
 SELECT {GOLD_KEY}, {GOLD_TOTALS}
 FROM (FROM scores UNION ALL BY NAME FROM last_arrivals) GROUP BY ALL"""
 
+SCORED_LISTINGS = f"""
+WITH RECURSIVE {INITIAL_SILVER}, {scored("scores", "initial_silver")}
+SELECT id, price, prediction::FLOAT AS predicted_price FROM scores"""
+
 SCORED_ARRIVALS = f"""
 WITH RECURSIVE arrivals AS (SELECT DISTINCT *, {SIZE_SCORE} FROM listing_updates),
 {scored("scores", "arrivals", f"{_PRICE_VERSIONS} AND model_version = 3", key="update_id")}

@@ -51,6 +51,11 @@ def bronze_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.file_inventory(_bronze_by_delivery(spark, data_dir))
 
 
+def bronze_storage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data file and commit record that bronze keeps on storage, with its size."""
+    return inspection.list_files(_bronze_by_delivery(spark, data_dir))
+
+
 def bronze_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of bronze's last version and of version 0."""
     table = _bronze_merged_once(spark, data_dir)

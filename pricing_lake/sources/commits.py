@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql.types import StructType
 
+# The column that marks each written row as an 'insert', an 'update' or a 'delete'.
+CHANGE = "_change"
+# The two folder levels above a table's own partitions. Spark reads them as columns.
+WRITE = "_write"
+VERSION = "_version"
+
 
 def utc_now() -> datetime:
     """The current time as the lake keeps all times: in UTC, without a zone."""
-    return as_utc(datetime.now(timezone.utc))
+    return as_utc(datetime.now(UTC))
 
 
 def as_utc(instant: datetime | str) -> datetime:
     """An instant or its ISO text in UTC. One without a zone is taken to be UTC already."""
     if isinstance(instant, str):
         instant = datetime.fromisoformat(instant)
-    return instant.astimezone(timezone.utc).replace(tzinfo=None) if instant.tzinfo else instant
+    return instant.astimezone(UTC).replace(tzinfo=None) if instant.tzinfo else instant
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,9 @@ class Layout:
         return " AND ".join(f"{left}.`{name}` {equals} {right}.`{name}`" for name in self.key)
 
 
+UNKEYED = Layout()
+
+
 @dataclass(frozen=True)
 class Stamp:
     """What a job records with a commit: its time (now by default) and how far the job got.
@@ -58,6 +67,9 @@ class Stamp:
         return Stamp(self.at, {**self.progress, name: position})
 
 
+NOW = Stamp()
+
+
 @dataclass(frozen=True)
 class Segment:
     """A folder of Parquet files that one commit wrote. It never changes afterwards."""
@@ -94,6 +106,46 @@ class Commit:
     num_rows: int
     progress: Mapping[str, int]
 
+    @classmethod
+    def before_first(cls, schema: StructType, layout: Layout) -> Commit:
+        """The state without rows on which version 0 is built."""
+        return cls(
+            version=-1,
+            committed_at=utc_now(),
+            operation="",
+            schema=schema.toNullable(),
+            layout=layout,
+            segments=(),
+            written=None,
+            num_rows=0,
+            progress={},
+        )
+
+    @property
+    def has_deletions(self) -> bool:
+        """Whether the files hold deletion markers."""
+        return any(segment.num_deleted for segment in self.segments)
+
+    @property
+    def hidden_share(self) -> float:
+        """The share of the rows in the files that a reader has to skip."""
+        num_stored = sum(segment.num_rows for segment in self.segments)
+        return 1 - self.num_rows / num_stored if num_stored else 0.0
+
+    def followed_by(self, operation: str, written: Segment | None = None) -> Commit:
+        """The next version, which applies ``written``. Folders that it hides wholly are let go."""
+        draft = replace(self, version=self.version + 1, operation=operation, written=None)
+        if written is None or not written.num_rows:
+            return draft
+        kept = self.segments if written.num_superseded < self.num_rows else ()
+        num_rows = self.num_rows + written.num_inserted - written.num_deleted
+        return replace(draft, segments=[*kept, written], written=written, num_rows=num_rows)
+
+    def stamped(self, stamp: Stamp) -> Commit:
+        """This version with the stamp's time, and its progress added to the earlier markers."""
+        progress = {**self.progress, **stamp.progress}
+        return replace(self, committed_at=as_utc(stamp.at or utc_now()), progress=progress)
+
     def to_json(self) -> str:
         """The record as one line of JSON, which Spark can read as a row."""
         plain = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}

@@ -27,6 +27,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith("."))
 
+    def has(self, name: str) -> bool:
+        """Whether the file is there."""
+        return self._fs.exists(self._new_path(self._root, name))
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._fs.open(self._new_path(self._root, name))

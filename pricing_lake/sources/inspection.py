@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.schemas import BIGINT, BOOLEAN, STRING, struct_of
+from pricing_lake.sources.commits import VERSION, WRITE
 from pricing_lake.sources.inputs import from_records
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -16,7 +17,9 @@ _COMMIT_FIELDS = """
     written struct<num_inserted: bigint, num_updated: bigint, num_deleted: bigint>,
     segments array<struct<folder: string>>, progress map<string, bigint>
 """
-_DESCRIPTION = struct_of(column_name=STRING, data_type=STRING, is_partition=BOOLEAN, location=STRING)
+_DESCRIPTION = struct_of(
+    column_name=STRING, data_type=STRING, is_partition=BOOLEAN, location=STRING
+)
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,7 +83,7 @@ def file_inventory(table: VersionedTable) -> DataFrame:
     files_per_folder = (
         list_files(table)
         .groupBy(
-            F.regexp_extract("path", r"/(_version=\d+/_attempt=\w+)/", 1).alias("folder"),
+            F.regexp_extract("path", rf"/({WRITE}=\w+/{VERSION}=\d+)/", 1).alias("folder"),
             *(_partition_value(n).cast(commit.schema[n].dataType).alias(n) for n in partitions),
         )
         .agg(F.count("*").alias("num_files"), F.sum("num_bytes").alias("num_bytes"))
@@ -100,5 +103,5 @@ def _commit_records(table: VersionedTable) -> DataFrame:
 
 
 def _partition_value(name: str) -> Column:
-    text = F.regexp_extract("path", rf"/_attempt=.*/{name}=([^/]+)/", 1)
+    text = F.regexp_extract("path", rf"/{WRITE}=.*/{name}=([^/]+)/", 1)
     return F.when(~text.isin("", _NULL_PARTITION), text)

@@ -9,13 +9,15 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from pricing_lake.schemas import GOLD_KEY
-from pricing_lake.sources.commits import Layout
+from pricing_lake.sources.commits import UNKEYED, Layout
 from pricing_lake.sources.files import Folder
 from pricing_lake.sources.scratch import scratch_path
 from pricing_lake.sources.versioned_table import VersionedTable
 
 LISTING_LAYOUT = Layout(key=("id",), partition_by=("host_is_superhost",))
 
+_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
 
 class Lake:
     """The tables under ``location``. Published ones are views in ``database``."""
@@ -31,11 +33,16 @@ class Lake:
         """A new, empty lake in the shared scratch folder, with a database of its own."""
         return cls(spark, scratch_path(spark, "lake"), f"pricing_{uuid.uuid4().hex[:12]}")
 
-    def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
+    def table(self, name: str, layout: Layout = UNKEYED) -> VersionedTable:
         """The table of that name, which need not exist yet."""
         _require_identifier(name)
         return VersionedTable(self.spark, f"{self.location}/{name}", layout)
 
+    def tables(self) -> list[VersionedTable]:
+        """The tables that have been created in the lake, by name."""
+        names = filter(_IDENTIFIER.fullmatch, Folder(self.spark, self.location).names())
+        return [table for table in map(self.table, names) if table.exists()]
+
     @cached_property
     def bronze(self) -> VersionedTable:
         """The listings as they arrived, one row per id."""
@@ -56,21 +63,24 @@ class Lake:
         """Arrived rows that name no listing."""
         return self.table("updates_quarantine", Layout(key=("update_id",)))
 
-    def sql_name(self, table: VersionedTable) -> str:
-        """The name under which SQL reads a published table."""
-        return f"{self.database}.{table.name}"
+    def sql_name(self, table: VersionedTable, version: int | None = None) -> str:
+        """The name under which SQL reads a published table, or one version of it."""
+        return f"{self.database}.{table.name}" + ("" if version is None else f"_v{version}")
+
+    def publish(self, table: VersionedTable, version: int | None = None) -> str:
+        """Point the table's SQL name at its latest version, and return that name.
 
-    def publish(self, table: VersionedTable) -> str:
-        """Point the table's SQL name at its latest version, and return that name."""
-        name = self.sql_name(table)
+        Given a version, this publishes it as ``<table>_v<version>``, for time travel in SQL.
+        """
+        name, query = self.sql_name(table, version), table.view_sql(version)
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
         # Replacing a view drops it first, whereas altering it leaves no gap for readers.
         action = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-        self.spark.sql(f"{action} VIEW {name} AS {table.view_sql()}")
+        self.spark.sql(f"{action} VIEW {name} AS {query}")
         return name
 
 
 def _require_identifier(name: str) -> None:
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid table or database name")

@@ -1,9 +1,11 @@
-"""Scratch space that every executor can reach, so that losing one loses no data."""
+"""Intermediate results, kept in ways that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute deterministic ``rows`` once and hold them on the executors for one block of work.
+
+    The lineage stays, so a lost partition is computed again, and nothing is left behind. The
+    optimizer knows the rows' true size.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

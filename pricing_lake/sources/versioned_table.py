@@ -2,38 +2,50 @@
 
 Every write goes to a new folder and becomes visible only when its commit record appears::
 
-    <table>/data/_version=2/_attempt=<random>/<partition>=<value>/part-*.parquet
+    <table>/data/_write=<random>/_version=2/<partition>=<value>/part-*.parquet
     <table>/commits/0000000002.json
 
-A merge writes just the rows it changes. Reading is one scan of the version's folders and one
-anti-join that hides rows whose key was written again later. When hidden rows or folders pile up,
-the next commit rewrites the live rows into one folder. No data file is ever deleted, so every
-version stays readable and a failed write leaves nothing that a reader can see.
+A merge writes just the rows it changes, and these hide their older copies from readers. When
+hidden rows or folders pile up, the next commit rewrites the live rows into one folder. No data
+file is ever deleted, so every version stays readable and a failed write leaves nothing that a
+reader can see.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import wraps
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from pricing_lake.schemas import BIGINT, STRING, struct_of
-from pricing_lake.sources.commits import Commit, Layout, Segment, Stamp, as_utc, utc_now
+from pricing_lake.sources.commits import (
+    CHANGE,
+    NOW,
+    UNKEYED,
+    VERSION,
+    WRITE,
+    Commit,
+    Layout,
+    Segment,
+    Stamp,
+    as_utc,
+)
 from pricing_lake.sources.files import Folder
+from pricing_lake.sources.snapshots import conformed, read_snapshot, snapshot_sql
 
-# The column that marks each written row as an 'insert', an 'update' or a 'delete'.
-CHANGE = "_change"
+logger = logging.getLogger(__name__)
 
 # Beyond these limits reading costs more than rewriting saves.
 MAX_SEGMENTS = 100
 MAX_HIDDEN_SHARE = 0.5
 
-_BOOKKEEPING = struct_of(_change=STRING, _version=BIGINT, _attempt=STRING)
+MAX_ATTEMPTS = 5
 
 
 class VersionNotFoundError(LookupError):
@@ -41,7 +53,22 @@ class VersionNotFoundError(LookupError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Nothing was changed, and the write can be repeated."""
+    """Another writer committed the version first. The write can be repeated on top of it."""
+
+
+def retry_on_conflict[**P, R](write: Callable[P, R]) -> Callable[P, R]:
+    """Repeat a write that lost to another writer. It must read the table afresh each time."""
+
+    @wraps(write)
+    def retrying(*args: P.args, **kwargs: P.kwargs) -> R:
+        for _ in range(MAX_ATTEMPTS - 1):
+            try:
+                return write(*args, **kwargs)
+            except ConcurrentWriteError as error:
+                logger.warning("%s; trying again", error)
+        return write(*args, **kwargs)
+
+    return retrying
 
 
 class VersionedTable:
@@ -50,7 +77,7 @@ class VersionedTable:
     ``layout`` applies when the table is created; an existing table keeps the one stored with it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = UNKEYED):
         self.spark = spark
         self.location = location
         self.name = location.rpartition("/")[2]
@@ -64,20 +91,21 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return bool(self.versions())
+        return self._has_version(0)
 
     def commit_of(self, version: int | None = None) -> Commit:
         """The record of a version, by default the latest."""
-        versions = self.versions()
-        if not versions:
+        if not self.exists():
             raise VersionNotFoundError(f"there is no table at {self.location}")
-        if version is not None and version not in versions:
+        if version is None:
+            return self._load(self._latest_version())
+        if not self._has_version(version):
             raise VersionNotFoundError(f"{self.name} has no version {version}")
-        return self._load(versions[-1] if version is None else version)
+        return self._load(version)
 
-    def commits(self, after: int = -1) -> list[Commit]:
-        """The records of all versions, or of those after a given one, oldest first."""
-        return [self._load(version) for version in self.versions() if version > after]
+    def commits(self) -> list[Commit]:
+        """The records of all versions, oldest first."""
+        return [self._load(version) for version in self.versions()]
 
     def version_at(self, instant: datetime | str) -> int:
         """The highest version committed at or before an instant within the table's history."""
@@ -100,14 +128,13 @@ class VersionedTable:
         """The rows of a version, by default the latest. Later commits do not affect them."""
         return self.rows_of(self.commit_of(version))
 
-    def rows_of(self, commit: Commit, *extra_columns: str) -> DataFrame:
+    def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that a commit record describes."""
-        relations = {
-            "stored": self._scan(commit.schema, commit.segments),
-            "later": self._scan(commit.schema, _superseding(commit)),
-        }
-        used = {name: rows for name, rows in relations.items() if rows is not None}
-        return self.spark.sql(_rows_sql(commit, "{stored}", "{later}", extra_columns), **used)
+        return read_snapshot(self.spark, self.data_location, commit)
+
+    def view_sql(self, version: int | None = None) -> str:
+        """A SQL query of a version's rows, by default the latest."""
+        return snapshot_sql(self.data_location, self.commit_of(version))
 
     def changes_between(self, old: int, new: int) -> DataFrame | None:
         """The last change to each key after version ``old`` and up to ``new``, with its kind.
@@ -115,138 +142,141 @@ class VersionedTable:
         Only the folders of those commits are read. The result is None if one of them replaced
         the whole table, as the rows that vanished are then unknown.
         """
-        commits = [commit for commit in self.commits(after=old) if commit.version <= new]
+        commits = [self.commit_of(version) for version in range(old + 1, new + 1)]
         if any(commit.operation == "REPLACE" for commit in commits):
             return None
         written = [commit.written for commit in commits if commit.written]
-        return self.rows_of(replace(self.commit_of(new), segments=written), CHANGE)
-
-    def view_sql(self) -> str:
-        """A query over the latest version's folders that any Spark session can run."""
-        commit = self.commit_of()
-
-        def select(segment: Segment) -> str:
-            columns = _casts(commit.schema, segment.columns)
-            path = f"{self.data_location}/{segment.folder}"
-            return f"SELECT {columns}, {CHANGE}, {segment.version} _version FROM parquet.`{path}`"
-
-        def union(segments: Sequence[Segment]) -> str:
-            return f"({' UNION ALL '.join(map(select, segments))})"
+        changes = replace(self.commit_of(new), segments=written)
+        return read_snapshot(self.spark, self.data_location, changes, as_changes=True)
 
-        return _rows_sql(commit, union(commit.segments), union(_superseding(commit)))
-
-    def create_if_absent(self, rows: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+    def create_if_absent(self, rows: DataFrame, stamp: Stamp = NOW) -> Commit:
         """Store ``rows`` as version 0. An existing table stays as it is."""
-        return self.commit_of() if self.exists() else self._overwrite(None, rows, stamp)
+        return self.commit_of() if self.exists() else self._create(rows, stamp)
 
-    def create_empty_if_absent(self, schema: StructType, stamp: Stamp = Stamp()) -> Commit:
+    def create_empty_if_absent(self, schema: StructType, stamp: Stamp = NOW) -> Commit:
         """Commit a version 0 without rows. An existing table stays as it is."""
         if self.exists():
             return self.commit_of()
-        return self._record(replace(self._emptied(None, schema), version=0), stamp)
+        return self._record(Commit.before_first(schema, self._layout).followed_by("CREATE"), stamp)
 
-    def create_or_replace(self, rows: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+    def create_or_replace(self, rows: DataFrame, stamp: Stamp = NOW) -> Commit:
         """Make ``rows`` the whole table. Readers see the old rows or the new, never a mix."""
-        return self._overwrite(self.commit_of() if self.exists() else None, rows, stamp)
+        if not self.exists():
+            return self._create(rows, stamp)
+        schema = rows.schema.toNullable()
+        emptied = replace(self.commit_of(), schema=schema, segments=(), num_rows=0)
+        return self.commit_changes(emptied, _as_inserts(rows), stamp, "REPLACE")
 
-    def append(self, rows: DataFrame, stamp: Stamp = Stamp()) -> Commit:
+    def append(self, rows: DataFrame, stamp: Stamp = NOW) -> Commit:
         """Add ``rows`` without looking at the stored ones, creating the table if needed."""
         if not self.exists():
-            return self._overwrite(None, rows, stamp)
+            return self._create(rows, stamp)
         return self.commit_changes(self.commit_of(), _as_inserts(rows), stamp, "APPEND")
 
-    def add_column(self, name: str, data_type: DataType, stamp: Stamp = Stamp()) -> Commit:
+    def add_column(self, name: str, data_type: DataType, stamp: Stamp = NOW) -> Commit:
         """Add a column that is null in all stored rows. No data file is touched."""
         base = self.commit_of()
         if name.lower() in map(str.lower, base.schema.names):
             raise ValueError(f"{self.name} already has a column {name}")
         schema = StructType([*base.schema, StructField(name, data_type)])
-        draft = replace(base, version=base.version + 1, operation="ADD COLUMN", written=None)
-        return self._record(replace(draft, schema=schema), stamp)
+        return self._record(replace(base.followed_by("ADD COLUMN"), schema=schema), stamp)
 
     def add_column_if_absent(self, name: str, data_type: DataType) -> Commit:
         """Like :meth:`add_column`, but a table that has the column stays as it is."""
         base = self.commit_of()
         return base if name in base.schema.names else self.add_column(name, data_type)
 
+    def compact(self) -> Commit:
+        """Commit the same rows in one folder, so that reading them is a plain scan again."""
+        base = self.commit_of()
+        if len(base.segments) <= 1:
+            return base
+        return self._record(self._gathered(base.followed_by("COMPACT")), NOW)
+
     def commit_changes(
-        self, base: Commit, changes: DataFrame, stamp: Stamp = Stamp(), operation: str = "MERGE"
+        self, base: Commit, changes: DataFrame, stamp: Stamp = NOW, operation: str = "MERGE"
     ) -> Commit:
         """Commit rows marked with a ``CHANGE`` relative to ``base`` as the version after it."""
-        version = base.version + 1
-        written = self._write(changes, version, base.schema, base.layout)
-        kept = base.segments if written.num_superseded < base.num_rows else ()
-        draft = replace(
-            base,
-            version=version,
-            operation=operation,
-            segments=_non_empty(*kept, written),
-            written=written if written.num_rows else None,
-            num_rows=base.num_rows + written.num_inserted - written.num_deleted,
-        )
-        num_stored = sum(segment.num_rows for segment in draft.segments)
-        num_hidden = num_stored - draft.num_rows
-        if len(draft.segments) > MAX_SEGMENTS or num_hidden > MAX_HIDDEN_SHARE * num_stored:
-            whole = self._write(_as_inserts(self.rows_of(draft)), version, base.schema, base.layout)
-            draft = replace(draft, segments=_non_empty(whole))
-        return self._record(draft, stamp)
-
-    def _overwrite(self, base: Commit | None, rows: DataFrame, stamp: Stamp) -> Commit:
-        empty = self._emptied(base, rows.schema)
-        return self.commit_changes(empty, _as_inserts(rows), stamp, empty.operation)
-
-    def _emptied(self, base: Commit | None, schema: StructType) -> Commit:
-        """The state without rows on which a new or replaced table is built."""
-        return Commit(
-            version=base.version if base else -1,
-            committed_at=utc_now(),
-            operation="REPLACE" if base else "CREATE",
-            schema=schema.toNullable(),
-            layout=base.layout if base else self._layout,
-            segments=(),
-            written=None,
-            num_rows=0,
-            progress=base.progress if base else {},
-        )
+        numbered = changes.withColumn(VERSION, F.lit(base.version + 1))
+        return self.commit_series(base, numbered, [stamp], operation)
 
-    def _write(self, rows: DataFrame, version: int, schema: StructType, layout: Layout) -> Segment:
-        """Write to a new folder, counting the changes in the same pass."""
-        folder = f"_version={version}/_attempt={uuid.uuid4().hex}"
-        kinds = {"num_inserted": "insert", "num_updated": "update", "num_deleted": "delete"}
-        counts = [F.expr(f"count_if({CHANGE} = '{kind}') {name}") for name, kind in kinds.items()]
-        observed = Observation()
-        (
-            rows.selectExpr(*(_cast(field, f"`{field.name}`") for field in schema), CHANGE)
-            .observe(observed, *counts)
-            .write.partitionBy(*layout.partition_by)
-            .parquet(f"{self.data_location}/{folder}")
-        )
-        return Segment(folder, version, schema.names, **observed.get)
+    def commit_series(
+        self, base: Commit, changes: DataFrame, stamps: Sequence[Stamp], operation: str = "MERGE"
+    ) -> Commit:
+        """Commit one version per stamp after ``base``, and return the last.
+
+        Each row has its ``CHANGE`` and the ``VERSION`` that makes it. The data of all versions is
+        written in one pass. The records then appear one by one, so a crash between two of them
+        leaves the table at a whole version.
+        """
+        *earlier, last = self._write(changes, base, base.version + 1, len(stamps))
+        for written, stamp in zip(earlier, stamps):
+            base = self._record(base.followed_by(operation, written), stamp)
+        draft = base.followed_by(operation, last)
+        if len(draft.segments) > MAX_SEGMENTS or draft.hidden_share > MAX_HIDDEN_SHARE:
+            draft = self._gathered(draft)
+        return self._record(draft, stamps[-1])
+
+    def _create(self, rows: DataFrame, stamp: Stamp) -> Commit:
+        nothing = Commit.before_first(rows.schema, self._layout)
+        return self.commit_changes(nothing, _as_inserts(rows), stamp, "CREATE")
+
+    def _gathered(self, draft: Commit) -> Commit:
+        """``draft`` with its live rows rewritten into one folder."""
+        live = _as_inserts(self.rows_of(draft)).withColumn(VERSION, F.lit(draft.version))
+        (whole,) = self._write(live, draft, draft.version, 1)
+        return replace(draft, segments=[whole] if whole.num_rows else [])
+
+    def _write(self, changes: DataFrame, like: Commit, first: int, count: int) -> list[Segment]:
+        """Write ``count`` versions' changes to new folders, counting them in the same pass."""
+        versions = range(first, first + count)
+        root = f"{WRITE}={uuid.uuid4().hex}"
+        folders = {version: f"{root}/{VERSION}={version}" for version in versions}
+        counts = Observation()
+        rows = changes.selectExpr(*conformed(like.schema, like.schema.names), CHANGE, VERSION)
+        rows = rows.observe(counts, *(_change_counts(v).alias(str(v)) for v in versions))
+        partitions = like.layout.partition_by
+        if count == 1:
+            # Naming the one folder spares the sort by version that partitioning by it would add.
+            writer, folder = rows.drop(VERSION).write.partitionBy(*partitions), folders[first]
+        else:
+            writer, folder = rows.write.partitionBy(VERSION, *partitions), root
+        writer.parquet(f"{self.data_location}/{folder}")
+        counted = counts.get
+        return [Segment(folders[v], v, like.schema.names, *counted[str(v)]) for v in versions]
 
     def _record(self, draft: Commit, stamp: Stamp) -> Commit:
-        commit = replace(
-            draft,
-            committed_at=as_utc(stamp.at or utc_now()),
-            progress={**draft.progress, **stamp.progress},
-        )
+        commit = draft.stamped(stamp)
         try:
             self.commit_folder.create(_record_name(commit.version), commit.to_json())
         except FileExistsError as error:
             message = f"another writer committed version {commit.version} of {self.name}"
             raise ConcurrentWriteError(message) from error
+        logger.info(
+            "%s version %d: %s, %d rows",
+            self.name,
+            commit.version,
+            commit.operation,
+            commit.num_rows,
+        )
         return commit
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing a long history."""
+        latest, step = 0, 1
+        while step:
+            if self._has_version(latest + step):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
+    def _has_version(self, version: int) -> bool:
+        return self.commit_folder.has(_record_name(version))
+
     def _load(self, version: int) -> Commit:
         return Commit.from_json(self.commit_folder.read(_record_name(version)))
 
-    def _scan(self, schema: StructType, segments: Sequence[Segment]) -> DataFrame | None:
-        if not segments:
-            return None
-        # Without a schema, a boolean partition column would come back as text.
-        reader = self.spark.read.schema(StructType([*schema, *_BOOKKEEPING]))
-        folders = [f"{self.data_location}/{segment.folder}" for segment in segments]
-        return reader.option("basePath", self.data_location).parquet(*folders)
-
 
 def _record_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -256,41 +286,10 @@ def _as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHANGE, F.lit("insert"))
 
 
-def _non_empty(*segments: Segment) -> list[Segment]:
-    return [segment for segment in segments if segment.num_rows]
-
-
-def _superseding(commit: Commit) -> list[Segment]:
-    """The segments whose keys may hide a row, or a deletion marker, of an earlier segment."""
-    has_markers = any(segment.num_deleted for segment in commit.segments)
-    return [segment for segment in commit.segments[1:] if segment.num_superseded or has_markers]
-
-
-def _cast(field: StructField, value: str) -> str:
-    return f"CAST({value} AS {field.dataType.simpleString()}) `{field.name}`"
-
-
-def _casts(schema: StructType, present: Sequence[str] = ()) -> str:
-    """A select list of ``schema`` in which columns that are not ``present`` are null."""
-    values = {name: f"`{name}`" for name in present}
-    return ", ".join(_cast(field, values.get(field.name, "NULL")) for field in schema)
-
-
-def _rows_sql(commit: Commit, stored: str, later: str, extra_columns: Sequence[str] = ()) -> str:
-    """Select the rows of ``stored`` whose key ``later`` does not hold in a higher version.
-
-    Deletion markers are left out unless the caller asks for the ``CHANGE`` column.
-    """
-    if not commit.segments:
-        schema = StructType([*commit.schema, *(_BOOKKEEPING[name] for name in extra_columns)])
-        return f"SELECT {_casts(schema)} WHERE false"
-    columns = ", ".join(f"`{name}`" for name in (*commit.schema.names, *extra_columns))
-    query = f"SELECT {columns} FROM {stored} stored"
-    if _superseding(commit):
-        key = ", ".join(f"`{name}`" for name in commit.layout.key)
-        query += f"""
-            ANTI JOIN (SELECT {key}, max(_version) _newest FROM {later} GROUP BY {key}) later
-            ON {commit.layout.key_match("stored", "later")} AND _version < _newest"""
-    if CHANGE not in extra_columns and any(segment.num_deleted for segment in commit.segments):
-        query += f" WHERE {CHANGE} != 'delete'"
-    return query
+def _change_counts(version: int) -> Column:
+    """An aggregate of how many rows a version inserts, updates and deletes."""
+    counts = [
+        f"count_if({VERSION} = {version} AND {CHANGE} = '{kind}')"
+        for kind in ("insert", "update", "delete")
+    ]
+    return F.expr(f"struct({', '.join(counts)})")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from pricing_lake.sources.commits import Stamp
 from pricing_lake.sources.inputs import stream_parquet
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.scratch import cached
 from pricing_lake.sources.versioned_table import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -52,19 +53,13 @@ class Increment:
         """False if Spark is replaying an increment that the table already has."""
         return not table.has_reached(self.stream, self.number)
 
-    @contextmanager
-    def computed(self) -> Iterator[DataFrame]:
+    def computed(self) -> AbstractContextManager[DataFrame]:
         """The rows of a stateful stream, computed in full and only once.
 
         Spark advances the stream's state as a side effect of computing them, so this is needed
         even for a replayed increment.
         """
-        cached = self.rows.persist()
-        try:
-            cached.count()
-            yield cached
-        finally:
-            cached.unpersist()
+        return cached(self.rows)
 
 
 def start_stream(

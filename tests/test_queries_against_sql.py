@@ -54,6 +54,7 @@ STATEMENTS = {
     scoring.gold_incremental_refresh: scoring_sql.TOUCHED_GOLD_GROUPS,
     scoring.gold_rebuild_partly_scored: scoring_sql.PARTLY_SCORED_GOLD,
     scoring.score_new_arrivals: scoring_sql.SCORED_ARRIVALS,
+    scoring.score_rows_in_sql: scoring_sql.SCORED_LISTINGS,
     scoring.score_requests_by_uri: scoring_sql.REQUESTS_SCORED_BY_ADDRESS,
     market.gold_neighbourhood_price_gap: market_sql.NEIGHBOURHOOD_PRICE_GAPS,
     market.gold_price_rollup: market_sql.PRICE_ROLLUP,

@@ -10,9 +10,9 @@ from pricing_lake.queries.versions import bronze_file_inventory, silver_describe
 from pricing_lake.queries.shared_sql import BRONZE_VERSIONS
 from pricing_lake.schemas import DOUBLE, SILVER_COLUMNS
 from pricing_lake.sources import inspection, versioned_table
-from pricing_lake.sources.commits import Layout, Stamp
+from pricing_lake.sources.commits import CHANGE, Layout, Stamp
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.versioned_table import CHANGE, ConcurrentWriteError, VersionNotFoundError
+from pricing_lake.sources.versioned_table import ConcurrentWriteError, VersionNotFoundError
 from tests.builders import NAN, day, frame, physical_plan
 from tests.comparison import assert_same_rows, run_sql
 
