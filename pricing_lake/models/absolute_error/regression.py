@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.functions.values import doubles, is_finite
+from pricing_lake.functions.values import double_sql, doubles, is_finite
 from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.scoring import prepared_sql
 from pricing_lake.sources.scratch import cached

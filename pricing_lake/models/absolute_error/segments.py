@@ -166,7 +166,8 @@ def _node_statistics(points: DataFrame) -> DataFrame:
     """Rows, median and cost of every node, given the leaf of each point."""
     ancestors = "transform(sequence(1, length(node_path)), depth -> left(node_path, depth))"
     leaves = points.groupBy("node_path", "cents").agg(F.sum("count").alias("count"))
-    return _price_spread(leaves.withColumn("node_path", F.explode(F.expr(ancestors))), ["node_path"])
+    nodes = leaves.withColumn("node_path", F.explode(F.expr(ancestors)))
+    return _price_spread(nodes, ["node_path"])
 
 
 def _price_spread(counted: DataFrame, group_by: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
+from pricing_lake.sources.scratch import materialize
 from pricing_lake.sources.versioned_table import VersionedTable
 
 
@@ -124,19 +125,23 @@ def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = NOW) -> Comm
     two source rows match the same stored row.
     """
     base = table.commit_of()
-    _refuse_ambiguous(table, base, source)
-    matches = F.expr(base.layout.key_match("source", "stored"))
+    matches = materialize(_count_matches(table, base, source), "matched-keys")
+    ambiguous, stored_twice = matches.selectExpr("any(num_rows > 1)", "any(num_stored > 1)").first()
+    if ambiguous:
+        raise AmbiguousMatchError(table, matches.where("num_rows > 1").drop("num_stored"))
+
+    # A new key may be hot in the source and a matched one in the table, so the joins are lookups.
     key = F.struct(*(F.col(name).cast(base.schema[name].dataType) for name in base.layout.key))
-    source_keys = source.select(*base.layout.key).distinct().alias("source")
-    stored = table.rows_of(base).alias("stored")
-    matched = stored.join(source_keys, matches, "left_semi").select(key.alias("_key"))
-    # A new key may be hot in the source and a matched one in the table, hence the two lookups.
-    marks = matched.distinct().withColumn(CHANGE, F.lit("update"))
-    marked = lookup_join(source.withColumn("_key", key), marks, {"_key": "_key"})
-    with cached(marked.fillna({CHANGE: "insert"})) as rows:
+    on = {"_key": "_key"}
+    marks = matches.select(key.alias("_key"), F.lit("update").alias(CHANGE))
+    changes = lookup_join(source.withColumn("_key", key), marks, on).fillna({CHANGE: "insert"})
+    if stored_twice:
+        changes = materialize(changes, "changes")
         is_update = F.col(CHANGE) == "update"
-        updates = lookup_join(matched, rows.where(is_update), {"_key": "_key"})
-        return table.commit_changes(base, updates.unionByName(rows.where(~is_update)), stamp)
+        stored_keys = table.rows_of(base).select(key.alias("_key"))
+        copies = lookup_join(stored_keys, changes.where(is_update), on)
+        changes = copies.where(is_update).unionByName(changes.where(~is_update))
+    return table.commit_changes(base, changes, stamp)
 
 
 def update_columns(
@@ -203,6 +208,16 @@ def _require_updatable(table: VersionedTable, base: Commit, columns: Sequence[st
         raise ValueError(f"{table.name} has no columns {sorted(refused)} outside its key")
 
 
+def _count_matches(table: VersionedTable, base: Commit, source: DataFrame) -> DataFrame:
+    """The keys that both sides have, with ``num_rows`` in the source and ``num_stored``."""
+    key, matches = base.layout.key, F.expr(base.layout.key_match("source", "stored"))
+    arrived = source.groupBy(*key).agg(F.count("*").alias("num_rows")).alias("source")
+    stored = table.rows_of(base).groupBy(*key).agg(F.count("*").alias("num_stored")).alias("stored")
+    # If the source's keys are few, Spark applies the semi-join before counting the table's.
+    narrowed = stored.join(arrived, matches, "left_semi")
+    return arrived.join(narrowed, matches).select("source.*", "num_stored")
+
+
 def _refuse_ambiguous(table: VersionedTable, base: Commit, source: DataFrame) -> None:
     counts = source.groupBy(*base.layout.key).agg(F.count("*").alias("num_rows"))
     repeated = counts.where("num_rows > 1").alias("source")

@@ -61,7 +61,14 @@ def point_in_time_features(labels: DataFrame, listings: DataFrame, updates: Data
     from the initial export, and ``found`` is false if the listing is not there either. Only keys
     and times are sorted to find that change; the wide rows take part in a single join.
     """
-    dated = as_of_lookup(labels, updates, {"listing_id": "id"}, "observed_at", CHANGE_ORDER, "change")
+    dated = as_of_lookup(
+        labels,
+        updates,
+        on={"listing_id": "id"},
+        at="observed_at",
+        event_order=CHANGE_ORDER,
+        name="change",
+    )
     # A listing's state is known by its update, or else by its id in the export.
     keyed = dated.selectExpr(
         *labels.columns,
@@ -72,9 +79,8 @@ def point_in_time_features(labels: DataFrame, listings: DataFrame, updates: Data
     updated = to_silver(updates).selectExpr("true AS is_update", "update_id AS state_id", *FEATURES)
     exported = to_silver(listings).selectExpr("false", "id", *FEATURES)
     states = updated.distinct().union(exported).withColumn("found", F.lit(True))
-    return lookup_join(keyed, states, {"is_update": "is_update", "state_id": "state_id"}).selectExpr(
-        *labels.columns, "update_id", "found IS NOT NULL AS found", *FEATURES
-    )
+    rows = lookup_join(keyed, states, {"is_update": "is_update", "state_id": "state_id"})
+    return rows.selectExpr(*labels.columns, "update_id", "found IS NOT NULL AS found", *FEATURES)
 
 
 def daily_lookup_coverage(

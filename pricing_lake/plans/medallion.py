@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.plans.bronze import Delivery, merge_updates

@@ -29,7 +29,7 @@ def screen_listings(lake: Lake, listings: DataFrame) -> tuple[VersionedTable, Ve
 
     A quarantined listing has the names of the ``VALUE_RULES`` that it breaks in ``rules``.
     """
-    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in VALUE_RULES.items())
+    broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in VALUE_RULES.items())
     breaks_any = F.expr(f"coalesce({broken}) IS NOT NULL")
     accepted = lake.table("listings_accepted", LISTING_LAYOUT)
     quarantine = lake.table("listings_quarantine")
@@ -51,7 +51,8 @@ def validate_batches(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     changes = updates.groupBy("batch_id", "update_id", "id", "changed_at").agg(
         F.count("*").alias("copies")
     )
-    earlier = Window.partitionBy("id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("id").orderBy("batch_id")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     ids = (
         updates.where("id IS NOT NULL")
         .groupBy("batch_id", "id")

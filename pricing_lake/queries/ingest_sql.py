@@ -55,7 +55,8 @@ BATCH_CHECKS = """
 WITH judged AS (
     SELECT *,
            EXISTS (FROM listings l WHERE l.id = u.id)
-           OR EXISTS (FROM listing_updates e WHERE e.id = u.id AND e.batch_id < u.batch_id) AS known,
+           OR EXISTS (FROM listing_updates e WHERE e.id = u.id AND e.batch_id < u.batch_id)
+               AS known,
            EXISTS (FROM listing_updates e WHERE e.id = u.id AND e.batch_id < u.batch_id
                    AND e.changed_at > u.changed_at) AS stale,
            count(*) OVER (PARTITION BY batch_id, id) AS id_rows

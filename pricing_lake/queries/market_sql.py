@@ -15,7 +15,8 @@ FROM (SELECT neighbourhood_cleansed, count(*) AS num_listings, avg(price) AS mea
       FROM scores GROUP BY neighbourhood_cleansed)"""
 
 PRICE_ROLLUP = f"""{_PRICED_SCORES}
-SELECT 3 - grouping(neighbourhood_cleansed) - grouping(property_type) - grouping(room_type) AS depth,
+SELECT 3 - grouping(neighbourhood_cleansed) - grouping(property_type) - grouping(room_type)
+           AS depth,
        neighbourhood_cleansed, property_type, room_type, count(*) AS num_listings,
        sum(price) AS sum_price, sum(predicted_price) AS sum_predicted_price,
        avg(price) AS mean_price

@@ -62,7 +62,8 @@ texts AS (
 entries AS (
     SELECT id, split, feature, category, (text = category)::DOUBLE AS x
     FROM texts
-    JOIN (SELECT DISTINCT feature, text AS category FROM texts WHERE split = 'train') USING (feature)
+    JOIN (SELECT DISTINCT feature, text AS category FROM texts WHERE split = 'train')
+        USING (feature)
     UNION ALL
     FROM filled_numbers WHERE x IS NOT NULL)
 SELECT id, split,
@@ -74,7 +75,8 @@ TRAINING_CATEGORIES = f"""{_SIDES}
 SELECT feature, coalesce(text, '') AS category,
        row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS position,
        count(*) AS num_rows
-FROM ({stacked("sides", TEXT_FEATURES, "split")}) WHERE split = 'train' GROUP BY feature, category"""
+FROM ({stacked("sides", TEXT_FEATURES, "split")})
+WHERE split = 'train' GROUP BY feature, category"""
 
 ARRIVAL_SLOTS = f"""
 WITH slots AS (

@@ -14,7 +14,8 @@ SIZE_SCORE = "accommodates + bathrooms + bedrooms + beds AS size_score"
 DIGEST = "md5('105547341:' || id)"
 SPLIT = f"if({DIGEST}[8] IN ('0', '4', '8', 'c'), 'validation', 'train') AS split"
 GOLD_TOTALS = """
-    sum(price) AS sum_price, sum(predicted_price) AS sum_predicted_price, count(*) AS num_listings"""
+    sum(price) AS sum_price, sum(predicted_price) AS sum_predicted_price,
+    count(*) AS num_listings"""
 
 INITIAL_SILVER = f"initial_silver AS (SELECT *, {SIZE_SCORE} FROM listings)"
 
@@ -121,7 +122,7 @@ def scored(name: str, rows: str, runs: str = in_stage(), key: str = "id") -> str
 
 
 def scored_requests(runs: str) -> str:
-    """CTEs ending in ``answers``: each distinct request with features and every run's prediction."""
+    """CTEs ending in ``answers``: each distinct request with features, scored by every run."""
     return f"""
 {INITIAL_SILVER},
 known_or_blank AS (

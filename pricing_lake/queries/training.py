@@ -133,7 +133,8 @@ def automated_model_search(
     with training_data(_labelled_listings(spark, data_dir)) as data:
         search_models(data, experiment, budget_seconds, max_trials)
     params = experiment.runs().select("run_id", F.to_json("params").alias("params"))
-    return experiments.leaderboard(experiment.runs(), experiment.run_metrics()).join(params, "run_id")
+    ranked = experiments.leaderboard(experiment.runs(), experiment.run_metrics())
+    return ranked.join(params, "run_id")
 
 
 def absolute_error_forest(spark: SparkSession, data_dir: str) -> DataFrame:

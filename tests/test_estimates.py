@@ -25,7 +25,8 @@ def test_price_quantiles(spark, dirty_dir):
     ).to_pylist()
     prices = {(group["area"], group["room_type"]): group["prices"] for group in groups}
     estimates = profiles.approx_price_quantiles(spark, dirty_dir).collect()
-    assert {row[:2]: row.num_listings for row in estimates} == {k: len(v) for k, v in prices.items()}
+    sizes = {group: len(values) for group, values in prices.items()}
+    assert {row[:2]: row.num_listings for row in estimates} == sizes
     for row in estimates:
         for percent in (25, 50, 75, 95):
             assert_near_rank(row[f"p{percent}"], prices[row[:2]], percent / 100, 0.01)

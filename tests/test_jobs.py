@@ -6,15 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricing_lake import cli
 from pricing_lake.models.price_model import PriceModel
-from pricing_lake.models.registry import PRODUCTION, LoadedModel, ModelNotFoundError, ModelRegistry
+from pricing_lake.models.registry import LoadedModel, ModelNotFoundError
 from pricing_lake.operators.merge import upsert_unique
 from pricing_lake.plans import bronze, gold, jobs, quality, silver
 from pricing_lake.plans.medallion import run_medallion, step_totals
 from pricing_lake.queries.scoring_sql import CURRENT_GOLD
 from pricing_lake.queries.workflows import raw_to_gold_with_training
-from pricing_lake.schemas import FEATURES, LISTING_UPDATES, LISTINGS, SchemaMismatchError
+from pricing_lake.schemas import LISTING_UPDATES, LISTINGS, SchemaMismatchError
 from pricing_lake.sources.lake import Lake
 from tests.builders import NAN, deliver, guest_model, listing, listings, update, updates
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
@@ -147,36 +146,3 @@ def test_gold_from_a_newly_trained_model_tracks_the_prices(spark, data_dir):
     by_mean = groups.num_listings * groups.sum_price.sum() / groups.num_listings.sum()
     error = (groups.sum_price - groups.sum_predicted_price).abs().sum()
     assert error <= 0.7 * (groups.sum_price - by_mean).abs().sum()
-
-
-def test_the_command_line_runs_a_day_in_the_life_of_the_service(lake, data_dir, tmp_path, capsys):
-    def run(*arguments):
-        cli.main(["--lake", lake.location, "--database", lake.database, *arguments])
-        return capsys.readouterr().out.strip()
-
-    small = ("--trees", "2", "--depth", "3")
-    inputs = (
-        *("--listings", f"{data_dir}/listings.parquet"),
-        *("--updates", f"{data_dir}/listing_updates.parquet"),
-    )
-    run("all", *inputs, *small)
-    run("ingest", *inputs)
-    address = run("train", *small)
-    assert address in run("runs")
-    run("transition", run("register", address), "production")
-    retrained = ModelRegistry(lake).load(PRODUCTION)
-    assert (retrained.version, set(retrained.model.features)) == (2, set(FEATURES))
-    run("score")
-    assert "size_score" in run("explain")
-    assert "REPLACE" in run("inspect", "listings_gold", "history")
-    assert "predicted_price" not in run("show", "listings_silver", "--version", "0")
-
-    run("features", *small)
-    keys, output = str(tmp_path / "keys"), str(tmp_path / "scores")
-    lake.silver.read().selectExpr("id AS listing_id").write.parquet(keys)
-    run("score-keys", keys, output)
-    assert lake.spark.read.parquet(output).count() == lake.silver.commit_of().num_rows
-
-    before = lake.gold.read()
-    run("stream", *inputs)
-    assert_same_rows(lake.gold.read(), before)

@@ -1,5 +1,6 @@
 """The rules of each kind of merge."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricing_lake.operators import merge
-from pricing_lake.sources.commits import Layout
+from pricing_lake.sources.commits import Layout, Stamp
 from pricing_lake.sources.lake import Lake
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows
@@ -59,6 +60,34 @@ def test_upsert_follows_the_rules_of_sql(spark, rows, batches):
         assert_same_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize("only_newer", [False, True])
+def test_batches_merged_in_one_pass_equal_merges_one_by_one(shuffling, only_newer):
+    dice = random.Random(3)
+    initial = [(key, True, dice.choice([None, 60.5])) for key in range(1, 40)]
+    arrived = [
+        (dice.choice([5, 2, 9, 77]), dice.choice([1, None, *range(35, 45)]), x % 3 == 0, float(x))
+        for x in range(120)
+    ]
+    table = stored(shuffling, *initial)
+    source = frame(shuffling, f"batch int, {COLUMNS}", *arrived, *arrived[:9])
+    stamps = {batch: Stamp(progress={"batch": batch}) for batch in (5, 2, 4, 9)}
+    merge.upsert_batches(table, source, "batch", stamps, ["x"], only_newer)
+
+    state = {row[0]: row for row in initial}
+    for batch, commit in zip(stamps, table.commits()[1:], strict=True):
+        winners = {row[1]: row[1:] for row in arrived if row[0] == batch and row[1] is not None}
+        new = {key: row for key, row in winners.items() if key not in state}
+        replaced = {
+            key: row
+            for key, row in winners.items()
+            if key in state and (not only_newer or state[key][2] is None or row[2] > state[key][2])
+        }
+        state |= new | replaced
+        assert_same_rows(table.rows_of(commit), state.values())
+        assert (commit.num_rows, commit.progress) == (len(state), {"batch": batch})
+        assert (commit.written.num_updated if commit.written else 0) == len(replaced)
+
+
 def test_an_ambiguous_match_names_its_keys_and_adds_no_version(spark):
     table = stored(spark, (1, True, 1.0), (1, True, 1.0))
     source = frame(spark, COLUMNS, *[(1, True, 5.0), (2, True, 5.0)] * 3)
@@ -103,6 +132,16 @@ def test_updating_a_column_inserts_nothing_and_keeps_the_others(spark):
         merge.update_columns(table, source, ["id"])
 
 
+def test_rows_can_be_updated_from_their_own_columns(spark):
+    table = stored(spark, (1, True, 1.0), (2, False, 2.0), (3, None, None))
+    commit = merge.update_from_self(table, {"x": F.expr("x + id"), "flag": F.lit(None)}, "x > 1")
+    assert_same_rows(table.read(), [(1, True, 1.0), (2, None, 4.0), (3, None, None)])
+    assert (commit.written.num_updated, commit.num_rows) == (1, 3)
+    assert len(merge.update_from_self(table, {"x": F.lit(0)}).segments) == 1
+    with pytest.raises(ValueError, match="outside its key"):
+        merge.update_from_self(table, {"id": F.lit(0)})
+
+
 def test_unseen_rows_are_those_without_a_stored_key(spark):
     source = frame(spark, COLUMNS, (1, False, 0.0), (2, False, 0.0))
     assert_same_rows(merge.unseen_rows(stored(spark, (1, True, 1.0)), source), [(2, False, 0.0)])

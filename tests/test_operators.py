@@ -15,15 +15,6 @@ from tests.builders import NAN, frame, physical_plan
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture
-def shuffling(spark):
-    """A session that shuffles even tiny frames into all partitions, as it would large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 def skewed_keys(count, seed=0):
     dice = random.Random(seed)
     return [dice.choice([1, 1, 1, None, dice.randrange(2, 40)]) for _ in range(count)]
@@ -66,6 +57,14 @@ def test_a_lookup_equals_a_left_join_and_spreads_hot_keys(shuffling):
     assert largest_task_share(salted) < 0.25 < 0.55 < largest_task_share(plain)
 
 
+def test_a_lookup_spreads_exact_copies_too(shuffling):
+    copies = shuffling.range(3000, numPartitions=60).selectExpr("1 AS key")
+    table = frame(shuffling, "id bigint, value string", (1, "hot"))
+    salted = lookup_join(copies, table, {"key": "id"}, rows_per_salt=25)
+    assert_same_rows(salted, [(1, "hot")] * 3000)
+    assert largest_task_share(salted) < 0.3
+
+
 def test_an_as_of_lookup_finds_the_last_event_up_to_each_row(shuffling):
     dice = random.Random(1)
     asked = [(n, k, dice.choice([None, *range(12)])) for n, k in enumerate(skewed_keys(300))]

@@ -1,5 +1,6 @@
 """The model registry and the feature store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -61,10 +62,18 @@ def test_bad_registry_calls_change_nothing(lake, registry):
     assert registry.versions.versions() == versions
 
 
+def test_registrations_at_the_same_time_get_a_number_each(lake):
+    with ThreadPoolExecutor(3) as pool:
+        numbers = pool.map(lambda run_id: ModelRegistry(lake).register("prices", run_id), "abc")
+    assert sorted(numbers) == [1, 2, 3]
+    assert_same_rows(ModelRegistry(lake).versions.read().select("run_id"), zip("abc"))
+
+
 def test_registering_the_same_runs_again_adds_nothing(spark, registry):
     registry.register("prices", "old")
     runs = frame(spark, "run_id string, experiment string", ("x", "b"), ("old", "c"), ("y", "a"))
-    first, second = (registrations.register_runs(registry, "prices", runs, "experiment") for _ in "12")
+    first = registrations.register_runs(registry, "prices", runs, "experiment")
+    second = registrations.register_runs(registry, "prices", runs, "experiment")
     assert_same_rows(first.select("model_version", "run_id"), [(2, "y"), (3, "x")])
     assert second.count() == 0
 
@@ -131,7 +140,8 @@ def test_a_feature_table_keeps_its_key_and_description(store):
 
 
 @pytest.mark.parametrize(
-    ("keys", "violation"), [((1, None), (None, 1, 1, "null_key")), ((1, 1), (1, 2, 1, "repeated_row"))]
+    ("keys", "violation"),
+    [((1, None), (None, 1, 1, "null_key")), ((1, 1), (1, 2, 1, "repeated_row"))],
 )
 def test_no_feature_table_is_made_from_bad_keys(spark, lake, keys, violation):
     store = FeatureStore(lake)
@@ -151,8 +161,9 @@ def test_lookups_of_one_table_share_one_scan_and_keep_every_row(spark, store, ca
 
 @pytest.mark.parametrize("feature", ["price", "predicted_price", "beds"])
 def test_labels_and_clashing_columns_are_refused_as_features(spark, store, feature):
+    rows = frame(spark, "home bigint, beds int")
     with pytest.raises(ValueError, match=feature):
-        store.look_up(frame(spark, "home bigint, beds int"), [FeatureLookup("homes", feature, "home")])
+        store.look_up(rows, [FeatureLookup("homes", feature, "home")])
 
 
 def test_a_model_remembers_its_lookups(spark, lake, registry, store):

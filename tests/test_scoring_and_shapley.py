@@ -7,13 +7,20 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pricing_lake.models import scoring
 from pricing_lake.models.price_model import ModelInput, PriceModel, Tree
-from pricing_lake.models.shapley import linear_shapley_values, rank_features, shapley_values
+from pricing_lake.models.shapley import (
+    linear_shapley_values,
+    rank_features,
+    shapley_values,
+    summarize_effects,
+)
 from pricing_lake.queries import explanation
 from pricing_lake.schemas import FEATURES, SchemaMismatchError
+from pricing_lake.sources.scratch import materialize
 from tests.builders import NAN, frame, leaf, physical_plan, predict_by_hand, split_node
 
 NAMES = ("flag", "size", "kind", "rating", "unused")
@@ -83,6 +90,16 @@ def test_a_linear_model_needs_no_python(rows, capsys):
     assert "Python" not in physical_plan(scored, capsys)
 
 
+def test_features_that_no_tree_asks_about_are_not_read(rows, capsys):
+    unweighted = [replace(item, weight=0.0) for item in INPUTS]
+    model = PriceModel(unweighted, MIXED.trees[1:])
+    assert model.pruned().features == ["flag", "rating"]
+    assert column(rows, scoring.prediction(model, rows)) == by_hand(model)
+    stored = materialize(rows, "rows")
+    plan = physical_plan(stored.select(scoring.prediction(model, stored)), capsys)
+    assert "ReadSchema: struct<flag:boolean,rating:double>" in plan
+
+
 def test_several_models_score_in_one_pass(rows):
     linear, mixed = zip(*column(rows, scoring.predictions([LINEAR, MIXED], rows)))
     assert (list(linear), list(mixed)) == (by_hand(LINEAR), by_hand(MIXED))
@@ -103,6 +120,8 @@ def test_sql_can_call_a_model_on_whole_rows(spark, rows):
     scored = spark.sql("SELECT id, price_of(struct(*)) AS price FROM {rows}", rows=rows)
     assert scored.dtypes[1] == ("price", "float")
     assert column(scored, "price") == by_hand(MIXED)
+    with pytest.raises(PythonException, match="lacks size"):
+        rows.drop("size").selectExpr("price_of(struct(*))").collect()
 
 
 @pytest.mark.parametrize("model", [LINEAR, MIXED])
@@ -130,6 +149,28 @@ def test_the_linear_shortcut_equals_the_general_values(rows):
         linear_shapley_values(MIXED, rows, features=NAMES)
 
 
+def test_the_effect_summary_condenses_the_single_values(rows):
+    summarized = summarize_effects(MIXED, rows, rows, features=NAMES).collect()
+    summary = {row.feature: row for row in summarized}
+    values = shapley_values(MIXED, rows, rows, features=NAMES).toPandas()
+    effects = values.pivot(index="id", columns="feature", values="shapley_value")
+    raw = rows.toPandas().set_index("id")
+    for name, row in summary.items():
+        expected = (effects[name].abs().mean(), effects[name].min(), effects[name].max())
+        assert (row.importance, row.min_effect, row.max_effect) == pytest.approx(expected)
+    for name in ("flag", "size"):
+        expected = effects[name].corr(raw[name].astype(float))
+        assert summary[name].value_correlation == pytest.approx(expected)
+    # One is text, and the other two have a single value each.
+    assert [summary[name].value_correlation for name in ("kind", "rating", "unused")] == [None] * 3
+
+
+def test_larger_homes_raise_the_production_models_price(spark, data_dir):
+    effects = explanation.feature_effect_summary(spark, data_dir).toPandas().set_index("feature")
+    assert sorted(effects.index) == sorted(FEATURES)
+    assert effects.value_correlation["size_score"] > 0.5
+
+
 def test_an_explanation_without_background_fails_visibly(rows):
     with pytest.raises(ValueError, match="background"):
         shapley_values(MIXED, rows, rows.limit(0), features=NAMES)

@@ -24,7 +24,10 @@ def test_declared_columns_are_read_by_name(spark, tmp_path):
 @pytest.mark.parametrize("read", [read_parquet, stream_parquet])
 @pytest.mark.parametrize(
     ("stored", "complaint"),
-    [(struct_of(id=BIGINT), "price is absent"), (struct_of(id=STRING, price=DOUBLE), "id is string")],
+    [
+        (struct_of(id=BIGINT), "price is absent"),
+        (struct_of(id=STRING, price=DOUBLE), "id is string"),
+    ],
 )
 def test_absent_and_mistyped_columns_are_refused(spark, tmp_path, read, stored, complaint):
     with pytest.raises(SchemaMismatchError, match=complaint):

@@ -126,7 +126,8 @@ def test_logged_runs_are_kept_with_all_their_details(lake, data):
 def test_the_run_record_is_consistent(spark, data_dir, rows):
     (run,) = training.forest_run_record(spark, data_dir).collect()
     assert (run.run_name, run.model_uri) == ("random_forest_regressor", f"runs:/{run.run_id}/model")
-    for split, count, side in (("train", "num_train", "training"), ("validation", "num_val", "val")):
+    sides = (("train", "num_train", "training"), ("validation", "num_val", "val"))
+    for split, count, side in sides:
         prices = values(rows.where(F.col("split") == split), "price")
         assert run[count] == len(prices)
         assert run[f"{side}_mae"] <= run[f"{side}_rmse"] == pytest.approx(run[f"{side}_mse"] ** 0.5)

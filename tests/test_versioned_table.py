@@ -1,13 +1,20 @@
 """Commits, time travel, schema changes and inspection of versioned tables."""
 
 from datetime import timedelta, timezone
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pricing_lake.operators.merge import upsert_unique
-from pricing_lake.queries.versions import bronze_file_inventory, silver_describe_table
+from pricing_lake.operators.merge import upsert_batches, upsert_unique
 from pricing_lake.queries.shared_sql import BRONZE_VERSIONS
+from pricing_lake.queries.versions import (
+    bronze_file_inventory,
+    bronze_storage_listing,
+    silver_describe_table,
+)
 from pricing_lake.schemas import DOUBLE, SILVER_COLUMNS
 from pricing_lake.sources import inspection, versioned_table
 from pricing_lake.sources.commits import CHANGE, Layout, Stamp
@@ -90,6 +97,35 @@ def test_a_failed_write_leaves_no_trace(spark, table):
     assert_same_rows(table.read(), [*ROWS, (5, True, 5.0)])
 
 
+def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, table):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    rows = spark.range(10, 50, numPartitions=4).selectExpr("id", "id % 2 = 0 AS flag", "0D AS x")
+    commit = table.append(rows.mapInArrow(die_once_at_the_end, rows.schema))
+    assert commit.num_rows == 44
+    assert_same_rows(table.read(), [*ROWS, *rows.collect()])
+
+
+def test_a_crash_within_a_series_leaves_a_whole_version(spark, table, monkeypatch):
+    source = frame(spark, f"batch int, {COLUMNS}", (1, 5, True, 1.0), (2, 5, None, 2.0))
+    create = table.commit_folder.create
+
+    def fail_on_the_second_record(name, text):
+        if len(table.versions()) == 2:
+            raise OSError("the storage went away")
+        create(name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table.commit_folder, "create", fail_on_the_second_record)
+        upsert_batches(table, source, "batch", {1: Stamp(), 2: Stamp()}, ["x"])
+    assert_same_rows(table.read(), [*ROWS, (5, True, 1.0)])
+    upsert_batches(table, source, "batch", {2: Stamp()}, ["x"])
+    assert_same_rows(table.read(2), [*ROWS, (5, None, 2.0)])
+
+
 def test_the_second_writer_of_a_version_fails(spark, table):
     stale = table.commit_of()
     table.append(frame(spark, COLUMNS, (5, True, 5.0)))
@@ -128,6 +164,21 @@ def test_many_small_commits_are_gathered(spark, table, monkeypatch):
     assert_same_rows(table.read(), ROWS + added)
 
 
+def test_compaction_keeps_the_rows_and_spares_readers_the_join(spark, table, capsys):
+    upsert_unique(table, frame(spark, COLUMNS, (1, False, 0.0)))
+    assert table.compact().version == table.compact().version == 2
+    assert_same_rows(table.read(), table.read(1))
+    assert "Join" in physical_plan(table.read(1), capsys)
+    assert "Join" not in physical_plan(table.read(), capsys)
+    assert table.changes_between(1, 2).count() == 0
+
+
+def test_the_latest_version_is_found_in_a_history_of_any_length(table):
+    for version in range(1, 20):
+        table.add_column(f"y{version}", DOUBLE)
+        assert table.commit_of().version == version
+
+
 def test_changes_hold_the_last_word_on_each_key(spark, table):
     gone = F.col("x") < 0
     upsert_unique(table, frame(spark, COLUMNS, (1, True, -1.0), (2, True, -1.0)), delete_when=gone)
@@ -147,6 +198,8 @@ def test_sql_reads_the_published_version_by_name(spark, tmp_path):
     published = spark.newSession().table(lake.publish(table))
     assert published.dtypes == table.read().dtypes
     assert_same_rows(published, table.read())
+    assert lake.publish(table, version=0) == "awkwardly_placed.things_v0"
+    assert_same_rows(spark.table("awkwardly_placed.things_v0"), table.read(0))
 
 
 def test_partition_filters_reach_the_scan(spark, table, capsys):
@@ -175,6 +228,14 @@ def test_the_inventory_counts_each_version_and_partition(spark, dirty_dir):
     assert all(0 < row.num_files < row.num_bytes for row in inventory)
 
 
+def test_the_storage_listing_agrees_with_the_disk(spark, data_dir):
+    listed = bronze_storage_listing(spark, data_dir).collect()
+    sizes = {Path(urlparse(row.path).path): row.num_bytes for row in listed}
+    folder = next(path for path in sizes if path.suffix == ".json").parents[1]
+    on_disk = [*folder.rglob("*.parquet"), *folder.rglob("*.json")]
+    assert sizes == {path: path.stat().st_size for path in on_disk}
+
+
 def test_silver_is_described_from_storage(spark, data_dir):
     columns = {row.column_name: row for row in silver_describe_table(spark, data_dir).collect()}
     assert list(columns) == [*SILVER_COLUMNS, "predicted_price"]
