@@ -9,12 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricing_lake.functions.values import double_sql, doubles, is_finite
+from pricing_lake.functions.values import double_sql, is_finite
 from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.scoring import prepared_sql
-from pricing_lake.sources.scratch import cached
+from pricing_lake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -45,10 +44,10 @@ def fit_median_regression(
     """
     priced = rows.where(is_finite("price"))
     scaling = Preparation.fit(priced, inputs).inputs
-    terms = F.expr(f"array({', '.join(['1D', *map(prepared_sql, scaling)])}) AS x")
-    counted = priced.groupBy(*inputs, "price").count().select(terms, "price", "count")
-    with cached(counted) as points:
-        best = _iterate(points, 1 + len(scaling), tolerance, max_iterations)
+    terms = [f"{term} AS x{n}" for n, term in enumerate(["1D", *map(prepared_sql, scaling)])]
+    counted = priced.groupBy(*inputs, "price").count().selectExpr(*terms, "price", "count")
+    points = materialize(counted, "median-points")
+    best = _iterate(points, 1 + len(scaling), tolerance, max_iterations)
 
     intercept, *scaled_weights = best.coefficients.tolist()
     weights = {item.feature: weight / item.spread for item, weight in zip(scaling, scaled_weights)}
@@ -85,15 +84,15 @@ def _iterate(points: DataFrame, num_terms: int, tolerance: float, max_iterations
 
 def _step(points: DataFrame, coefficients: np.ndarray, floor: float | None) -> _Step:
     """One pass over the points. Without a ``floor`` for the errors, all rows weigh the same."""
-    residual = "aggregate(zip_with(x, beta, (a, b) -> a * b), price, (rest, term) -> rest - term)"
-    weight = "count" if floor is None else f"count / greatest(error, {double_sql(floor)})"
     size = len(coefficients)
+    *betas, least_error = _parameters_sql([*coefficients, floor or 0.0])
+    fitted = " + ".join(f"{beta} * x{n}" for n, beta in enumerate(betas))
+    weight = "count" if floor is None else f"count / greatest(error, {least_error})"
     upper = np.triu_indices(size)
-    squares = ", ".join(f"sum(weight * x[{i}] * x[{j}])" for i, j in zip(*upper))
-    targets = ", ".join(f"sum(weight * x[{i}] * price)" for i in range(size))
+    squares = ", ".join(f"sum(weight * x{i} * x{j})" for i, j in zip(*upper))
+    targets = ", ".join(f"sum(weight * x{i} * price)" for i in range(size))
     num_rows, total_error, square_sums, target_sums = (
-        points.withColumn("beta", doubles(coefficients))
-        .selectExpr("*", f"abs({residual}) AS error", f"{weight} AS weight")
+        points.selectExpr("*", f"abs(price - ({fitted})) AS error", f"{weight} AS weight")
         .selectExpr("sum(count)", "sum(count * error)", f"array({squares})", f"array({targets})")
         .first()
     )
@@ -103,3 +102,13 @@ def _step(points: DataFrame, coefficients: np.ndarray, floor: float | None) -> _
     gram[upper] = gram.T[upper] = square_sums
     proposal = np.linalg.lstsq(gram, target_sums)[0]
     return _Step(coefficients, num_rows, total_error / num_rows, proposal)
+
+
+def _parameters_sql(numbers: Sequence[float]) -> list[str]:
+    """SQL for numbers that change from pass to pass, such that the generated code does not.
+
+    Spark writes a literal number into the code, but passes a literal array by reference. The
+    index uses x0, which is always 1, so that the optimizer cannot fold the lookup into a number.
+    """
+    array = f"array({', '.join(map(double_sql, numbers))})"
+    return [f"element_at({array}, int(x0) + {position})" for position in range(len(numbers))]

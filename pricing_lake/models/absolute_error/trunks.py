@@ -19,8 +19,10 @@ from pricing_lake.models.absolute_error.splitting import YES_ABOVE, Splitter, br
 from pricing_lake.models.price_model import Tree
 from pricing_lake.models.scoring import as_lists
 
+# The bound on the trunks of one wave, which travel with every task.
 MAX_TRUNK_NODES = 1_000_000
 
+# Routing several Arrow batches together makes for fewer and larger parcels.
 _BATCHES_PER_BLOCK = 10
 _TIP = ["tree", "node"]
 _SUBTREE_ARRAYS = ("input_pos", "children", "value")
@@ -107,6 +109,7 @@ def _subtree_in(row: pa.StructScalar) -> Tree:
 
 
 def _tips(trunks: Trunks, condition: Callable[[dict], bool]) -> Tips:
+    """The tree and node of each tip that satisfies the condition."""
     return {
         (tree, position)
         for tree, nodes in trunks.items()
@@ -143,6 +146,8 @@ def _route(batches: Batches, trunks: Trunks, tips: Tips) -> Iterator[tuple]:
 
 
 def _parcels(answered: DataFrame, trunks: Trunks, tips: Tips) -> DataFrame:
+    """The rows that reach ``tips``, as one record per tip and block of input rows."""
+
     def pack(batches: Batches) -> Batches:
         for tree, node, payloads, packed in _route(batches, trunks, tips):
             yield pa.record_batch(
@@ -202,5 +207,6 @@ def _choose_splits(counts: DataFrame, splitter: Splitter, price_grid: np.ndarray
 
 
 def _median_prices(parcels: DataFrame) -> DataFrame:
+    """Each tip's exact median, from the counts of its distinct prices."""
     counted = parcels.select(*_TIP, F.explode("payloads").alias("price")).groupBy(*_TIP, "price")
     return counted.count().groupBy(*_TIP).agg(F.percentile("price", 0.5, F.col("count")))

@@ -45,9 +45,9 @@ def with_stored(
     """
     matches = F.expr(base.layout.key_match("source", "stored"))
     packed = ", ".join(f"`{name}`" for name in (*base.layout.key, *columns))
+    stored = table.rows_of(base) if columns else table.keys_of(base)
     matched = (
-        table.rows_of(base)
-        .alias("stored")
+        stored.alias("stored")
         .join(source.alias("source"), matches, "left_semi")
         .selectExpr(f"struct({packed}) AS stored")
     )
@@ -138,7 +138,7 @@ def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = NOW) -> Comm
     if stored_twice:
         changes = materialize(changes, "changes")
         is_update = F.col(CHANGE) == "update"
-        stored_keys = table.rows_of(base).select(key.alias("_key"))
+        stored_keys = table.keys_of(base).select(key.alias("_key"))
         copies = lookup_join(stored_keys, changes.where(is_update), on)
         changes = copies.where(is_update).unionByName(changes.where(~is_update))
     return table.commit_changes(base, changes, stamp)
@@ -212,7 +212,7 @@ def _count_matches(table: VersionedTable, base: Commit, source: DataFrame) -> Da
     """The keys that both sides have, with ``num_rows`` in the source and ``num_stored``."""
     key, matches = base.layout.key, F.expr(base.layout.key_match("source", "stored"))
     arrived = source.groupBy(*key).agg(F.count("*").alias("num_rows")).alias("source")
-    stored = table.rows_of(base).groupBy(*key).agg(F.count("*").alias("num_stored")).alias("stored")
+    stored = table.keys_of(base).groupBy(*key).agg(F.count("*").alias("num_stored")).alias("stored")
     # If the source's keys are few, Spark applies the semi-join before counting the table's.
     narrowed = stored.join(arrived, matches, "left_semi")
     return arrived.join(narrowed, matches).select("source.*", "num_stored")
@@ -222,6 +222,6 @@ def _refuse_ambiguous(table: VersionedTable, base: Commit, source: DataFrame) ->
     counts = source.groupBy(*base.layout.key).agg(F.count("*").alias("num_rows"))
     repeated = counts.where("num_rows > 1").alias("source")
     matches = F.expr(base.layout.key_match("source", "stored"))
-    ambiguous = repeated.join(table.rows_of(base).alias("stored"), matches).select("source.*")
+    ambiguous = repeated.join(table.keys_of(base).alias("stored"), matches).select("source.*")
     if not ambiguous.isEmpty():
         raise AmbiguousMatchError(table, ambiguous.distinct())

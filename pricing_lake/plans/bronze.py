@@ -82,6 +82,13 @@ def quarantine_null_ids(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> N
     lake.quarantine.append(merge.unseen_rows(lake.quarantine, nameless), stamp)
 
 
+def quarantine_deliveries(lake: Lake, updates: DataFrame, delivered: Iterable[Delivery]) -> None:
+    """Do :func:`quarantine_null_ids` for some deliveries; without any, commit nothing."""
+    batch_ids = [delivery.batch_id for delivery in delivered]
+    if batch_ids:
+        quarantine_null_ids(lake, updates.where(F.col("batch_id").isin(batch_ids)))
+
+
 def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> Commit:
     """Upsert each listing's last arrival into bronze, as one version."""
     return merge.upsert_unique(lake.bronze, last_arrivals(updates), stamp)

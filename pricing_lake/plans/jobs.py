@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricing_lake.models.feature_store import FeatureStore
 from pricing_lake.models.learners import PRICE_FOREST, Learner
@@ -36,10 +35,9 @@ def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
     listings = read_parquet(lake.spark, listings_path, LISTINGS)
     updates = read_parquet(lake.spark, updates_path, LISTING_UPDATES)
     lake.bronze.create_if_absent(listings)
-    delivered = bronze.pending(lake.bronze, bronze.deliveries(updates))
-    if delivered:
-        bronze.quarantine_null_ids(lake, updates.where(F.col("batch_id") >= delivered[0].batch_id))
-        bronze.merge_deliveries(lake, updates, delivered)
+    waiting = bronze.pending(lake.bronze, bronze.deliveries(updates))
+    bronze.quarantine_deliveries(lake, updates, waiting)
+    bronze.merge_deliveries(lake, updates, waiting)
     refresh_silver(lake)
     lake.publish(lake.bronze)
     lake.publish(lake.silver)

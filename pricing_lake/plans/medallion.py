@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from pricing_lake.models.price_model import PriceModel
-from pricing_lake.plans.bronze import Delivery, merge_updates
-from pricing_lake.plans.gold import rebuild_gold
-from pricing_lake.plans.silver import refresh_silver
-from pricing_lake.sources.commits import Stamp
+from pricing_lake.plans import bronze
+from pricing_lake.plans.bronze import Delivery
+from pricing_lake.plans.gold import SILVER_VERSION, rebuild_gold
+from pricing_lake.plans.silver import BRONZE_VERSION, refresh_silver, score_silver_once
+from pricing_lake.sources.commits import NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.versioned_table import VersionedTable
 
 # The progress marker that holds the step which a commit completes.
 STEP = "step"
@@ -33,31 +35,13 @@ def run_medallion(
     run early, once that layer has that step.
     """
     committed = []
-    for step, delivery in enumerate([None, *delivered]):
-        stamp = (delivery.stamp() if delivery else Stamp()).reaching(STEP, step)
-        work = (
-            ("bronze", lake.bronze, partial(_load_or_merge, lake, listings, updates, delivery)),
-            ("silver", lake.silver, partial(refresh_silver, lake, model)),
-            ("gold", lake.gold, partial(rebuild_gold, lake)),
-        )
-        for layer, table, commit in work:
-            if not table.has_reached(STEP, step):
-                commit(stamp)
-                committed.append((layer, step))
-            if (layer, step) == stop_after:
-                return committed
+    for layer_and_step in _commit_steps(lake, listings, updates, delivered, model):
+        committed.append(layer_and_step)
+        if layer_and_step == stop_after:
+            break
     return committed
 
 
-def _load_or_merge(
-    lake: Lake, listings: DataFrame, updates: DataFrame, delivery: Delivery | None, stamp: Stamp
-) -> None:
-    if delivery is None:
-        lake.bronze.create_if_absent(listings, stamp)
-    else:
-        merge_updates(lake, delivery.rows(updates), stamp)
-
-
 def step_totals(lake: Lake) -> DataFrame:
     """Rows and price totals of each layer at each step, read from the stored versions."""
     layers = {
@@ -68,12 +52,54 @@ def step_totals(lake: Lake) -> DataFrame:
     totals = [
         table.rows_of(commit).selectExpr(
             f"'{layer}' AS layer",
-            f"{commit.progress[STEP]}L AS step",
+            f"{step}L AS step",
             "count(*) AS num_rows",
             f"sum({price}) AS sum_price",
             f"sum({predicted_price}) AS sum_predicted_price",
         )
         for layer, (table, price, predicted_price) in layers.items()
-        for commit in table.commits()
+        for step, commit in _first_commit_per_step(table).items()
     ]
     return reduce(DataFrame.union, totals)
+
+
+def _commit_steps(
+    lake: Lake,
+    listings: DataFrame,
+    updates: DataFrame,
+    delivered: Sequence[Delivery],
+    model: PriceModel,
+) -> Iterator[tuple[str, int]]:
+    """Make the missing commits one at a time, yielding the layer and step after each."""
+    if not lake.bronze.exists():
+        lake.bronze.create_if_absent(listings, NOW.reaching(STEP, 0))
+        yield "bronze", 0
+    yield from _follow_bronze(lake, model)
+
+    waiting = bronze.pending(lake.bronze, delivered)
+    bronze.quarantine_deliveries(lake, updates, waiting)
+    for delivery in waiting:
+        step = delivered.index(delivery) + 1
+        stamp = Stamp(progress={bronze.LAST_BATCH: delivery.batch_id, STEP: step})
+        bronze.merge_updates(lake, delivery.rows(updates), stamp)
+        yield "bronze", step
+        yield from _follow_bronze(lake, model)
+
+
+def _follow_bronze(lake: Lake, model: PriceModel) -> Iterator[tuple[str, int]]:
+    """Bring silver and then gold to bronze's step, unless they are there already."""
+    latest = lake.bronze.commit_of()
+    step = latest.progress.get(STEP, 0)
+    score_silver_once(lake, model)
+    if not lake.silver.has_reached(BRONZE_VERSION, latest.version):
+        refresh_silver(lake, model, NOW.reaching(STEP, step))
+        yield "silver", step
+    if not lake.gold.has_reached(SILVER_VERSION, lake.silver.commit_of().version):
+        rebuild_gold(lake, NOW.reaching(STEP, step))
+        yield "gold", step
+
+
+def _first_commit_per_step(table: VersionedTable) -> dict[int, Commit]:
+    """The commit that completed each step. Later commits of other jobs only inherit its marker."""
+    marked = [commit for commit in table.commits() if STEP in commit.progress]
+    return {commit.progress[STEP]: commit for commit in reversed(marked)}

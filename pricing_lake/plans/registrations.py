@@ -47,6 +47,9 @@ def apply_events(registry: ModelRegistry, events: DataFrame) -> DataFrame:
     No loop over the events is needed: a registration's version is its rank among those of its
     name, and a version's stage is that of its last valid transition. Returns every version with
     its ``num_transitions``; stages are spelled as in ``STAGES`` wherever an event set them.
+
+    ``events`` must hold only requests that are still pending: a registration that an earlier call
+    applied would add another version.
     """
     base = registry.versions.commit_of()
     stored = registry.versions.rows_of(base)

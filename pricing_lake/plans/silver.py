@@ -55,6 +55,15 @@ def score_silver(lake: Lake, model: PriceModel, where: str | None = None) -> Com
     return merge.update_from_self(lake.silver, scores, where)
 
 
+def score_silver_once(lake: Lake, model: PriceModel) -> None:
+    """Score a silver that has never been scored, for jobs that go on to score only the changes."""
+    if not lake.silver.exists():
+        return
+    segments = lake.silver.add_column_if_absent("predicted_price", DOUBLE).segments
+    if segments and not any("predicted_price" in segment.columns for segment in segments):
+        score_silver(lake, model)
+
+
 def scored_by_version(listings: DataFrame, loaded: LoadedModel) -> DataFrame:
     """Silver rows with their ``predicted_price`` and the ``model_version`` that made it."""
     version = F.lit(loaded.version).cast("bigint")

@@ -21,18 +21,32 @@ def read_snapshot(
     spark: SparkSession, data_location: str, commit: Commit, as_changes: bool = False
 ) -> DataFrame:
     """The rows of a commit. ``as_changes`` adds deletion markers and the ``CHANGE`` column."""
-
-    def scan(segments: Sequence[Segment]) -> DataFrame:
-        # Without a schema, a boolean partition column would come back as text.
-        reader = spark.read.schema(StructType([*commit.schema, *_BOOKKEEPING]))
-        folders = [f"{data_location}/{segment.folder}" for segment in segments]
-        return reader.option("basePath", data_location).parquet(*folders)
-
     relations = {"stored": commit.segments, "later": _superseding(commit)}
-    scans = {name: scan(segments) for name, segments in relations.items() if segments}
+    scans = {
+        name: _scan(spark, data_location, commit.schema, segments)
+        for name, segments in relations.items()
+        if segments
+    }
     return spark.sql(_live_rows_sql(commit, "{stored}", "{later}", as_changes), **scans)
 
 
+def read_keys(spark: SparkSession, data_location: str, commit: Commit) -> DataFrame:
+    """The key of each row of a commit.
+
+    An update keeps its row's key. Unless rows were deleted, these are therefore the keys as they
+    were first written, which takes no join.
+    """
+    if commit.has_deletions or not commit.segments:
+        return read_snapshot(spark, data_location, commit).select(*commit.layout.key)
+    first, *later = commit.segments
+    adding = [first, *(segment for segment in later if segment.num_inserted)]
+    return (
+        _scan(spark, data_location, commit.schema, adding)
+        .where(f"{VERSION} = {first.version} OR {CHANGE} = 'insert'")
+        .select(*commit.layout.key)
+    )
+
+
 def snapshot_sql(data_location: str, commit: Commit) -> str:
     """A query of a commit's rows that any Spark session can run, without this library."""
 
@@ -56,6 +70,15 @@ def conformed(schema: StructType, present: Sequence[str]) -> list[str]:
     ]
 
 
+def _scan(
+    spark: SparkSession, data_location: str, schema: StructType, segments: Sequence[Segment]
+) -> DataFrame:
+    # Without a schema, a boolean partition column would come back as text.
+    reader = spark.read.schema(StructType([*schema, *_BOOKKEEPING]))
+    folders = [f"{data_location}/{segment.folder}" for segment in segments]
+    return reader.option("basePath", data_location).parquet(*folders)
+
+
 def _superseding(commit: Commit) -> list[Segment]:
     """The segments whose keys may hide a row, or a deletion marker, of an earlier segment."""
     later = commit.segments[1:]

@@ -37,7 +37,7 @@ from pricing_lake.sources.commits import (
     as_utc,
 )
 from pricing_lake.sources.files import Folder
-from pricing_lake.sources.snapshots import conformed, read_snapshot, snapshot_sql
+from pricing_lake.sources.snapshots import conformed, read_keys, read_snapshot, snapshot_sql
 
 logger = logging.getLogger(__name__)
 
@@ -132,6 +132,10 @@ class VersionedTable:
         """The rows that a commit record describes."""
         return read_snapshot(self.spark, self.data_location, commit)
 
+    def keys_of(self, commit: Commit) -> DataFrame:
+        """The key columns of :meth:`rows_of`, read more cheaply."""
+        return read_keys(self.spark, self.data_location, commit)
+
     def view_sql(self, version: int | None = None) -> str:
         """A SQL query of a version's rows, by default the latest."""
         return snapshot_sql(self.data_location, self.commit_of(version))
@@ -232,16 +236,17 @@ class VersionedTable:
         versions = range(first, first + count)
         root = f"{WRITE}={uuid.uuid4().hex}"
         folders = {version: f"{root}/{VERSION}={version}" for version in versions}
-        counts = Observation()
         rows = changes.selectExpr(*conformed(like.schema, like.schema.names), CHANGE, VERSION)
-        rows = rows.observe(counts, *(_change_counts(v).alias(str(v)) for v in versions))
-        partitions = like.layout.partition_by
         if count == 1:
-            # Naming the one folder spares the sort by version that partitioning by it would add.
-            writer, folder = rows.drop(VERSION).write.partitionBy(*partitions), folders[first]
+            target, partitions = folders[first], like.layout.partition_by
         else:
-            writer, folder = rows.write.partitionBy(VERSION, *partitions), root
-        writer.parquet(f"{self.data_location}/{folder}")
+            target, partitions = root, [VERSION, *like.layout.partition_by]
+            # Otherwise every task would write a small file for every version and partition.
+            rows = rows.hint("rebalance", *partitions)
+        counts = Observation()
+        rows = rows.observe(counts, *(_change_counts(v).alias(str(v)) for v in versions))
+        stored = rows if VERSION in partitions else rows.drop(VERSION)
+        stored.write.partitionBy(*partitions).parquet(f"{self.data_location}/{target}")
         counted = counts.get
         return [Segment(folders[v], v, like.schema.names, *counted[str(v)]) for v in versions]
 

@@ -20,8 +20,8 @@ from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.plans.bronze import last_arrivals, never_updated, quarantine_null_ids
 from pricing_lake.plans.features import LISTING_FEATURES, publish_listing_features
 from pricing_lake.plans.gold import refresh_gold
-from pricing_lake.plans.silver import to_silver
-from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DOUBLE, FEATURES, LISTING_UPDATES
+from pricing_lake.plans.silver import score_silver_once, to_silver
+from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, FEATURES, LISTING_UPDATES
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
 from pricing_lake.streaming.runner import Feed, Increment, start_stream
@@ -48,7 +48,7 @@ def stream_into_silver(
 ) -> StreamingQuery:
     """Score arriving updates and merge them into silver; ``with_gold`` carries them on to gold."""
     lake.silver.create_if_absent(to_silver(never_updated(listings, ARRIVAL_ORDER), model))
-    lake.silver.add_column_if_absent("predicted_price", DOUBLE)
+    score_silver_once(lake, model)
     _keep_order(lake.silver, ARRIVAL_ORDER)
     if with_gold:
         refresh_gold(lake)

@@ -120,6 +120,18 @@ def test_a_run_stopped_after_every_commit_equals_an_unbroken_one(spark, lake):
     assert_same_rows(step_totals(Lake(spark, location)), step_totals(lake))
 
 
+def test_the_stepwise_job_takes_over_where_ingest_left_off(spark, lake, tmp_path):
+    export, first = [listing(1), listing(2)], update(1, 1, 1, price=5.0)
+    exported = deliver(tmp_path / "export", LISTINGS, *export)
+    jobs.ingest(lake, exported, deliver(tmp_path / "in", LISTING_UPDATES, first))
+    arrived = updates(spark, first, update(2, 2, 3), update(3, 2, None))
+    inputs = (listings(spark, *export), arrived, bronze.deliveries(arrived), guest_model())
+    assert run_medallion(lake, *inputs)[-3:] == [("bronze", 2), ("silver", 2), ("gold", 2)]
+    assert lake.bronze.versions() == [0, 1, 2]
+    assert lake.gold.read().first()[-3:] == (205.0, 150.0, 3)
+    assert_same_rows(lake.quarantine.read().select("update_id"), [(3,)])
+
+
 def test_scoring_without_a_production_model_fails_before_any_change(spark, lake):
     lake.silver.create_if_absent(silver.to_silver(listings(spark, listing(1))))
     with pytest.raises(ModelNotFoundError):

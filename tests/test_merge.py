@@ -58,6 +58,7 @@ def test_upsert_follows_the_rules_of_sql(spark, rows, batches):
             rows = expected
             assert merge.upsert(table, frame(spark, COLUMNS, *batch)).num_rows == len(rows)
         assert_same_rows(table.read(), rows)
+        assert_same_rows(table.keys_of(table.commit_of()), [row[:1] for row in rows])
 
 
 @pytest.mark.parametrize("only_newer", [False, True])
