@@ -47,6 +47,12 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def text_sql(text: str) -> str:
+    """A SQL literal that holds this text."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal array that holds exactly these doubles."""
     return F.expr(f"array({', '.join(map(double_sql, values))})")

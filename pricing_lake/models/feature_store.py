@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.scoring import prediction
 from pricing_lake.operators.keys import require_primary_key
-from pricing_lake.operators.lookup import lookup_join
+from pricing_lake.operators.lookup import lookup_join, narrowed_to
 from pricing_lake.schemas import LABEL_COLUMNS
 from pricing_lake.sources.commits import Layout
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
 
+# From this size on, it is worth checking whether a lookup needs only a small part of the table.
+LARGE_TABLE_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class FeatureLookup:
@@ -91,7 +94,10 @@ class FeatureStore:
             values = table.rows_of(commit).selectExpr(
                 f"`{primary_key}` AS _primary_key", f"true AS {markers[-1]}", *features
             )
-            rows = lookup_join(rows, values, {key: "_primary_key"})
+            on = {key: "_primary_key"}
+            if commit.num_rows > LARGE_TABLE_ROWS:
+                values = narrowed_to(values, rows, on)
+            rows = lookup_join(rows, values, on)
         if found:
             all_matched = " AND ".join(f"{marker} IS NOT NULL" for marker in markers)
             rows = rows.withColumn(found, F.expr(all_matched or "true"))

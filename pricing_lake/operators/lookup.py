@@ -13,6 +13,9 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 10_000
 MAX_SALTED_KEYS = 10_000
 
+# This many key hashes, of 8 bytes each, are safe to broadcast.
+MAX_FILTER_KEYS = 1_000_000
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], rows_per_salt: int = ROWS_PER_SALT
@@ -27,8 +30,7 @@ def lookup_join(
     each of the hottest ``MAX_SALTED_KEYS``, so it is safe to broadcast; all other keys join
     unsalted.
     """
-    row_key = F.xxhash64(*on)
-    table_key = F.xxhash64(*(F.col(k).cast(rows.schema[name].dataType) for name, k in on.items()))
+    row_key, table_key = _key_hashes(rows, on)
     hot_keys = F.broadcast(
         rows.groupBy(row_key.alias("_hot_key"))
         .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
@@ -52,6 +54,19 @@ def lookup_join(
     return spread.join(copied, matches, "left").drop("_salt", *renamed.values())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """The part of ``table`` that a lookup of ``rows`` needs, or all of it if those are many.
+
+    A left join cannot broadcast its left side, so even a few rows would shuffle a large table.
+    Filtering the table first avoids that, at the price of counting the rows.
+    """
+    if rows.count() > MAX_FILTER_KEYS:
+        return table
+    row_key, table_key = _key_hashes(rows, on)
+    wanted = F.broadcast(rows.select(row_key.alias("_wanted")))
+    return table.join(wanted, table_key == F.col("_wanted"), "left_semi")
+
+
 def as_of_lookup(
     rows: DataFrame,
     events: DataFrame,
@@ -81,6 +96,12 @@ def as_of_lookup(
     return found.where("_is_row").drop("_is_row", "_spread")
 
 
+def _key_hashes(rows: DataFrame, on: Mapping[str, str]) -> tuple[Column, Column]:
+    """The hash of the key in ``rows`` and in the table, which are equal for equal keys."""
+    table_key = [F.col(key).try_cast(rows.schema[name].dataType) for name, key in on.items()]
+    return F.xxhash64(*on), F.xxhash64(*table_key)
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of each row and its partition, so that even exact copies spread out.
 

@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql.types import StructType
 
-# The column that marks each written row as an 'insert', an 'update' or a 'delete'.
+# Each written row says whether it is an 'insert', an 'update' or a 'delete', and of which version.
 CHANGE = "_change"
-# The two folder levels above a table's own partitions. Spark reads them as columns.
-WRITE = "_write"
 VERSION = "_version"
+# The two folder levels above a table's own partitions.
+WRITE = "_write"
+SEGMENT = "_segment"
 
 
 def utc_now() -> datetime:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.schemas import BIGINT, BOOLEAN, STRING, struct_of
-from pricing_lake.sources.commits import VERSION, WRITE
+from pricing_lake.sources.commits import SEGMENT, WRITE
 from pricing_lake.sources.inputs import from_records
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -83,7 +83,7 @@ def file_inventory(table: VersionedTable) -> DataFrame:
     files_per_folder = (
         list_files(table)
         .groupBy(
-            F.regexp_extract("path", rf"/({WRITE}=\w+/{VERSION}=\d+)/", 1).alias("folder"),
+            F.regexp_extract("path", rf"/({WRITE}=\w+/{SEGMENT}=\d+)/", 1).alias("folder"),
             *(_partition_value(n).cast(commit.schema[n].dataType).alias(n) for n in partitions),
         )
         .agg(F.count("*").alias("num_files"), F.sum("num_bytes").alias("num_bytes"))

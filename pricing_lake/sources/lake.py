@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from pricing_lake.functions.values import text_sql
 from pricing_lake.schemas import GOLD_KEY
 from pricing_lake.sources.commits import UNKEYED, Layout
 from pricing_lake.sources.files import Folder
@@ -73,8 +74,8 @@ class Lake:
         Given a version, this publishes it as ``<table>_v<version>``, for time travel in SQL.
         """
         name, query = self.sql_name(table, version), table.view_sql(version)
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        location = text_sql(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         # Replacing a view drops it first, whereas altering it leaves no gap for readers.
         action = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
         self.spark.sql(f"{action} VIEW {name} AS {query}")

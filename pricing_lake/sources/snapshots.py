@@ -6,15 +6,17 @@ whose key was written again later. A version in which no row was replaced needs
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricing_lake.functions.values import text_sql
 from pricing_lake.schemas import BIGINT, STRING, struct_of
-from pricing_lake.sources.commits import CHANGE, VERSION, WRITE, Commit, Segment
+from pricing_lake.sources.commits import CHANGE, VERSION, Commit, Segment
 
-_BOOKKEEPING = struct_of(**{CHANGE: STRING, WRITE: STRING, VERSION: BIGINT})
+_BOOKKEEPING = struct_of(**{CHANGE: STRING, VERSION: BIGINT})
 
 
 def read_snapshot(
@@ -23,7 +25,7 @@ def read_snapshot(
     """The rows of a commit. ``as_changes`` adds deletion markers and the ``CHANGE`` column."""
     relations = {"stored": commit.segments, "later": _superseding(commit)}
     scans = {
-        name: _scan(spark, data_location, commit.schema, segments)
+        name: scan_segments(spark, data_location, commit.schema, segments)
         for name, segments in relations.items()
         if segments
     }
@@ -41,20 +43,35 @@ def read_keys(spark: SparkSession, data_location: str, commit: Commit) -> DataFr
     first, *later = commit.segments
     adding = [first, *(segment for segment in later if segment.num_inserted)]
     return (
-        _scan(spark, data_location, commit.schema, adding)
+        scan_segments(spark, data_location, commit.schema, adding)
         .where(f"{VERSION} = {first.version} OR {CHANGE} = 'insert'")
         .select(*commit.layout.key)
     )
 
 
+def scan_segments(
+    spark: SparkSession, data_location: str, schema: StructType, segments: Sequence[Segment]
+) -> DataFrame:
+    """Every row in some folders, hidden or not, with its ``CHANGE`` and ``VERSION``."""
+    # Without a schema, a boolean partition column would come back as text.
+    reader = spark.read.schema(StructType([*schema, *_BOOKKEEPING]))
+    folders = [f"{data_location}/{segment.folder}" for segment in segments]
+    return reader.option("basePath", data_location).parquet(*folders)
+
+
 def snapshot_sql(data_location: str, commit: Commit) -> str:
     """A query of a commit's rows that any Spark session can run, without this library."""
 
     def scan(segments: Sequence[Segment]) -> str:
+        # SQL cannot declare a schema for files, so only folders with the same columns share a scan.
+        folders = defaultdict(list)
+        for segment in segments:
+            folders[tuple(segment.columns)].append(segment.folder)
         selects = [
-            f"SELECT {', '.join(conformed(commit.schema, segment.columns))}, {CHANGE},"
-            f" {segment.version} AS {VERSION} FROM parquet.`{data_location}/{segment.folder}`"
-            for segment in segments
+            f"SELECT {', '.join(conformed(commit.schema, columns))}, {CHANGE}, {VERSION}"
+            f" FROM parquet.`{data_location}/{{{','.join(names)}}}`"
+            f" WITH (basePath = {text_sql(data_location)})"
+            for columns, names in folders.items()
         ]
         return f"({' UNION ALL '.join(selects)})"
 
@@ -70,15 +87,6 @@ def conformed(schema: StructType, present: Sequence[str]) -> list[str]:
     ]
 
 
-def _scan(
-    spark: SparkSession, data_location: str, schema: StructType, segments: Sequence[Segment]
-) -> DataFrame:
-    # Without a schema, a boolean partition column would come back as text.
-    reader = spark.read.schema(StructType([*schema, *_BOOKKEEPING]))
-    folders = [f"{data_location}/{segment.folder}" for segment in segments]
-    return reader.option("basePath", data_location).parquet(*folders)
-
-
 def _superseding(commit: Commit) -> list[Segment]:
     """The segments whose keys may hide a row, or a deletion marker, of an earlier segment."""
     later = commit.segments[1:]

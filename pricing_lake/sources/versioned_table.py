@@ -2,13 +2,13 @@
 
 Every write goes to a new folder and becomes visible only when its commit record appears::
 
-    <table>/data/_write=<random>/_version=2/<partition>=<value>/part-*.parquet
+    <table>/data/_write=<random>/_segment=2/<partition>=<value>/part-*.parquet
     <table>/commits/0000000002.json
 
 A merge writes just the rows it changes, and these hide their older copies from readers. When
-hidden rows or folders pile up, the next commit rewrites the live rows into one folder. No data
-file is ever deleted, so every version stays readable and a failed write leaves nothing that a
-reader can see.
+hidden rows or small folders pile up, the next commit tidies them into a new folder. No data file
+is ever deleted, so every version stays readable and a failed write leaves nothing that a reader
+can see.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from pricing_lake.sources.commits import (
     CHANGE,
     NOW,
+    SEGMENT,
     UNKEYED,
     VERSION,
     WRITE,
@@ -37,7 +38,13 @@ from pricing_lake.sources.commits import (
     as_utc,
 )
 from pricing_lake.sources.files import Folder
-from pricing_lake.sources.snapshots import conformed, read_keys, read_snapshot, snapshot_sql
+from pricing_lake.sources.snapshots import (
+    conformed,
+    read_keys,
+    read_snapshot,
+    scan_segments,
+    snapshot_sql,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -195,7 +202,7 @@ class VersionedTable:
         base = self.commit_of()
         if len(base.segments) <= 1:
             return base
-        return self._record(self._gathered(base.followed_by("COMPACT")), NOW)
+        return self._record(self._rewritten(base.followed_by("COMPACT")), NOW)
 
     def commit_changes(
         self, base: Commit, changes: DataFrame, stamp: Stamp = NOW, operation: str = "MERGE"
@@ -213,42 +220,55 @@ class VersionedTable:
         written in one pass. The records then appear one by one, so a crash between two of them
         leaves the table at a whole version.
         """
-        *earlier, last = self._write(changes, base, base.version + 1, len(stamps))
+        versions = range(base.version + 1, base.version + 1 + len(stamps))
+        *earlier, last = self._write(changes, base, versions)
         for written, stamp in zip(earlier, stamps):
             base = self._record(base.followed_by(operation, written), stamp)
         draft = base.followed_by(operation, last)
-        if len(draft.segments) > MAX_SEGMENTS or draft.hidden_share > MAX_HIDDEN_SHARE:
-            draft = self._gathered(draft)
+        if draft.hidden_share > MAX_HIDDEN_SHARE:
+            draft = self._rewritten(draft)
+        elif len(draft.segments) > MAX_SEGMENTS:
+            draft = self._bundled(draft)
         return self._record(draft, stamps[-1])
 
     def _create(self, rows: DataFrame, stamp: Stamp) -> Commit:
         nothing = Commit.before_first(rows.schema, self._layout)
         return self.commit_changes(nothing, _as_inserts(rows), stamp, "CREATE")
 
-    def _gathered(self, draft: Commit) -> Commit:
+    def _rewritten(self, draft: Commit) -> Commit:
         """``draft`` with its live rows rewritten into one folder."""
         live = _as_inserts(self.rows_of(draft)).withColumn(VERSION, F.lit(draft.version))
-        (whole,) = self._write(live, draft, draft.version, 1)
+        (whole,) = self._write(live, draft, [draft.version])
         return replace(draft, segments=[whole] if whole.num_rows else [])
 
-    def _write(self, changes: DataFrame, like: Commit, first: int, count: int) -> list[Segment]:
-        """Write ``count`` versions' changes to new folders, counting them in the same pass."""
-        versions = range(first, first + count)
+    def _bundled(self, draft: Commit) -> Commit:
+        """``draft`` with the smaller half of its later folders copied into one, as they are."""
+        first, *later = draft.segments
+        later.sort(key=lambda segment: segment.num_rows)
+        middle = len(later) // 2 + 1
+        small = scan_segments(self.spark, self.data_location, draft.schema, later[:middle])
+        (bundle,) = self._write(small, draft, [draft.version])
+        return replace(draft, segments=[first, *later[middle:], bundle])
+
+    def _write(self, changes: DataFrame, like: Commit, versions: Sequence[int]) -> list[Segment]:
+        """Write one new folder per version, counting the changes in the same pass."""
         root = f"{WRITE}={uuid.uuid4().hex}"
-        folders = {version: f"{root}/{VERSION}={version}" for version in versions}
-        rows = changes.selectExpr(*conformed(like.schema, like.schema.names), CHANGE, VERSION)
-        if count == 1:
-            target, partitions = folders[first], like.layout.partition_by
+        folders = {version: f"{root}/{SEGMENT}={version}" for version in versions}
+        columns, partitions = like.schema.names, like.layout.partition_by
+        bookkeeping = (CHANGE, f"bigint({VERSION}) AS {VERSION}")
+        rows = changes.selectExpr(*conformed(like.schema, columns), *bookkeeping)
+        if len(versions) == 1:
+            target, segment = folders[versions[0]], str(versions[0])
         else:
-            target, partitions = root, [VERSION, *like.layout.partition_by]
-            # Otherwise every task would write a small file for every version and partition.
-            rows = rows.hint("rebalance", *partitions)
-        counts = Observation()
-        rows = rows.observe(counts, *(_change_counts(v).alias(str(v)) for v in versions))
-        stored = rows if VERSION in partitions else rows.drop(VERSION)
-        stored.write.partitionBy(*partitions).parquet(f"{self.data_location}/{target}")
-        counted = counts.get
-        return [Segment(folders[v], v, like.schema.names, *counted[str(v)]) for v in versions]
+            target, segment, partitions = root, SEGMENT, [SEGMENT, *partitions]
+            # Unless rebalanced, every task would write a small file to every folder.
+            rows = rows.withColumn(SEGMENT, F.col(VERSION)).hint("rebalance", *partitions)
+        observation = Observation()
+        counters = (_change_counts(f"{segment} = {v}").alias(str(v)) for v in versions)
+        writer = rows.observe(observation, *counters).write.partitionBy(*partitions)
+        writer.parquet(f"{self.data_location}/{target}")
+        counts = observation.get
+        return [Segment(folders[v], v, columns, *counts[str(v)]) for v in versions]
 
     def _record(self, draft: Commit, stamp: Stamp) -> Commit:
         commit = draft.stamped(stamp)
@@ -291,10 +311,8 @@ def _as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHANGE, F.lit("insert"))
 
 
-def _change_counts(version: int) -> Column:
-    """An aggregate of how many rows a version inserts, updates and deletes."""
-    counts = [
-        f"count_if({VERSION} = {version} AND {CHANGE} = '{kind}')"
-        for kind in ("insert", "update", "delete")
-    ]
+def _change_counts(condition: str) -> Column:
+    """An aggregate of the inserts, updates and deletes among the rows that meet a condition."""
+    kinds = ("insert", "update", "delete")
+    counts = [f"count_if({condition} AND {CHANGE} = '{kind}')" for kind in kinds]
     return F.expr(f"struct({', '.join(counts)})")

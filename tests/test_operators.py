@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricing_lake.operators import ordering, sketches
+from pricing_lake.operators import lookup, ordering, sketches
 from pricing_lake.operators.lookup import as_of_lookup, lookup_join
 from pricing_lake.operators.sampling import draw, exact_split
 from tests.builders import NAN, frame, physical_plan
@@ -65,6 +65,16 @@ def test_a_lookup_spreads_exact_copies_too(shuffling):
     assert largest_task_share(salted) < 0.3
 
 
+def test_a_table_is_narrowed_only_to_keys_few_enough_to_broadcast(shuffling, monkeypatch, capsys):
+    rows = frame(shuffling, "key int", (3,), (3,), (None,), (-1,))
+    table = shuffling.range(500).union(shuffling.range(2**40, 2**40 + 1))
+    narrowed = lookup.narrowed_to(table, rows, {"key": "id"})
+    assert "hashpartitioning" not in physical_plan(narrowed, capsys)
+    assert_same_rows(narrowed.where("id < 500"), [(3,)])
+    monkeypatch.setattr(lookup, "MAX_FILTER_KEYS", 3)
+    assert lookup.narrowed_to(table, rows, {"key": "id"}) is table
+
+
 def test_an_as_of_lookup_finds_the_last_event_up_to_each_row(shuffling):
     dice = random.Random(1)
     asked = [(n, k, dice.choice([None, *range(12)])) for n, k in enumerate(skewed_keys(300))]

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 
+from pricing_lake.models import feature_store
 from pricing_lake.models import registry as registry_module
 from pricing_lake.models.feature_store import FeatureLookup, FeatureStore, lookups_of
 from pricing_lake.models.learners import Ridge
@@ -166,7 +167,9 @@ def test_labels_and_clashing_columns_are_refused_as_features(spark, store, featu
         store.look_up(rows, [FeatureLookup("homes", feature, "home")])
 
 
-def test_a_model_remembers_its_lookups(spark, lake, registry, store):
+@pytest.mark.parametrize("large_from", [0, 100])
+def test_a_model_remembers_its_lookups(spark, lake, registry, store, monkeypatch, large_from):
+    monkeypatch.setattr(feature_store, "LARGE_TABLE_ROWS", large_from)
     (run,) = logged(lake, guest_model(), lookups=lookups_of("homes", ["accommodates"], "home"))
     keys = frame(spark, "home bigint", (1,), (None,))
     scored = score_keys(store, registry.load(run.model_uri), keys, found="found")

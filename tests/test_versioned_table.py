@@ -164,6 +164,24 @@ def test_many_small_commits_are_gathered(spark, table, monkeypatch):
     assert_same_rows(table.read(), ROWS + added)
 
 
+def test_small_merges_are_bundled_without_rewriting_the_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(versioned_table, "MAX_SEGMENTS", 3)
+    rows = {key: (key, True, 0.0) for key in range(40)}
+    table = lake.table("things", LAYOUT)
+    (loaded,) = table.create_if_absent(frame(spark, COLUMNS, *rows.values())).segments
+    merges = ([1, 50], [1, 2, 3, 50], [1], [50, 51], [-1], [1, -51])
+    for number, keys in enumerate(merges, 1):
+        source = [(abs(key), None, float(number) if key > 0 else None) for key in keys]
+        deleted = F.col("x").isNull()
+        commit = upsert_unique(table, frame(spark, COLUMNS, *source), delete_when=deleted)
+        rows |= {row[0]: row for row in source}
+        live = [row for row in rows.values() if row[2] is not None]
+        assert commit.segments[0] == loaded and len(commit.segments) <= 3
+        assert_same_rows(table.read(), live)
+        assert_same_rows(table.keys_of(commit), [row[:1] for row in live])
+    assert_same_rows(spark.table(lake.publish(table)), live)
+
+
 def test_compaction_keeps_the_rows_and_spares_readers_the_join(spark, table, capsys):
     upsert_unique(table, frame(spark, COLUMNS, (1, False, 0.0)))
     assert table.compact().version == table.compact().version == 2
