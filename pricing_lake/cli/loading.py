@@ -19,7 +19,10 @@ def add_commands(commands: Action) -> None:
     add_command(commands, "all", run_all, *inputs, "--trees", "--depth")
     add_command(commands, "check", check, *inputs, "--rows")
     add_command(commands, "ingest", ingest, *inputs)
-    add_command(commands, "score", score, "--model")
+
+    parser = add_command(commands, "score", score, "--model")
+    parser.add_argument("--unscored", action="store_true", help="keep the scores that silver has")
+
     parser = add_command(commands, "catch-up", catch_up, *inputs, "--model")
     parser.add_argument("--batches", required=True, help="the Parquet files of the delivery log")
 
@@ -44,7 +47,7 @@ def ingest(lake: Lake, args: Namespace) -> None:
 
 def score(lake: Lake, args: Namespace) -> None:
     """Score silver with a model and rebuild gold."""
-    jobs.score(lake, args.model)
+    jobs.score(lake, args.model, only_unscored=args.unscored)
 
 
 def catch_up(lake: Lake, args: Namespace) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricing_lake.functions.codegen import wide_array_sql
 from pricing_lake.schemas import SIZE_COLUMNS
 
 # Centred values below this magnitude are floating-point residue.
@@ -48,24 +49,16 @@ def double_sql(value: float) -> str:
 
 
 def text_sql(text: str) -> str:
-    """A SQL literal that holds this text."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A SQL literal that holds exactly this text. Unescaped, ``${name}`` would be substituted."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 
-def doubles(values: Iterable[float]) -> Column:
-    """A literal array that holds exactly these doubles."""
-    return F.expr(f"array({', '.join(map(double_sql, values))})")
-
-
 def without_residue_sql(expression: str) -> str:
     """SQL for the expression, with 0 in place of floating-point residue."""
     return f"if(abs({expression}) < {double_sql(RESIDUE)}, 0D, {expression})"
 
 
 def array_without_residue(expressions: Iterable[str]) -> Column:
-    """An array of the SQL expressions, with 0 in place of floating-point residue.
-
-    Checking a few dozen columns one by one would generate a method too long for the JIT.
-    """
-    return F.expr(f"transform(array({', '.join(expressions)}), _x -> {without_residue_sql('_x')})")
+    """An array of the SQL expressions, with 0 in place of floating-point residue."""
+    return F.expr(wide_array_sql(map(without_residue_sql, expressions)))

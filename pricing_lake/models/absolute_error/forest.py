@@ -30,13 +30,19 @@ from pricing_lake.models.absolute_error import trunks as passes
 from pricing_lake.models.absolute_error.splitting import Splitter
 from pricing_lake.models.learners import FEATURE_SHARE, MIN_LEAF_ROWS, MODEL_SEED
 from pricing_lake.models.preparation import Preparation
-from pricing_lake.models.price_model import Columns, features_of, prepare
+from pricing_lake.models.price_model import Columns, PriceModel, Tree, features_of, prepare
 from pricing_lake.models.scoring import per_batch, prepared_sql, require_features
 from pricing_lake.sources.files import Folder
 from pricing_lake.sources.scratch import materialize
 
+# While a trunk is grown, each price counts as the nearest of this many quantiles.
 PRICE_CLASSES = 128
 
+# A forest with up to this many nodes, some 20 MB, can travel with the tasks like any other model.
+MAX_PORTABLE_NODES = 500_000
+
+_QUESTIONS_FILE = "questions.json"
+
 # A generous estimate of a trunk's nodes per ``rows_per_task`` training rows.
 _NODES_PER_TASK = 8
 
@@ -84,7 +90,7 @@ class AbsoluteErrorForest:
         forest = cls(spark, location)
         questions, price_grid = _candidates(train, preparation, settings.max_bins)
         preparation.save(spark, location)
-        Folder(spark, location).create("questions.json", json.dumps(questions))
+        Folder(spark, location).create(_QUESTIONS_FILE, json.dumps(questions))
         splitter = Splitter(
             np.array([position for position, _ in questions]),
             len(preparation.inputs),
@@ -114,8 +120,7 @@ class AbsoluteErrorForest:
         answered = self._answers(rows, key)
         totals = []
         for wave in self._trunks.names():
-            trunks = {int(n): nodes for n, nodes in json.loads(self._trunks.read(wave)).items()}
-            votes = passes.leaf_values(answered, trunks, self.subtrees(wave))
+            votes = passes.leaf_values(answered, self._load_trunks(wave), self.subtrees(wave))
             summed = votes.groupBy("payload").agg(F.expr("sum(value) total"), F.expr("count(*) n"))
             totals.append(materialize(summed, "votes"))
         return (
@@ -124,11 +129,36 @@ class AbsoluteErrorForest:
             .agg(F.expr("sum(total) / sum(n) AS prediction"))
         )
 
+    def to_price_model(self, max_nodes: int = MAX_PORTABLE_NODES) -> PriceModel | None:
+        """The forest in the form that can be registered and explained; None if it is too large."""
+        (num_nodes,) = self.subtrees().selectExpr("nvl(sum(size(value)), 0)").first()
+        if num_nodes > max_nodes:
+            return None
+        questions = self._load_questions()
+
+        def on_input(node: dict) -> dict:
+            if "input_pos" not in node:
+                return node
+            position, threshold = questions[node["input_pos"]]
+            return node | {"input_pos": position, "threshold": threshold}
+
+        trees = [
+            Tree.from_nodes(list(map(on_input, nodes)))
+            for wave in self._trunks.names()
+            for nodes in passes.graft(self._load_trunks(wave), self.subtrees(wave).toArrow())
+        ]
+        return PriceModel(Preparation.load(self.spark, self.location).inputs, trees)
+
+    def _load_trunks(self, wave: str) -> passes.Trunks:
+        return {int(tree): nodes for tree, nodes in json.loads(self._trunks.read(wave)).items()}
+
+    def _load_questions(self) -> list[tuple[int, float]]:
+        return json.loads(Folder(self.spark, self.location).read(_QUESTIONS_FILE))
+
     def _answers(self, rows: DataFrame, payload: str) -> DataFrame:
         """Each row as its answers to all questions, one bit each, and one column to carry."""
         inputs = Preparation.load(self.spark, self.location).inputs
-        questions = json.loads(Folder(self.spark, self.location).read("questions.json"))
-        positions, thresholds = map(np.array, zip(*questions))
+        positions, thresholds = map(np.array, zip(*self._load_questions()))
 
         def answer(columns: Columns) -> pa.Array:
             packed = np.packbits(prepare(inputs, columns)[positions].T > thresholds, axis=1)

@@ -107,7 +107,7 @@ def _step(points: DataFrame, coefficients: np.ndarray, floor: float | None) -> _
 def _parameters_sql(numbers: Sequence[float]) -> list[str]:
     """SQL for numbers that change from pass to pass, such that the generated code does not.
 
-    Spark writes a literal number into the code, but passes a literal array by reference. The
+    Spark writes a literal number into the code, but hands over a literal array as data. The
     index uses x0, which is always 1, so that the optimizer cannot fold the lookup into a number.
     """
     array = f"array({', '.join(map(double_sql, numbers))})"

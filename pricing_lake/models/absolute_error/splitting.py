@@ -48,7 +48,7 @@ class Splitter:
         while len(sizes):
             starts, level_prices = sizes.cumsum() - sizes, prices[members]
             middles = level_prices[[starts + (sizes - 1) // 2, starts + sizes // 2]]
-            chosen = self._split_level(level_prices, answers[members], sizes, random)
+            chosen = self._split_level(prices, answers, members, sizes, random)
             medians.append(middles.mean(axis=0))
             questions.append(chosen)
 
@@ -63,13 +63,15 @@ class Splitter:
         self,
         prices: np.ndarray,
         answers: np.ndarray,
+        members: np.ndarray,
         sizes: np.ndarray,
         random: np.random.Generator,
     ) -> np.ndarray:
         """Each node's best question, or LEAF. Nodes of like size are padded and priced together."""
         starts = sizes.cumsum() - sizes
         lasts = starts + sizes - 1
-        splittable = (sizes >= 2 * self.min_leaf_rows) & (prices[starts] < prices[lasts])
+        prices_vary = prices[members[starts]] < prices[members[lasts]]
+        splittable = (sizes >= 2 * self.min_leaf_rows) & prices_vary
         size_classes = np.ceil(2 * np.log2(sizes))
         chosen = np.full(len(sizes), LEAF)
         for size_class in np.unique(size_classes[splittable]):
@@ -77,7 +79,7 @@ class Splitter:
             width = sizes[alike].max()
             counter = np.min_scalar_type(width)
             slots, last = starts[alike, None] + np.arange(width), lasts[alike, None]
-            is_row, rows = slots <= last, np.minimum(slots, last)
+            is_row, rows = slots <= last, members[np.minimum(slots, last)]
             yes = answers[rows]
             yes[~is_row] = False
             nodes, questions = self._candidates(yes.sum(1, counter), sizes[alike], random)

@@ -103,6 +103,21 @@ def leaf_values(answered: DataFrame, trunks: Trunks, subtrees: DataFrame) -> Dat
     return values
 
 
+def graft(trunks: Trunks, subtrees: pa.Table) -> list[list[dict]]:
+    """The nodes of each whole tree: its trunk, with a subtree in place of every open tip."""
+    trees = {tree: list(nodes) for tree, nodes in trunks.items()}
+    for row in subtrees.sort_by("node").to_struct_array():
+        nodes = trees[row["tree"].as_py()]
+        root, *others = subtree = _subtree_in(row).to_nodes()
+        for node in subtree:
+            if "input_pos" in node:
+                node["left_pos"] += len(nodes) - 1
+                node["right_pos"] += len(nodes) - 1
+        nodes[row["node"].as_py()] = root
+        nodes += others
+    return [trees[tree] for tree in sorted(trees)]
+
+
 def _subtree_in(row: pa.StructScalar) -> Tree:
     input_pos, children, value = (row[name].values.to_numpy() for name in _SUBTREE_ARRAYS)
     return Tree(input_pos, np.full(len(value), YES_ABOVE), children.reshape(-1, 2), value)

@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricing_lake import schemas
-from pricing_lake.functions.values import RESIDUE, array_without_residue, doubles
-from pricing_lake.models.price_model import ModelInput
-from pricing_lake.models.scoring import filled_sql, prepared_sql
+from pricing_lake.functions.codegen import wide_array_sql
+from pricing_lake.functions.values import (
+    RESIDUE,
+    array_without_residue,
+    double_sql,
+    without_residue_sql,
+)
+from pricing_lake.models.price_model import ModelInput, features_of
+from pricing_lake.models.scoring import category_number_sql, filled_sql, prepared_sql
 from pricing_lake.operators.profiling import stack_columns
 from pricing_lake.sources.files import Folder
 
@@ -114,41 +119,34 @@ class Preparation:
 
     def with_vector(self, rows: DataFrame, name: str, drop_residue: bool = False) -> DataFrame:
         """Add all inputs as one ``array<double>``; ``drop_residue`` turns near-zeros into 0."""
-        blocks = [
-            _one_hot_block(list(run), drop_residue) if text else _number_block(run, drop_residue)
-            for text, run in groupby(self.inputs, _text_feature)
-        ]
-        return rows.withColumn(name, F.concat(F.array().cast("array<double>"), *blocks))
+        numbers, slots = {}, []
+        for feature in features_of(self.inputs):
+            inputs = self._inputs_of(feature)
+            if inputs[0].is_numeric:
+                values = map(prepared_sql, inputs)
+                slots += map(without_residue_sql, values) if drop_residue else values
+            else:
+                number = f"_category_{len(numbers)}"
+                categories = (item.category for item in inputs)
+                numbers[number] = F.expr(category_number_sql(feature, categories))
+                slots += _indicators_sql(inputs, number, drop_residue)
+        vector = F.expr(wide_array_sql(slots)).cast("array<double>")
+        return rows.withColumns(numbers).withColumn(name, vector).drop(*numbers)
 
     def _inputs_of(self, feature: str) -> list[ModelInput]:
         return [item for item in self.inputs if item.feature == feature]
 
 
-def _text_feature(item: ModelInput) -> str | None:
-    return None if item.is_numeric else item.feature
-
-
-def _number_block(inputs: Iterable[ModelInput], drop_residue: bool) -> Column:
-    values = map(prepared_sql, inputs)
-    return array_without_residue(values) if drop_residue else F.expr(f"array({', '.join(values)})")
+def _indicators_sql(inputs: Sequence[ModelInput], number: str, drop_residue: bool) -> list[str]:
+    """A text feature's scaled indicators, given the column that holds its category's number."""
 
+    def scaled(item: ModelInput, x: float) -> str:
+        return double_sql(0 if drop_residue and abs(item.scale(x)) < RESIDUE else item.scale(x))
 
-def _one_hot_block(inputs: Sequence[ModelInput], drop_residue: bool) -> Column:
-    """A text feature's scaled indicators.
-
-    Looping over the categories keeps the code small however many there are. It also takes the
-    vector out of whole-stage codegen, which would make it one method too long for the JIT.
-    """
-
-    def scaled(x: float) -> Column:
-        values = (item.scale(x) for item in inputs)
-        return doubles(0 if drop_residue and abs(value) < RESIDUE else value for value in values)
-
-    text, on, off = F.coalesce(inputs[0].feature, F.lit("")), scaled(1.0), scaled(0.0)
-    return F.transform(
-        F.lit([item.category for item in inputs]),
-        lambda category, slot: F.when(category == text, on).otherwise(off)[slot],
-    )
+    return [
+        f"if({number} = {own_number}, {scaled(item, 1)}, {scaled(item, 0)})"
+        for own_number, item in enumerate(inputs, start=1)
+    ]
 
 
 def _indicator_spread(share: float) -> float:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from pricing_lake.functions.values import double_sql, doubles, finite_sql
+from pricing_lake.functions.values import double_sql, finite_sql, text_sql
 from pricing_lake.models.price_model import Columns, ModelInput, PriceModel, features_of
 from pricing_lake.schemas import SchemaMismatchError
 
@@ -25,7 +25,8 @@ def prediction(model: PriceModel, rows: DataFrame) -> Column:
     model = _ready_for(model, rows)
     if model.trees:
         return per_batch(lambda columns: pa.array(model.predict(columns)), "double", model.features)
-    return sum((linear_term(model, name) for name in model.features), F.lit(model.intercept))
+    terms = [linear_term_sql(model, name) for name in model.features]
+    return F.expr(" + ".join([double_sql(model.intercept), *terms]))
 
 
 def predicted_price(model: PriceModel, rows: DataFrame) -> Column:
@@ -117,8 +118,8 @@ def prepared_sql(item: ModelInput) -> str:
     return f"(({filled_sql(item)} - {double_sql(item.centre)}) / {double_sql(item.spread)})"
 
 
-def linear_term(model: PriceModel, feature: str) -> Column:
-    """The weighted sum of the inputs that read one feature, or 0 if there are none.
+def linear_term_sql(model: PriceModel, feature: str) -> str:
+    """SQL for the weighted sum of the inputs that read one feature, or 0 if there are none.
 
     A text feature's indicators are summed ahead of time, into one number per category.
     """
@@ -126,18 +127,19 @@ def linear_term(model: PriceModel, feature: str) -> Column:
     categories = list(dict.fromkeys(item.category for item in inputs if not item.is_numeric))
     if not categories:
         terms = [f"{double_sql(item.weight)} * {prepared_sql(item)}" for item in inputs]
-        return F.expr(" + ".join(terms) or "0D")
+        return f"({' + '.join(terms) or '0D'})"
 
     def term_for(text: str | None) -> float:
         return sum(item.weight * item.scale(float(item.category == text)) for item in inputs)
 
-    terms = doubles(term_for(text) for text in (None, *categories))
-    return F.get(terms, _category_number(feature, categories))
+    terms = [double_sql(term_for(text)) for text in (None, *categories)]
+    return f"array({', '.join(terms)})[{category_number_sql(feature, categories)}]"
 
 
-def _category_number(feature: str, categories: Sequence[str]) -> Column:
-    """Which of ``categories`` the feature's text is, from 1, or 0 if it is none of them."""
-    return F.array_position(F.lit(list(categories)), F.expr(f"nvl(`{feature}`, '')")).cast("int")
+def category_number_sql(feature: str, categories: Iterable[str]) -> str:
+    """SQL for which of ``categories`` the feature's text is, from 1, or 0 if it is none of them."""
+    known = ", ".join(map(text_sql, categories))
+    return f"int(array_position(array({known}), coalesce(`{feature}`, '')))"
 
 
 def _ready_for(model: PriceModel, rows: DataFrame) -> PriceModel:

@@ -7,6 +7,7 @@ import random
 import time
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from pricing_lake.models.learners import MODEL_SEED, BoostedTrees, Learner, Rand
 from pricing_lake.models.tracking import Experiment, Run
 from pricing_lake.models.trials import CONCURRENT_FITS, TrainingData, concurrently
 from pricing_lake.sources.commits import utc_now
+from pricing_lake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -54,17 +56,15 @@ def search_models(
     shuffler = random.Random(seed)
     runs: dict[Learner, Run] = {}
     upcoming = list(starting_points)
-    while upcoming and len(runs) < max_trials:
-        learners = upcoming[: min(CONCURRENT_FITS, max_trials - len(runs))]
-        finished = concurrently(data.rows.sparkSession, lambda x: _attempt(data, x), learners)
-        experiment.log(*finished)
-        runs |= zip(learners, finished)
-        if time.monotonic() >= deadline:
-            break
-        candidates = list(starting_points)
-        for learner in _best_first(runs):
-            candidates += _variations(learner, shuffler)
-        upcoming = [learner for learner in dict.fromkeys(candidates) if learner not in runs]
+    with cached(data.matrix):
+        while upcoming and len(runs) < max_trials:
+            learners = upcoming[: min(CONCURRENT_FITS, max_trials - len(runs))]
+            finished = concurrently(data.rows.sparkSession, partial(_attempt, data), learners)
+            experiment.log(*finished)
+            runs |= zip(learners, finished)
+            if time.monotonic() >= deadline:
+                break
+            upcoming = _untried(runs, starting_points, shuffler)
     ranking = _best_first(runs)
     if not ranking:
         raise RuntimeError("no trial produced a model with a validation score")
@@ -80,6 +80,16 @@ def _attempt(data: TrainingData, learner: Learner) -> Run:
         return Run(learner.run_name, learner.params(), started_at, status="FAILED", note=str(error))
 
 
+def _untried(
+    runs: dict[Learner, Run], starting_points: Sequence[Learner], shuffler: random.Random
+) -> list[Learner]:
+    """What to try next: any starting points left, then variations of the best trials first."""
+    candidates = list(starting_points)
+    for learner in _best_first(runs):
+        candidates += _variations(learner, shuffler)
+    return [learner for learner in dict.fromkeys(candidates) if learner not in runs]
+
+
 def _best_first(runs: dict[Learner, Run]) -> list[Learner]:
     scored = [learner for learner, run in runs.items() if "val_mse" in run.metrics]
     return sorted(scored, key=lambda learner: runs[learner].metrics["val_mse"])

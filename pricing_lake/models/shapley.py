@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricing_lake.functions.metrics import correlation
 from pricing_lake.functions.values import array_without_residue, double_sql, finite_sql
 from pricing_lake.models.price_model import LEAF, Columns, PriceModel, Tree, prepare
-from pricing_lake.models.scoring import as_lists, linear_term, per_batch, require_features
+from pricing_lake.models.scoring import as_lists, linear_term_sql, per_batch, require_features
 from pricing_lake.schemas import FEATURES
 
 # The background travels with every task.
@@ -81,7 +81,7 @@ def linear_shapley_values(
     if model.trees:
         raise ValueError("the model has trees; use shapley_values with a background sample")
     require_features(model.inputs, rows)
-    terms = rows.select(key, *(linear_term(model, name).alias(name) for name in features))
+    terms = rows.selectExpr(key, *(f"{linear_term_sql(model, n)} AS {n}" for n in features))
     means = terms.selectExpr(*(f"nvl(avg({name}), 0D)" for name in features)).first()
     centred = (f"{name} - {double_sql(mean)}" for name, mean in zip(features, means))
     return terms.withColumn("_values", array_without_residue(centred)).selectExpr(

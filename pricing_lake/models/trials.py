@@ -73,6 +73,18 @@ class TrainingData:
     preparation: Preparation
     matrix: DataFrame
 
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str] = VECTOR_FEATURES) -> TrainingData:
+        """Learn the preparation; validation rows have no part in it."""
+        train = training_side(rows)
+        preparation = Preparation.fit(train, features)
+        if not preparation.inputs:
+            raise ValueError("there are no training rows with a price")
+        matrix = preparation.with_vector(train, "inputs").select(
+            array_to_vector("inputs").alias("features"), F.col("price").alias("label")
+        )
+        return cls(rows, features, preparation, matrix)
+
     def fit(self, learner: Learner) -> PriceModel:
         """Train a model on the training side."""
         return learner.fit(self.matrix, self.preparation)
@@ -95,8 +107,9 @@ class TrainingData:
         )
 
     def trials(self, learners: Sequence[Learner]) -> list[Run]:
-        """One trial per learner, several at a time."""
-        return concurrently(self.rows.sparkSession, self.trial, learners)
+        """One trial per learner, several at a time. The vectors are built once for all."""
+        with cached(self.matrix):
+            return concurrently(self.rows.sparkSession, self.trial, learners)
 
 
 @contextmanager
@@ -105,28 +118,8 @@ def training_data(
 ) -> Iterator[TrainingData]:
     """Lay out and prepare rows with a price and a ``split``, for any number of trials."""
     columns = dict.fromkeys((key, *features, "price", "split"))
-    with (
-        cached(laid_out(rows.selectExpr(*columns), key)) as stable,
-        _prepared(stable, features) as data,
-    ):
-        yield data
-
-
-@contextmanager
-def _prepared(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
-    """Learn the preparation from the training side alone, and build its vectors.
-
-    MLlib reads the vectors three times or more for each fit, so they are cached.
-    """
-    train = training_side(rows)
-    preparation = Preparation.fit(train, features)
-    if not preparation.inputs:
-        raise ValueError("there are no training rows with a price")
-    vectors = preparation.with_vector(train, "inputs").select(
-        array_to_vector("inputs").alias("features"), F.col("price").alias("label")
-    )
-    with cached(vectors) as matrix:
-        yield TrainingData(rows, features, preparation, matrix)
+    with cached(laid_out(rows.selectExpr(*columns), key)) as stable:
+        yield TrainingData.of(stable, features)
 
 
 def cross_validate(
@@ -138,8 +131,7 @@ def cross_validate(
 
         def fit_without(fold: int) -> PriceModel:
             sides = stable.withColumn("split", holdout.side(F.col("fold") == fold))
-            with _prepared(sides, features) as data:
-                return data.fit(learner)
+            return TrainingData.of(sides, features).fit(learner)
 
         models = concurrently(rows.sparkSession, fit_without, range(holdout.NUM_FOLDS))
     return folded.withColumn("prediction", prediction_by("fold", dict(enumerate(models)), folded))

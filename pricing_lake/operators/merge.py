@@ -87,14 +87,14 @@ def upsert_batches(
     order_by: Sequence[str],
     only_newer: bool = False,
 ) -> Commit:
-    """Upsert several batches, each as its own version, reading source and table once for all.
+    """Upsert several batches, each as its own version, in one Spark query for all of them.
 
     ``stamps`` has the values of the column ``batch`` in the order of merging; one without rows
     still gets its version. In a batch, each non-null key's greatest row by ``order_by`` counts.
     With ``only_newer``, it also has to be greater than the row that it would replace.
 
     What each batch does to a key is decided on keys alone, in a window that holds at most one
-    row per batch. The whole rows are shuffled only once.
+    row per batch, so a hot key is never gathered in one task.
     """
     base = table.commit_of()
     version = base.version + F.array_position(F.lit(list(stamps)), F.col(batch))

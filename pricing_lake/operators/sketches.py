@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A HyperLogLog sketch with 2**15 registers has a standard error of 0.6%.
+_LOG2_REGISTERS = 15
+
 
 def approx_percentiles(
     rows: DataFrame,
@@ -31,12 +34,10 @@ def approx_percentiles(
     )
 
 
-def approx_cardinalities(
-    rows: DataFrame, columns: Sequence[str], relative_error: float = 0.01
-) -> DataFrame:
+def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many values are present and about how many of them differ.
 
-    Values are hashed in their own type first, so that large integers do not collide as doubles.
+    The estimate depends only on the set of values, not on their order, layout or repeats.
     """
     types = dict(rows.dtypes)
 
@@ -44,14 +45,17 @@ def approx_cardinalities(
         value = f"nanvl(`{name}`, NULL)" if types[name] in ("double", "float") else f"`{name}`"
         return f"nvl2({value}, xxhash64(`{name}`), NULL) AS `{name}`"
 
+    def summary(name: str) -> str:
+        sketch = f"hll_sketch_agg(`{name}`, {_LOG2_REGISTERS}) AS sketch"
+        return f"struct(count(`{name}`) AS num_values, {sketch}) AS `{name}`"
+
+    # A sketch's running estimate depends on the order of its values, but that of a union does not.
+    estimate = "hll_sketch_estimate(hll_union(summary.sketch, summary.sketch))"
     return (
         rows.selectExpr(*map(fingerprint, columns))
-        .unpivot([], None, "column_name", "value")
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("num_values"),
-            F.approx_count_distinct("value", relative_error).alias("approx_distinct"),
-        )
+        .selectExpr(*map(summary, columns))
+        .unpivot([], None, "column_name", "summary")
+        .selectExpr("column_name", "summary.num_values", f"{estimate} AS approx_distinct")
     )
 
 

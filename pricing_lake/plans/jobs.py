@@ -56,13 +56,19 @@ def explain(lake: Lake, address: str = PRODUCTION) -> DataFrame:
     return summarize_effects(model, example_sample(rows), background_sample(rows))
 
 
-def score(lake: Lake, address: str = PRODUCTION, catalog: ModelCatalog | None = None) -> None:
+def score(
+    lake: Lake,
+    address: str = PRODUCTION,
+    catalog: ModelCatalog | None = None,
+    only_unscored: bool = False,
+) -> None:
     """Write the predictions of the model at ``address`` into silver, and rebuild gold.
 
     The address is looked up in the lake's own registry unless another catalog is given.
+    ``only_unscored`` limits the work to the listings that were added or changed since last time.
     """
     loaded = (catalog or ModelRegistry(lake).catalog()).load(address)
-    score_silver(lake, loaded.model)
+    score_silver(lake, loaded.model, "predicted_price IS NULL" if only_unscored else None)
     rebuild_gold(lake)
     lake.publish(lake.silver)
     lake.publish(lake.gold)

@@ -19,17 +19,17 @@ from pricing_lake.models.absolute_error.forest import (
 )
 from pricing_lake.models.feature_store import FeatureLookup
 from pricing_lake.models.learners import PRICE_FOREST, Learner
-from pricing_lake.models.preparation import VECTOR_FEATURES
+from pricing_lake.models.preparation import VECTOR_FEATURES, Preparation
 from pricing_lake.models.registry import PRICE_MODEL, ModelRegistry
 from pricing_lake.models.scoring import prediction
 from pricing_lake.models.shapley import rank_features, shapley_values
 from pricing_lake.models.tracking import Experiment, Run
-from pricing_lake.models.trials import split_metrics, training_data, training_side
+from pricing_lake.models.trials import laid_out, split_metrics, training_data, training_side
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.sampling import draw
 from pricing_lake.schemas import FEATURES
 from pricing_lake.sources.commits import as_utc, utc_now
-from pricing_lake.sources.scratch import materialize
+from pricing_lake.sources.scratch import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -59,16 +59,18 @@ def train_full_forest(
 ) -> tuple[Run, DataFrame]:
     """Train the absolute-error forest; return its run and ``rows`` with their predictions.
 
-    The forest is too large for a row of the saved models, so it is the run's artifact "forest".
+    The forest grows with its training data, so it is stored as the run's artifact "forest". If it
+    is small enough, the run also saves it as a model with an address.
     """
     run = Run(settings.run_name, settings.params(), started_at=utc_now())
     location = experiment.artifact_location(run.run_id, "forest")
-    with training_data(rows) as data:
-        train = training_side(data.rows)
-        forest = AbsoluteErrorForest.fit(train, data.preparation, location, settings)
-        scored = data.rows.select("id", "split", "price").join(forest.predict(data.rows), "id")
+    with cached(laid_out(rows, "id")) as stable:
+        train = training_side(stable)
+        forest = AbsoluteErrorForest.fit(train, Preparation.fit(train), location, settings)
+        scored = stable.select("id", "split", "price").join(forest.predict(stable), "id")
         scored = experiment.save_artifact(run.run_id, "predictions", scored)
-    run = replace(run, metrics=split_metrics(scored), ended_at=utc_now(), note=location)
+    model, metrics = forest.to_price_model(), split_metrics(scored)
+    run = replace(run, model=model, metrics=metrics, ended_at=utc_now(), note=location)
     experiment.log(run)
     return run, scored
 

@@ -91,6 +91,7 @@ class VersionedTable:
         self.data_location = f"{location}/data"
         self.commit_folder = Folder(spark, f"{location}/commits")
         self._layout = layout
+        self._latest_seen: Commit | None = None
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
@@ -98,14 +99,14 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self._has_version(0)
+        return self._latest_seen is not None or self._has_version(0)
 
     def commit_of(self, version: int | None = None) -> Commit:
         """The record of a version, by default the latest."""
         if not self.exists():
             raise VersionNotFoundError(f"there is no table at {self.location}")
         if version is None:
-            return self._load(self._latest_version())
+            return self._latest()
         if not self._has_version(version):
             raise VersionNotFoundError(f"{self.name} has no version {version}")
         return self._load(version)
@@ -286,14 +287,16 @@ class VersionedTable:
         )
         return commit
 
-    def _latest_version(self) -> int:
+    def _latest(self) -> Commit:
         """Versions have no gaps, so a few probes find the last without listing a long history."""
-        latest, step = 0, 1
+        seen = self._latest_seen or self._load(0)
+        version, step = seen.version, 1
         while step:
-            if self._has_version(latest + step):
-                latest, step = latest + step, step * 2
+            if self._has_version(version + step):
+                version, step = version + step, step * 2
             else:
                 step //= 2
+        self._latest_seen = latest = seen if version == seen.version else self._load(version)
         return latest
 
     def _has_version(self, version: int) -> bool:

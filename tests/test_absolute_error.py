@@ -15,6 +15,7 @@ from pricing_lake.models.absolute_error.segments import grow_segment_tree
 from pricing_lake.models.absolute_error.splitting import Splitter
 from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.price_model import LEAF
+from pricing_lake.models.scoring import prediction
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows
 
@@ -139,3 +140,13 @@ def test_the_forest_finds_the_medians_however_its_work_is_cut(
     AbsoluteErrorForest.fit(rows, Preparation.fit(rows, ["size", "kind"]), str(tmp_path), settings)
     reopened = AbsoluteErrorForest(spark, str(tmp_path))
     assert_same_rows(reopened.predict(rows.drop("price")), enumerate(exact))
+
+    portable = reopened.to_price_model()
+    assert_same_rows(rows.select("id", prediction(portable, rows)), enumerate(exact))
+
+
+def test_a_large_forest_is_not_collected(spark, stepped, tmp_path):
+    rows, _ = stepped
+    preparation, settings = Preparation.fit(rows, ["size", "kind"]), ForestSettings(num_trees=2)
+    forest = AbsoluteErrorForest.fit(rows, preparation, str(tmp_path), settings)
+    assert forest.to_price_model(max_nodes=10) is None

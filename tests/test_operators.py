@@ -132,3 +132,11 @@ def test_cardinalities_skip_gaps_and_tell_large_integers_apart(spark):
     found = {row[0]: row[1:] for row in sketches.approx_cardinalities(rows, rows.columns).collect()}
     assert found["big"] == (50_000, pytest.approx(50_000, rel=0.05))
     assert (found["gaps"], found["empty"]) == ((0, 0), (50_000, 1))
+
+
+@pytest.mark.parametrize("count", [0, 900, 20_000])
+def test_cardinalities_ignore_order_layout_and_repeats(spark, count):
+    once = spark.range(count, numPartitions=1)
+    twice = once.union(once).repartition(5).sortWithinPartitions(F.desc("id"))
+    first, second = (sketches.approx_cardinalities(rows, ["id"]).first() for rows in (once, twice))
+    assert first.approx_distinct == second.approx_distinct == pytest.approx(count, rel=0.05)

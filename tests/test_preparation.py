@@ -1,5 +1,7 @@
 """Filling, encoding and scaling on rows small enough to check by hand."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,8 @@ from pricing_lake.models import preparation as preparation_module
 from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.price_model import prepare
 from pricing_lake.models.vocabulary import CategoryVocabulary
+from pricing_lake.plans.silver import to_silver
+from pricing_lake.sources.inputs import InputTables
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows
 
@@ -85,3 +89,19 @@ def test_slots_follow_code_points_across_features(spark, max_broadcast_bytes):
     vocabulary = CategoryVocabulary.fit(known, ["b", "a"])
     encoded = vocabulary.encode(arrived, ["a", "b"], max_broadcast_bytes)
     assert_same_rows(encoded, [(0, 4, 5), (1, None, 5), (0, 2, 5)])
+
+
+def test_a_wide_vector_generates_no_method_too_long_for_the_jit(spark, data_dir, capsys):
+    rows = to_silver(InputTables(spark, data_dir).listings)
+    Preparation.fit(rows).with_vector(rows, "inputs", drop_residue=True).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
+def test_any_text_can_be_a_category(spark):
+    # The awkward texts are made up for the test.
+    texts = ["${spark.master}", "\\u0024", "'); --", "''", "a\\", "%\\_"]
+    texts += ["\0", "\r\n", "\U0001f3d5"]
+    rows = frame(spark, "text string", *zip(texts))
+    hot_slots = vectors(Preparation.fit(rows, ["text"]), rows) > 0
+    assert hot_slots.tolist() == [[text == other for other in sorted(texts)] for text in texts]

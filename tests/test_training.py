@@ -91,6 +91,15 @@ def test_neither_layout_nor_validation_rows_sway_the_forest(rows, data):
         assert other.fit(SMALL_FOREST).to_record() == data.fit(SMALL_FOREST).to_record()
 
 
+def test_further_columns_are_features_only_if_named(rows, data):
+    assert set(data.fit(Ridge()).features) == set(FEATURES)
+    hinted = rows.withColumn("hint", F.col("price") / 2)
+    with training_data(hinted, features=("id", "beds", "hint")) as other:
+        run = other.trial(Ridge(penalty=0.001))
+    assert run.model.features == ["id", "beds", "hint"]
+    assert run.metrics["val_r2_score"] > 0.99
+
+
 def test_no_price_of_a_fold_reaches_its_own_predictions(rows):
     def first_fold(listings):
         scored = cross_validate(listings, SMALL_FOREST, features=SIZE_COLUMNS)
