@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +35,37 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them from there.
 
     This cuts the lineage, fixes any values that depend on partitioning, and gives the optimizer
-    the true size of the rows.
+    the true size of the rows. The files stay, since the caller may read the result at any time;
+    steps on the way to a result belong in a ``Workspace``.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """A new folder in the shared one for tables that are needed only during a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._location = scratch_path(spark, label)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the rows can be read only until the block ends."""
+        return _written(rows, f"{self._location}/{next(self._numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute deterministic ``rows`` once and hold them on the executors for one block of work.
