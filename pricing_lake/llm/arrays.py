@@ -29,7 +29,7 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of under ``size`` bytes without its last text."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise(run_bounds(starts // size).tolist()):
         yield slice(first, end)
 
@@ -42,7 +42,7 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def cut_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The binary values between consecutive bounds of ``data``; the inverse of ``bytes_of``."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricing_lake.llm import exact_dedup, pii, quality, settings, simhash
-from pricing_lake.llm.documents import read_documents
+from pricing_lake.llm import (
+    bpe,
+    exact_dedup,
+    line_dedup,
+    lm_scoring,
+    packing,
+    pii,
+    quality,
+    settings,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from pricing_lake.llm.documents import read_documents, text_or_empty, words_of
+
+TOXIC_FROM = 0.7
+
+
+def texts_without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of those that stay."""
+    kept_words = F.concat_ws(" ", words_of(text_or_empty()))
+    return substring_dedup.remove_repeated_spans(read_documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +49,13 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.group_copies(read_documents(spark, sf_dir))
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequence and the offset of every piece of every document, with a checksum of its ids."""
+    tokenizer = settings.tokenizer_path(settings.PACKING_TOKENIZER)
+    pieces = packing.cut_into_pieces(read_documents(spark, sf_dir), tokenizer, settings.END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main counts and verdict; ``base_failed`` if it is short or repetitive."""
     base_rules = F.lit([quality.TOO_SHORT.name, quality.REPETITIVE.name])
@@ -41,3 +70,41 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         "broken_rules",
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a third of the ids."""
+    docs, held_out = read_documents(spark, sf_dir), _in_fold(1, n_folds=3)
+    model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the lines that came before, exactly or nearly, and which those were."""
+    shortened = line_dedup.remove_repeated_lines(read_documents(spark, sf_dir))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return shortened.select("doc_id", "text", n_removed, "removed_lines")
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text's number of tokens, with digests of its ids and of the bytes they decode to."""
+    ranks = settings.tokenizer_path(settings.MULTILINGUAL_RANKS)
+    encoded = bpe.encode(read_documents(spark, sf_dir), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode(encoded, ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by models that have not seen a seventh of the ids."""
+    return lm_scoring.score_documents(read_documents(spark, sf_dir), _in_fold(2, n_folds=7))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of the id's decimal form has this remainder; never for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 PSEUDONYM_KEY_SETTING = "spark.pricing_lake.pseudonym.secret"
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+END_ID = 2
+
 # Anyone can undo pseudonyms made with this key. It serves for trying the library out.
 DEMONSTRATION_KEY = "demonstration"
 
