@@ -19,8 +19,10 @@ MAX_TERMS = 1500
 STEM_CHARS = 5
 DISCOUNT = 0.75
 
-# The likelihood-ratio statistic that an unrelated term exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
+# A term must be this many times as common in toxic examples, with a likelihood-ratio statistic
+# that chance exceeds once in a hundred times.
+MIN_LIFT = 10
+MIN_EVIDENCE = 6.63
 
 # Symbol zero stands for every word that has no term; terms follow it.
 _OTHER = 0
@@ -70,8 +72,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     a text does not make its own vocabulary look toxic by being repeated. Unless both classes have
     an example, every text scores 0.5.
 
-    The models are bigram models over the words and word stems whose use differs between the
-    classes. All other words share one symbol: their estimates would only add noise.
+    The models are bigram models over the words and word stems that mark the toxic examples.
+    All other words share one symbol: their estimates would only add noise.
     """
     with steps(docs, "toxicity") as workspace:
         examples = workspace.store(_examples(docs, labels, max_examples))
@@ -173,7 +175,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> pa.Arr
         examples.mapInArrow(holders, "term string, n long, n_toxic long")
         .groupBy("term")
         .agg(F.sum(n).alias("n"), F.sum(toxic).alias("n_toxic"))
-        .where((toxic > n * share) & (evidence >= MIN_EVIDENCE))
+        .where(toxic / n_toxic > MIN_LIFT * (n - toxic) / (n_examples - n_toxic))
+        .where(evidence >= MIN_EVIDENCE)
         .orderBy(evidence.desc(), "term")
         .limit(MAX_TERMS)
         .toArrow()["term"]
