@@ -93,7 +93,8 @@ def score_documents(
         all_shares = math.log10(n_words + n_ends + n_distinct + min(n_ends, 1) + 1)
         rare_shares = math.log10(n_rare_words + n_distinct - len(listed) + 1)
         rare_weight = F.col("rare_weight") + F.coalesce("infrequent_weight", F.lit(0.0))
-        base_score = F.col("listed_weight") + rare_weight - F.col("n_tokens") * all_shares
+        weight = F.col("listed_weight") + rare_weight + math.log10(n_ends + 1)
+        base_score = weight - F.col("n_tokens") * all_shares
         score = F.col("network") + rare_weight - F.col("n_rare") * rare_shares
         n_known = F.col("n_known") + F.coalesce("n_infrequent", F.lit(0)) + min(n_ends, 1)
         scores = encoded.withColumn("network", _network_score(shape, parameters))
