@@ -73,7 +73,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     an example, every text scores 0.5.
 
     The models are bigram models over the words and word stems that mark the toxic examples.
-    All other words share one symbol: their estimates would only add noise.
+    A word counts as its stem where that is such a mark, which covers its unseen inflections. All
+    other words share one symbol: their estimates would only add noise.
     """
     with steps(docs, "toxicity") as workspace:
         examples = workspace.store(_examples(docs, labels, max_examples))
@@ -138,7 +139,7 @@ def _bigrams(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's symbol and the one before it, as a flat index, and the bounds of each text."""
     bare, stems, indices, bounds = _terms(texts)
     by_word, by_stem = places_in(terms, bare), places_in(terms, stems)
-    symbols = (np.where(by_word >= 0, by_word, by_stem) + 1)[indices]
+    symbols = (np.where(by_stem >= 0, by_stem, by_word) + 1)[indices]
     before = np.append(_OTHER, symbols)
     before[bounds] = _OTHER
     return before[:-1] * (len(terms) + 1) + symbols, bounds
