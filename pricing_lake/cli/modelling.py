@@ -24,7 +24,6 @@ def add_commands(commands: Action) -> None:
     """Add this module's commands to the parser."""
     forest = ("--trees", "--depth")
     add_command(commands, "train", train, "--experiment", *forest)
-    add_command(commands, "train-full", train_full, "--experiment")
     add_command(commands, "features", train_on_features, "--experiment", *forest)
 
     parser = add_command(commands, "search", search, "--experiment")
@@ -58,13 +57,6 @@ def train(lake: Lake, args: Namespace) -> None:
     print(jobs.train(lake, _forest(args), args.experiment).model_uri)
 
 
-def train_full(lake: Lake, args: Namespace) -> None:
-    """Grow 100 full absolute-error trees on silver; print their address, or else their folder."""
-    experiment = Experiment(lake, args.experiment)
-    run, _ = training.train_full_forest(experiment, labelled(lake.silver.read()))
-    print(run.model_uri or run.note)
-
-
 def train_on_features(lake: Lake, args: Namespace) -> None:
     """Publish silver as a feature table and release a model that scores from keys."""
     run = jobs.train_with_feature_store(lake, lake.silver.read(), _forest(args), args.experiment)

@@ -12,24 +12,19 @@ from pyspark.sql import functions as F
 
 from pricing_lake.functions import holdout
 from pricing_lake.functions.values import is_finite
-from pricing_lake.models.absolute_error.forest import (
-    FULL_FOREST,
-    AbsoluteErrorForest,
-    ForestSettings,
-)
 from pricing_lake.models.feature_store import FeatureLookup
 from pricing_lake.models.learners import PRICE_FOREST, Learner
-from pricing_lake.models.preparation import VECTOR_FEATURES, Preparation
+from pricing_lake.models.preparation import VECTOR_FEATURES
 from pricing_lake.models.registry import PRICE_MODEL, ModelRegistry
 from pricing_lake.models.scoring import prediction
 from pricing_lake.models.shapley import rank_features, shapley_values
 from pricing_lake.models.tracking import Experiment, Run
-from pricing_lake.models.trials import laid_out, split_metrics, training_data, training_side
+from pricing_lake.models.trials import training_data, training_side
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.sampling import draw
 from pricing_lake.schemas import FEATURES
-from pricing_lake.sources.commits import as_utc, utc_now
-from pricing_lake.sources.scratch import cached, materialize
+from pricing_lake.sources.commits import as_utc
+from pricing_lake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -54,27 +49,6 @@ def train_and_log(
     return run
 
 
-def train_full_forest(
-    experiment: Experiment, rows: DataFrame, settings: ForestSettings = FULL_FOREST
-) -> tuple[Run, DataFrame]:
-    """Train the absolute-error forest; return its run and ``rows`` with their predictions.
-
-    The forest grows with its training data, so it is stored as the run's artifact "forest". If it
-    is small enough, the run also saves it as a model with an address.
-    """
-    run = Run(settings.run_name, settings.params(), started_at=utc_now())
-    location = experiment.artifact_location(run.run_id, "forest")
-    with cached(laid_out(rows, "id")) as stable:
-        train = training_side(stable)
-        forest = AbsoluteErrorForest.fit(train, Preparation.fit(train), location, settings)
-        scored = stable.select("id", "split", "price").join(forest.predict(stable), "id")
-        scored = experiment.save_artifact(run.run_id, "predictions", scored)
-    model, metrics = forest.to_price_model(), split_metrics(scored)
-    run = replace(run, model=model, metrics=metrics, ended_at=utc_now(), note=location)
-    experiment.log(run)
-    return run, scored
-
-
 def release(registry: ModelRegistry, name: str, run: Run) -> int:
     """Register a run's model as the next version of ``name`` and move that to production."""
     version = registry.register(name, run.run_id)

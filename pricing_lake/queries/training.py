@@ -137,13 +137,6 @@ def automated_model_search(
     return ranked.join(params, "run_id")
 
 
-def absolute_error_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of 100 fully grown trees with absolute-error splits and median leaves."""
-    experiment = Experiment(Lake.scratch(spark))
-    _, scored = training.train_full_forest(experiment, _labelled_listings(spark, data_dir))
-    return scored
-
-
 def absolute_error_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable size segments: a tree of depth 3 on the size columns, with median prices."""
     return grow_segment_tree(InputTables(spark, data_dir).listings, SIZE_COLUMNS)

@@ -1,21 +1,14 @@
 """The absolute-error models, against exhaustive searches on small rows."""
 
 import random
-from dataclasses import replace
 from itertools import combinations
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
-from pricing_lake.models.absolute_error import trunks
-from pricing_lake.models.absolute_error.forest import AbsoluteErrorForest, ForestSettings
 from pricing_lake.models.absolute_error.regression import fit_median_regression
 from pricing_lake.models.absolute_error.segments import grow_segment_tree
-from pricing_lake.models.absolute_error.splitting import Splitter
-from pricing_lake.models.preparation import Preparation
-from pricing_lake.models.price_model import LEAF
-from pricing_lake.models.scoring import prediction
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows
 
@@ -93,60 +86,3 @@ def test_the_median_regression_copes_with_a_perfect_fit_and_useless_inputs(spark
     fit = fit_median_regression(rows, rows.columns[:-1])
     assert fit.mae == pytest.approx(0, abs=1e-9)
     assert fit.weights["void"] == 0
-
-
-def test_a_subtree_takes_the_cheapest_split_everywhere_and_is_fully_grown():
-    dice = np.random.default_rng(0)
-    answers = dice.random((12, 700)) < dice.random((12, 1))
-    prices = np.round(30 * answers[:4].sum(axis=0) + dice.exponential(20, 700))
-    tree = Splitter(np.arange(12), 12, 1.0, 5, seed=0).grow(0, 0, prices, answers)
-
-    pending = [(0, np.full(700, True))]
-    while pending:
-        node, inside = pending.pop()
-        costs = {
-            question: cost(prices[inside & yes]) + cost(prices[inside & ~yes])
-            for question, yes in enumerate(answers)
-            if min((inside & yes).sum(), (inside & ~yes).sum()) >= 5
-        }
-        question = tree.input_pos[node]
-        if question == LEAF:
-            assert not costs and tree.value[node] == median(prices[inside])
-        else:
-            assert costs[question] == pytest.approx(min(costs.values()))
-            yes = answers[question]
-            pending += zip(tree.children[node], (inside & ~yes, inside & yes))
-
-
-@pytest.fixture(scope="module")
-def stepped(spark):
-    """Prices that two features fix but for outliers. A third of the rows are copies of one."""
-    cells = [(n % 4, ("x", "y", None)[n % 3]) for n in range(240)] + [(3, "x")] * 120
-    exact = [100.0 * size + {"x": 0, "y": 10, None: 30}[kind] for size, kind in cells]
-    data = [
-        (key, float(size), kind, price + 5000 * (key % 7 == 0))
-        for key, ((size, kind), price) in enumerate(zip(cells, exact))
-    ]
-    return frame(spark, "id bigint, size double, kind string, price double", *data), exact
-
-
-@pytest.mark.parametrize(("rows_per_task", "max_trunk_nodes"), [(1000, 1000), (50, 130), (10, 900)])
-def test_the_forest_finds_the_medians_however_its_work_is_cut(
-    spark, stepped, tmp_path, monkeypatch, rows_per_task, max_trunk_nodes
-):
-    monkeypatch.setattr(trunks, "MAX_TRUNK_NODES", max_trunk_nodes)
-    rows, exact = stepped
-    settings = replace(ForestSettings(), num_trees=3, rows_per_task=rows_per_task)
-    AbsoluteErrorForest.fit(rows, Preparation.fit(rows, ["size", "kind"]), str(tmp_path), settings)
-    reopened = AbsoluteErrorForest(spark, str(tmp_path))
-    assert_same_rows(reopened.predict(rows.drop("price")), enumerate(exact))
-
-    portable = reopened.to_price_model()
-    assert_same_rows(rows.select("id", prediction(portable, rows)), enumerate(exact))
-
-
-def test_a_large_forest_is_not_collected(spark, stepped, tmp_path):
-    rows, _ = stepped
-    preparation, settings = Preparation.fit(rows, ["size", "kind"]), ForestSettings(num_trees=2)
-    forest = AbsoluteErrorForest.fit(rows, preparation, str(tmp_path), settings)
-    assert forest.to_price_model(max_nodes=10) is None

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from pricing_lake import cli, session
 from pricing_lake.models.registry import PRODUCTION, ModelRegistry
-from pricing_lake.models.tracking import Experiment
 from pricing_lake.queries.scoring_sql import CURRENT_GOLD
 from pricing_lake.schemas import FEATURES
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
@@ -77,17 +76,6 @@ def test_imported_models_carry_deliveries_to_gold(lake, run, inputs, data_dir):
     assert str(lake.silver.commit_of().num_rows) in total
 
 
-def test_the_full_forest_scores_silver_as_it_scored_its_own_run(lake, run, inputs):
-    run("ingest", *inputs)
-    address = run("train-full")
-    run("score", "--model", address, "--unscored")
-    run_id = ModelRegistry(lake).load(address).run_id
-    own = lake.spark.read.parquet(Experiment(lake).artifact_location(run_id, "predictions"))
-    both = own.join(lake.silver.read(), "id").select("prediction", "predicted_price").toPandas()
-    assert len(both) == own.count()
-    assert list(both.predicted_price) == pytest.approx(list(both.prediction))
-
-
 def test_each_stream_fills_its_table(lake, run, inputs, updates, labels, data_dir):
     run("import-models", data_dir)
     run("ingest", *inputs)

@@ -53,7 +53,6 @@ def values(rows, column):
         training.train_price_forest,
         training.ridge_price_baseline,
         training.boosted_trees_trial,
-        training.absolute_error_forest,
     ],
 )
 def test_a_model_beats_the_mean_on_a_held_out_quarter(spark, data_dir, query):
