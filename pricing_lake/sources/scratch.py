@@ -7,12 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[Workspace | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -35,15 +39,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them from there.
 
     This cuts the lineage, fixes any values that depend on partitioning, and gives the optimizer
-    the true size of the rows. The files stay, since the caller may read the result at any time;
-    steps on the way to a result belong in a ``Workspace``.
+    the true size of the rows. The caller may read them at any time, so the files stay until the
+    application ends, or until an enclosing :func:`short_lived` block does.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    if workspace := _short_lived.get():
+        return workspace.store(rows)
+    location = scratch_path(rows.sparkSession, label)
+    stored = _written(rows, location)
+    file_system, folder = _resolved(rows.sparkSession, location)
+    file_system.deleteOnExit(folder)
+    return stored
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Drop what this thread materializes within the block as soon as the block ends."""
+    with Workspace(spark, "short-lived") as workspace:
+        before = _short_lived.set(workspace)
+        try:
+            yield
+        finally:
+            _short_lived.reset(before)
 
 
 class Workspace:
@@ -58,8 +74,8 @@ class Workspace:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        file_system, folder = _resolved(self._spark, self._location)
+        file_system.delete(folder, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, but the rows can be read only until the block ends."""
@@ -79,3 +95,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _resolved(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
