@@ -73,7 +73,10 @@ NOW = Stamp()
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files that one commit wrote. It never changes afterwards."""
+    """A folder of Parquet files that one commit wrote. It never changes afterwards.
+
+    ``key_bytes`` is the measured room that the keys of all its rows take in a broadcast.
+    """
 
     folder: str
     version: int
@@ -81,6 +84,7 @@ class Segment:
     num_inserted: int
     num_updated: int
     num_deleted: int
+    key_bytes: int = 0
 
     @property
     def num_superseded(self) -> int:

@@ -1,7 +1,8 @@
 """Reading the rows that a commit record describes, as a DataFrame or as the text of a view.
 
 Either way, a read is one scan of the version's folders and one anti-join that hides the rows
-whose key was written again later. A version in which no row was replaced needs no join.
+whose key was written again later. Those keys are broadcast, so the stored rows are not shuffled.
+A version in which no row was replaced needs no join.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pricing_lake.functions.values import text_sql
 from pricing_lake.schemas import BIGINT, STRING, struct_of
 from pricing_lake.sources.commits import CHANGE, VERSION, Commit, Segment
 
+MAX_LATER_KEY_BYTES = 64 << 20
+
 _BOOKKEEPING = struct_of(**{CHANGE: STRING, VERSION: BIGINT})
 
 
@@ -87,6 +90,11 @@ def conformed(schema: StructType, present: Sequence[str]) -> list[str]:
     ]
 
 
+def can_broadcast_later_keys(commit: Commit) -> bool:
+    """Whether the keys that hide earlier rows measure little enough to be broadcast."""
+    return sum(segment.key_bytes for segment in _superseding(commit)) <= MAX_LATER_KEY_BYTES
+
+
 def _superseding(commit: Commit) -> list[Segment]:
     """The segments whose keys may hide a row, or a deletion marker, of an earlier segment."""
     later = commit.segments[1:]
@@ -98,7 +106,9 @@ def _live_rows_sql(commit: Commit, stored: str, later: str, as_changes: bool = F
     schema = StructType([*commit.schema, _BOOKKEEPING[CHANGE]]) if as_changes else commit.schema
     if not commit.segments:
         return f"SELECT {', '.join(conformed(schema, present=()))} WHERE false"
-    query = f"SELECT {_quoted(schema.names)} FROM {stored} stored"
+    is_broadcast = _superseding(commit) and can_broadcast_later_keys(commit)
+    hint = "/*+ BROADCAST(later) */ " if is_broadcast else ""
+    query = f"SELECT {hint}{_quoted(schema.names)} FROM {stored} stored"
     if _superseding(commit):
         key = _quoted(commit.layout.key)
         query += f"""

@@ -6,9 +6,9 @@ Every write goes to a new folder and becomes visible only when its commit record
     <table>/commits/0000000002.json
 
 A merge writes just the rows it changes, and these hide their older copies from readers. When
-hidden rows or small folders pile up, the next commit tidies them into a new folder. No data file
-is ever deleted, so every version stays readable and a failed write leaves nothing that a reader
-can see.
+hidden rows or small folders pile up, or the changed keys outgrow a broadcast, the commit tidies
+them into a new folder. No data file is ever deleted, so every version stays readable and a failed
+write leaves nothing that a reader can see.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from pricing_lake.sources.commits import (
     CHANGE,
@@ -39,6 +39,7 @@ from pricing_lake.sources.commits import (
 )
 from pricing_lake.sources.files import Folder
 from pricing_lake.sources.snapshots import (
+    can_broadcast_later_keys,
     conformed,
     read_keys,
     read_snapshot,
@@ -226,10 +227,10 @@ class VersionedTable:
         for written, stamp in zip(earlier, stamps):
             base = self._record(base.followed_by(operation, written), stamp)
         draft = base.followed_by(operation, last)
-        if draft.hidden_share > MAX_HIDDEN_SHARE:
-            draft = self._rewritten(draft)
-        elif len(draft.segments) > MAX_SEGMENTS:
+        if len(draft.segments) > MAX_SEGMENTS:
             draft = self._bundled(draft)
+        if draft.hidden_share > MAX_HIDDEN_SHARE or not can_broadcast_later_keys(draft):
+            draft = self._rewritten(draft)
         return self._record(draft, stamps[-1])
 
     def _create(self, rows: DataFrame, stamp: Stamp) -> Commit:
@@ -265,7 +266,7 @@ class VersionedTable:
             # Unless rebalanced, every task would write a small file to every folder.
             rows = rows.withColumn(SEGMENT, F.col(VERSION)).hint("rebalance", *partitions)
         observation = Observation()
-        counters = (_change_counts(f"{segment} = {v}").alias(str(v)) for v in versions)
+        counters = (_measures(like, f"{segment} = {v}").alias(str(v)) for v in versions)
         writer = rows.observe(observation, *counters).write.partitionBy(*partitions)
         writer.parquet(f"{self.data_location}/{target}")
         counts = observation.get
@@ -314,8 +315,16 @@ def _as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHANGE, F.lit("insert"))
 
 
-def _change_counts(condition: str) -> Column:
-    """An aggregate of the inserts, updates and deletes among the rows that meet a condition."""
+def _measures(like: Commit, condition: str) -> Column:
+    """An aggregate of the inserts, updates, deletes and key bytes of rows that meet a condition."""
     kinds = ("insert", "update", "delete")
     counts = [f"count_if({condition} AND {CHANGE} = '{kind}')" for kind in kinds]
-    return F.expr(f"struct({', '.join(counts)})")
+    # A broadcast row has eight bytes for each key column, for its version and for its null flags.
+    key = like.layout.key
+    widths = [str(8 * (len(key) + 2))] + [
+        f"nvl(octet_length(string(`{name}`)), 0)"
+        for name in key
+        if not isinstance(like.schema[name].dataType, NumericType)
+    ]
+    key_bytes = f"nvl(sum(if({condition}, {' + '.join(widths)}, 0)), 0)"
+    return F.expr(f"struct({', '.join(counts)}, {key_bytes})")

@@ -16,7 +16,7 @@ from pricing_lake.queries.versions import (
     silver_describe_table,
 )
 from pricing_lake.schemas import DOUBLE, SILVER_COLUMNS
-from pricing_lake.sources import inspection, versioned_table
+from pricing_lake.sources import inspection, snapshots, versioned_table
 from pricing_lake.sources.commits import CHANGE, Layout, Stamp
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import ConcurrentWriteError, VersionNotFoundError
@@ -191,6 +191,24 @@ def test_compaction_keeps_the_rows_and_spares_readers_the_join(spark, table, cap
     assert table.changes_between(1, 2).count() == 0
 
 
+def test_no_read_shuffles_the_stored_rows_however_large_a_merge(shuffling, monkeypatch, capsys):
+    def numbered(count, x):
+        return shuffling.range(count).selectExpr("id", "id % 2 = 0 AS flag", f"{x}D AS x")
+
+    monkeypatch.setattr(snapshots, "MAX_LATER_KEY_BYTES", 500)
+    lake = Lake.scratch(shuffling)
+    table = lake.table("things", LAYOUT)
+    table.create_if_absent(numbered(1000, 0))
+    for count, num_segments in ((10, 2), (50, 1)):
+        assert len(upsert_unique(table, numbered(count, 1)).segments) == num_segments
+        for rows in (table.read(), shuffling.table(lake.publish(table))):
+            stored_side, _, _ = physical_plan(rows, capsys).partition("BroadcastExchange")
+            assert "FileScan" in stored_side and "Exchange" not in stored_side
+    totals = [table.read(v).selectExpr("count(*)", "sum(x)").first() for v in table.versions()]
+    assert totals == [(1000, 0), (1000, 10), (1000, 50)]
+    assert table.changes_between(1, 2).count() == 50
+
+
 def test_the_latest_version_is_found_in_a_history_of_any_length(table):
     for version in range(1, 20):
         table.add_column(f"y{version}", DOUBLE)
