@@ -11,11 +11,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from pricing_lake.operators.keys import require_primary_key
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
-from pricing_lake.sources.scratch import materialize
+from pricing_lake.sources.scratch import cached, materialize
 from pricing_lake.sources.versioned_table import VersionedTable
 
 
@@ -173,20 +175,46 @@ def update_from_self(
 ) -> Commit:
     """Merge in values that each row computes from its own columns, in all rows or some.
 
-    The outcome is that of :func:`update_columns` with the table as its own source: the new rows
-    replace the stored ones by key, which must be unique. It takes one scan and no join.
+    The outcome is that of :func:`update_columns` with the table as its own source, in one scan.
+    The chosen rows replace the stored ones by key. So KeyViolationError is raised, changing
+    nothing, if ``where`` picks a row whose key is null or is shared with another row.
     """
     base = table.commit_of()
     _require_updatable(table, base, list(values))
-    rows = table.rows_of(base) if where is None else table.rows_of(base).where(where)
+    rows = table.rows_of(base)
+    if where is not None:
+        rows = rows.where(where)
+        _require_own_keys(table, base, rows)
     return table.commit_changes(base, rows.withColumns({**values, CHANGE: F.lit("update")}), stamp)
 
 
 def unseen_rows(table: VersionedTable, source: DataFrame) -> DataFrame:
-    """The source rows whose key the table does not hold; all of them if it does not exist yet."""
-    if not table.exists() or not table.commit_of().num_rows:
+    """The source rows whose key the table does not hold; all of them if it does not exist yet.
+
+    The source's range of a whole-number key reaches the table's scan. Where keys grow with time,
+    the rows of a long history are therefore not read again.
+    """
+    if not table.exists() or not (base := table.commit_of()).num_rows:
         return source
-    return with_stored(table, table.commit_of(), source).where("stored IS NULL").drop("stored")
+    stored, leading = table.keys_of(base), base.layout.key[0]
+    if isinstance(base.schema[leading].dataType, IntegralType) and not base.layout.null_is_key:
+        lowest, highest = source.agg(F.min(leading), F.max(leading)).first()
+        stored = stored.where(F.col(leading).between(lowest, highest))
+    matches = F.expr(base.layout.key_match("source", "stored"))
+    seen = stored.alias("stored").join(source.alias("source"), matches, "left_semi")
+    return source.alias("source").join(seen, matches, "left_anti")
+
+
+def append_unseen(table: VersionedTable, source: DataFrame) -> None:
+    """Append the :func:`unseen_rows`. An existing table gets no version if there are none."""
+    if not table.exists():
+        table.append(source)
+        return
+    key = list(table.commit_of().layout.key)
+    # Only keys are compared, and once cached the new ones have a known size.
+    with cached(unseen_rows(table, source.select(key).distinct())) as new_keys:
+        if not new_keys.isEmpty():
+            table.append(source.join(new_keys, key, "left_semi"))
 
 
 def padded_with_nulls(table: VersionedTable, source: DataFrame) -> DataFrame:
@@ -208,6 +236,15 @@ def _require_updatable(table: VersionedTable, base: Commit, columns: Sequence[st
         raise ValueError(f"{table.name} has no columns {sorted(refused)} outside its key")
 
 
+def _require_own_keys(table: VersionedTable, base: Commit, rows: DataFrame) -> None:
+    """Raise KeyViolationError unless each of these stored rows is the only one its key matches."""
+    key = F.struct(*base.layout.key).alias("key")
+    touched = table.keys_of(base).select(key).join(rows.select(key).distinct(), "key", "left_semi")
+    if not base.layout.null_is_key:
+        touched = touched.select("key.*")
+    require_primary_key(touched, touched.columns)
+
+
 def _count_matches(table: VersionedTable, base: Commit, source: DataFrame) -> DataFrame:
     """The keys that both sides have, with ``num_rows`` in the source and ``num_stored``."""
     key, matches = base.layout.key, F.expr(base.layout.key_match("source", "stored"))

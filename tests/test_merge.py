@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricing_lake.operators import merge
+from pricing_lake.operators.keys import KeyViolationError
 from pricing_lake.sources.commits import Layout, Stamp
 from pricing_lake.sources.lake import Lake
 from tests.builders import NAN, frame
@@ -146,3 +147,25 @@ def test_rows_can_be_updated_from_their_own_columns(spark):
 def test_unseen_rows_are_those_without_a_stored_key(spark):
     source = frame(spark, COLUMNS, (1, False, 0.0), (2, False, 0.0))
     assert_same_rows(merge.unseen_rows(stored(spark, (1, True, 1.0)), source), [(2, False, 0.0)])
+
+
+@pytest.mark.parametrize("where", ["x = 1", "x = 3"])
+def test_rows_that_their_key_does_not_single_out_are_not_updated_alone(spark, where):
+    rows = [(1, True, 1.0), (1, True, 2.0), (None, True, 3.0), (4, True, 4.0), (5, True, 5.0)]
+    table, negated = stored(spark, *rows), {"x": -F.col("x")}
+    with pytest.raises(KeyViolationError):
+        merge.update_from_self(table, negated, where)
+    assert table.versions() == [0]
+    merge.update_from_self(table, negated, "x = 4")
+    merge.update_from_self(table, negated)
+    assert_same_rows(table.read(), [(key, flag, x if x == 4 else -x) for key, flag, x in rows])
+
+
+def test_unseen_rows_are_sought_only_in_their_range_of_keys(spark, capsys):
+    table = stored(spark, (1, True, 1.0), (7, True, 1.0))
+    source = frame(spark, COLUMNS, (7, True, 2.0), (9, True, 2.0), (9, True, 2.0))
+    assert ">= 7" in physical_plan(merge.unseen_rows(table, source), capsys)
+    for _ in range(2):
+        merge.append_unseen(table, source)
+    assert table.versions() == [0, 1]
+    assert_same_rows(table.read().drop("flag"), [(1, 1.0), (7, 1.0), (9, 2.0), (9, 2.0)])
