@@ -7,7 +7,7 @@ from argparse import Action, Namespace
 from pricing_lake.cli.options import add_command
 from pricing_lake.models.learners import RandomForest
 from pricing_lake.models.registry import ModelRegistry
-from pricing_lake.plans import bronze, jobs, medallion, quality
+from pricing_lake.plans import jobs, journal, medallion, quality
 from pricing_lake.schemas import LISTING_UPDATES, LISTINGS, UPDATE_BATCHES
 from pricing_lake.sources.inputs import read_parquet
 from pricing_lake.sources.lake import Lake
@@ -56,7 +56,7 @@ def catch_up(lake: Lake, args: Namespace) -> None:
         lake,
         listings=read_parquet(lake.spark, args.listings, LISTINGS),
         updates=read_parquet(lake.spark, args.updates, LISTING_UPDATES),
-        delivered=bronze.deliveries(read_parquet(lake.spark, args.batches, UPDATE_BATCHES)),
+        delivered=journal.deliveries(read_parquet(lake.spark, args.batches, UPDATE_BATCHES)),
         model=ModelRegistry(lake).load(args.model).model,
     )
     for table in (lake.bronze, lake.silver, lake.gold):

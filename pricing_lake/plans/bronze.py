@@ -6,13 +6,13 @@ import logging
 from collections.abc import Iterable
 from datetime import datetime
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.operators import merge
 from pricing_lake.operators.ordering import latest_per_key
+from pricing_lake.plans.journal import Delivery, take_in
 from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, LISTING_UPDATES
 from pricing_lake.sources.commits import NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
@@ -20,40 +20,10 @@ from pricing_lake.sources.versioned_table import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# The progress marker that holds the id of the last merged batch.
-LAST_BATCH = "last_batch"
-
 # How many waiting deliveries share one pass over the updates and over bronze's keys.
 DELIVERIES_PER_PASS = 24
 
 
-class Delivery(NamedTuple):
-    """One batch of updates. A known landing time becomes the time of its commit."""
-
-    batch_id: int
-    landed_at: datetime | None = None
-
-    def rows(self, updates: DataFrame) -> DataFrame:
-        """This batch's share of the updates."""
-        return updates.where(F.col("batch_id") == self.batch_id)
-
-    def stamp(self) -> Stamp:
-        """The stamp that marks this batch as merged."""
-        return Stamp(self.landed_at, {LAST_BATCH: self.batch_id})
-
-
-def deliveries(batches: DataFrame) -> list[Delivery]:
-    """The distinct batches of a delivery log, or of the updates themselves, oldest first."""
-    columns = [name for name in Delivery._fields if name in batches.columns]
-    return sorted(Delivery(*row) for row in batches.select(*columns).distinct().collect())
-
-
-def pending(table: VersionedTable, delivered: Iterable[Delivery]) -> list[Delivery]:
-    """The deliveries after the last one that was merged into the table."""
-    last = table.progress(LAST_BATCH)
-    return [delivery for delivery in delivered if last is None or delivery.batch_id > last]
-
-
 def last_arrivals(updates: DataFrame) -> DataFrame:
     """The update of each listing that arrived last, whenever the change itself happened."""
     return latest_per_key(updates, ["id"], ARRIVAL_ORDER)
@@ -76,17 +46,9 @@ def load_bronze(lake: Lake, listings: DataFrame, loaded_at: datetime | None = No
     return lake.publish(lake.bronze)
 
 
-def quarantine_null_ids(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> None:
+def quarantine_null_ids(lake: Lake, updates: DataFrame) -> None:
     """Set aside the updates that name no listing, each once however often it is seen."""
-    nameless = updates.where("id IS NULL").distinct()
-    lake.quarantine.append(merge.unseen_rows(lake.quarantine, nameless), stamp)
-
-
-def quarantine_deliveries(lake: Lake, updates: DataFrame, delivered: Iterable[Delivery]) -> None:
-    """Do :func:`quarantine_null_ids` for some deliveries; without any, commit nothing."""
-    batch_ids = [delivery.batch_id for delivery in delivered]
-    if batch_ids:
-        quarantine_null_ids(lake, updates.where(F.col("batch_id").isin(batch_ids)))
+    merge.append_unseen(lake.quarantine, updates.where("id IS NULL").distinct())
 
 
 def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> Commit:
@@ -95,18 +57,25 @@ def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> Commit:
 
 
 def merge_deliveries(
-    lake: Lake, updates: DataFrame, delivered: Iterable[Delivery], keep_newest: bool = False
+    lake: Lake,
+    updates: DataFrame,
+    delivered: Iterable[Delivery] | None = None,
+    keep_newest: bool = False,
 ) -> None:
-    """Commit one bronze version for each delivery that is not merged yet, even an empty one.
+    """Commit one bronze version for each batch with new rows, and quarantine those without an id.
+
+    Given a delivery log, only its batches are merged, and even an empty one gets its version.
 
-    A listing's last arrival wins. With ``keep_newest`` its newest change wins instead, so that a
-    late row overwrites nothing. Bronze then needs the columns of ``CHANGE_ORDER``, which
-    :func:`never_updated` adds.
+    A listing's update with the greatest (batch_id, update_id) wins, whenever its file came. With
+    ``keep_newest`` its newest change wins instead. Bronze then needs the columns of
+    ``CHANGE_ORDER``, which :func:`never_updated` adds.
     """
-    order_by = CHANGE_ORDER if keep_newest else ("update_id",)
-    for waiting in batched(pending(lake.bronze, delivered), DELIVERIES_PER_PASS):
-        stamps = {delivery.batch_id: delivery.stamp() for delivery in waiting}
-        merge.upsert_batches(lake.bronze, updates, "batch_id", stamps, order_by, keep_newest)
+    for arrival in take_in(lake, updates, delivered):
+        quarantine_null_ids(lake, arrival.rows)
+        rows = arrival.rows if keep_newest else arrival.newest
+        order_by = CHANGE_ORDER if keep_newest else ("update_id",)
+        for stamps in map(dict, batched(arrival.stamps.items(), DELIVERIES_PER_PASS)):
+            merge.upsert_batches(lake.bronze, rows, "batch_id", stamps, order_by, keep_newest)
 
 
 def rejected_batches(lake: Lake) -> VersionedTable:
@@ -122,14 +91,15 @@ def merge_strictly(lake: Lake, updates: DataFrame) -> list[int]:
     """
     report = rejected_batches(lake)
     rejected = []
-    for delivery in pending(report, pending(lake.bronze, deliveries(updates))):
-        try:
-            merge.upsert(lake.bronze, delivery.rows(updates), delivery.stamp())
-        except merge.AmbiguousMatchError as error:
-            logger.warning("batch %d is rejected: %s", delivery.batch_id, error)
-            batch_id = F.lit(delivery.batch_id).cast("bigint").alias("batch_id")
-            report.append(error.keys.select(batch_id, "*"), delivery.stamp())
-            rejected.append(delivery.batch_id)
+    for arrival in take_in(lake, updates, other_outlets=[report]):
+        for batch_id, stamp in arrival.stamps.items():
+            batch = F.lit(batch_id).cast("bigint")
+            try:
+                merge.upsert(lake.bronze, arrival.rows.where(F.col("batch_id") == batch), stamp)
+            except merge.AmbiguousMatchError as error:
+                logger.warning("batch %d is rejected: %s", batch_id, error)
+                report.append(error.keys.select(batch.alias("batch_id"), "*"), stamp)
+                rejected.append(batch_id)
     return rejected
 
 

@@ -19,7 +19,7 @@ from pricing_lake.models.trials import labelled
 from pricing_lake.plans import bronze
 from pricing_lake.plans.features import LISTING_FEATURES, listing_lookups, publish_listing_features
 from pricing_lake.plans.gold import rebuild_gold
-from pricing_lake.plans.silver import refresh_silver, score_silver
+from pricing_lake.plans.silver import UNSCORED, refresh_silver, score_silver
 from pricing_lake.plans.training import background_sample, example_sample, release, train_and_log
 from pricing_lake.schemas import LISTING_UPDATES, LISTINGS
 from pricing_lake.sources.inputs import read_parquet
@@ -29,15 +29,13 @@ from pricing_lake.sources.lake import Lake
 def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
     """Load the export into bronze, merge each new batch as its own version, and refresh silver.
 
-    A batch is new if its id is above the last merged one, so it has to arrive whole and in turn.
-    Files that trickle in, in any order, are for the streams in ``pricing_lake.streaming``.
+    Files may arrive in any order: rows that come late for their batch get a further version, and
+    the outcome is that of one run over all files. A run that finds nothing new commits nothing.
     """
     listings = read_parquet(lake.spark, listings_path, LISTINGS)
     updates = read_parquet(lake.spark, updates_path, LISTING_UPDATES)
     lake.bronze.create_if_absent(listings)
-    waiting = bronze.pending(lake.bronze, bronze.deliveries(updates))
-    bronze.quarantine_deliveries(lake, updates, waiting)
-    bronze.merge_deliveries(lake, updates, waiting)
+    bronze.merge_deliveries(lake, updates)
     refresh_silver(lake)
     lake.publish(lake.bronze)
     lake.publish(lake.silver)
@@ -68,7 +66,7 @@ def score(
     ``only_unscored`` limits the work to the listings that were added or changed since last time.
     """
     loaded = (catalog or ModelRegistry(lake).catalog()).load(address)
-    score_silver(lake, loaded.model, "predicted_price IS NULL" if only_unscored else None)
+    score_silver(lake, loaded.model, UNSCORED if only_unscored else None)
     rebuild_gold(lake)
     lake.publish(lake.silver)
     lake.publish(lake.gold)

@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.plans import bronze
-from pricing_lake.plans.bronze import Delivery
-from pricing_lake.plans.gold import SILVER_VERSION, rebuild_gold
-from pricing_lake.plans.silver import BRONZE_VERSION, refresh_silver, score_silver_once
+from pricing_lake.plans.gold import SILVER_VERSION, refresh_gold
+from pricing_lake.plans.journal import STEP, Delivery, take_in
+from pricing_lake.plans.silver import BRONZE_VERSION, refresh_silver, score_unscored
 from pricing_lake.sources.commits import NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
 
-# The progress marker that holds the step which a commit completes.
-STEP = "step"
-
 
 def run_medallion(
     lake: Lake,
@@ -30,9 +27,9 @@ def run_medallion(
 ) -> list[tuple[str, int]]:
     """Do the steps that the lake lacks, and return the (layer, step) pairs that were committed.
 
-    Step 0 loads the export and step n merges the nth delivery. Each layer records its step in the
-    commit that holds its data, so a restart needs nothing but the tables. ``stop_after`` ends the
-    run early, once that layer has that step.
+    Step 0 loads the export, and each further step merges one delivery, or the rows that came late
+    for one. Each layer records its step in the commit that holds its data, so a restart needs
+    nothing but the tables. ``stop_after`` ends the run early, once that layer has that step.
     """
     committed = []
     for layer_and_step in _commit_steps(lake, listings, updates, delivered, model):
@@ -74,28 +71,27 @@ def _commit_steps(
     if not lake.bronze.exists():
         lake.bronze.create_if_absent(listings, NOW.reaching(STEP, 0))
         yield "bronze", 0
+    score_unscored(lake, model)
     yield from _follow_bronze(lake, model)
 
-    waiting = bronze.pending(lake.bronze, delivered)
-    bronze.quarantine_deliveries(lake, updates, waiting)
-    for delivery in waiting:
-        step = delivered.index(delivery) + 1
-        stamp = Stamp(progress={bronze.LAST_BATCH: delivery.batch_id, STEP: step})
-        bronze.merge_updates(lake, delivery.rows(updates), stamp)
-        yield "bronze", step
-        yield from _follow_bronze(lake, model)
+    for arrival in take_in(lake, updates, delivered):
+        bronze.quarantine_null_ids(lake, arrival.rows)
+        for batch_id, stamp in arrival.stamps.items():
+            rows = arrival.newest.where(f"batch_id = {batch_id}")
+            bronze.merge_updates(lake, rows, Stamp(progress=stamp.progress))
+            yield "bronze", stamp.progress[STEP]
+            yield from _follow_bronze(lake, model)
 
 
 def _follow_bronze(lake: Lake, model: PriceModel) -> Iterator[tuple[str, int]]:
     """Bring silver and then gold to bronze's step, unless they are there already."""
     latest = lake.bronze.commit_of()
     step = latest.progress.get(STEP, 0)
-    score_silver_once(lake, model)
     if not lake.silver.has_reached(BRONZE_VERSION, latest.version):
         refresh_silver(lake, model, NOW.reaching(STEP, step))
         yield "silver", step
     if not lake.gold.has_reached(SILVER_VERSION, lake.silver.commit_of().version):
-        rebuild_gold(lake, NOW.reaching(STEP, step))
+        refresh_gold(lake, NOW.reaching(STEP, step))
         yield "gold", step
 
 

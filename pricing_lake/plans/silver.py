@@ -17,6 +17,8 @@ from pricing_lake.sources.lake import Lake
 # The progress marker that holds the bronze version which silver reflects.
 BRONZE_VERSION = "bronze_version"
 
+UNSCORED = "predicted_price IS NULL"
+
 
 def to_silver(listings: DataFrame, model: PriceModel | None = None) -> DataFrame:
     """Add ``size_score`` and, given a model, ``predicted_price``. Nothing is cleaned."""
@@ -55,13 +57,16 @@ def score_silver(lake: Lake, model: PriceModel, where: str | None = None) -> Com
     return merge.update_from_self(lake.silver, scores, where)
 
 
-def score_silver_once(lake: Lake, model: PriceModel) -> None:
-    """Score a silver that has never been scored, for jobs that go on to score only the changes."""
+def score_unscored(lake: Lake, model: PriceModel) -> None:
+    """Score the silver rows that lack a prediction, for jobs that go on to score only changes.
+
+    If there are none, nothing is committed.
+    """
     if not lake.silver.exists():
         return
-    segments = lake.silver.add_column_if_absent("predicted_price", DOUBLE).segments
-    if segments and not any("predicted_price" in segment.columns for segment in segments):
-        score_silver(lake, model)
+    lake.silver.add_column_if_absent("predicted_price", DOUBLE)
+    if not lake.silver.read().where(UNSCORED).isEmpty():
+        score_silver(lake, model, UNSCORED)
 
 
 def scored_by_version(listings: DataFrame, loaded: LoadedModel) -> DataFrame:

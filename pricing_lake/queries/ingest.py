@@ -50,8 +50,7 @@ def bronze_merge_newest_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after batch-by-batch merges in which a late row never overwrote a newer change."""
     tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
     lake.bronze.create_if_absent(bronze.never_updated(tables.listings, CHANGE_ORDER))
-    delivered = bronze.deliveries(tables.listing_updates)
-    bronze.merge_deliveries(lake, tables.listing_updates, delivered, keep_newest=True)
+    bronze.merge_deliveries(lake, tables.listing_updates, keep_newest=True)
     return lake.bronze.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricing_lake.functions.values import finite
 from pricing_lake.plans import bronze, changes
+from pricing_lake.plans.journal import deliveries
 from pricing_lake.plans.silver import to_silver
 from pricing_lake.schemas import DOUBLE
 from pricing_lake.sources import inspection
@@ -91,7 +92,7 @@ def _bronze_by_delivery(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Bronze with the export as version 0, and one version per delivery, dated by its landing."""
     tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
     lake.bronze.create_if_absent(tables.listings, Stamp(EXPORTED_AT))
-    bronze.merge_deliveries(lake, tables.listing_updates, bronze.deliveries(tables.update_batches))
+    bronze.merge_deliveries(lake, tables.listing_updates, deliveries(tables.update_batches))
     return lake.bronze
 
 

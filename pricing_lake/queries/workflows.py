@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricing_lake.models.registry import PRODUCTION, ModelCatalog
 from pricing_lake.plans import jobs
-from pricing_lake.plans.bronze import deliveries
+from pricing_lake.plans.journal import deliveries
 from pricing_lake.plans.medallion import run_medallion, step_totals
 from pricing_lake.sources.inputs import InputTables
 from pricing_lake.sources.lake import Lake

@@ -59,6 +59,11 @@ class Lake:
         """Actual and predicted price totals per group of like listings."""
         return self.table("listings_gold", Layout(key=GOLD_KEY, null_is_key=True))
 
+    @cached_property
+    def journal(self) -> VersionedTable:
+        """Every update that the batch jobs have taken in, with one version per run."""
+        return self.table("updates_journal", Layout(key=("update_id",)))
+
     @cached_property
     def quarantine(self) -> VersionedTable:
         """Arrived rows that name no listing."""

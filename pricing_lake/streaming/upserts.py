@@ -20,7 +20,7 @@ from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.plans.bronze import last_arrivals, never_updated, quarantine_null_ids
 from pricing_lake.plans.features import LISTING_FEATURES, publish_listing_features
 from pricing_lake.plans.gold import refresh_gold
-from pricing_lake.plans.silver import score_silver_once, to_silver
+from pricing_lake.plans.silver import score_unscored, to_silver
 from pricing_lake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, FEATURES, LISTING_UPDATES
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
@@ -33,8 +33,7 @@ def stream_into_bronze(lake: Lake, listings: DataFrame, feed: Feed) -> Streaming
     _keep_order(lake.bronze, ARRIVAL_ORDER)
 
     def apply(increment: Increment) -> None:
-        if increment.is_new_to(lake.quarantine):
-            quarantine_null_ids(lake, increment.rows, increment.stamp)
+        quarantine_null_ids(lake, increment.rows)
         if increment.is_new_to(lake.bronze):
             arrivals = last_arrivals(increment.rows)
             upsert_unique(lake.bronze, arrivals, increment.stamp, newer_by=ARRIVAL_ORDER)
@@ -48,7 +47,7 @@ def stream_into_silver(
 ) -> StreamingQuery:
     """Score arriving updates and merge them into silver; ``with_gold`` carries them on to gold."""
     lake.silver.create_if_absent(to_silver(never_updated(listings, ARRIVAL_ORDER), model))
-    score_silver_once(lake, model)
+    score_unscored(lake, model)
     _keep_order(lake.silver, ARRIVAL_ORDER)
     if with_gold:
         refresh_gold(lake)

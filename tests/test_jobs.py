@@ -10,11 +10,14 @@ from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.registry import LoadedModel, ModelNotFoundError
 from pricing_lake.operators.merge import upsert_unique
 from pricing_lake.plans import bronze, gold, jobs, quality, silver
+from pricing_lake.plans.journal import Delivery
 from pricing_lake.plans.medallion import run_medallion, step_totals
 from pricing_lake.queries.scoring_sql import CURRENT_GOLD
 from pricing_lake.queries.workflows import raw_to_gold_with_training
 from pricing_lake.schemas import LISTING_UPDATES, LISTINGS, SchemaMismatchError
 from pricing_lake.sources.lake import Lake
+from pricing_lake.streaming.runner import Feed
+from pricing_lake.streaming.upserts import stream_into_silver
 from tests.builders import NAN, deliver, guest_model, listing, listings, update, updates
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 
@@ -43,6 +46,49 @@ def test_ingest_takes_up_only_what_is_new(spark, lake, tmp_path):
     assert filled.written.num_rows == 1
 
 
+def versions_of(lake):
+    return {table.name: table.versions() for table in lake.tables()}
+
+
+def catch_up(lake, export, arrived):
+    inputs = map(lake.spark.read.parquet, (export, arrived))
+    run_medallion(lake, *inputs, [Delivery(1), Delivery(2)], guest_model())
+
+
+def stream(lake, export, arrived):
+    initial = lake.spark.read.parquet(export)
+    stream_into_silver(lake, initial, Feed(arrived), guest_model(), True).awaitTermination()
+
+
+@pytest.mark.parametrize("job", [jobs.ingest, catch_up])
+def test_late_and_lower_batches_give_the_silver_of_one_full_run(lake, tmp_path, job):
+    export = deliver(tmp_path / "export", LISTINGS, *map(listing, (1, 2, 3, 4)))
+    half_of_two = [update(21, 2, 1, price=21.0), update(24, 2, 2, price=24.0)]
+    rest_of_two = [update(22, 2, 2, price=22.0), update(25, 2, 1, price=25.0), update(23, 2, None)]
+    all_of_one = [update(31, 1, 1, price=31.0), update(32, 1, 3, price=32.0), update(33, 1, 9)]
+    for file in (half_of_two, [*rest_of_two, *half_of_two], all_of_one):
+        arrived = deliver(tmp_path / "in", LISTING_UPDATES, *file)
+        job(lake, export, arrived)
+    expected = [(1, 25.0), (2, 24.0), (3, 32.0), (4, 100.0), (9, 100.0)]
+    assert_same_rows(prices(lake.silver.read()), expected)
+    assert_same_rows(lake.quarantine.read().select("update_id"), [(23,)])
+    before = versions_of(lake)
+    job(lake, export, arrived)
+    assert versions_of(lake) == before
+
+
+@pytest.mark.parametrize("job", [catch_up, stream])
+def test_a_job_that_takes_over_a_partly_scored_silver_scores_the_rest(lake, tmp_path, job):
+    export = deliver(tmp_path / "export", LISTINGS, *map(listing, (1, 2, 3)))
+    jobs.ingest(lake, export, deliver(tmp_path / "in", LISTING_UPDATES, update(1, 1, 1)))
+    silver.score_silver(lake, guest_model())
+    gold.rebuild_gold(lake)
+    jobs.ingest(lake, export, deliver(tmp_path / "in", LISTING_UPDATES, update(2, 2, 4)))
+    job(lake, export, deliver(tmp_path / "nothing", LISTING_UPDATES))
+    assert_same_rows(lake.silver.read().select("predicted_price"), [(50.0,)] * 4)
+    assert_same_rows(lake.gold.read(), gold.to_gold(lake.silver.read()))
+
+
 def test_a_listing_deleted_from_bronze_leaves_silver_and_gold(spark, lake):
     lake.bronze.create_if_absent(listings(spark, listing(1), listing(2, accommodates=4.0)))
     silver.refresh_silver(lake, guest_model())
@@ -108,10 +154,12 @@ def test_a_refreshed_gold_equals_a_rebuilt_one(spark, lake):
 
 def test_a_run_stopped_after_every_commit_equals_an_unbroken_one(spark, lake):
     arrived = updates(spark, update(1, 2, 1, accommodates=4.0), update(2, 2, 3))
-    delivered = [bronze.Delivery(1), bronze.Delivery(2)]
+    delivered = [Delivery(1), Delivery(2)]
     inputs = (listings(spark, listing(1), listing(2)), arrived, delivered, guest_model())
     commits = run_medallion(lake, *inputs)
     assert len(commits) == 9
+    assert [commit.operation for commit in lake.gold.commits()] == ["CREATE", "MERGE", "MERGE"]
+    assert lake.gold.commit_of(1).written is None
 
     location = Lake.scratch(spark).location
     for commit in commits:
@@ -125,7 +173,7 @@ def test_the_stepwise_job_takes_over_where_ingest_left_off(spark, lake, tmp_path
     exported = deliver(tmp_path / "export", LISTINGS, *export)
     jobs.ingest(lake, exported, deliver(tmp_path / "in", LISTING_UPDATES, first))
     arrived = updates(spark, first, update(2, 2, 3), update(3, 2, None))
-    inputs = (listings(spark, *export), arrived, bronze.deliveries(arrived), guest_model())
+    inputs = (listings(spark, *export), arrived, [Delivery(1), Delivery(2)], guest_model())
     assert run_medallion(lake, *inputs)[-3:] == [("bronze", 2), ("silver", 2), ("gold", 2)]
     assert lake.bronze.versions() == [0, 1, 2]
     assert lake.gold.read().first()[-3:] == (205.0, 150.0, 3)
