@@ -160,9 +160,14 @@ class ModelRegistry:
 
     @retry_on_conflict
     def register(self, name: str, run_id: str) -> int:
-        """Make a run's model the next version of ``name``, in no stage; return its number."""
+        """Make a run's model the next version of ``name``, in no stage; return its number.
+
+        Raises ModelNotFoundError if the run saved no model.
+        """
         if not name or "/" in name:
             raise ValueError(f"no address could name a model called {name!r}")
+        if self.catalog().saved_models.where(F.col("run_id") == run_id).isEmpty():
+            raise ModelNotFoundError(f"the run {run_id!r} has no saved model")
         base = self.versions.create_empty_if_absent(MODEL_VERSIONS)
         own = self.versions.rows_of(base).where(F.col("model_name") == name)
         version = (own.agg(F.max("model_version")).first()[0] or 0) + 1

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pricing_lake.functions.addresses import stage_name
 from pricing_lake.models.registry import STAGES, ModelRegistry
 from pricing_lake.operators.lookup import lookup_join
+from pricing_lake.operators.merge import append_unseen
 from pricing_lake.operators.ordering import with_row_number
-from pricing_lake.sources.commits import CHANGE
+from pricing_lake.sources.commits import CHANGE, NOW, Layout
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.scratch import materialize
 from pricing_lake.sources.versioned_table import VersionedTable
 
 _VERSION_KEY = ["model_name", "model_version"]
+_EVENT_LAYOUT = Layout(key=("event_id",))
+
+# The progress marker that holds the version of the event log which the registry reflects.
+EVENT_LOG_VERSION = "event_log_version"
 
 
 def register_runs(registry: ModelRegistry, name: str, runs: DataFrame, order_by: str) -> DataFrame:
@@ -38,7 +43,7 @@ def register_runs(registry: ModelRegistry, name: str, runs: DataFrame, order_by:
 
 def rejected_events(lake: Lake) -> VersionedTable:
     """The registry requests that could not be applied, each with its ``reason``."""
-    return lake.table("registry_events_rejected")
+    return lake.table("registry_events_rejected", _EVENT_LAYOUT)
 
 
 def apply_events(registry: ModelRegistry, events: DataFrame) -> DataFrame:
@@ -46,14 +51,21 @@ def apply_events(registry: ModelRegistry, events: DataFrame) -> DataFrame:
 
     No loop over the events is needed: a registration's version is its rank among those of its
     name, and a version's stage is that of its last valid transition. Returns every version with
-    its ``num_transitions``; stages are spelled as in ``STAGES`` wherever an event set them.
+    the ``num_transitions`` of this call; stages are spelled as in ``STAGES`` wherever an event set
+    them.
 
-    ``events`` must hold only requests that are still pending: a registration that an earlier call
-    applied would add another version.
+    Each ``event_id`` takes effect once, however often it is passed: new events go to a log first,
+    and the registry records in the same commit as their effect how far it has read that log.
     """
+    log = registry.lake.table("registry_events", _EVENT_LAYOUT)
+    append_unseen(log, events.distinct())
     base = registry.versions.commit_of()
     stored = registry.versions.rows_of(base)
-    requests = events.distinct().withColumn("moment", F.struct("event_at", "event_id"))
+    applied, logged = base.progress.get(EVENT_LOG_VERSION, -1), log.commit_of().version
+    if applied == logged:
+        return stored.selectExpr(*_VERSION_KEY, "run_id", "stage", "note", "0L AS num_transitions")
+    pending = log.changes_between(applied, logged).drop(CHANGE)
+    requests = pending.withColumn("moment", F.struct("event_at", "event_id"))
     versions = stored.unionByName(_registered(stored, requests), allowMissingColumns=True)
 
     births = versions.selectExpr(*_VERSION_KEY, "true AS known", "registered")
@@ -85,8 +97,9 @@ def apply_events(registry: ModelRegistry, events: DataFrame) -> DataFrame:
         f"nvl2(registered, 'insert', nvl2(moves, 'update', NULL)) AS {CHANGE}",
     )
     rejected = judged.where("reason IS NOT NULL").select(*events.columns, "reason")
-    rejected_events(registry.lake).append(rejected)
-    registry.versions.commit_changes(base, outcome.where(F.col(CHANGE).isNotNull()))
+    append_unseen(rejected_events(registry.lake), rejected)
+    changes = outcome.where(F.col(CHANGE).isNotNull())
+    registry.versions.commit_changes(base, changes, NOW.reaching(EVENT_LOG_VERSION, logged))
     return outcome.drop(CHANGE)
 
 

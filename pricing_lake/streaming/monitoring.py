@@ -60,6 +60,7 @@ def stream_activity(lake: Lake, feed: Feed) -> StreamingQuery:
     table.create_empty_if_absent(totals.schema)
 
     def apply(increment: Increment) -> None:
+        increment.require_sole_writer_of(table)
         with increment.computed() as changed:
             if increment.is_new_to(table):
                 upsert_unique(table, changed, increment.stamp)
@@ -90,6 +91,7 @@ def stream_model_errors(
         return table.read().union(terms).groupBy(date).agg(*(F.sum(n).alias(n) for n in sums))
 
     def apply(increment: Increment) -> None:
+        increment.require_sole_writer_of(table)
         with increment.computed() as labels:
             if increment.is_new_to(table):
                 table.create_or_replace(add_to_sums(labels), increment.stamp)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -11,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricing_lake.sources.commits import Stamp
+from pricing_lake.sources.files import Folder
 from pricing_lake.sources.inputs import stream_parquet
 from pricing_lake.sources.lake import Lake
-from pricing_lake.sources.scratch import cached
+from pricing_lake.sources.scratch import cached, short_lived
 from pricing_lake.sources.versioned_table import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -38,7 +40,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class Increment:
-    """One micro-batch of a named stream."""
+    """One micro-batch. ``stream`` names the checkpoint within which its ``number`` counts."""
 
     rows: DataFrame
     stream: str
@@ -53,6 +55,15 @@ class Increment:
         """False if Spark is replaying an increment that the table already has."""
         return not table.has_reached(self.stream, self.number)
 
+    def require_sole_writer_of(self, table: VersionedTable) -> None:
+        """Refuse totals that another checkpoint gathered, as only it knew which rows they hold."""
+        latest = table.commit_of()
+        if latest.num_rows and self.stream not in latest.progress:
+            raise RuntimeError(
+                f"{table.name} was filled under another checkpoint; restore that checkpoint, "
+                "or empty the table to count the feed afresh"
+            )
+
     def computed(self) -> AbstractContextManager[DataFrame]:
         """The rows of a stateful stream, computed in full and only once.
 
@@ -73,15 +84,22 @@ def start_stream(
     """Start passing the increments of ``rows`` to ``apply``.
 
     The checkpoint lies in the lake under the stream's name, beside the tables that record its
-    progress, so the same name resumes and a new name starts over. Rows may come however late, so
-    state never expires; it is kept on disk unless the session names another state store.
+    progress. That progress is tied to the checkpoint's own id, so after the loss of a checkpoint
+    no increment is mistaken for a replay. Rows may come however late, so state never expires; it
+    is kept on disk unless the session names another state store.
     """
-    session = rows.sparkSession
+    session, checkpoint = rows.sparkSession, f"{lake.location}/checkpoints/{name}"
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(Folder(session, checkpoint).read("metadata"))["id"]
+        with short_lived(session):
+            apply(Increment(batch, f"stream:{name}:{query_id}", number))
+
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.location}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": feed.interval} if feed.interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: apply(Increment(batch, f"stream:{name}", number)))
+        .foreachBatch(apply_batch)
     )
     if session.conf.get(_STATE_STORE, None):
         return writer.start()

@@ -38,6 +38,10 @@ def constant(price):
     return PriceModel([], intercept=float(price))
 
 
+def log_models_of(lake, *run_ids):
+    Experiment(lake).log(*(Run("by_hand", {}, day(1), model=constant(1), run_id=i) for i in run_ids))
+
+
 def test_a_stage_means_its_highest_version(lake, registry):
     runs = logged(lake, *map(constant, (1, 2, 3)))
     assert [release(registry, "prices", run) for run in runs] == [1, 2, 3]
@@ -52,8 +56,12 @@ def test_a_stage_means_its_highest_version(lake, registry):
 def test_bad_registry_calls_change_nothing(lake, registry):
     with pytest.raises(ModelNotFoundError):
         registry.load("models:/prices/1")
+    log_models_of(lake, "some-run")
     registry.register("prices", "some-run")
     versions = registry.versions.versions()
+    for without_model in ("unknown-run", logged(lake, None)[0].run_id):
+        with pytest.raises(ModelNotFoundError, match="no saved model"):
+            registry.register("prices", without_model)
     with pytest.raises(ModelNotFoundError):
         registry.transition("prices", 2, "staging")
     with pytest.raises(ValueError, match="stage"):
@@ -64,13 +72,15 @@ def test_bad_registry_calls_change_nothing(lake, registry):
 
 
 def test_registrations_at_the_same_time_get_a_number_each(lake):
+    log_models_of(lake, *"abc")
     with ThreadPoolExecutor(3) as pool:
         numbers = pool.map(lambda run_id: ModelRegistry(lake).register("prices", run_id), "abc")
     assert sorted(numbers) == [1, 2, 3]
     assert_same_rows(ModelRegistry(lake).versions.read().select("run_id"), zip("abc"))
 
 
-def test_registering_the_same_runs_again_adds_nothing(spark, registry):
+def test_registering_the_same_runs_again_adds_nothing(spark, lake, registry):
+    log_models_of(lake, "old")
     registry.register("prices", "old")
     runs = frame(spark, "run_id string, experiment string", ("x", "b"), ("old", "c"), ("y", "a"))
     first = registrations.register_runs(registry, "prices", runs, "experiment")
@@ -79,7 +89,11 @@ def test_registering_the_same_runs_again_adds_nothing(spark, registry):
     assert second.count() == 0
 
 
-def test_events_are_stored_as_applied_or_rejected(spark, lake, registry):
+def test_each_event_is_applied_or_rejected_once(spark, lake, registry, monkeypatch):
+    def crash(*_):
+        raise OSError("the storage went away")
+
+    log_models_of(lake, "old")
     registry.register("prices", "old")
     events = [
         (1, day(2), "register", "prices", "new", None, None),
@@ -90,7 +104,13 @@ def test_events_are_stored_as_applied_or_rejected(spark, lake, registry):
         (6, day(3), "register", "prices", None, None, None),
         (7, day(3), "delete", "prices", None, 1, None),
     ]
-    registrations.apply_events(registry, frame(spark, REGISTRY_EVENTS.toDDL(), *events, *events))
+    requests = frame(spark, REGISTRY_EVENTS.toDDL(), *events, *events)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(registry.versions, "commit_changes", crash)
+        registrations.apply_events(registry, requests.where("event_id < 5"))
+    for _ in range(2):
+        assert registrations.apply_events(registry, requests).count() == 2
+        assert registry.versions.versions() == [0, 1, 2]
     assert_same_rows(
         registry.versions.read().drop("note"),
         [("prices", 1, "None", "old"), ("prices", 2, "Production", "new")],

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, stopped and replayed."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,11 +13,11 @@ from pricing_lake.models.registry import PRODUCTION, PRODUCTION_BY_KEY, ModelCat
 from pricing_lake.plans.features import LISTING_FEATURES, publish_listing_features
 from pricing_lake.plans.silver import to_silver
 from pricing_lake.queries import scoring_sql, streams_sql
-from pricing_lake.schemas import LISTING_UPDATES
+from pricing_lake.schemas import LISTING_UPDATES, PRICE_LABELS
 from pricing_lake.sources.inputs import InputTables
 from pricing_lake.streaming import monitoring, requests, upserts
 from pricing_lake.streaming.runner import Feed
-from tests.builders import deliver, guest_model, listing, listings, update
+from tests.builders import day, deliver, guest_model, listing, listings, update
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 
 
@@ -125,3 +126,34 @@ def test_gold_catches_up_after_a_crash_between_silver_and_gold(spark, lake, tmp_
     run()
     assert lake.silver.versions() == [0, 1]
     assert_same_rows(lake.gold.read().select("accommodates", "sum_predicted_price"), [(4.0, 150.0)])
+
+
+def lose_checkpoints(lake):
+    shutil.rmtree(Path(urlparse(lake.location).path) / "checkpoints")
+
+
+def test_a_new_checkpoint_skips_nothing(spark, lake, tmp_path):
+    initial = listings(spark, listing(1))
+    for arrived in (update(1, 1, 1, price=5.0), update(2, 1, 2)):
+        feed = Feed(deliver(tmp_path, LISTING_UPDATES, arrived))
+        upserts.stream_into_bronze(lake, initial, feed).awaitTermination()
+        lose_checkpoints(lake)
+    assert_same_rows(lake.bronze.read().select("id", "price"), [(1, 5.0), (2, 100.0)])
+
+
+def test_sums_refuse_a_new_checkpoint_until_they_are_emptied(spark, lake, tmp_path):
+    label = {"label_id": 1, "listing_id": 1, "price": 60.0, "observed_at": day(1)}
+    feed, silver = Feed(deliver(tmp_path, PRICE_LABELS, label)), listings(spark, listing(1))
+
+    def run():
+        query = monitoring.stream_model_errors(lake, feed, to_silver(silver), guest_model())
+        query.awaitTermination()
+
+    run()
+    lose_checkpoints(lake)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run()
+    sums = lake.table("model_error_sums")
+    sums.create_or_replace(sums.read().limit(0))
+    run()
+    assert_same_rows(monitoring.daily_model_errors(lake).select("num_labels", "mae"), [(1, 10.0)])
