@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.scoring import prediction
 from pricing_lake.operators.keys import require_primary_key
-from pricing_lake.operators.lookup import lookup_join, narrowed_to
+from pricing_lake.operators.lookup import lookup_join, once_per_key
 from pricing_lake.schemas import LABEL_COLUMNS
 from pricing_lake.sources.commits import Layout
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
 
-# From this size on, it is worth checking whether a lookup needs only a small part of the table.
-LARGE_TABLE_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class FeatureLookup:
@@ -76,14 +73,9 @@ class FeatureStore:
         Lookups with the same table and key share one join. A key may be a feature that an earlier
         lookup brought. ``found`` names a column that tells whether every lookup had a match.
         """
+        _require_new_columns(rows, lookups)
         joins = defaultdict(list)
-        taken = set(rows.columns)
         for lookup in lookups:
-            if lookup.feature in LABEL_COLUMNS:
-                raise ValueError(f"{lookup.feature} would give the label away")
-            if lookup.feature in taken:
-                raise ValueError(f"the frame would get the column {lookup.feature} twice")
-            taken.add(lookup.feature)
             joins[lookup.table, lookup.key].append(f"`{lookup.feature}`")
         markers = []
         for (name, key), features in joins.items():
@@ -94,10 +86,7 @@ class FeatureStore:
             values = table.rows_of(commit).selectExpr(
                 f"`{primary_key}` AS _primary_key", f"true AS {markers[-1]}", *features
             )
-            on = {key: "_primary_key"}
-            if commit.num_rows > LARGE_TABLE_ROWS:
-                values = narrowed_to(values, rows, on)
-            rows = lookup_join(rows, values, on)
+            rows = lookup_join(rows, values, {key: "_primary_key"})
         if found:
             all_matched = " AND ".join(f"{marker} IS NOT NULL" for marker in markers)
             rows = rows.withColumn(found, F.expr(all_matched or "true"))
@@ -122,6 +111,26 @@ class FeatureStore:
         lookups: Sequence[FeatureLookup],
         found: str | None = None,
     ) -> DataFrame:
-        """``keys`` with their features and the model's ``prediction`` as a 32-bit float."""
-        rows = self.look_up(keys, lookups, found)
-        return rows.withColumn("prediction", prediction(model, rows).cast("float"))
+        """``keys`` with their features and the model's ``prediction`` as a 32-bit float.
+
+        Each distinct key is looked up and scored once.
+        """
+        _require_new_columns(keys, lookups)
+
+        def score(distinct: DataFrame) -> DataFrame:
+            rows = self.look_up(distinct, lookups, found)
+            return rows.withColumn("prediction", prediction(model, rows).cast("float"))
+
+        own = [name for name in keys.columns if any(lookup.key == name for lookup in lookups)]
+        brought = [name for name in model.features if name in keys.columns and name not in own]
+        return once_per_key(keys.drop(found or "prediction", "prediction"), own + brought, score)
+
+
+def _require_new_columns(rows: DataFrame, lookups: Sequence[FeatureLookup]) -> None:
+    taken = set(rows.columns)
+    for lookup in lookups:
+        if lookup.feature in LABEL_COLUMNS:
+            raise ValueError(f"{lookup.feature} would give the label away")
+        if lookup.feature in taken:
+            raise ValueError(f"the frame would get the column {lookup.feature} twice")
+        taken.add(lookup.feature)

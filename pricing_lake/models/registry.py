@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,16 +84,15 @@ class ModelCatalog:
         of_kind = self.saved_models.where(F.col("model_kind") == kind)
         return self._load_version(name, self.versions.join(of_kind, "run_id", "left_semi"), F.max)
 
-    def load_runs(self, runs: DataFrame) -> list[dict[str, PriceModel]]:
-        """The models of the ``run_id`` values in ``runs``, in groups that each fit one pass."""
+    def load_runs(self, runs: DataFrame) -> Iterator[dict[str, PriceModel]]:
+        """The models of the ``run_id`` values in ``runs``, loaded one pass's worth at a time."""
         wanted = self.saved_models.join(runs.select("run_id").distinct(), "run_id", "left_semi")
-        groups = []
         while True:
             records = wanted.orderBy("run_id").limit(MODELS_PER_PASS).toArrow().to_pylist()
             if records:
-                groups.append({row["run_id"]: PriceModel.from_record(row) for row in records})
+                yield {row["run_id"]: PriceModel.from_record(row) for row in records}
             if len(records) < MODELS_PER_PASS:
-                return groups
+                return
             wanted = wanted.where(F.col("run_id") > records[-1]["run_id"])
 
     def resolve(self, rows: DataFrame, address: str = "model_uri") -> DataFrame:

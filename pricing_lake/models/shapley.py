@@ -21,10 +21,13 @@ from pricing_lake.functions.values import array_without_residue, double_sql, fin
 from pricing_lake.models.price_model import LEAF, Columns, PriceModel, Tree, prepare
 from pricing_lake.models.scoring import as_lists, linear_term_sql, per_batch, require_features
 from pricing_lake.schemas import FEATURES
+from pricing_lake.sources.scratch import materialize
 
 # The background travels with every task.
 MAX_BACKGROUND_ROWS = 10_000
 
+EXAMPLES_PER_TASK = 20_000
+
 
 def shapley_values(
     model: PriceModel,
@@ -116,10 +119,11 @@ def _explained(
                 values[feature] += item.weight * (x - z.mean())
         return as_lists(np.column_stack([model.predict(columns), values.T]))
 
-    # Explaining a row costs far more than moving it, so the examples are spread over all tasks.
-    spark = examples.sparkSession
-    num_tasks = max(spark.sparkContext.defaultParallelism, len(examples.inputFiles()))
-    spread = examples.select(key, *features).repartition(num_tasks, key)
+    # Explaining a row costs far more than storing and moving it, so all cores get a share.
+    stored = materialize(examples.select(key, *features), "examples")
+    num_examples, num_cores = stored.count(), examples.sparkSession.sparkContext.defaultParallelism
+    num_tasks = max(1, min(num_examples, num_cores), math.ceil(num_examples / EXAMPLES_PER_TASK))
+    spread = stored.repartition(num_tasks, key)
     types = dict(spread.dtypes)
     numbers = ["double(NULL)" if types[name] == "string" else finite_sql(name) for name in features]
     return (

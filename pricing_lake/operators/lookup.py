@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.operators.ordering import with_running_max
+from pricing_lake.operators.sizes import is_small
+from pricing_lake.sources.scratch import materialize
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 10_000
@@ -25,33 +27,28 @@ def lookup_join(
     ``on`` maps the columns of ``rows`` to the key columns of ``table``. A null or unknown key
     keeps its row and gets nulls.
 
-    A key with more than ``rows_per_salt`` rows, the null key included, is spread over several
-    salts, and its one table row is copied to each. The list of such keys holds two numbers for
-    each of the hottest ``MAX_SALTED_KEYS``, so it is safe to broadcast; all other keys join
-    unsalted.
+    A small table is simply broadcast. For any other, the keys of ``rows`` are counted once. The
+    counts tell which keys to salt and, if the keys are few, which part of the table is needed.
     """
-    row_key, table_key = _key_hashes(rows, on)
-    hot_keys = F.broadcast(
-        rows.groupBy(row_key.alias("_hot_key"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    spread = (
-        rows.join(hot_keys, row_key == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.coalesce(F.pmod(_row_hash(rows), "_salts"), F.lit(0)))
-        .drop("_hot_key", "_salts")
-    )
-    renamed = {name: f"_key_{name}" for name in (*on.values(), "_salt")}
-    copied = (
-        table.join(hot_keys, table_key == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
-        .drop("_hot_key", "_salts")
-        .withColumnsRenamed(renamed)
-    )
-    matches = [F.col(name) == F.col(renamed[k]) for name, k in {**on, "_salt": "_salt"}.items()]
-    return spread.join(copied, matches, "left").drop("_salt", *renamed.values())
+    if is_small(table):
+        return _left_join(rows, table, on)
+    counts = _key_counts(rows, list(on))
+    return _salted_join(rows, narrowed_to(table, counts, on), on, counts, rows_per_salt)
+
+
+def once_per_key(
+    rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give each row the columns that ``compute`` adds to a frame of the distinct keys.
+
+    Null is a key like any other here. The work is done once for a key, however many rows it has.
+    """
+    packed = F.struct(*key)
+    keyed = rows.withColumn("_packed", packed)
+    counts = _key_counts(keyed, ["_packed"])
+    results = compute(counts.select("_packed.*")).withColumn("_packed", packed).drop(*key)
+    on = {"_packed": "_packed"}
+    return _salted_join(keyed, results, on, counts, ROWS_PER_SALT).drop("_packed")
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Mapping[str, str]) -> DataFrame:
@@ -96,6 +93,49 @@ def as_of_lookup(
     return found.where("_is_row").drop("_is_row", "_spread")
 
 
+def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored, so that a chain of lookups does not repeat its earlier links for every count."""
+    return materialize(rows.groupBy(*key).agg(F.count("*").alias("_num_rows")), "key-counts")
+
+
+def _left_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    renamed = {name: f"_key_{name}" for name in on.values()}
+    matches = [F.col(name) == F.col(renamed[key]) for name, key in on.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str], counts: DataFrame, rows_per_salt: int
+) -> DataFrame:
+    """Spread each key with more than ``rows_per_salt`` rows, null included, over several salts.
+
+    Its one table row is copied to each. The list of such keys holds two numbers for each of the
+    hottest ``MAX_SALTED_KEYS``, so it is safe to broadcast; all other keys join unsalted.
+    """
+    row_key, table_key = _key_hashes(rows, on)
+    salts = F.least(F.ceil(F.col("_num_rows") / rows_per_salt), F.lit(MAX_SALTS))
+    hot_keys = F.broadcast(
+        counts.where(F.col("_num_rows") > rows_per_salt)
+        .select(row_key.alias("_hot_key"), salts.alias("_salts"))
+        # Keys that differ only in where their nulls stand have the same hash.
+        .groupBy("_hot_key")
+        .agg(F.max("_salts").alias("_salts"))
+        .orderBy(F.desc("_salts"), "_hot_key")
+        .limit(MAX_SALTED_KEYS)
+    )
+    spread = (
+        rows.join(hot_keys, row_key == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.coalesce(F.pmod(_row_hash(rows), "_salts"), F.lit(0)))
+        .drop("_hot_key", "_salts")
+    )
+    copied = (
+        table.join(hot_keys, table_key == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+        .drop("_hot_key", "_salts")
+    )
+    return _left_join(spread, copied, {**on, "_salt": "_salt"}).drop("_salt")
+
+
 def _key_hashes(rows: DataFrame, on: Mapping[str, str]) -> tuple[Column, Column]:
     """The hash of the key in ``rows`` and in the table, which are equal for equal keys."""
     table_key = [F.col(key).try_cast(rows.schema[name].dataType) for name, key in on.items()]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricing_lake.operators.sizes import is_small
 from pricing_lake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -61,13 +62,17 @@ def _running(
 
     Range partitioning cuts the sorted rows into even slices, straight through hot groups. Each
     slice is scanned on its own and then combined with the total of the group's earlier slices.
+    Small frames need none of that.
     """
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if is_small(rows):
+        whole_group = so_far.partitionBy(*group_by).orderBy(*order_by)
+        return rows.withColumn(name, aggregate(name).over(whole_group))
     sliced = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()),
         "slices",
     )
     piece = F.struct("_slice", *group_by).alias("_piece")
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     within_piece = so_far.partitionBy("_slice", *group_by).orderBy(*order_by)
     earlier_pieces = earlier.partitionBy(*group_by).orderBy("_slice")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.functions.metrics import regression_metrics
@@ -12,7 +12,7 @@ from pricing_lake.functions.values import is_finite
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.registry import ModelCatalog
 from pricing_lake.models.scoring import prediction_by, predictions
-from pricing_lake.operators.lookup import lookup_join
+from pricing_lake.operators.lookup import lookup_join, once_per_key
 from pricing_lake.operators.ordering import with_row_number
 from pricing_lake.schemas import FEATURES
 from pricing_lake.sources.scratch import materialize
@@ -28,15 +28,17 @@ def compare_versions(catalog: ModelCatalog, silver: DataFrame, labels: DataFrame
 
     def measure(models: dict[str, PriceModel]) -> DataFrame:
         scores = seen.select("id", predictions(list(models.values()), seen).alias("scores"))
-        return (
+        return materialize(
             lookup_join(observed, scores, {"listing_id": "id"})
             .selectExpr("price", "posexplode_outer(scores) AS (position, prediction)")
             .groupBy("position")
             .agg(*regression_metrics())
-            .withColumn("run_id", F.get(F.lit(list(models)).cast("array<string>"), "position"))
+            .withColumn("run_id", F.get(F.lit(list(models)).cast("array<string>"), "position")),
+            "version-metrics",
         )
 
-    metrics = reduce(DataFrame.union, map(measure, catalog.load_runs(catalog.versions) or [{}]))
+    passes = list(map(measure, catalog.load_runs(catalog.versions))) or [measure({})]
+    metrics = reduce(DataFrame.union, passes)
     measured = (
         catalog.versions.join(catalog.saved_models.select("run_id", "model_kind"), "run_id")
         .join(metrics, "run_id", "left")
@@ -68,22 +70,28 @@ def price_impact(silver: DataFrame, production: PriceModel, staging: PriceModel)
 
 
 def score_by_address(catalog: ModelCatalog, silver: DataFrame, requests: DataFrame) -> DataFrame:
-    """Score each request once, with the model at its own ``model_uri``.
+    """Answer each request once, with the model at its own ``model_uri``.
 
-    An unknown listing is scored with all features missing. A request whose address leads nowhere
-    stays, without a run and a prediction.
+    A model scores a listing once, however often it is asked to, and only one pass's models are
+    loaded at a time. An unknown listing is scored with all features missing. A request whose
+    address leads nowhere stays, without a run and a prediction.
     """
     addresses = catalog.resolve(requests.select("model_uri").distinct())
     runs = materialize(addresses.select("model_uri", "run_id").dropna(), "addresses")
     asked = requests.select("request_id", "listing_id", "model_uri").distinct()
     routed = lookup_join(asked, runs, {"model_uri": "model_uri"}).drop("model_uri")
     features = silver.selectExpr("id", "true AS found", *FEATURES)
-    rows = lookup_join(routed, features, {"listing_id": "id"})
-    scores = [prediction_by("run_id", models, rows) for models in catalog.load_runs(runs)]
-    return rows.select(
-        "request_id",
-        "listing_id",
-        "run_id",
-        F.col("found").isNotNull().alias("found"),
-        F.coalesce(*scores, F.lit(None)).cast("float").alias("prediction"),
-    )
+
+    def score(pairs: DataFrame) -> DataFrame:
+        def answered(rows: DataFrame, scores: Column) -> DataFrame:
+            found = F.col("found").isNotNull().alias("found")
+            return rows.select(*pairs.columns, found, scores.cast("float").alias("prediction"))
+
+        rows = lookup_join(pairs, features, {"listing_id": "id"})
+        passes = [answered(rows.where("run_id IS NULL"), F.lit(None))]
+        for models in catalog.load_runs(runs):
+            own = rows.where(F.col("run_id").isin(list(models)))
+            passes.append(materialize(answered(own, prediction_by("run_id", models, own)), "scores"))
+        return reduce(DataFrame.union, passes)
+
+    return once_per_key(routed, ["listing_id", "run_id"], score)

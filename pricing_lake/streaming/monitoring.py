@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 from pricing_lake.functions.values import finite, is_finite
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.scoring import prediction
-from pricing_lake.operators.lookup import lookup_join, narrowed_to
+from pricing_lake.operators.lookup import lookup_join, once_per_key
 from pricing_lake.operators.merge import upsert_unique
 from pricing_lake.schemas import BIGINT, DOUBLE, FEATURES, LISTING_UPDATES, PRICE_LABELS, struct_of
 from pricing_lake.sources.commits import Layout
@@ -76,10 +76,13 @@ def stream_model_errors(
     table.create_empty_if_absent(_ERROR_SUMS)
     features = silver.selectExpr("id", "true AS found", *FEATURES)
 
+    def score(listings: DataFrame) -> DataFrame:
+        known = lookup_join(listings, features, {"listing_id": "id"}).where("found")
+        return known.select("listing_id", "found", prediction(model, known).alias("prediction"))
+
     def add_to_sums(labels: DataFrame) -> DataFrame:
-        on = {"listing_id": "id"}
-        known = lookup_join(labels, narrowed_to(features, labels, on), on).where("found")
-        terms = known.withColumn("prediction", prediction(model, known)).selectExpr(
+        known = once_per_key(labels, ["listing_id"], score).where("found")
+        terms = known.selectExpr(
             "CAST(observed_at AS date)",
             "1L",
             "price",

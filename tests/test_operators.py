@@ -65,6 +65,18 @@ def test_a_lookup_spreads_exact_copies_too(shuffling):
     assert largest_task_share(salted) < 0.3
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_a_chain_of_lookups_reads_its_rows_once(request, session, capsys):
+    spark = request.getfixturevalue(session)
+    rows = spark.range(777).selectExpr("id % 2 AS home")
+    rows = lookup_join(rows, frame(spark, "id bigint, area int", (1, 5)), {"home": "id"})
+    rows = lookup_join(rows, frame(spark, "id int, name string", (5, "port")), {"area": "id"})
+    plan = physical_plan(rows, capsys)
+    assert plan.count("Range (0, 777") == 1
+    assert ("_salt" in plan) == (session == "shuffling")
+    assert_same_rows(rows.distinct(), [(0, None, None), (1, 5, "port")])
+
+
 def test_a_table_is_narrowed_only_to_keys_few_enough_to_broadcast(shuffling, monkeypatch, capsys):
     rows = frame(shuffling, "key int", (3,), (3,), (None,), (-1,))
     table = shuffling.range(500).union(shuffling.range(2**40, 2**40 + 1))

@@ -3,9 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from pricing_lake.models import feature_store
 from pricing_lake.models import registry as registry_module
 from pricing_lake.models.feature_store import FeatureLookup, FeatureStore, lookups_of
 from pricing_lake.models.learners import Ridge
@@ -125,13 +125,14 @@ def test_each_event_is_applied_or_rejected_once(spark, lake, registry, monkeypat
     ]
 
 
-def test_requests_reach_their_models_even_if_these_need_several_passes(spark, lake, monkeypatch):
+def test_requests_reach_their_models_one_group_at_a_time(spark, lake, monkeypatch, capsys):
     monkeypatch.setattr(registry_module, "MODELS_PER_PASS", 2)
     runs = logged(lake, *map(constant, range(5)))
     asked = [(number, 1, run.model_uri) for number, run in enumerate(runs)]
     requests = frame(spark, "request_id bigint, listing_id bigint, model_uri string", *asked)
     silver = to_silver(listings(spark, listing(1)))
     scored = score_by_address(ModelRegistry(lake).catalog(), silver, requests)
+    assert "Python" not in physical_plan(scored, capsys)
     assert_same_rows(scored.select("request_id", "prediction"), [(n, float(n)) for n in range(5)])
 
 
@@ -187,10 +188,29 @@ def test_labels_and_clashing_columns_are_refused_as_features(spark, store, featu
         store.look_up(rows, [FeatureLookup("homes", feature, "home")])
 
 
-@pytest.mark.parametrize("large_from", [0, 100])
-def test_a_model_remembers_its_lookups(spark, lake, registry, store, monkeypatch, large_from):
-    monkeypatch.setattr(feature_store, "LARGE_TABLE_ROWS", large_from)
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_a_model_remembers_its_lookups(request, lake, registry, store, session):
+    spark = request.getfixturevalue(session)
+    store = FeatureStore(Lake(spark, lake.location, lake.database))
     (run,) = logged(lake, guest_model(), lookups=lookups_of("homes", ["accommodates"], "home"))
     keys = frame(spark, "home bigint", (1,), (None,))
     scored = score_keys(store, registry.load(run.model_uri), keys, found="found")
     assert_same_rows(scored, [(1, 4.0, True, 150.0), (None, None, False, 50.0)])
+
+
+def test_a_key_is_scored_once_however_many_requests_it_has(spark, store):
+    num_scored = spark.sparkContext.accumulator(0)
+
+    class CountingModel(PriceModel):
+        def pruned(self):
+            return self
+
+        def predict(self, columns):
+            num_scored.add(len(columns["accommodates"]))
+            return np.ones(len(columns["accommodates"]))
+
+    model = CountingModel(**vars(guest_model()))
+    keys = frame(spark, "home bigint", *[(1,)] * 500, *[(None,)] * 50)
+    scored = store.score_batch(model, keys, lookups_of("homes", ["accommodates"], "home"))
+    assert [row.prediction for row in scored.collect()] == [1.0] * 550
+    assert num_scored.value == 2

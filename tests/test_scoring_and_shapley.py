@@ -199,3 +199,10 @@ def test_the_overall_ranking_resembles_that_of_the_sampled_examples(spark, data_
     assert sorted(row.importance_rank for row in overall) == list(range(1, len(FEATURES) + 1))
     pairs = [(a.importance, b.importance) for a, b in zip(sorted(overall), sorted(sampled))]
     assert math.isclose(np.corrcoef(np.transpose(pairs))[0, 1], 1, abs_tol=0.02)
+
+
+def test_few_examples_take_few_tasks_however_many_files_they_come_from(spark):
+    many_files = materialize(spark.range(60, numPartitions=60).selectExpr("id", "id size"), "files")
+    model, examples = PriceModel([INPUTS[1]]), many_files.where("id < 3")
+    values = shapley_values(model, examples, examples, features=["size"])
+    assert values.rdd.getNumPartitions() <= values.count() == 3
