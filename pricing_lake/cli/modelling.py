@@ -28,7 +28,6 @@ def add_commands(commands: Action) -> None:
 
     parser = add_command(commands, "search", search, "--experiment")
     parser.add_argument("--seconds", type=float, default=600, help="the time budget (%(default)s)")
-    parser.add_argument("--trials", type=int, default=20, help="the most trials (%(default)s)")
 
     parser = add_command(commands, "retrain", retrain, "--labels", "--name", *forest)
     parser.add_argument("--validate-from", type=as_utc, required=True, help="a UTC instant")
@@ -66,7 +65,7 @@ def train_on_features(lake: Lake, args: Namespace) -> None:
 def search(lake: Lake, args: Namespace) -> None:
     """Try model families and settings on silver, and print the best model's address."""
     with training_data(labelled(lake.silver.read())) as data:
-        best = search_models(data, Experiment(lake, args.experiment), args.seconds, args.trials)
+        best = search_models(data, Experiment(lake, args.experiment), args.seconds)
     print(best.model_uri)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields, replace
 from typing import ClassVar, Protocol
 
 from pyspark.ml.regression import (
@@ -48,8 +49,8 @@ class RandomForest:
 
     run_name: ClassVar[str] = "random_forest_regressor"
 
-    num_trees: int = 12
-    max_depth: int = 9
+    num_trees: int = 20
+    max_depth: int = 10
     max_features: float = FEATURE_SHARE
     min_samples_leaf: int = MIN_LEAF_ROWS
     max_bins: int = 32
@@ -109,26 +110,36 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Ridge:
-    """The linear model with the least mean squared error plus ``penalty`` × Σ weight²."""
+    """The linear model with the least mean squared error plus ``penalty`` × Σ weight².
+
+    The "normal" equations are exact but refuse more than 4,096 inputs; "l-bfgs" takes any number.
+    """
 
     run_name: ClassVar[str] = "ridge_regressor"
 
     penalty: float = 0.1
+    solver: str = "normal"
 
     def params(self) -> dict[str, object]:
-        return {"solver": "normal_equations", **asdict(self)}
+        return asdict(self)
 
     def fit(self, matrix: DataFrame, preparation: Preparation) -> PriceModel:
         # MLlib divides its L2 penalty by the label's deviation; multiplying by it undoes that.
         deviation = matrix.agg(F.stddev_pop("label")).first()[0]
-        fitted = LinearRegression(regParam=self.penalty * deviation, standardization=False).fit(
-            matrix
-        )
+        fitted = LinearRegression(
+            regParam=self.penalty * deviation, standardization=False, solver=self.solver
+        ).fit(matrix)
         weights = fitted.coefficients.toArray().tolist()
         inputs = [replace(item, weight=w) for item, w in zip(preparation.inputs, weights)]
         return PriceModel(inputs, intercept=fitted.intercept)
 
 
+def learner_from_params(family: str, params: Mapping[str, str]) -> Learner:
+    """The learner of a ``run_name`` with the settings that a run logged as text."""
+    kind = {kind.run_name: kind for kind in (RandomForest, BoostedTrees, Ridge)}[family]
+    return kind(**{field.name: type(field.default)(params[field.name]) for field in fields(kind)})
+
+
 def trees_of(ensemble: RandomForestRegressionModel | GBTRegressionModel) -> list[Tree]:
     """The trees of an MLlib ensemble.
 

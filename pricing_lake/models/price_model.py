@@ -107,6 +107,15 @@ class Tree:
         renumbered = np.searchsorted(positions, self.input_pos)
         return replace(self, input_pos=np.where(self.input_pos == LEAF, LEAF, renumbered))
 
+    def mirrored(self, positions: Sequence[int]) -> Tree:
+        """This tree for a vector in which the inputs at ``positions`` have the opposite sign."""
+        turned = np.isin(self.input_pos, positions)
+        return replace(
+            self,
+            threshold=np.where(turned, np.nextafter(-self.threshold, -np.inf), self.threshold),
+            children=np.where(turned[:, None], self.children[:, ::-1], self.children),
+        )
+
     def leaves(self, prepared: np.ndarray) -> np.ndarray:
         """The leaf that each column of ``prepared`` ends in. All of them descend in step."""
         num_rows = prepared.shape[1]
@@ -144,12 +153,17 @@ class PriceModel:
         )
 
     def to_record(self) -> dict:
-        """The inverse of :meth:`from_record`."""
+        """The saved form, which predicts the same. Negative spreads turn positive in it."""
+        turned = [position for position, item in enumerate(self.inputs) if item.spread < 0]
+        inputs = [
+            replace(item, spread=-item.spread, weight=0.0 - item.weight) if item.spread < 0 else item
+            for item in self.inputs
+        ]
         return {
             "model_kind": "forest" if self.trees else "linear",
             "intercept": self.intercept,
-            "inputs": [asdict(item) for item in self.inputs],
-            "trees": [tree.to_nodes() for tree in self.trees],
+            "inputs": [asdict(item) for item in inputs],
+            "trees": [tree.mirrored(turned).to_nodes() for tree in self.trees],
         }
 
     def pruned(self) -> PriceModel:

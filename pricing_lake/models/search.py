@@ -5,28 +5,31 @@ from __future__ import annotations
 import logging
 import random
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import replace
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 
 from pricing_lake.models.learners import MODEL_SEED, BoostedTrees, Learner, RandomForest, Ridge
 from pricing_lake.models.tracking import Experiment, Run
-from pricing_lake.models.trials import CONCURRENT_FITS, TrainingData, concurrently
+from pricing_lake.models.trials import CONCURRENT_FITS, TrainingData
 from pricing_lake.sources.commits import utc_now
-from pricing_lake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 STARTING_POINTS = (Ridge(), RandomForest(), BoostedTrees())
 
+_SECONDS_BETWEEN_CANCELS = 0.05
+
 # The values that the search may give to each setting of a family.
 SEARCH_SPACE = {
     Ridge: {"penalty": (0.001, 0.01, 0.1, 1.0)},
     RandomForest: {
-        "max_depth": (6, 9, 11),
+        "max_depth": (6, 8, 10, 12),
         "max_features": (0.3, 0.5, 0.8),
         "min_samples_leaf": (5, 20, 50),
     },
@@ -43,43 +46,53 @@ def search_models(
     data: TrainingData,
     experiment: Experiment,
     budget_seconds: float,
-    max_trials: int,
     starting_points: Sequence[Learner] = STARTING_POINTS,
     seed: int = MODEL_SEED,
 ) -> Run:
     """Try each starting point, then variations of the best so far, and return the best run.
 
-    Trials run a few at a time and compete on validation error. None starts once the budget is
-    spent, but those under way finish. Every trial is logged, a failed one with its error.
+    A few trials run at a time and compete on validation error, until the budget is spent or
+    nothing is left to try. Those still running at the deadline are cancelled. Every trial is
+    logged: as FINISHED, as KILLED, or as FAILED with its error.
     """
-    deadline = time.monotonic() + budget_seconds
-    shuffler = random.Random(seed)
+    spark, group = data.rows.sparkSession, f"search-{uuid.uuid4().hex}"
+    deadline, shuffler = time.monotonic() + budget_seconds, random.Random(seed)
     runs: dict[Learner, Run] = {}
-    upcoming = list(starting_points)
-    with cached(data.matrix):
-        while upcoming and len(runs) < max_trials:
-            learners = upcoming[: min(CONCURRENT_FITS, max_trials - len(runs))]
-            finished = concurrently(data.rows.sparkSession, partial(_attempt, data), learners)
-            experiment.log(*finished)
-            runs |= zip(learners, finished)
-            if time.monotonic() >= deadline:
+    running: dict[Future[Run], Learner] = {}
+
+    def attempt(learner: Learner) -> Run:
+        started_at = utc_now()
+        spark.sparkContext.setJobGroup(group, repr(learner), interruptOnCancel=True)
+        try:
+            return data.trial(learner)
+        except (PySparkException, Py4JJavaError) as error:
+            status = "KILLED" if time.monotonic() >= deadline else "FAILED"
+            logger.warning("the trial of %s ended as %s", learner, status)
+            return Run(learner.run_name, learner.params(), started_at, status=status, note=str(error))
+
+    def log(ended: Iterable[Future[Run]]) -> None:
+        if outcomes := {running.pop(future): future.result() for future in ended}:
+            experiment.log(*outcomes.values())
+            runs.update(outcomes)
+
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        while (seconds_left := deadline - time.monotonic()) > 0:
+            for learner in _untried(runs, starting_points, shuffler):
+                if len(running) < CONCURRENT_FITS and learner not in running.values():
+                    running[pool.submit(inheritable_thread_target(spark)(attempt), learner)] = learner
+            if not running:
                 break
-            upcoming = _untried(runs, starting_points, shuffler)
+            log(wait(running, seconds_left, FIRST_COMPLETED).done)
+        # A trial may be between two of its jobs, so cancelling goes on until all have ended.
+        while wait(running, _SECONDS_BETWEEN_CANCELS).not_done:
+            spark.sparkContext.cancelJobGroup(group)
+        log(list(running))
     ranking = _best_first(runs)
     if not ranking:
-        raise RuntimeError("no trial produced a model with a validation score")
+        raise RuntimeError("no trial produced a model with a validation score within the budget")
     return runs[ranking[0]]
 
 
-def _attempt(data: TrainingData, learner: Learner) -> Run:
-    started_at = utc_now()
-    try:
-        return data.trial(learner)
-    except (PySparkException, Py4JJavaError) as error:
-        logger.warning("the trial of %s failed: %s", learner, error)
-        return Run(learner.run_name, learner.params(), started_at, status="FAILED", note=str(error))
-
-
 def _untried(
     runs: dict[Learner, Run], starting_points: Sequence[Learner], shuffler: random.Random
 ) -> list[Learner]:

@@ -55,12 +55,16 @@ def split_metrics(scored: DataFrame) -> dict[str, float]:
     return metrics
 
 
-def laid_out(rows: DataFrame, key: str) -> DataFrame:
-    """The rows in a layout that depends only on their unique ``key`` and their number.
+def partitions_for(rows: DataFrame) -> int:
+    """Into how many partitions so many rows are laid out."""
+    return max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+
+
+def laid_out(rows: DataFrame, key: str, num_partitions: int) -> DataFrame:
+    """The rows in a layout that depends only on their unique ``key`` and ``num_partitions``.
 
     MLlib samples its split candidates per partition, so a seed alone does not fix a forest.
     """
-    num_partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
     return rows.repartition(num_partitions, key).sortWithinPartitions(key)
 
 
@@ -72,10 +76,14 @@ class TrainingData:
     features: Sequence[str]
     preparation: Preparation
     matrix: DataFrame
+    num_partitions: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str] = VECTOR_FEATURES) -> TrainingData:
-        """Learn the preparation; validation rows have no part in it."""
+    @contextmanager
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], num_partitions: int
+    ) -> Iterator[TrainingData]:
+        """Learn the preparation without the validation rows, and hold the vectors for a block."""
         train = training_side(rows)
         preparation = Preparation.fit(train, features)
         if not preparation.inputs:
@@ -83,7 +91,8 @@ class TrainingData:
         matrix = preparation.with_vector(train, "inputs").select(
             array_to_vector("inputs").alias("features"), F.col("price").alias("label")
         )
-        return cls(rows, features, preparation, matrix)
+        with cached(matrix):
+            yield cls(rows, features, preparation, matrix, num_partitions)
 
     def fit(self, learner: Learner) -> PriceModel:
         """Train a model on the training side."""
@@ -98,7 +107,13 @@ class TrainingData:
         unused = sorted(set(self.features) - set(features_of(self.preparation.inputs)))
         return Run(
             name=learner.run_name,
-            params={**learner.params(), "features_without_values": ",".join(unused)},
+            params={
+                **learner.params(),
+                "learner": learner.run_name,
+                "num_partitions": self.num_partitions,
+                "features": ",".join(self.features),
+                "features_without_values": ",".join(unused),
+            },
             started_at=started_at,
             metrics=split_metrics(scored),
             model=model,
@@ -107,19 +122,25 @@ class TrainingData:
         )
 
     def trials(self, learners: Sequence[Learner]) -> list[Run]:
-        """One trial per learner, several at a time. The vectors are built once for all."""
-        with cached(self.matrix):
-            return concurrently(self.rows.sparkSession, self.trial, learners)
+        """One trial per learner, several at a time."""
+        return concurrently(self.rows.sparkSession, self.trial, learners)
 
 
 @contextmanager
 def training_data(
-    rows: DataFrame, key: str = "id", features: Sequence[str] = VECTOR_FEATURES
+    rows: DataFrame,
+    key: str = "id",
+    features: Sequence[str] = VECTOR_FEATURES,
+    num_partitions: int | None = None,
 ) -> Iterator[TrainingData]:
     """Lay out and prepare rows with a price and a ``split``, for any number of trials."""
     columns = dict.fromkeys((key, *features, "price", "split"))
-    with cached(laid_out(rows.selectExpr(*columns), key)) as stable:
-        yield TrainingData.of(stable, features)
+    num_partitions = num_partitions or partitions_for(rows)
+    with (
+        cached(laid_out(rows.selectExpr(*columns), key, num_partitions)) as stable,
+        TrainingData.of(stable, features, num_partitions) as data,
+    ):
+        yield data
 
 
 def cross_validate(
@@ -127,11 +148,13 @@ def cross_validate(
 ) -> DataFrame:
     """Give each priced row its ``fold`` and the ``prediction`` of a model that never saw it."""
     folded = rows.where(is_finite("price")).withColumn("fold", holdout.fold(key))
-    with cached(laid_out(folded, key)) as stable:
+    num_partitions = partitions_for(folded)
+    with cached(laid_out(folded, key, num_partitions)) as stable:
 
         def fit_without(fold: int) -> PriceModel:
             sides = stable.withColumn("split", holdout.side(F.col("fold") == fold))
-            return TrainingData.of(sides, features).fit(learner)
+            with TrainingData.of(sides, features, num_partitions) as data:
+                return data.fit(learner)
 
         models = concurrently(rows.sparkSession, fit_without, range(holdout.NUM_FOLDS))
     return folded.withColumn("prediction", prediction_by("fold", dict(enumerate(models)), folded))

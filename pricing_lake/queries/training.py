@@ -126,12 +126,12 @@ def boosted_trees_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def automated_model_search(
-    spark: SparkSession, data_dir: str, budget_seconds: float = 60, max_trials: int = 7
+    spark: SparkSession, data_dir: str, budget_seconds: float = 60
 ) -> DataFrame:
     """Every trial of a search over model families and settings, with its rank and parameters."""
     experiment = Experiment(Lake.scratch(spark))
     with training_data(_labelled_listings(spark, data_dir)) as data:
-        search_models(data, experiment, budget_seconds, max_trials)
+        search_models(data, experiment, budget_seconds)
     params = experiment.runs().select("run_id", F.to_json("params").alias("params"))
     ranked = experiments.leaderboard(experiment.runs(), experiment.run_metrics())
     return ranked.join(params, "run_id")

@@ -1,6 +1,7 @@
 """Trained models: their accuracy on held-out listings, and what a run records."""
 
 import json
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +9,11 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from pricing_lake.models import search
 from pricing_lake.models.learners import BoostedTrees, RandomForest, Ridge, trees_of
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.models.registry import ModelRegistry
 from pricing_lake.models.scoring import prediction
-from pricing_lake.models.search import search_models
 from pricing_lake.models.tracking import Experiment
 from pricing_lake.models.trials import cross_validate, labelled, training_data, training_side
 from pricing_lake.plans.silver import to_silver
@@ -76,6 +77,16 @@ def test_exported_trees_predict_what_mllib_predicts(data):
     assert values(train, prediction(exported, train)) == pytest.approx(expected, rel=1e-12)
 
 
+def test_saved_spreads_are_positive_and_the_predictions_stay(rows):
+    with training_data(rows, features=("host_is_superhost", "instant_bookable")) as data:
+        models = [data.fit(RandomForest(num_trees=8, max_features=0.25)), data.fit(Ridge())]
+    for model in models:
+        saved = PriceModel.from_record(model.to_record())
+        assert any(item.spread < 0 for item in model.pruned().inputs)
+        assert all(item.spread > 0 for item in saved.inputs)
+        assert values(rows, prediction(saved, rows)) == values(rows, prediction(model, rows))
+
+
 def test_ridge_is_the_exact_minimiser(data):
     x, y = map(np.array, zip(*data.matrix.collect()))
     exact = np.linalg.solve(x.T @ x / len(y) + 0.1 * np.eye(x.shape[1]), x.T @ y / len(y))
@@ -124,7 +135,9 @@ def test_logged_runs_are_kept_with_all_their_details(lake, data):
     assert Experiment(lake, "other").runs().count() == 0
 
     record = records[first.run_id]
-    assert record.params.items() >= {"criterion": "squared_error", "num_trees": "3"}.items()
+    expected = {"criterion": "squared_error", "num_trees": "3", "num_partitions": "8"}
+    assert record.params.items() >= expected.items()
+    assert records[second.run_id].params["solver"] == "normal"
     assert [set(example) for example in json.loads(record.input_example)] == [set(FEATURES)] * 5
     assert {field["name"] for field in json.loads(record.input_schema)["fields"]} == set(FEATURES)
     assert experiment.run_params().where("param_name = 'penalty'").first().param_value == "0.1"
@@ -188,16 +201,36 @@ class Broken(Ridge):
         return matrix.select("no_such_column")
 
 
-def test_a_search_logs_failures_and_stops_at_its_budget(lake, data):
+@dataclass(frozen=True)
+class Endless(Ridge):
+    def fit(self, matrix, preparation):
+        matrix.sparkSession.range(0, 10**15, 1, 1).agg(F.max(F.hash("id"))).collect()
+
+
+@dataclass(frozen=True)
+class Constant(Ridge):
+    def fit(self, matrix, preparation):
+        return PriceModel([], intercept=self.penalty)
+
+
+def test_a_search_with_time_to_spare_tries_everything_and_logs_failures(lake, data, monkeypatch):
+    monkeypatch.setattr(search, "SEARCH_SPACE", {Constant: {"penalty": np.arange(1.0, 10).tolist()}})
     experiment = Experiment(lake)
-    starts = [Broken(), Ridge(100.0), Ridge()]
-    best = search_models(data, experiment, budget_seconds=0, max_trials=50, starting_points=starts)
-    assert best.params["penalty"] == 0.1
-    assert sorted(values(experiment.runs(), "run_status")) == ["FAILED", "FINISHED", "FINISHED"]
+    best = search.search_models(data, experiment, 600, starting_points=[Broken(), Constant()])
+    assert best.params["penalty"] == 9
+    assert sorted(values(experiment.runs(), "run_status")) == ["FAILED"] + ["FINISHED"] * 10
+
+
+def test_a_search_cancels_what_still_runs_at_its_deadline(lake, data):
+    experiment, started = Experiment(lake), time.monotonic()
+    search.search_models(data, experiment, 10, starting_points=[Constant(), Endless()])
+    assert 10 <= time.monotonic() - started < 20
+    assert sorted(values(experiment.runs(), "run_status")) == ["FINISHED", "KILLED"]
 
 
-def test_a_search_tries_all_families_and_then_variations(spark, data_dir):
-    trials = training.automated_model_search(spark, data_dir, 600, max_trials=4).toPandas()
+def test_a_search_tries_all_families_and_then_variations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(search, "SEARCH_SPACE", {Ridge: {"penalty": (0.1, 1.0)}})
+    trials = training.automated_model_search(spark, data_dir, 600).toPandas()
     assert trials.run_name.nunique() == 3 and trials.params.nunique() == 4
     assert trials.sort_values("trial_rank").val_r2_score.is_monotonic_decreasing
 
