@@ -26,6 +26,9 @@ def add_commands(commands: Action) -> None:
     parser = add_command(commands, "catch-up", catch_up, *inputs, "--model")
     parser.add_argument("--batches", required=True, help="the Parquet files of the delivery log")
 
+    parser = add_command(commands, "withdraw", withdraw, "--model")
+    parser.add_argument("batch", type=int, help="the id of a merged batch")
+
 
 def run_all(lake: Lake, args: Namespace) -> None:
     """Ingest, train, release the model, score and build gold; print the model's address."""
@@ -61,3 +64,8 @@ def catch_up(lake: Lake, args: Namespace) -> None:
     )
     for table in (lake.bronze, lake.silver, lake.gold):
         lake.publish(table)
+
+
+def withdraw(lake: Lake, args: Namespace) -> None:
+    """Take a merged batch back out of bronze, silver and gold, keeping the later ones."""
+    jobs.withdraw(lake, args.batch, args.model)

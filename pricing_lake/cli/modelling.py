@@ -13,7 +13,7 @@ from pricing_lake.models.registry import PRODUCTION_BY_KEY, STAGES, ModelRegistr
 from pricing_lake.models.search import search_models
 from pricing_lake.models.tracking import Experiment
 from pricing_lake.models.trials import labelled, training_data
-from pricing_lake.plans import experiments, features, jobs, training
+from pricing_lake.plans import audit, experiments, features, jobs, training
 from pricing_lake.schemas import PRICE_LABELS
 from pricing_lake.sources.commits import as_utc
 from pricing_lake.sources.inputs import InputTables, read_parquet
@@ -32,6 +32,9 @@ def add_commands(commands: Action) -> None:
     parser = add_command(commands, "retrain", retrain, "--labels", "--name", *forest)
     parser.add_argument("--validate-from", type=as_utc, required=True, help="a UTC instant")
 
+    parser = add_command(commands, "reproduce", reproduce)
+    parser.add_argument("run", help="the id of a run of the train command")
+
     add_command(commands, "runs", show_runs, "--experiment", "--rows")
     add_command(commands, "explain", explain, "--model", "--rows")
 
@@ -82,6 +85,12 @@ def retrain(lake: Lake, args: Namespace) -> None:
     print(json.dumps(asdict(challenge)))
 
 
+def reproduce(lake: Lake, args: Namespace) -> None:
+    """Repeat a run on the silver version that it saw; print the new address if both agree."""
+    repeated, _ = audit.reproduce(lake, args.run)
+    print(repeated.model_uri)
+
+
 def show_runs(lake: Lake, args: Namespace) -> None:
     """Show an experiment's runs, best first."""
     experiment = Experiment(lake, args.experiment)

@@ -14,6 +14,9 @@ NUM_FOLDS = 4
 TRAIN = "train"
 VALIDATION = "validation"
 
+# How a run describes :func:`split` among its parameters.
+SPLIT_RULE = f"md5 of the key with seed {SPLIT_SEED}; fold 0 of {NUM_FOLDS} is validation"
+
 
 def digest(key: str = "id", seed: int = SPLIT_SEED) -> Column:
     """The hex MD5 of ``<seed>:<key>``, which puts keys in a repeatable random order."""

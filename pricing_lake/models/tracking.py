@@ -61,13 +61,18 @@ def saved_models_table(lake: Lake) -> VersionedTable:
     return lake.table("saved_models", Layout(key=("run_id",)))
 
 
+def runs_table(lake: Lake) -> VersionedTable:
+    """The runs of all the lake's experiments."""
+    return lake.table("runs", Layout(key=("run_id",)))
+
+
 class Experiment:
     """A named series of runs. Logging only ever appends."""
 
     def __init__(self, lake: Lake, name: str = DEFAULT_EXPERIMENT):
         self.lake = lake
         self.name = name
-        self._runs = lake.table("runs", Layout(key=("run_id",)))
+        self._runs = runs_table(lake)
 
     def log(self, *runs: Run) -> None:
         """Record runs. Their models are saved first, so a visible run always has its model."""

@@ -20,7 +20,14 @@ from pricing_lake.plans import bronze
 from pricing_lake.plans.features import LISTING_FEATURES, listing_lookups, publish_listing_features
 from pricing_lake.plans.gold import rebuild_gold
 from pricing_lake.plans.silver import UNSCORED, refresh_silver, score_silver
-from pricing_lake.plans.training import background_sample, example_sample, release, train_and_log
+from pricing_lake.plans.training import (
+    background_sample,
+    example_sample,
+    release,
+    train_and_log,
+    train_on_version,
+)
+from pricing_lake.plans.withdrawal import withdraw_batch
 from pricing_lake.schemas import LISTING_UPDATES, LISTINGS
 from pricing_lake.sources.inputs import read_parquet
 from pricing_lake.sources.lake import Lake
@@ -43,8 +50,8 @@ def ingest(lake: Lake, listings_path: str, updates_path: str) -> None:
 
 def train(lake: Lake, learner: Learner = PRICE_FOREST, experiment: str = DEFAULT_EXPERIMENT) -> Run:
     """Train on three quarters of the priced listings in silver, and log the run."""
-    silver = lake.spark.table(lake.publish(lake.silver))
-    return train_and_log(Experiment(lake, experiment), labelled(silver), learner)
+    version = lake.silver.commit_of().version
+    return train_on_version(Experiment(lake, experiment), lake.silver, version, learner)
 
 
 def explain(lake: Lake, address: str = PRODUCTION) -> DataFrame:
@@ -72,6 +79,13 @@ def score(
     lake.publish(lake.gold)
 
 
+def withdraw(lake: Lake, batch_id: int, address: str = PRODUCTION) -> None:
+    """Take a merged batch back out of all layers, scoring what returns with the given model."""
+    withdraw_batch(lake, batch_id, ModelRegistry(lake).load(address).model)
+    for table in (lake.bronze, lake.silver, lake.gold):
+        lake.publish(table)
+
+
 def train_with_feature_store(
     lake: Lake,
     silver: DataFrame,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -19,12 +19,13 @@ from pricing_lake.models.registry import PRICE_MODEL, ModelRegistry
 from pricing_lake.models.scoring import prediction
 from pricing_lake.models.shapley import rank_features, shapley_values
 from pricing_lake.models.tracking import Experiment, Run
-from pricing_lake.models.trials import training_data, training_side
+from pricing_lake.models.trials import labelled, training_data, training_side
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.sampling import draw
 from pricing_lake.schemas import FEATURES
 from pricing_lake.sources.commits import as_utc
 from pricing_lake.sources.scratch import materialize
+from pricing_lake.sources.versioned_table import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +45,24 @@ def train_and_log(
     """Train on rows with a price and a ``split``, and log the run with its model and lookups."""
     with training_data(rows, key, features) as data:
         run = replace(data.trial(learner), name=run_name or learner.run_name, lookups=lookups)
-    experiment.log(run)
-    logger.info("%s is saved at %s", run.name, run.model_uri)
-    return run
+    return _logged(experiment, run)
+
+
+def train_on_version(
+    experiment: Experiment,
+    table: VersionedTable,
+    version: int,
+    learner: Learner = PRICE_FOREST,
+    features: Sequence[str] = VECTOR_FEATURES,
+    num_partitions: int | None = None,
+    params: Mapping[str, object] | None = None,
+) -> Run:
+    """Train on one version of a listing table, and log all that it takes to repeat the run."""
+    rows = labelled(table.spark.table(experiment.lake.publish(table, version)))
+    with training_data(rows, "id", features, num_partitions) as data:
+        run = data.trial(learner)
+    origin = {"table": table.name, "table_version": version, "split": holdout.SPLIT_RULE}
+    return _logged(experiment, replace(run, params={**run.params, **origin, **(params or {})}))
 
 
 def release(registry: ModelRegistry, name: str, run: Run) -> int:
@@ -130,3 +146,9 @@ def retrain_and_promote(
         baseline_mae=baseline_mae,
         production_version=version if wins else incumbent.version,
     )
+
+
+def _logged(experiment: Experiment, run: Run) -> Run:
+    experiment.log(run)
+    logger.info("%s is saved at %s", run.name, run.model_uri)
+    return run

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricing_lake.models.registry import PRODUCTION, ModelCatalog
-from pricing_lake.plans import jobs
+from pricing_lake.functions import holdout
+from pricing_lake.functions.values import is_finite
+from pricing_lake.models.registry import PRODUCTION, ModelCatalog, ModelRegistry
+from pricing_lake.plans import audit, jobs
+from pricing_lake.plans.bronze import last_arrivals
 from pricing_lake.plans.journal import deliveries
 from pricing_lake.plans.medallion import run_medallion, step_totals
+from pricing_lake.plans.silver import merge_into_silver, to_silver
+from pricing_lake.plans.withdrawal import repair_report
 from pricing_lake.sources.inputs import InputTables
 from pricing_lake.sources.lake import Lake
 
@@ -29,3 +35,28 @@ def medallion_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     reopened = Lake(spark, lake.location, lake.database)
     run_medallion(reopened, *inputs)
     return step_totals(reopened)
+
+
+def withdraw_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each silver listing when the largest merged batch was taken back out."""
+    tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
+    ModelRegistry(lake).adopt(tables.model_versions, tables.saved_models)
+    jobs.ingest(lake, tables.path("listings"), tables.path("listing_updates"))
+    jobs.score(lake)
+    before = lake.silver.commit_of().version
+    sizes = tables.listing_updates.groupBy("batch_id").agg(F.count_distinct("update_id").alias("n"))
+    if largest := sizes.orderBy(F.desc("n"), "batch_id").first():
+        jobs.withdraw(lake, largest.batch_id)
+    return repair_report(lake, before, lake.silver.commit_of().version)
+
+
+def reproduce_logged_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current predictions of a logged forest and of its repetition, made after silver changed."""
+    tables, lake = InputTables(spark, data_dir), Lake.scratch(spark)
+    original = lake.silver.rows_of(lake.silver.create_if_absent(to_silver(tables.listings)))
+    run = jobs.train(lake)
+    merge_into_silver(lake, to_silver(last_arrivals(tables.listing_updates)))
+    _, compared = audit.reproduce(lake, run.run_id)
+    split = F.when(is_finite("price"), holdout.split("id")).alias("original_split")
+    trained_on = original.select("id", split, F.col("price").alias("original_price"))
+    return trained_on.join(compared, "id", "right")

@@ -1,4 +1,4 @@
-"""A DuckDB statement of each layer's totals after every step of an unbroken run."""
+"""DuckDB statements of each layer's totals per step, and of silver without its largest batch."""
 
 from pricing_lake.queries.shared_sql import BRONZE_VERSIONS, GOLD_KEY, SIZE_SCORE, scored
 
@@ -14,3 +14,23 @@ totals AS (
 SELECT 'silver' AS layer, step, num_listings AS num_rows, sum_price, sum_predicted_price FROM totals
 UNION ALL SELECT 'bronze', step, num_listings, sum_price, NULL FROM totals
 UNION ALL SELECT 'gold', step, num_groups, sum_price, sum_predicted_price FROM totals"""
+
+LISTINGS_WITHOUT_LARGEST_BATCH = f"""
+WITH RECURSIVE largest AS (
+    SELECT batch_id FROM listing_updates GROUP BY batch_id
+    ORDER BY count(DISTINCT update_id) DESC, batch_id LIMIT 1),
+history AS (
+    SELECT *, coalesce(batch_id = (FROM largest), false) AS is_withdrawn
+    FROM (FROM listings UNION ALL BY NAME FROM listing_updates) WHERE id IS NOT NULL),
+states AS (
+    SELECT DISTINCT ON (moment, id) *, moment || id AS row_key, {SIZE_SCORE}
+    FROM (SELECT 'old' AS moment, * FROM history
+          UNION ALL SELECT 'new', * FROM history WHERE NOT is_withdrawn)
+    ORDER BY batch_id DESC NULLS LAST, update_id DESC),
+{scored("scores", "states", key="row_key")}
+SELECT id, CASE WHEN NOT was.is_withdrawn THEN 'kept' WHEN now.moment = 'new' THEN 'reverted'
+                ELSE 'removed' END AS outcome,
+       was.price AS old_price, was.predicted_price AS old_predicted_price,
+       now.price, now.size_score, now.predicted_price
+FROM (FROM scores WHERE moment = 'old') was
+LEFT JOIN (FROM scores WHERE moment = 'new') now USING (id)"""

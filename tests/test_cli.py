@@ -44,6 +44,7 @@ def test_a_day_in_the_life_of_the_service(lake, run, inputs, labels, tmp_path):
     run("ingest", *inputs)
     address = run("train", *SMALL)
     assert address in run("runs")
+    assert run("reproduce", address.split("/")[1]).startswith("runs:/")
     run("transition", run("register", address), "production")
     retrained = ModelRegistry(lake).load(PRODUCTION)
     assert (retrained.version, set(retrained.model.features)) == (2, set(FEATURES))
@@ -70,6 +71,8 @@ def test_imported_models_carry_deliveries_to_gold(lake, run, inputs, data_dir):
     run("import-models", data_dir)
     run("catch-up", *inputs, "--batches", f"{data_dir}/update_batches.parquet")
     assert_same_table(lake.gold.read().toArrow(), run_sql(data_dir, CURRENT_GOLD))
+    run("withdraw", str(lake.journal.read().first().batch_id))
+    assert "WITHDRAW BATCH" in run("inspect", "listings_bronze", "history")
     run("compact", "listings_silver")
     assert len(lake.silver.commit_of().segments) == 1
     total = run("sql", f"SELECT sum(num_listings) FROM {lake.database}.listings_gold")

@@ -47,6 +47,7 @@ STATEMENTS = {
     versions.merge_partition_moves: versions_sql.PARTITION_MOVES,
     versions.listing_price_history: versions_sql.PRICE_PERIODS,
     workflows.medallion_resume_after_stop: workflows_sql.LAYER_TOTALS_PER_STEP,
+    workflows.withdraw_bad_batch: workflows_sql.LISTINGS_WITHOUT_LARGEST_BATCH,
     scoring.score_silver_write_back: scoring_sql.SCORED_SILVER,
     scoring.score_to_gold: scoring_sql.CURRENT_GOLD,
     scoring.silver_add_column: scoring_sql.SILVER_VERSION_TOTALS,
