@@ -5,10 +5,13 @@ from itertools import combinations
 from statistics import fmean, median
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pricing_lake.models.absolute_error.regression import fit_median_regression
 from pricing_lake.models.absolute_error.segments import grow_segment_tree
+from pricing_lake.queries import training
+from pricing_lake.schemas import SIZE_COLUMNS
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows
 
@@ -33,10 +36,10 @@ def cost(prices):
     return sum(abs(price - middle) for price in prices)
 
 
-def tree_by_search(rows, path="T"):
+def tree_by_search(rows, path="T", names="ab"):
     cents = [int(price * 100 + (0.5 if price > 0 else -0.5)) for *_, price in rows]
     options = []
-    for column, name in enumerate("ab"):
+    for column, name in enumerate(names):
         for threshold in {row[column] for row in rows}:
             left = [c for c, row in zip(cents, rows) if row[column] <= threshold]
             right = [c for c, row in zip(cents, rows) if row[column] > threshold]
@@ -48,8 +51,8 @@ def tree_by_search(rows, path="T"):
     _, name, threshold, column = min(options)
     return [
         (*node, name, threshold),
-        *tree_by_search([row for row in rows if row[column] <= threshold], path + "L"),
-        *tree_by_search([row for row in rows if row[column] > threshold], path + "R"),
+        *tree_by_search([row for row in rows if row[column] <= threshold], path + "L", names),
+        *tree_by_search([row for row in rows if row[column] > threshold], path + "R", names),
     ]
 
 
@@ -86,3 +89,31 @@ def test_the_median_regression_copes_with_a_perfect_fit_and_useless_inputs(spark
     fit = fit_median_regression(rows, rows.columns[:-1])
     assert fit.mae == pytest.approx(0, abs=1e-9)
     assert fit.weights["void"] == 0
+
+
+@pytest.fixture(scope="module")
+def sizes_and_prices(data_dir):
+    rows = pd.read_parquet(f"{data_dir}/listings.parquet", columns=[*SIZE_COLUMNS, "price"])
+    priced = rows.dropna(subset="price")
+    return priced.fillna(priced.mean()).to_numpy()
+
+
+def test_the_size_segments_of_the_listings_equal_an_exhaustive_search(
+    spark, data_dir, sizes_and_prices
+):
+    expected = tree_by_search(sizes_and_prices.tolist(), names=SIZE_COLUMNS)
+    assert_same_rows(training.absolute_error_tree(spark, data_dir), expected)
+
+
+def test_no_plane_fits_the_listings_clearly_better_than_the_median_regression(
+    spark, data_dir, sizes_and_prices
+):
+    terms = training.median_price_regression(spark, data_dir).toPandas().set_index("term")
+    x, y = np.insert(sizes_and_prices[:, :-1], 0, 1, axis=1), sizes_and_prices[:, -1]
+    error = np.abs(y - x @ terms.weight[["intercept", *SIZE_COLUMNS]]).mean()
+    assert set(terms.num_rows) == {len(y)} and list(terms.mae) == pytest.approx([error] * 5)
+    plane = np.zeros(5)
+    for _ in range(2000):
+        scale = np.abs(y - x @ plane).clip(1e-9) ** -0.5
+        plane = np.linalg.lstsq(x * scale[:, None], y * scale)[0]
+    assert error <= 1.002 * np.abs(y - x @ plane).mean()

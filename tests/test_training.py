@@ -62,6 +62,8 @@ def test_a_model_beats_the_mean_on_a_held_out_quarter(spark, data_dir, query):
     held_out = scored.split == "validation"
     assert 0.2 < held_out.mean() < 0.3
     assert_beats_the_mean(scored[~held_out], scored[held_out])
+    if query is training.train_price_forest:
+        assert scored.prediction.between(*scored.price[~held_out].agg(["min", "max"])).all()
 
 
 def test_exported_trees_predict_what_mllib_predicts(data):
@@ -155,13 +157,16 @@ def test_the_run_record_is_consistent(spark, data_dir, rows):
         assert run[f"{side}_r2_score"] == pytest.approx(1 - run[f"{side}_mse"] / np.var(prices))
 
 
-def test_parameter_trials_rank_by_validation_score(spark, data_dir):
+def test_parameter_trials_rank_by_validation_score(spark, data_dir, rows):
     trials = sorted(training.forest_parameter_trials(spark, data_dir).collect())
     share = 0.5592881260127998
     assert [row[:3] for row in trials] == [(1, share, 5), (2, share, 20), (3, 0.3, 5), (4, 0.3, 20)]
     best_first = sorted(trials, key=lambda row: -row.val_r2_score)
     assert [row.trial_rank for row in best_first] == [1, 2, 3, 4]
     assert best_first[-1].val_r2_score > 0.5
+    prices = rows.toPandas().set_index("split").price
+    baseline = (prices["validation"] - prices["train"].mean()).abs().mean()
+    assert max(row.val_mae for row in trials) <= 0.7 * baseline
 
 
 def test_every_address_loads_the_same_released_model(spark, dirty_dir):
@@ -171,6 +176,12 @@ def test_every_address_loads_the_same_released_model(spark, dirty_dir):
     assert ((scored.by_run == scored.by_version) & (scored.by_run == scored.by_stage)).all()
 
 
+def test_the_reloaded_model_beats_the_mean(spark, data_dir, rows):
+    scored = training.forest_register_and_reload(spark, data_dir).join(rows, "id")
+    sides = scored.withColumnRenamed("by_stage", "prediction").toPandas().set_index("split")
+    assert_beats_the_mean(sides.loc["train"], sides.loc["validation"])
+
+
 def test_a_retrained_forest_is_judged_on_the_latest_prices(spark, data_dir):
     (result,) = training.forest_retrain_and_promote(spark, data_dir).collect()
     counts = run_sql(
