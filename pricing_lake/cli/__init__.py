@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from pricing_lake.cli import loading, modelling, streams, tables
 from pricing_lake.models.registry import ModelNotFoundError
 from pricing_lake.operators.keys import KeyViolationError
+from pricing_lake.plans.audit import NotReproducedError
+from pricing_lake.plans.withdrawal import NotWithdrawableError
 from pricing_lake.schemas import SchemaMismatchError
 from pricing_lake.session import open_session
 from pricing_lake.sources.lake import Lake
@@ -21,6 +23,8 @@ _REFUSALS = (
     ConcurrentWriteError,
     KeyViolationError,
     ModelNotFoundError,
+    NotReproducedError,
+    NotWithdrawableError,
     SchemaMismatchError,
     VersionNotFoundError,
 )

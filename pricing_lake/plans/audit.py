@@ -29,7 +29,7 @@ def reproduce(lake: Lake, run_id: str) -> tuple[Run, DataFrame]:
     """
     record = runs_table(lake).read().where(F.col("run_id") == run_id).first()
     if record is None:
-        raise LookupError(f"there is no run {run_id!r}")
+        raise NotReproducedError(f"there is no run {run_id!r}")
     params = record.params
     if "table_version" not in params or params["split"] != SPLIT_RULE:
         raise NotReproducedError(f"the run {run_id} does not name rows that can be read again")

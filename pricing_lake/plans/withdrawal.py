@@ -19,6 +19,10 @@ from pricing_lake.sources.scratch import cached
 OPERATION = "WITHDRAW BATCH"
 
 
+class NotWithdrawableError(ValueError):
+    """The journal lacks the batch, or does not account for all that was written to bronze."""
+
+
 def withdraw_batch(lake: Lake, batch_id: int, model: PriceModel) -> None:
     """Commit versions of bronze, silver and gold without a batch. Earlier versions stay readable.
 
@@ -79,10 +83,9 @@ def _last_touched_by(updates: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _require_withdrawable(lake: Lake, batch_id: int) -> None:
-    """The journal must hold the batch, and account for every row written since the export."""
     if not lake.journal.exists() or lake.journal.read().where(f"batch_id = {batch_id}").isEmpty():
-        raise LookupError(f"the lake's journal has no batch {batch_id}")
+        raise NotWithdrawableError(f"the lake's journal has no batch {batch_id}")
     for before, commit in pairwise(lake.bronze.commits()):
         is_delivery = commit.progress.get(STEP) != before.progress.get(STEP)
         if commit.written and not is_delivery and not commit.operation.startswith(OPERATION):
-            raise ValueError(f"bronze version {commit.version} did not come from the journal")
+            raise NotWithdrawableError(f"bronze version {commit.version} is not from the journal")

@@ -7,7 +7,7 @@ import pytest
 from pricing_lake.models.learners import Ridge
 from pricing_lake.models.tracking import Experiment
 from pricing_lake.plans import audit, bronze, gold, jobs, silver
-from pricing_lake.plans.withdrawal import repair_report, withdraw_batch
+from pricing_lake.plans.withdrawal import NotWithdrawableError, repair_report, withdraw_batch
 from pricing_lake.queries.ingest_sql import MERGED_SILVER
 from pricing_lake.queries.workflows import reproduce_logged_run
 from pricing_lake.sources.versioned_table import VersionNotFoundError
@@ -54,10 +54,10 @@ def test_a_withdrawn_batch_leaves_every_layer_and_stays_out(spark, merged):
 
 
 def test_only_what_the_journal_accounts_for_can_be_withdrawn(spark, merged):
-    with pytest.raises(LookupError, match="no batch 7"):
+    with pytest.raises(NotWithdrawableError, match="no batch 7"):
         withdraw_batch(merged, 7, guest_model())
     bronze.merge_updates(merged, updates(spark, update(99, 9, 1)))
-    with pytest.raises(ValueError, match="version 4 did not come from the journal"):
+    with pytest.raises(NotWithdrawableError, match="version 4 is not from the journal"):
         withdraw_batch(merged, 2, guest_model())
 
 
