@@ -81,6 +81,17 @@ def parts_for(amount: int | None, per_part: int) -> int:
     return max(1, math.ceil((amount or 0) / per_part))
 
 
+def with_group_facts(
+    rows: DataFrame, facts: DataFrame, group: str, workspace: Workspace, how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate of their groups, of which one may hold most of the rows.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a
+    shuffle. An aggregate does not, so it is stored first, which also reveals if it is small.
+    """
+    return rows.join(workspace.store(facts), group, how)
+
+
 @contextmanager
 def steps(rows: DataFrame, label: str) -> Iterator[Workspace]:
     """A workspace in which each stored step frees its shuffle files as soon as it is written.

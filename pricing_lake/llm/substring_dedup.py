@@ -31,6 +31,7 @@ from pricing_lake.llm.documents import (
     text_or_empty,
     unpacked,
     with_facts,
+    with_group_facts,
 )
 from pricing_lake.llm.suffix_automaton import RepeatAutomaton
 from pricing_lake.sources.scratch import Workspace, materialize
@@ -85,7 +86,7 @@ def remove_repeated_spans(
         if (automata.agg(F.sum("n_bytes")).first()[0] or 0) <= broadcast_bytes:
             spans = _match_with_broadcast(passages, automata, min_words)
         else:
-            spans = _match_shard_by_shard(passages, automata, min_words)
+            spans = _match_shard_by_shard(passages, automata, min_words, workspace)
         found = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
         removals = materialize(spans.groupBy(*KEY).agg(found), "repeated-spans")
 
@@ -133,7 +134,7 @@ def _runs_with_homes(texts: DataFrame, min_words: int, workspace: Workspace) ->
             F.count("*").alias("n"), F.min("place").alias("earliest"), F.max("place").alias("latest")
         )
         return workspace.store(
-            placed.join(anchors.where("n > 1"), "anchor").select(
+            with_group_facts(placed, anchors.where("n > 1"), "anchor", workspace).select(
                 *KEY,
                 "first",
                 "end",
@@ -231,7 +232,9 @@ def _match_with_broadcast(passages: DataFrame, automata: DataFrame, min_words: i
     return passages.sortWithinPartitions("shard").mapInArrow(stream, _SPANS)
 
 
-def _match_shard_by_shard(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
+def _match_shard_by_shard(
+    passages: DataFrame, automata: DataFrame, min_words: int, workspace: Workspace
+) -> DataFrame:
     """A shard with many passages is served by several tasks, each with a copy of its automaton."""
 
     def stream(share: pa.Table, automaton: pa.Table) -> pa.Table:
@@ -240,9 +243,8 @@ def _match_shard_by_shard(passages: DataFrame, automata: DataFrame, min_words: i
         found = [spans for batch in batches for spans in _match(batch, saved, min_words)]
         return pa.Table.from_batches(found) if found else pa.table({})
 
-    loads = passages.groupBy("shard").agg(
-        F.ceil(F.sum(F.length("words")) / PORTION_BYTES).alias("n_shares")
-    )
+    n_shares = F.ceil(F.sum(F.length("words")) / PORTION_BYTES).alias("n_shares")
+    loads = workspace.store(passages.groupBy("shard").agg(n_shares))
     shares = passages.join(loads, "shard").withColumn(
         "share", F.pmod(F.xxhash64(*KEY, "first"), "n_shares")
     )
@@ -250,7 +252,8 @@ def _match_shard_by_shard(passages: DataFrame, automata: DataFrame, min_words: i
         "shard", "automaton", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share")
     )
     task = ["shard", "share"]
-    return shares.groupBy(task).cogroup(copies.groupBy(task)).applyInArrow(stream, _SPANS)
+    shares, copies = (rows.repartition(*task).groupBy(task) for rows in (shares, copies))
+    return shares.cogroup(copies).applyInArrow(stream, _SPANS)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
