@@ -33,7 +33,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--validate-from", type=as_utc, required=True, help="a UTC instant")
 
     parser = add_command(commands, "reproduce", reproduce)
-    parser.add_argument("run", help="the id of a run of the train command")
+    parser.add_argument("run_id", help="the id of a run of the train command")
 
     add_command(commands, "runs", show_runs, "--experiment", "--rows")
     add_command(commands, "explain", explain, "--model", "--rows")
@@ -87,7 +87,7 @@ def retrain(lake: Lake, args: Namespace) -> None:
 
 def reproduce(lake: Lake, args: Namespace) -> None:
     """Repeat a run on the silver version that it saw; print the new address if both agree."""
-    repeated, _ = audit.reproduce(lake, args.run)
+    repeated, _ = audit.reproduce(lake, args.run_id)
     print(repeated.model_uri)
 
 
