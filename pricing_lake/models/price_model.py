@@ -156,7 +156,7 @@ class PriceModel:
         """The saved form, which predicts the same. Negative spreads turn positive in it."""
         turned = [position for position, item in enumerate(self.inputs) if item.spread < 0]
         inputs = [
-            replace(item, spread=-item.spread, weight=0.0 - item.weight) if item.spread < 0 else item
+            replace(item, spread=-item.spread, weight=-item.weight) if item.spread < 0 else item
             for item in self.inputs
         ]
         return {

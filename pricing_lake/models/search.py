@@ -68,7 +68,8 @@ def search_models(
         except (PySparkException, Py4JJavaError) as error:
             status = "KILLED" if time.monotonic() >= deadline else "FAILED"
             logger.warning("the trial of %s ended as %s", learner, status)
-            return Run(learner.run_name, learner.params(), started_at, status=status, note=str(error))
+            params = learner.params()
+            return Run(learner.run_name, params, started_at, status=status, note=str(error))
 
     def log(ended: Iterable[Future[Run]]) -> None:
         if outcomes := {running.pop(future): future.result() for future in ended}:
@@ -79,7 +80,8 @@ def search_models(
         while (seconds_left := deadline - time.monotonic()) > 0:
             for learner in _untried(runs, starting_points, shuffler):
                 if len(running) < CONCURRENT_FITS and learner not in running.values():
-                    running[pool.submit(inheritable_thread_target(spark)(attempt), learner)] = learner
+                    in_this_session = inheritable_thread_target(spark)(attempt)
+                    running[pool.submit(in_this_session, learner)] = learner
             if not running:
                 break
             log(wait(running, seconds_left, FIRST_COMPLETED).done)

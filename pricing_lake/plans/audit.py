@@ -52,6 +52,7 @@ def reproduce(lake: Lake, run_id: str) -> tuple[Run, DataFrame]:
         "comparison",
         both.selectExpr("id", "both[0] AS prediction", "both[1] AS reproduced_prediction"),
     )
-    if differing := compared.where(f"abs(prediction - reproduced_prediction) > {TOLERANCE}").count():
+    differing = compared.where(f"abs(prediction - reproduced_prediction) > {TOLERANCE}").count()
+    if differing:
         raise NotReproducedError(f"{repeated.run_id} differs from {run_id} on {differing} listings")
     return repeated, compared

@@ -91,7 +91,8 @@ def score_by_address(catalog: ModelCatalog, silver: DataFrame, requests: DataFra
         passes = [answered(rows.where("run_id IS NULL"), F.lit(None))]
         for models in catalog.load_runs(runs):
             own = rows.where(F.col("run_id").isin(list(models)))
-            passes.append(materialize(answered(own, prediction_by("run_id", models, own)), "scores"))
+            scored = answered(own, prediction_by("run_id", models, own))
+            passes.append(materialize(scored, "scores"))
         return reduce(DataFrame.union, passes)
 
     return once_per_key(routed, ["listing_id", "run_id"], score)

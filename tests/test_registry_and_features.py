@@ -40,7 +40,8 @@ def constant(price):
 
 
 def log_models_of(lake, *run_ids):
-    Experiment(lake).log(*(Run("by_hand", {}, day(1), model=constant(1), run_id=i) for i in run_ids))
+    runs = [Run("by_hand", {}, day(1), model=constant(1), run_id=run_id) for run_id in run_ids]
+    Experiment(lake).log(*runs)
 
 
 def test_a_stage_means_its_highest_version(lake, registry):

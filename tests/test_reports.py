@@ -57,7 +57,8 @@ def test_the_superhost_premium_needs_both_kinds_of_host(gold):
 
 def test_underpriced_listings_have_a_real_price_below_the_predicted_one(spark):
     prices = [60.0, 40.0, 60.0, 0.0, NAN, None]
-    rows = [*(("port", key, price, 100.0) for key, price in enumerate(prices)), ("hill", 9, 5.0, 5.0)]
+    rows = [("port", key, price, 100.0) for key, price in enumerate(prices)]
+    rows.append(("hill", 9, 5.0, 5.0))
     columns = "neighbourhood_cleansed string, id bigint, price double, predicted_price double"
     expected = [("port", 1, 1, 40.0, 100.0, 60.0), ("port", 2, 0, 60.0, 100.0, 40.0)]
     assert_same_rows(market.most_underpriced(frame(spark, columns, *rows), per_area=2), expected)

@@ -225,7 +225,8 @@ class Constant(Ridge):
 
 
 def test_a_search_with_time_to_spare_tries_everything_and_logs_failures(lake, data, monkeypatch):
-    monkeypatch.setattr(search, "SEARCH_SPACE", {Constant: {"penalty": np.arange(1.0, 10).tolist()}})
+    penalties = np.arange(1.0, 10).tolist()
+    monkeypatch.setattr(search, "SEARCH_SPACE", {Constant: {"penalty": penalties}})
     experiment = Experiment(lake)
     best = search.search_models(data, experiment, 600, starting_points=[Broken(), Constant()])
     assert best.params["penalty"] == 9
