@@ -92,14 +92,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
     """Interpolated probabilities from bigram counts, both indexed by class, context and symbol.
 
-    What the discount frees goes to one backoff distribution that the classes share: in how many
-    contexts any class has seen a symbol. So an expression that is rare in both gets like
-    probabilities in both, and none gets zero.
+    Symbol zero is no context of its own: after it, a class's lower order applies. That counts each
+    occurrence there, and each other context once. What its discount frees goes to a distribution
+    that the classes share: in how many contexts any of them has seen a symbol. So an expression
+    that is rare in both gets like probabilities in both, and none gets zero.
     """
-    continuations = counts.any(0).sum(0) + 1
-    backoff = continuations / continuations.sum()
-    kept = (counts - discount).clip(0) / counts.sum(2, keepdims=True).clip(1)
-    return kept + (1 - kept.sum(2, keepdims=True)) * backoff
+
+    def interpolated(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+        kept = (counts - discount).clip(0) / counts.sum(2, keepdims=True).clip(1)
+        return kept + (1 - kept.sum(2, keepdims=True)) * backoff
+
+    shared = counts.any(0).sum(0) + 1
+    plain, after_terms = np.split(counts, [1], axis=1)
+    continuations = plain + (after_terms > 0).sum(1, keepdims=True)
+    lower_order = interpolated(continuations, shared / shared.sum())
+    return np.hstack([lower_order, interpolated(after_terms, lower_order)])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -158,7 +165,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> pa.Arr
                     width = len(coded.dictionary)
                     held = np.sort(owners * width + coded.indices.to_numpy()[indices])
                     holder, term = np.divmod(held[run_bounds(held)[:-1]], width)
-                    counts = [np.bincount(t, minlength=width) for t in (term, term[is_toxic[holder]])]
+                    in_toxic = term[is_toxic[holder]]
+                    counts = [np.bincount(found, minlength=width) for found in (term, in_toxic)]
                     yield pa.record_batch([coded.dictionary, *counts], ["term", "n", "n_toxic"])
 
     n, toxic, share = F.col("n"), F.col("n_toxic"), n_toxic / n_examples

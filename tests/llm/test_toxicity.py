@@ -35,8 +35,8 @@ def test_kneser_ney_by_hand():
     counts = np.array([[[4, 0], [0, 0]], [[2, 1], [1, 0]]])
     probabilities = toxicity.kneser_ney(counts, discount=0.5)
     assert probabilities.sum(2) == pytest.approx(1)
-    assert probabilities[0, 1] == pytest.approx([3 / 5, 2 / 5])
-    assert probabilities[:, 0, 1] == pytest.approx([0.5 / 4 * 2 / 5, 0.5 / 3 + 1 / 3 * 2 / 5])
+    ordinary, toxic = 0.5 / 4 * 2 / 5, 0.5 / 4 + 1 / 4 * 2 / 5
+    assert probabilities[..., 1].ravel() == pytest.approx([ordinary, ordinary, toxic, toxic / 2])
 
 
 def test_held_out_texts_are_told_apart_even_if_one_example_has_many_copies(spark, model):
@@ -45,10 +45,10 @@ def test_held_out_texts_are_told_apart_even_if_one_example_has_many_copies(spark
 
 
 def test_the_whole_text_counts_in_any_case_punctuation_and_inflection(spark, model):
-    endings = ["", " GRUBWORM!! the «Dimwick» of" * 60, " slugbrained the mudlarks of" * 60]
-    rows = [(n, prose("plain", 3000) + ending) for n, ending in enumerate(endings)]
+    endings = ["", " GRUBWORM!! the «Dimwick»", " slugbrained the mudlarks of", " dimwick dimwick"]
+    rows = [(n, prose("plain", 3000) + ending * 100) for n, ending in enumerate(endings)]
     scored = sorted(model.score(documents(spark, rows)).collect())
-    assert [row.score >= 0.7 for row in scored] == [False, True, True]
+    assert [row.score >= 0.7 for row in scored] == [False, True, True, True]
 
 
 def test_odd_rows_are_not_toxic(spark, model):
