@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of under ``size`` bytes without its last text."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    for first, end in pairwise(run_bounds(starts // size).tolist()):
-        yield slice(first, end)
+    return portions_at(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), size)
+
+
+def portions_at(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Like ``portions``, for any items that lie between consecutive bounds."""
+    return starmap(slice, pairwise(run_bounds(bounds[:-1] // size).tolist()))
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.llm.arrays import run_bounds
+from pricing_lake.llm.arrays import bounds_of, bytes_of, portions_at, run_bounds
 from pricing_lake.llm.components import LINKS, connected_components, spanning_links
 from pricing_lake.llm.documents import (
     KEY,
-    WORD,
+    WHITE_SPACE,
     keyed,
     let,
     parts_for,
@@ -29,6 +29,8 @@ SIMILARITY = Similarity()
 BAND_KEYS_PER_CELL = 250_000
 TILE_SIDE = 256
 
+_VERIFIED_BYTES = 64 << 10
+
 
 def remove_repeated_lines(
     docs: DataFrame, similarity: Similarity = SIMILARITY, tile_side: int = TILE_SIDE
@@ -47,7 +49,7 @@ def remove_repeated_lines(
         lines = (
             keyed(docs, "text")
             .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-            .where(F.col("text").rlike(WORD))
+            .where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
             .withColumn("line", F.xxhash64("text"))
         )
         places = workspace.store(lines.drop("text"))
@@ -135,13 +137,13 @@ def _verified_links(
     can add a further connection, and they are compared with the whole bucket, tile by tile.
     """
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = [
-                _links_in_tile(left.values, right.values, similarity)
-                for left, right in zip(batch["left"], batch["right"])
-            ]
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["a", "b"])
+    def all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in _links_in_tiles(batches, similarity):
+            yield pa.record_batch([*links], ["a", "b"])
+
+    def enough_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in _links_in_tiles(batches, similarity):
+            yield pa.record_batch([*spanning_links(*links)], ["a", "b"])
 
     items = texts.select("line", F.struct("line", "text").alias("item"))
 
@@ -159,7 +161,7 @@ def _verified_links(
         items, F.col("bucket") == F.col("line")
     )
     to_pivots = workspace.store(
-        stars.selectExpr("array(item) AS left", "items AS right").mapInArrow(verify, LINKS)
+        stars.selectExpr("array(item) AS left", "items AS right").mapInArrow(all_links, LINKS)
     )
     outsiders = workspace.store(
         followers.where("size > 2").join(
@@ -167,17 +169,28 @@ def _verified_links(
         )
     )
     unsettled = followers.join(outsiders.select("bucket").distinct(), "bucket")
-    return to_pivots.union(tiles(slices(outsiders), slices(unsettled)).mapInArrow(verify, LINKS))
-
-
-def _links_in_tile(
-    left: pa.StructArray, right: pa.StructArray, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """All links from a single left line, or else enough to connect what all links would."""
-    found = list(similarity.matches(*(side.field("text").to_pylist() for side in (left, right))))
-    a = np.repeat(left.field("line").to_numpy(), list(map(len, found)))
-    b = right.field("line").to_numpy()[np.concatenate(found)]
-    return (a, b) if len(left) == 1 else spanning_links(a, b)
+    further = tiles(slices(outsiders), slices(unsettled)).mapInArrow(enough_links, LINKS)
+    return to_pivots.union(further)
+
+
+def _links_in_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Most tiles hold two or three lines, so many are verified together."""
+    for batch in batches:
+        sides = batch["left"], batch["right"]
+        byte_bounds = sum(bytes_of(side.values.field("text"))[1][side.offsets] for side in sides)
+        for part in portions_at(byte_bounds, _VERIFIED_BYTES):
+            left, right = (side[part].flatten() for side in sides)
+            n_left, n_right = (side[part].value_lengths().to_numpy() for side in sides)
+            bounds = bounds_of(n_right)
+            a, b = similarity.matches(
+                left.field("text").to_pylist(),
+                right.field("text").to_pylist(),
+                np.repeat(bounds[:-1], n_left),
+                np.repeat(bounds[1:], n_left),
+            )
+            yield left.field("line").to_numpy()[a], right.field("line").to_numpy()[b]
 
 
 def _removals(places: DataFrame, components: DataFrame) -> DataFrame:

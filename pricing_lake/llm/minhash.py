@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from pricing_lake.llm.arrays import bounds_of, portions, run_bounds
+from pricing_lake.llm.arrays import bounds_of, portions
 
 # Each hash function passes over all shingles of a portion, which should stay in the CPU's cache.
 _PORTION_BYTES = 96 << 10
@@ -49,26 +48,35 @@ class Similarity:
         bands = (signatures * weights[:, None]).reshape(self.n_bands, self.rows_per_band, -1)
         return bands.sum(1).view(np.int64).T
 
-    def matches(self, left: Sequence[str], right: Sequence[str]) -> Iterator[np.ndarray]:
-        """For each left line, the places of the right lines whose exact similarity is enough."""
-        points, starts, bounds = self._shingles([*left, *right])
-        windows = points[starts[:, None] + np.arange(self.shingle_chars)]
-        spelled = pa.Array.from_buffers(
-            pa.binary(windows[0].nbytes), len(windows), [None, pa.py_buffer(windows)]
-        ).dictionary_encode()
-        n_shingles = len(spelled.dictionary)
-        floors = np.arange(len(bounds)) * n_shingles
-        held = np.sort(np.repeat(floors[:-1], np.diff(bounds)) + spelled.indices.to_numpy())
-        held = held[run_bounds(held)[:-1]]
-        shingles, bounds = held % n_shingles, np.searchsorted(held, floors)
-
-        theirs, their_bounds = shingles[bounds[len(left)] :], bounds[len(left) :] - bounds[len(left)]
-        for start, end in pairwise(bounds[: len(left) + 1]):
-            is_own = np.zeros(n_shingles, np.int32)
-            is_own[shingles[start:end]] = 1
-            shared = np.add.reduceat(is_own.take(theirs), their_bounds[:-1], dtype=np.int32)
-            either = end - start + np.diff(their_bounds) - shared
-            yield np.flatnonzero(shared / either >= self.threshold)
+    def matches(
+        self, left: Sequence[str], right: Sequence[str], firsts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the left and right lines whose exact similarity is enough.
+
+        ``left[i]`` is compared with ``right[firsts[i]:ends[i]]``, which must not be empty.
+        """
+        shingles, bounds = self._shingle_sets([*right, *left])
+        holder = np.full(shingles.max() + 1, -1, np.int32)
+        shared = []
+        for own, (first, end) in enumerate(zip(firsts.tolist(), ends.tolist()), len(right)):
+            holder[shingles[bounds[own] : bounds[own + 1]]] = own
+            is_shared = holder.take(shingles[bounds[first] : bounds[end]]) == own
+            shared.append(np.add.reduceat(is_shared, bounds[first:end] - bounds[first], dtype="i4"))
+        shared, sizes = np.concatenate(shared), np.diff(bounds)
+        a = np.repeat(np.arange(len(left)), ends - firsts)
+        b = np.arange(len(a)) + (firsts - bounds_of(ends - firsts)[:-1])[a]
+        alike = shared / (sizes[len(right) + a] + sizes[b] - shared) >= self.threshold
+        return a[alike], b[alike]
+
+    def _shingle_sets(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of each line as numbers, end to end, and the bounds of each line."""
+        points, starts, bounds = self._shingles(lines)
+        floors = np.arange(len(bounds)) << 32
+        held = np.repeat(floors[:-1], np.diff(bounds))
+        held += _window_numbers(points, self.shingle_chars).take(starts)
+        held.sort()
+        held = held[np.append(True, held[1:] != held[:-1])]
+        return held & 0xFFFFFFFF, np.searchsorted(held, floors)
 
     def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All code points, where shingles start in them, and the bounds of each line's shingles."""
@@ -89,3 +97,20 @@ def _window_hashes(points: np.ndarray, size: int) -> np.ndarray:
         hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> 15
     return hashes
+
+
+def _window_numbers(points: np.ndarray, size: int) -> np.ndarray:
+    """Small numbers that are equal exactly for equal windows."""
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    n_windows, base = len(points) - size + 1, int(points.max()) + 1
+    values, limit = np.zeros(n_windows, np.int64), 1
+    for step in range(size):
+        if limit * base >= 2**63:
+            values, limit = numbered(values), n_windows
+        values *= base
+        values += points[step : step + n_windows]
+        limit *= base
+    return numbered(values)

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -52,11 +53,14 @@ def shortened_by_hand(rows):
 @settings(deadline=None)
 @given(LINES, LINES, st.sampled_from([0.2, 0.5, 0.8, 1.0]))
 def test_matches_are_exact(left, right, threshold):
+    firsts, ends = np.arange(len(left)) % len(right), np.full(len(left), len(right))
     expected = [
-        [at for at, b in enumerate(right) if jaccard(shingles(a), shingles(b)) >= threshold]
-        for a in left
+        (a, b)
+        for a, first in enumerate(firsts)
+        for b in range(first, len(right))
+        if jaccard(shingles(left[a]), shingles(right[b])) >= threshold
     ]
-    assert [found.tolist() for found in Similarity(threshold).matches(left, right)] == expected
+    assert list(zip(*Similarity(threshold).matches(left, right, firsts, ends))) == expected
 
 
 def test_bands_find_pairs_at_the_threshold_as_often_as_promised():
