@@ -41,6 +41,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

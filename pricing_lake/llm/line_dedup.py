@@ -13,13 +13,14 @@ from pricing_lake.llm.arrays import bounds_of, bytes_of, portions_at, run_bounds
 from pricing_lake.llm.components import LINKS, connected_components, spanning_links
 from pricing_lake.llm.documents import (
     KEY,
-    WHITE_SPACE,
+    has_word,
     keyed,
     let,
     parts_for,
     steps,
     unpacked,
     with_facts,
+    with_group_facts,
 )
 from pricing_lake.llm.minhash import Similarity
 from pricing_lake.llm.tiles import sliced, tiles
@@ -49,7 +50,7 @@ def remove_repeated_lines(
         lines = (
             keyed(docs, "text")
             .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-            .where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+            .where(has_word(F.col("text")))
             .withColumn("line", F.xxhash64("text"))
         )
         places = workspace.store(lines.drop("text"))
@@ -59,9 +60,8 @@ def remove_repeated_lines(
             lines.join(candidates, "line", "left_semi").select("line", "text").distinct()
         )
         links = _verified_links(candidates, texts, similarity, tile_side, workspace)
-        removals = materialize(
-            _removals(places, connected_components(links, workspace)), "removed-lines"
-        )
+        components = connected_components(links, workspace)
+        removals = materialize(_removals(places, components, workspace), "removed-lines")
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
 
@@ -98,7 +98,7 @@ def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells:
             bounds = run_bounds(cells[order])
             yield pa.record_batch(
                 {
-                    "cell": cells[order[bounds[:-1]]],
+                    "cell": cells[order[bounds[:-1]]].astype(np.int32),
                     "bucket": pa.ListArray.from_arrays(bounds, buckets[order]),
                     "line": pa.ListArray.from_arrays(bounds, names[order]),
                 }
@@ -115,7 +115,8 @@ def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells:
 
     return (
         lines.select("line", "text")
-        .mapInArrow(deal, "cell long, bucket array<long>, line array<long>")
+        .mapInArrow(deal, "cell int, bucket array<long>, line array<long>")
+        .repartitionById(n_cells, "cell")
         .groupBy("cell")
         .applyInArrow(shared, "bucket long, line long")
         .groupBy("line")
@@ -148,7 +149,8 @@ def _verified_links(
     items = texts.select("line", F.struct("line", "text").alias("item"))
 
     def slices(members: DataFrame) -> DataFrame:
-        return sliced(workspace.store(members.join(items, "line").select("bucket", "item")), tile_side)
+        with_texts = workspace.store(members.join(items, "line").select("bucket", "item"))
+        return sliced(with_texts, tile_side, workspace)
 
     members = candidates.select(
         "line", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
@@ -156,7 +158,9 @@ def _verified_links(
     pivots = members.groupBy("bucket").agg(
         F.max(F.struct("reach", "line"))["line"].alias("pivot"), F.count("*").alias("size")
     )
-    followers = workspace.store(members.join(pivots, "bucket").where("line != pivot"))
+    followers = workspace.store(
+        with_group_facts(members, pivots, "bucket", workspace).where("line != pivot")
+    )
     stars = slices(followers.selectExpr("pivot AS bucket", "line").distinct()).join(
         items, F.col("bucket") == F.col("line")
     )
@@ -168,7 +172,9 @@ def _verified_links(
             to_pivots.toDF("pivot", "line"), ["pivot", "line"], "left_anti"
         )
     )
-    unsettled = followers.join(outsiders.select("bucket").distinct(), "bucket")
+    unsettled = with_group_facts(
+        followers, outsiders.select("bucket").distinct(), "bucket", workspace
+    )
     further = tiles(slices(outsiders), slices(unsettled)).mapInArrow(enough_links, LINKS)
     return to_pivots.union(further)
 
@@ -193,19 +199,19 @@ def _links_in_tiles(
             yield left.field("line").to_numpy()[a], right.field("line").to_numpy()[b]
 
 
-def _removals(places: DataFrame, components: DataFrame) -> DataFrame:
+def _removals(places: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their component."""
     place = F.struct(*KEY, "number")
-    labelled = places.join(components, F.col("line") == F.col("node"), "left").select(
-        *KEY, "number", F.coalesce("component", "line").alias("component")
-    )
+    component = F.coalesce("component", "line").alias("component")
+    joined = places.join(components, F.col("line") == F.col("node"), "left")
+    labelled = workspace.store(joined.select(*KEY, "number", component))
     firsts = (
         labelled.groupBy("component")
         .agg(F.min(place).alias("first"), F.count("*").alias("size"))
         .where("size > 1")
     )
     return (
-        labelled.join(firsts, "component")
+        with_group_facts(labelled, firsts, "component", workspace)
         .where(place != F.col("first"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))

@@ -69,7 +69,7 @@ class Similarity:
         return a[alike], b[alike]
 
     def _shingle_sets(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles of each line as numbers, end to end, and the bounds of each line."""
+        """The distinct shingles of each line as numbers, end to end, and the bounds of each."""
         points, starts, bounds = self._shingles(lines)
         floors = np.arange(len(bounds)) << 32
         held = np.repeat(floors[:-1], np.diff(bounds))

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pricing_lake.llm.components import LINKS, connected_components, spanning_links
-from pricing_lake.llm.documents import KEY, keyed, steps, text_or_empty, unpacked, whole_row
+from pricing_lake.llm.documents import (
+    KEY,
+    keyed,
+    steps,
+    text_or_empty,
+    unpacked,
+    whole_row,
+    with_group_facts,
+)
 from pricing_lake.llm.tiles import sliced, tiles
-from pricing_lake.sources.scratch import materialize
+from pricing_lake.sources.scratch import Workspace, materialize
 
 BITS = 64
 SEED = 42
@@ -96,7 +104,11 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 
 def close_links(
-    fingerprints: DataFrame, masks: list[int], max_distance: int, tile_side: int = TILE_SIDE
+    fingerprints: DataFrame,
+    masks: list[int],
+    max_distance: int,
+    workspace: Workspace,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Links that connect distinct fingerprints just as all pairs within ``max_distance`` would."""
 
@@ -114,7 +126,7 @@ def close_links(
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     buckets = F.array(*(F.xxhash64(F.lit(mask), item.bitwiseAND(mask)) for mask in signed))
     members = fingerprints.select(F.explode(buckets).alias("bucket"), item.alias("item"))
-    return tiles(sliced(members, tile_side)).mapInArrow(verify, LINKS)
+    return tiles(sliced(members, tile_side, workspace)).mapInArrow(verify, LINKS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -125,10 +137,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         distinct = workspace.store(
             rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
         )
-        links = close_links(distinct, block_masks(distinct.count(), max_distance), max_distance)
+        masks = block_masks(distinct.count(), max_distance)
+        links = close_links(distinct, masks, max_distance, workspace)
         labelled = distinct.join(
             connected_components(links, workspace), F.col("fingerprint") == F.col("node"), "left"
         ).withColumn("component", F.coalesce("component", "fingerprint"))
         firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-        named = labelled.drop("first").join(firsts, "component").select("fingerprint", "first")
-        return rows.join(materialize(named, "near-copy-groups"), "fingerprint")
+        named = with_group_facts(labelled.drop("first"), firsts, "component", workspace)
+        return rows.join(materialize(named.select("fingerprint", "first"), "groups"), "fingerprint")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricing_lake.llm.documents import with_group_facts
+from pricing_lake.sources.scratch import Workspace
 
-def sliced(members: DataFrame, size: int) -> DataFrame:
+
+def sliced(members: DataFrame, size: int, workspace: Workspace) -> DataFrame:
     """Gather distinct ``(bucket, item)`` rows into slices of about ``size`` items or fewer."""
     crowded = (
         members.groupBy("bucket")
@@ -14,7 +17,7 @@ def sliced(members: DataFrame, size: int) -> DataFrame:
         .where("n_slices > 1")
     )
     return (
-        members.join(crowded, "bucket", "left")
+        with_group_facts(members, crowded, "bucket", workspace, "left")
         .withColumn("slice", F.pmod(F.xxhash64("item"), F.coalesce("n_slices", F.lit(1))))
         # Without this, all slices of a bucket would be gathered in the partition of the join.
         .repartition("bucket", "slice")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from pricing_lake.llm import simhash
+from pricing_lake.sources.scratch import Workspace
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, smallest_reachable, words
@@ -56,10 +57,12 @@ def test_crowded_buckets_lose_no_connection(spark, n_fingerprints):
     flipped = (sum(1 << bit for bit in dice.sample(range(64), dice.randint(2, 6))) for _ in range(250))
     nodes = {signed(centre ^ bits) for bits in flipped}
     masks = simhash.block_masks(n_fingerprints, 4)
-    links = simhash.close_links(frame(spark, "fingerprint long", *zip(nodes)), masks, 4, 20)
+    fingerprints = frame(spark, "fingerprint long", *zip(nodes))
+    with Workspace(spark, "test") as workspace:
+        links = simhash.close_links(fingerprints, masks, 4, workspace, tile_side=20).collect()
     expected = smallest_reachable(nodes, close_pairs(nodes))
     assert 1 < len(set(expected.values())) < len(nodes)
-    assert smallest_reachable(nodes, links.collect()) == expected
+    assert smallest_reachable(nodes, links) == expected
 
 
 def test_groups_equal_those_of_all_pairs_and_one_row_of_each_stays(spark, rows):
