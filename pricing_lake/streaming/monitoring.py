@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +50,7 @@ def stream_activity(lake: Lake, feed: Feed) -> StreamingQuery:
             "neighbourhood_cleansed",
             finite("price").alias("price"),
         )
-        .dropDuplicates(["update_id"])
+        .transform(_first_seen, "update_id")
         .groupBy(*_ACTIVITY_KEY)
         .agg(
             F.count("*").alias("num_updates"),
@@ -100,7 +104,7 @@ def stream_model_errors(
                 table.create_or_replace(add_to_sums(labels), increment.stamp)
 
     usable = is_finite("price") & F.col("observed_at").isNotNull()
-    first_seen = feed.read(lake.spark, PRICE_LABELS).where(usable).dropDuplicates(["label_id"])
+    first_seen = _first_seen(feed.read(lake.spark, PRICE_LABELS).where(usable), "label_id")
     return start_stream(lake, "model_errors", feed, first_seen, apply)
 
 
@@ -116,5 +120,19 @@ def daily_model_errors(lake: Lake) -> DataFrame:
     )
 
 
+def _first_seen(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key, ever.
+
+    Spark's own deduplication of a stream sends every copy to the key's task. Dropping the copies
+    within each Arrow batch first keeps a much repeated row from flooding it.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def _error_table(lake: Lake) -> VersionedTable:
     return lake.table("model_error_sums")
