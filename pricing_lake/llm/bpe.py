@@ -14,9 +14,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from pricing_lake.llm.arrays import bytes_of, cut_bytes, places_in, portions
+from pricing_lake.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    cut_bytes,
+    places_in,
+    portions,
+    portions_at,
+)
 from pricing_lake.llm.documents import KEY, keyed, steps, text_or_empty, unpacked, with_facts
 from pricing_lake.llm.pretokens import character_classes, split_pretokens
 from pricing_lake.llm.vocabulary import FREQUENT_WORDS, Splitter, count_words, frequent_words
@@ -24,6 +30,8 @@ from pricing_lake.sources.scratch import materialize
 
 MAX_RANK_FILE_BYTES = 32 << 20
 
+_IDS_PER_PORTION = 1 << 19
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, whose lines hold a token in Base64 and its rank, which is its id.
@@ -102,27 +110,28 @@ def encode(docs: DataFrame, ranks_path: str, n_frequent: int = FREQUENT_WORDS) -
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """``rows`` with the ``decoded`` bytes in the place of their ``ids``.
 
-    The ids are exploded and joined with the broadcast table of token bytes. That join moves no
-    row, so the bytes are put together again without a shuffle. Null or empty lists give empty
-    bytes, and an id that the vocabulary lacks raises an error.
+    The ids are joined with the broadcast table of token bytes. Tasks make that join on whole
+    lists, which keeps the order without turning every token into a row. Null or empty lists give
+    empty bytes, and an id that the vocabulary lacks raises an error.
     """
     ranks = read_ranks(ranks_path)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    tokens = F.broadcast(rows.sparkSession.createDataFrame(table))
-    position = F.coalesce("position", F.lit(0))
-    unknown = F.raise_error(F.format_string("no token has the id %s", "id"))
-    others = F.struct("*").withField("decoded", F.lit(False)).dropFields("ids")
-    pieces = (
-        rows.select(others.alias("document"), "ids")
-        .select("document", F.posexplode_outer("ids").alias("position", "id"))
-        .join(tokens, "id", "left")
-        .select(
-            F.when(position == 0, F.col("document")).alias("document"),
-            F.when(F.isnull("position"), b"").otherwise(F.coalesce("token", unknown)).alias("token"),
-        )
-    )
-    schema = StructType([pieces.schema["document"]]).add("decoded", BinaryType())
-    return unpacked(pieces.mapInArrow(_concatenated, schema), decoded=F.col("decoded"))
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+    tokens = rows.sparkSession.sparkContext.broadcast(table)
+
+    def joined(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        matches = pc.index_in(ids, tokens.value["id"])
+        if matches.null_count:
+            raise ValueError(f"no token has the id {ids.filter(matches.is_null())[0]}")
+        data, bounds = bytes_of(tokens.value["token"].take(matches))
+        return cut_bytes(data, bounds[bounds_of(lists.value_lengths().fill_null(0))])
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        parts = portions_at(lists.offsets.to_numpy(), _IDS_PER_PORTION)
+        return pa.concat_arrays([joined(lists[part]) for part in parts])
+
+    return rows.withColumn("decoded", decoded("ids")).drop("ids")
 
 
 def _rare_words(
@@ -158,20 +167,3 @@ def _assembled(text: Column, rare_ids: Column, split: Splitter, frequent: Broadc
         return pa.concat_arrays([assemble(texts[p], rare[p].flatten()) for p in portions(texts)])
 
     return ids(text, rare_ids)
-
-
-def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens of each document. Only the first token of a document carries its columns."""
-    unfinished, so_far = [], bytearray()
-    for batch in batches:
-        data, bounds = bytes_of(batch["token"])
-        firsts = pc.indices_nonzero(batch["document"].is_valid()).to_numpy()
-        starts = np.r_[[0] * len(unfinished), len(so_far) + bounds[firsts]].astype(np.int32)
-        so_far += data.data
-        if len(firsts):
-            documents = pa.concat_arrays([*unfinished, batch["document"].take(firsts)])
-            finished = cut_bytes(bytes(so_far), starts)
-            yield pa.record_batch({"document": documents[:-1], "decoded": finished})
-            unfinished, so_far = [documents[-1:]], so_far[starts[-1] :]
-    for document in unfinished:
-        yield pa.record_batch({"document": document, "decoded": [bytes(so_far)]})
