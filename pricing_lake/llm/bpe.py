@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pricing_lake.llm.arrays import (
     portions,
     portions_at,
 )
-from pricing_lake.llm.documents import KEY, keyed, steps, text_or_empty, unpacked, with_facts
+from pricing_lake.llm.documents import KEY, keyed, steps, text_or_empty, unpacked, whole_row
 from pricing_lake.llm.pretokens import character_classes, split_pretokens
 from pricing_lake.llm.vocabulary import FREQUENT_WORDS, Splitter, count_words, frequent_words
 from pricing_lake.sources.scratch import materialize
@@ -103,8 +104,8 @@ def encode(docs: DataFrame, ranks_path: str, n_frequent: int = FREQUENT_WORDS) -
             occurrences.join(vocabulary, "word").groupBy(*KEY).agg(in_order.alias("rare_ids")),
             "rare-word-ids",
         )
-    ids = _assembled(text_or_empty("document.text"), F.col("rare_ids"), split, frequent)
-    return unpacked(with_facts(docs, rare), ids=ids)
+    layouts = keyed(docs, whole_row(), _layout(text_or_empty(), split, frequent).alias("layout"))
+    return unpacked(layouts.join(rare, KEY, "left"), ids=_assembled("layout", "rare_ids", frequent))
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -151,19 +152,36 @@ def _rare_words(
             )
 
 
-def _assembled(text: Column, rare_ids: Column, split: Splitter, frequent: Broadcast) -> Column:
+def _layout(text: Column, split: Splitter, frequent: Broadcast) -> Column:
+    """Which frequent word, if any, stands at each position; compressed, as it is to be shuffled."""
+
+    @F.arrow_udf("binary")
+    def layouts(texts: pa.Array) -> pa.Array:
+        compress, packed = zstandard.ZstdCompressor(level=1).compress, []
+        for part in portions(texts):
+            words, bounds = split(texts[part])
+            places = places_in(frequent.value["word"], words)
+            packed += (compress(own.tobytes()) for own in np.split(places, bounds[1:-1]))
+        return pa.array(packed, pa.binary())
+
+    return layouts(text)
+
+
+def _assembled(layout: str, rare_ids: str, frequent: Broadcast) -> Column:
     """The ids of a text's frequent words, with those of its rare words filled in between."""
 
-    def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        words, bounds = split(texts)
+    def assemble(layouts: pa.Array, rare: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        by_text = [np.frombuffer(decompress(packed), np.int32) for packed in layouts.to_pylist()]
+        places, bounds = np.concatenate(by_text), bounds_of(list(map(len, by_text)))
         known = frequent.value["ids"].combine_chunks()
-        places = places_in(frequent.value["word"], words).copy()
         places[places < 0] = len(known) + np.arange(len(rare))
         by_word = pa.concat_arrays([known, rare.cast(known.type)]).take(places)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        return pa.concat_arrays([assemble(texts[p], rare[p].flatten()) for p in portions(texts)])
+    def ids(layouts: pa.Array, rare: pa.Array) -> pa.Array:
+        parts = portions(layouts, 2 * _IDS_PER_PORTION)
+        return pa.concat_arrays([assemble(layouts[part], rare[part].flatten()) for part in parts])
 
-    return ids(text, rare_ids)
+    return ids(layout, rare_ids)

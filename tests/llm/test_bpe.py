@@ -1,5 +1,7 @@
 """Byte-level BPE, against the tiktoken library."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 import regex
@@ -11,7 +13,7 @@ from pyspark.errors import PySparkException
 from pricing_lake.llm import bpe
 from pricing_lake.llm.pretokens import PATTERN, character_classes, split_pretokens
 from pricing_lake.llm.settings import MULTILINGUAL_RANKS, tokenizer_path
-from tests.builders import frame
+from tests.builders import frame, physical_plan
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -66,3 +68,10 @@ def test_decoding_takes_any_ids_of_the_vocabulary_and_no_others(spark, path, ran
     assert_same_rows(bpe.decode(halves, path), [(b"\xc3",), (b"",)])
     with pytest.raises(PySparkException, match="no token has the id 999999"):
         bpe.decode(frame(spark, "ids array<int>", ([1, 999_999],)), path).collect()
+
+
+def test_texts_that_the_caller_drops_are_not_shuffled(shuffling, data_dir, path, capsys):
+    docs = shuffling.read.parquet(f"{data_dir}/documents.parquet")
+    plan = physical_plan(bpe.encode(docs, path).select("doc_id", "ids"), capsys).splitlines()
+    shuffled = [below for line, below in pairwise(plan) if "Exchange" in line]
+    assert shuffled and not any("struct(" in line or ", text#" in line for line in shuffled)
