@@ -24,7 +24,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. Repeated rows, and texts without words, are groups too."""
+    """Keep one row of each SimHash group. Repeated rows and wordless texts are groups too."""
     return simhash.drop_near_copies(docs)
 
 

@@ -60,7 +60,8 @@ def test_texts_get_the_librarys_ids_and_come_back_whole(shuffling, path, library
     rows = [*ODD_ROWS, *((n, prose(n, n)) for n in range(40)), (50, "<|endoftext|>")]
     encoded = bpe.encode(documents(shuffling, rows), path, n_frequent)
     assert_same_rows(encoded, [(i, text, library.encode_ordinary(text or "")) for i, text in rows])
-    assert_same_rows(bpe.decode(encoded, path), [(i, text, (text or "").encode()) for i, text in rows])
+    decoded = bpe.decode(encoded, path)
+    assert_same_rows(decoded, [(i, text, (text or "").encode()) for i, text in rows])
 
 
 def test_decoding_takes_any_ids_of_the_vocabulary_and_no_others(spark, path, ranks):

@@ -41,7 +41,8 @@ def shortened_by_hand(rows):
         if words(line)
     )
     sets = [shingles(place[-1]) for place in places]
-    alike = [(a, b) for a, b in combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    pairs = combinations(range(len(sets)), 2)
+    alike = [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8]
     label = smallest_reachable(range(len(sets)), alike)
     gone = {places[at][1:] for at in label if label[at] != at}
     for doc_id, text in rows:

@@ -76,7 +76,8 @@ def test_pieces_hold_the_librarys_ids(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         ends = range(len(ids) % 64 or 64, len(ids) + 1, 64)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+            packed = np.array(ids[start:end], "<u4").tobytes()
+            expected.append((doc_id, piece, start, end - start, packed))
     assert_same_rows(packing.cut_into_pieces(documents(spark, rows), path, 2, 64), expected)
 
 
@@ -88,7 +89,9 @@ def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
 def test_many_searches_place_every_piece_without_gaps(spark, monkeypatch):
     monkeypatch.setattr(packing, "SEARCHES_PER_ZONE", 2)
     dice = random.Random(0)
-    lengths = [dice.choice([1, 100, dice.randint(1, 70), dice.randint(20, 45)]) for _ in range(3000)]
+    lengths = [
+        dice.choice([1, 100, dice.randint(1, 70), dice.randint(20, 45)]) for _ in range(3000)
+    ]
     pieces = frame(spark, "serial int, length int", *enumerate(lengths))
     placed = packing.pack(pieces, 100, pieces_per_search=600).collect()
     assert sorted(row[:2] for row in placed) == list(enumerate(lengths))

@@ -54,8 +54,8 @@ def test_masks_widen_with_the_corpus():
 def test_crowded_buckets_lose_no_connection(spark, n_fingerprints):
     dice = random.Random(1)
     centre = dice.getrandbits(64)
-    flipped = (sum(1 << bit for bit in dice.sample(range(64), dice.randint(2, 6))) for _ in range(250))
-    nodes = {signed(centre ^ bits) for bits in flipped}
+    flipped = (dice.sample(range(64), dice.randint(2, 6)) for _ in range(250))
+    nodes = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flipped}
     masks = simhash.block_masks(n_fingerprints, 4)
     fingerprints = frame(spark, "fingerprint long", *zip(nodes))
     with Workspace(spark, "test") as workspace:
@@ -69,8 +69,9 @@ def test_groups_equal_those_of_all_pairs_and_one_row_of_each_stays(spark, rows):
     prints = [(doc_id, fingerprint_by_hand(text)) for doc_id, text in rows]
     distinct = {bits for _, bits in prints}
     label = smallest_reachable(distinct, close_pairs(distinct))
+    named = [(doc_id, label[bits]) for doc_id, bits in prints if doc_id is not None]
     names = {
-        group: min((i for i, bits in prints if label[bits] == group and i is not None), default=None)
+        group: min((doc_id for doc_id, own in named if own == group), default=None)
         for group in label.values()
     }
     assert len(names) < len(distinct)
