@@ -18,14 +18,14 @@ from pricing_lake.llm import (
     substring_dedup,
     toxicity,
 )
-from pricing_lake.llm.documents import read_documents, text_or_empty, words_of
+from pricing_lake.llm.documents import read_documents, text_or_empty
 
 TOXIC_FROM = 0.7
 
 
 def texts_without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those that stay."""
-    kept_words = F.concat_ws(" ", words_of(text_or_empty()))
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"\s\s+|[\t-\r]", " "))
     return substring_dedup.remove_repeated_spans(read_documents(spark, sf_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -9,22 +9,18 @@ automata compare the words themselves.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise, starmap
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_64_intdigest
 
-from pricing_lake.llm.arrays import PORTION_BYTES, portions, run_bounds
+from pricing_lake.llm.arrays import bounds_of, portions, run_bounds
 from pricing_lake.llm.documents import (
     KEY,
-    WORD,
     keyed,
     parts_for,
     steps,
@@ -33,11 +29,12 @@ from pricing_lake.llm.documents import (
     with_facts,
     with_group_facts,
 )
-from pricing_lake.llm.suffix_automaton import RepeatAutomaton
+from pricing_lake.llm.suffix_automaton import RepeatAutomaton, build_automaton
+from pricing_lake.llm.word_index import WordIndex
 from pricing_lake.sources.scratch import Workspace, materialize
 
 MIN_WORDS = 35
-SHARD_WORDS = 150_000
+SHARD_WORDS = 50_000
 BROADCAST_BYTES = 48 << 20
 
 # An anchor with more occurrences would overfill its shard.
@@ -46,9 +43,13 @@ CROWD = 64
 # Anchors whose first occurrences lie in one stretch of this many words share a shard.
 _STRETCH_WORDS = 512
 
-# A run is the windows that start from word ``first`` up to, but not at, word ``end``.
-_RUNS = "doc_key long, text_key long, anchor long, first int, end int"
-_PASSAGES = "doc_key long, text_key long, shard long, is_reference boolean, first int, words binary"
+_PORTION_BYTES = 512 << 10
+_SHARE_BYTES = 4 << 20
+
+# A run is the ``size`` windows that start at word ``first`` and the words after it.
+_RUN = "doc_key long, text_key long, first int, size int"
+_ANCHORED_RUNS = f"{_RUN}, anchor long"
+_PASSAGES = f"{_RUN}, shard int, is_reference boolean, text binary"
 _SPANS = "doc_key long, text_key long, start int, end int"
 
 
@@ -73,15 +74,15 @@ def remove_repeated_spans(
     texts = keyed(docs, text_or_empty().cast("binary").alias("text"))
     with steps(docs, "substrings") as workspace:
         runs = _runs_with_homes(texts, min_words, workspace)
-        n_windows = runs.where("is_reference").agg(F.sum(F.col("end") - F.col("first"))).first()[0]
+        n_windows = runs.where("is_reference").agg(F.sum("size")).first()[0]
         shard = F.pmod(F.xxhash64("home"), F.lit(parts_for(n_windows, shard_words)))
         passages = workspace.store(_passages(texts, runs.withColumn("shard", shard), min_words))
         automata = workspace.store(
             passages.where("is_reference")
-            .groupBy("shard", "words")
+            .groupBy("shard", "text")
             .count()
             .groupBy("shard")
-            .applyInArrow(_automaton_of_shard, "shard long, automaton binary, n_bytes long")
+            .applyInArrow(_automaton_of_shard, "shard int, automaton binary, n_bytes long")
         )
         if (automata.agg(F.sum("n_bytes")).first()[0] or 0) <= broadcast_bytes:
             spans = _match_with_broadcast(passages, automata, min_words)
@@ -90,16 +91,12 @@ def remove_repeated_spans(
         found = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
         removals = materialize(spans.groupBy(*KEY).agg(found), "repeated-spans")
 
-    rows = with_facts(docs, removals).withColumn("cut", _cut(F.col("document.text"), "found"))
-    results = rows.schema["cut"].dataType.names
-    return unpacked(rows, **{name: F.col("cut")[name] for name in results})
-
-
-def _sequence_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` words."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    weights = np.array([xxh3_64_intdigest(b"", place) | 1 for place in range(size)], np.uint64)
-    return np.correlate(hashes, weights).view(np.int64)
+    cut = _cut(text_or_empty("document.text"), "found")
+    return unpacked(
+        with_facts(docs, removals).withColumn("cut", cut),
+        text=F.when(F.col("document.text").isNotNull(), F.col("cut.text")),
+        **{name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed_spans")},
+    )
 
 
 def _runs_with_homes(texts: DataFrame, min_words: int, workspace: Workspace) -> DataFrame:
@@ -110,20 +107,19 @@ def _runs_with_homes(texts: DataFrame, min_words: int, workspace: Workspace) ->
     """
     anchor_words = max(1, min_words // 3)
 
-    def by_least_ngram(row: dict) -> dict:
-        words = row["text"].split()
-        if len(words) < min_words:
-            return {}
-        hashes = _sequence_hashes(words, anchor_words)
-        least = sliding_window_view(hashes, min_words - anchor_words + 1).argmin(1)
-        least += np.arange(len(least))
+    def by_least_ngram(rows: pa.RecordBatch, words: WordIndex) -> pa.RecordBatch:
+        hashes = words.sequence_hashes(anchor_words)
+        n_windows = (np.diff(words.bounds) - min_words + 1).clip(0)
+        windows = _ranges(words.bounds[:-1], n_windows)
+        least = _sliding_argmin(hashes, min_words - anchor_words + 1)[windows]
         bounds = run_bounds(least)
-        return {"anchor": hashes[least[bounds[:-1]]], "first": bounds[:-1], "end": bounds[1:]}
+        heads = bounds[:-1]
+        return _located(rows, words, windows[heads], np.diff(bounds), anchor=hashes[least[heads]])
 
-    def by_all_words(row: dict) -> dict:
-        firsts = np.concatenate([np.arange(*run, dtype=np.int32) for run in row["runs"]])
-        hashes = _sequence_hashes(row["text"].split(), min_words)
-        return {"anchor": hashes[firsts], "first": firsts, "end": firsts + 1}
+    def by_all_words(rows: pa.RecordBatch, words: WordIndex) -> pa.RecordBatch:
+        windows = _ranges(*_runs_of(rows, words, n_fields=2))
+        anchors = words.sequence_hashes(min_words)[windows]
+        return _located(rows, words, windows, np.ones(len(windows)), anchor=anchors)
 
     def shared(runs: DataFrame) -> DataFrame:
         # Places order occurrences by a hash of their document first, so that the anchors of a
@@ -131,92 +127,120 @@ def _runs_with_homes(texts: DataFrame, min_words: int, workspace: Workspace) ->
         place = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*KEY), 26), 24) + F.col("first")
         placed = workspace.store(runs).withColumn("place", place)
         anchors = placed.groupBy("anchor").agg(
-            F.count("*").alias("n"), F.min("place").alias("earliest"), F.max("place").alias("latest")
+            F.count("*").alias("n"),
+            F.min("place").alias("earliest"),
+            F.max("place").alias("latest"),
         )
         return workspace.store(
             with_group_facts(placed, anchors.where("n > 1"), "anchor", workspace).select(
                 *KEY,
                 "first",
-                "end",
+                "size",
                 F.expr(f"earliest DIV {_STRETCH_WORDS}").alias("home"),
                 (F.col("n") > CROWD).alias("is_crowded"),
                 F.expr("place IN (earliest, latest)").alias("is_reference"),
             )
         )
 
-    coarse = shared(_rows_per_document(texts, by_least_ngram, _RUNS))
+    coarse = shared(_per_portion(texts, by_least_ngram, _ANCHORED_RUNS))
     uncrowded = coarse.where("NOT is_crowded").withColumn("is_reference", F.lit(True))
     crowded = coarse.where("is_crowded")
     if crowded.isEmpty():
         return uncrowded
-    crowded = crowded.groupBy(*KEY).agg(F.collect_set(F.array("first", "end")).alias("runs"))
-    fine = shared(_rows_per_document(texts.join(crowded, KEY), by_all_words, _RUNS))
+    fine = shared(_per_portion(_with_runs(texts, crowded), by_all_words, _ANCHORED_RUNS))
     return uncrowded.unionByName(fine)
 
 
 def _passages(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
     """The words of adjoining runs of one shard. No window lies in two passages."""
 
-    def cut_out(row: dict) -> dict:
-        first, end, shard, is_reference = np.array(row["runs"]).T
-        skipped = np.cumsum(first - np.r_[0, end[:-1]])
-        bounds = run_bounds(skipped, shard, is_reference)
-        heads, tails, words = bounds[:-1], bounds[1:] - 1, row["text"].split()
-        pieces = [b" ".join(words[a : b + min_words - 1]) for a, b in zip(first[heads], end[tails])]
-        return {
-            "shard": shard[heads],
-            "is_reference": is_reference[heads] > 0,
-            "first": first[heads].astype(np.int32),
-            "words": np.array(pieces, object),
-        }
+    def cut_out(rows: pa.RecordBatch, words: WordIndex) -> pa.RecordBatch:
+        firsts, sizes, shards, is_reference = _runs_of(rows, words, n_fields=4)
+        covered = bounds_of(sizes)
+        owners = np.searchsorted(words.bounds, firsts, "right")
+        bounds = run_bounds(owners, firsts - covered[:-1], shards, is_reference)
+        heads, sizes = bounds[:-1], np.diff(covered[bounds])
+        places = zip(words.starts[firsts[heads]], words.ends[firsts[heads] + sizes + min_words - 2])
+        return _located(
+            rows,
+            words,
+            firsts[heads],
+            sizes,
+            shard=shards[heads].astype(np.int32),
+            is_reference=is_reference[heads] > 0,
+            text=pa.array([words.data[a:b].tobytes() for a, b in places], pa.binary()),
+        )
 
-    run = F.array("first", "end", "shard", F.col("is_reference").cast("int"))
-    routes = runs.groupBy(*KEY).agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    return _rows_per_document(texts.join(routes, KEY), cut_out, _PASSAGES)
+    routed = _with_runs(texts, runs, "shard", F.col("is_reference").cast("int"))
+    return _per_portion(routed, cut_out, _PASSAGES)
 
 
-def _rows_per_document(
-    texts: DataFrame, columns_of: Callable[[dict], dict], schema: str
-) -> DataFrame:
-    """``KEY`` beside the arrays that ``columns_of`` makes of each row, which may be none."""
+def _with_runs(texts: DataFrame, runs: DataFrame, *fields: Column | str) -> DataFrame:
+    """The texts that have runs, with ``first``, ``size`` and ``fields`` of each in one list."""
+    in_order = F.sort_array(F.collect_set(F.array("first", "size", *fields)))
+    return texts.join(runs.groupBy(*KEY).agg(F.flatten(in_order).alias("runs")), KEY)
+
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs_of(rows: pa.RecordBatch, words: WordIndex, n_fields: int) -> list[np.ndarray]:
+    """The fields of ``_with_runs``, with ``first`` counted through all texts of ``words``."""
+    firsts, *others = rows["runs"].flatten().to_numpy().reshape(-1, n_fields).T
+    n_runs = rows["runs"].value_lengths().to_numpy() // n_fields
+    return [firsts + np.repeat(words.bounds[:-1], n_runs), *others]
+
+
+def _located(
+    rows: pa.RecordBatch, words: WordIndex, firsts: np.ndarray, sizes: np.ndarray, **fields
+) -> pa.RecordBatch:
+    """Runs as rows, with ``first`` counted within its own text again."""
+    owners = np.searchsorted(words.bounds, firsts, "right") - 1
+    keys = {name: rows[name].take(owners) for name in KEY}
+    place = {"first": (firsts - words.bounds[owners]).astype("i4"), "size": sizes.astype("i4")}
+    return pa.record_batch(keys | place | fields)
+
+
+def _per_portion(
+    texts: DataFrame, compute: Callable[[pa.RecordBatch, WordIndex], pa.RecordBatch], schema: str
+) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["text"]):
-                yield from _beside_keys(batch[part], list(map(columns_of, batch[part].to_pylist())))
+            for part in portions(batch["text"], _PORTION_BYTES):
+                yield compute(batch[part], WordIndex(batch["text"][part]))
+
+    return texts.mapInArrow(apply, schema)
+
 
-    return texts.mapInArrow(expand, schema)
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return np.repeat(firsts - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
 
 
-def _beside_keys(rows: pa.RecordBatch, made: list[dict]) -> Iterator[pa.RecordBatch]:
-    if filled := [columns for columns in made if columns]:
-        sizes = [len(next(iter(columns.values()), ())) for columns in made]
-        result = rows.select(KEY).take(np.repeat(np.arange(len(rows)), sizes))
-        for name in filled[0]:
-            values = np.concatenate([columns[name] for columns in filled])
-            result = result.append_column(name, pa.array(values))
-        yield result
+def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` hashes in a row, the place of the first with the least upper half."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes)), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least & 0xFFFFFFFF
 
 
 def _automaton_of_shard(passages: pa.Table) -> pa.Table:
-    words = map(bytes.split, passages["words"].to_pylist())
-    data = RepeatAutomaton.of(zip(words, passages["count"].to_pylist())).to_bytes()
+    words = map(bytes.split, passages["text"].to_pylist())
+    data = build_automaton(zip(words, passages["count"].to_pylist()))
     return pa.table({"shard": passages["shard"][:1], "automaton": [data], "n_bytes": [len(data)]})
 
 
-def _match(passages: pa.RecordBatch, saved: bytes, min_words: int) -> Iterator[pa.RecordBatch]:
+def _match(passages: pa.RecordBatch | pa.Table, saved: bytes, min_words: int) -> pa.Table:
     """The maximal spans of each passage in which the matching statistics reach ``min_words``."""
-    automaton, spans = RepeatAutomaton.from_bytes(saved), {}
-    texts = passages["words"].to_pylist()
+    automaton, texts = RepeatAutomaton(saved), passages["text"].to_pylist()
+    spans = {}
     for text in set(texts):
         lengths = np.array(automaton.matching_statistics(text.split()), np.int32)
         ends = np.flatnonzero(lengths >= min_words).astype(np.int32) + 1
-        spans[text] = _merged(ends - lengths[ends - 1], ends)
-    made = [
-        {"start": first + spans[text][0], "end": first + spans[text][1]}
-        for text, first in zip(texts, passages["first"].to_pylist())
-    ]
-    return _beside_keys(passages, made)
+        spans[text] = np.column_stack(_merged(ends - lengths[ends - 1], ends))
+    found = [spans[text] for text in texts]
+    owners = np.repeat(np.arange(len(found)), list(map(len, found)))
+    starts, ends = np.concatenate(found).T + passages["first"].to_numpy()[owners]
+    keys = {name: passages[name].take(owners) for name in KEY}
+    return pa.table(keys | {"start": starts, "end": ends})
 
 
 def _match_with_broadcast(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
@@ -227,7 +251,8 @@ def _match_with_broadcast(passages: DataFrame, automata: DataFrame, min_words: i
         for batch in batches:
             numbers = batch["shard"].to_numpy()
             for start, end in pairwise(run_bounds(numbers)):
-                yield from _match(batch[start:end], saved.value[numbers[start]], min_words)
+                spans = _match(batch[start:end], saved.value[numbers[start]], min_words)
+                yield from spans.to_batches()
 
     return passages.sortWithinPartitions("shard").mapInArrow(stream, _SPANS)
 
@@ -238,12 +263,9 @@ def _match_shard_by_shard(
     """A shard with many passages is served by several tasks, each with a copy of its automaton."""
 
     def stream(share: pa.Table, automaton: pa.Table) -> pa.Table:
-        saved = automaton["automaton"][0].as_py()
-        batches = share.combine_chunks().to_batches()
-        found = [spans for batch in batches for spans in _match(batch, saved, min_words)]
-        return pa.Table.from_batches(found) if found else pa.table({})
+        return _match(share, automaton["automaton"][0].as_py(), min_words)
 
-    n_shares = F.ceil(F.sum(F.length("words")) / PORTION_BYTES).alias("n_shares")
+    n_shares = F.ceil(F.sum(F.length("text")) / _SHARE_BYTES).alias("n_shares")
     loads = workspace.store(passages.groupBy("shard").agg(n_shares))
     shares = passages.join(loads, "shard").withColumn(
         "share", F.pmod(F.xxhash64(*KEY, "first"), "n_shares")
@@ -275,17 +297,23 @@ def _cut(text: Column, found: str) -> Column:
         }
     )
 
-    def cut_one(text: str | None, found: list[dict] | None) -> tuple:
-        if not found:
-            return text, len((text or "").encode().split()), 0, []
-        starts, ends = _merged(*np.array([(span["start"], span["end"]) for span in found]).T)
-        offsets = np.array([*(word.start() for word in re.finditer(WORD, text)), len(text)])
-        kept = "".join(text[a:b] for a, b in zip([0, *offsets[ends]], [*offsets[starts], None]))
-        return kept, len(offsets) - 1, int((ends - starts).sum()), list(zip(starts, ends))
+    def cut_all(texts: pa.Array, spans: pa.Array) -> Iterator[tuple]:
+        words = WordIndex(texts)
+        for own, found in enumerate(spans.to_pylist()):
+            head, tail = words.byte_bounds[own : own + 2]
+            offsets = words.starts[words.bounds[own] : words.bounds[own + 1]]
+            pieces, removed = [(head, tail)], []
+            if found:
+                starts, ends = _merged(*np.array([[*span.values()] for span in found]).T)
+                places = np.append(offsets, tail)
+                pieces = zip([head, *places[ends]], [*places[starts], tail])
+                removed = list(zip(starts.tolist(), ends.tolist()))
+            kept = b"".join(words.data[start:end] for start, end in pieces)
+            yield kept, len(offsets), sum(end - start for start, end in removed), removed
 
     @F.arrow_udf(from_arrow_type(result_type))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (zip(texts[part].to_pylist(), spans[part].to_pylist()) for part in portions(texts))
-        return pa.concat_arrays([pa.array(starmap(cut_one, some), result_type) for some in rows])
+        results = (cut_all(texts[part], spans[part]) for part in portions(texts, _PORTION_BYTES))
+        return pa.concat_arrays([pa.array(rows, result_type) for rows in results])
 
     return cut(text, found)

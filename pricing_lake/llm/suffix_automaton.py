@@ -1,124 +1,115 @@
-"""A suffix automaton of the word sequences that some passages hold more than once."""
+"""A suffix automaton of the word sequences that some passages hold more than once.
+
+Each part of a repeated sequence is repeated too, so the states of the full suffix automaton
+(Blumer et al., 1985) that occur only once can be left out without breaking a suffix link. State
+zero is the empty sequence.
+"""
 
 from __future__ import annotations
 
 import io
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from itertools import chain, compress, count
 
 import numpy as np
 
 
-@dataclass(frozen=True)
+def build_automaton(passages: Iterable[tuple[Sequence[bytes], int]]) -> bytes:
+    """The saved automaton of passages, each given as its words and its number of copies."""
+    symbols: dict[bytes, int] = defaultdict(count().__next__)
+    full = _FullAutomaton()
+    # A state occurs twice if a copied passage ends in it, two passages do, or a link leads to it.
+    endings = []
+    for words, copies in passages:
+        endings += full.add(map(symbols.__getitem__, words)) * min(copies, 2)
+    links = np.array(full.links).clip(0)
+    is_kept = np.bincount(np.array(endings, np.int64), minlength=len(links)) > 1
+    is_kept[links] = True
+
+    number = np.cumsum(is_kept, dtype=np.int32) - 1
+    moves = list(compress(full.moves, is_kept.tolist()))
+    sources = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
+    inputs = np.fromiter(chain.from_iterable(moves), np.int64)
+    targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int64)
+    saved = io.BytesIO()
+    np.savez(
+        saved,
+        words=np.frombuffer(b" ".join(symbols), np.uint8),
+        sources=(sources * len(symbols) + inputs)[is_kept[targets]],
+        targets=number[targets[is_kept[targets]]],
+        links=number[links[is_kept]],
+        lengths=np.array(full.lengths, np.int32)[is_kept],
+    )
+    return saved.getvalue()
+
+
 class RepeatAutomaton:
-    """Accepts the repeated word sequences. State zero is the empty sequence.
-
-    Each part of a repeated sequence is repeated too, so the states of the full suffix automaton
-    (Blumer et al., 1985) that occur only once can be left out without breaking a suffix link.
-    """
-
-    symbols: dict[bytes, int]
-    moves: dict[int, int]
-    links: list[int]
-    lengths: list[int]
-
-    @classmethod
-    def of(cls, passages: Iterable[tuple[Sequence[bytes], int]]) -> RepeatAutomaton:
-        """Build it from the words of each passage and the number of copies of that passage."""
-        symbols: dict[bytes, int] = {}
-        full = _Builder()
-        for words, copies in passages:
-            full.add([symbols.setdefault(word, len(symbols)) for word in words], copies)
-        number = {state: place for place, state in enumerate(full.repeated_states())}
-        moves = {
-            place * len(symbols) + symbol: number[target]
-            for state, place in number.items()
-            for symbol, target in full.moves[state].items()
-            if target in number
-        }
-        links = [number.get(full.links[state], 0) for state in number]
-        return cls(symbols, moves, links, [full.lengths[state] for state in number])
+    """The automaton that ``build_automaton`` saved, ready to have texts streamed through it."""
+
+    def __init__(self, saved: bytes):
+        with np.load(io.BytesIO(saved)) as arrays:
+            self._symbols = dict(zip(arrays["words"].tobytes().split(), count()))
+            self._moves = dict(zip(arrays["sources"].tolist(), arrays["targets"].tolist()))
+            self._links, self._lengths = arrays["links"].tolist(), arrays["lengths"].tolist()
 
     def matching_statistics(self, words: Sequence[bytes]) -> list[int]:
         """For each word, the length of the longest repeated sequence that ends with it."""
-        move, width = self.moves.get, len(self.symbols)
+        move, width = self._moves.get, len(self._symbols)
         state = length = 0
         statistics = []
-        for symbol in map(self.symbols.get, words):
+        for symbol in map(self._symbols.get, words):
             target = None
             if symbol is not None:
                 while (target := move(state * width + symbol)) is None and state:
-                    state = self.links[state]
-                    length = self.lengths[state]
-            state, length = (target, length + 1) if target else (0, 0)
+                    state = self._links[state]
+                    length = self._lengths[state]
+            if target:
+                state, length = target, length + 1
+            else:
+                state = length = 0
             statistics.append(length)
         return statistics
 
-    def to_bytes(self) -> bytes:
-        """A compact form for tables and broadcasts. Words must hold no white space."""
-        out = io.BytesIO()
-        np.savez(
-            out,
-            words=np.frombuffer(b" ".join(self.symbols), np.uint8),
-            sources=np.fromiter(self.moves, np.int64),
-            targets=np.fromiter(self.moves.values(), np.int32),
-            states=np.array([self.links, self.lengths], np.int32),
-        )
-        return out.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> RepeatAutomaton:
-        """The inverse of ``to_bytes``."""
-        with np.load(io.BytesIO(data)) as saved:
-            symbols = {word: place for place, word in enumerate(saved["words"].tobytes().split())}
-            moves = dict(zip(saved["sources"].tolist(), saved["targets"].tolist()))
-            return cls(symbols, moves, *saved["states"].tolist())
-
-
-class _Builder:
-    """The online construction of the full automaton, for any number of sequences."""
+
+class _FullAutomaton:
+    """The online construction, for any number of sequences."""
 
     def __init__(self):
         self.moves: list[dict[int, int]] = [{}]
-        self.links, self.lengths, self.endings = [-1], [0], [0]
+        self.links, self.lengths = [-1], [0]
 
-    def add(self, symbols: list[int], copies: int) -> None:
-        moves, links = self.moves, self.links
-        last = 0
-        for symbol in symbols:
+    def add(self, symbols: Iterable[int]) -> list[int]:
+        """Take in a sequence, and return the state of each of its prefixes."""
+        moves, links, lengths = self.moves, self.links, self.lengths
+        last, path = 0, []
+        for length, symbol in enumerate(symbols, 1):
             if symbol in moves[last]:
                 last = self._exact_successor(last, symbol)
             else:
-                state, last = last, self._new_state({}, 0, self.lengths[last] + 1)
-                while state >= 0 and symbol not in moves[state]:
-                    moves[state][symbol] = last
+                state, last = last, len(links)
+                moves.append({})
+                links.append(0)
+                lengths.append(length)
+                while state >= 0 and moves[state].setdefault(symbol, last) == last:
                     state = links[state]
                 if state >= 0:
                     links[last] = self._exact_successor(state, symbol)
-            self.endings[last] += copies
-
-    def repeated_states(self) -> list[int]:
-        """State zero and those whose sequences end at two or more places."""
-        states, counts = range(1, len(self.links)), self.endings.copy()
-        for state in sorted(states, key=self.lengths.__getitem__, reverse=True):
-            counts[self.links[state]] += counts[state]
-        return [0, *(state for state in states if counts[state] > 1)]
-
-    def _new_state(self, moves: dict[int, int], link: int, length: int) -> int:
-        self.moves.append(moves)
-        self.links.append(link)
-        self.lengths.append(length)
-        self.endings.append(0)
-        return len(self.links) - 1
+            path.append(last)
+        return path
 
     def _exact_successor(self, state: int, symbol: int) -> int:
         """The state of ``state``'s longest sequence plus ``symbol``, split off if need be."""
-        target, length = self.moves[state][symbol], self.lengths[state] + 1
-        if self.lengths[target] == length:
+        moves, links, lengths = self.moves, self.links, self.lengths
+        target, length = moves[state][symbol], lengths[state] + 1
+        if lengths[target] == length:
             return target
-        clone = self._new_state(self.moves[target].copy(), self.links[target], length)
-        self.links[target] = clone
-        while state >= 0 and self.moves[state].get(symbol) == target:
-            self.moves[state][symbol] = clone
-            state = self.links[state]
+        clone = len(links)
+        moves.append(moves[target].copy())
+        links.append(links[target])
+        lengths.append(length)
+        links[target] = clone
+        while state >= 0 and moves[state].get(symbol) == target:
+            moves[state][symbol] = clone
+            state = links[state]
         return clone

@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricing_lake.llm.substring_dedup import CROWD, remove_repeated_spans
-from pricing_lake.llm.suffix_automaton import RepeatAutomaton
+from pricing_lake.llm.suffix_automaton import RepeatAutomaton, build_automaton
+from pricing_lake.llm.word_index import WordIndex
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, words
 
@@ -46,16 +49,31 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(passages, streame
         max((n for n in range(1, end + 1) if counts[tuple(streamed[end - n : end])] > 1), default=0)
         for end in range(1, len(streamed) + 1)
     ]
-    automaton = RepeatAutomaton.from_bytes(RepeatAutomaton.of(passages).to_bytes())
+    automaton = RepeatAutomaton(build_automaton(passages))
     assert automaton.matching_statistics(streamed) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "\0", "é" * 4, " ", "\v"])), min_size=1))
+def test_indexed_words_have_equal_hashes_exactly_if_they_are_equal(pieces):
+    texts = list(map("".join, pieces))
+    index = WordIndex(pa.array(texts))
+    found = [index.data[a:b].tobytes().decode() for a, b in zip(index.starts, index.ends)]
+    assert [found[a:b] for a, b in pairwise(index.bounds)] == list(map(words, texts))
+    hashes = index.sequence_hashes(1)
+    assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes)))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
 def test_every_repeated_window_goes_however_the_automata_travel(spark, broadcast_bytes):
     hot, enough, too_few = prose("hot", 50), prose("enough", 35), prose("few", 34)
     texts = [
         *(f"{prose(n, 20)} w{n % 40} {hot} {prose(-n - 1, 9)}" for n in range(CROWD + 30)),
-        *(f"{prose(shared + end, 40)} {end} {shared} {end}" for shared in (enough, too_few) for end in "xy"),
+        *(
+            f"{prose(shared + end, 40)} {end} {shared} {end}"
+            for shared in (enough, too_few)
+            for end in "xy"
+        ),
         f"{prose('own', 40)} between {prose('own', 40)}",
         "echo " * 35,
         "again " * 36,
