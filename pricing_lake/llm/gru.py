@@ -1,21 +1,23 @@
 """A gated recurrent language model with a class-factored softmax, as tasks train and apply it.
 
-Tokens are numbered by falling frequency, and each run of ``class_size`` numbers is one class. A
-token's probability is that of its class times its own within the class (Goodman, 2001), so two
-small softmaxes stand in for one over the vocabulary. Many documents run side by side in lanes,
+A token's probability is that of its class times its own within the class (Goodman, 2001), so two
+small softmaxes stand in for one over the vocabulary. Tokens are numbered by falling frequency. The
+first few, which make up half of a text, are classes of their own and need no second softmax; after
+them, each run of ``class_size`` numbers is one class. Many documents run side by side in lanes,
 which are the last axis of the recurrent arrays.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from pricing_lake.llm.arrays import bounds_of
+from pricing_lake.llm.arrays import run_bounds
 
 # This token ends a document. As an input it starts the next one, from a zero state.
 END = 0
@@ -28,6 +30,13 @@ MAX_LANES = 384
 _MIN_UPDATES = 100
 _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
 
+# The logits of so many tokens fit the CPU's cache; a power of two would crowd its sets.
+_BLOCK = 1040
+# Within this size, logits need no shift to keep their powers in the range of 32-bit floats.
+_SAFE_LOGIT = 60
+
+Arrays = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -37,11 +46,12 @@ class Shape:
     class_size: int = 64
     n_inputs: int = 16
     n_hidden: int = 24
+    n_alone: int = 8
 
     @property
     def n_tokens(self) -> int:
         """How many different tokens the model tells apart."""
-        return self.n_classes * self.class_size
+        return self.n_alone + self.n_classes * self.class_size
 
     def layout(self) -> dict[str, tuple[int, ...]]:
         """The parameter arrays. The last column of an output array is its bias."""
@@ -50,11 +60,11 @@ class Shape:
             "input": (3 * self.n_hidden, self.n_inputs),
             "recurrent": (3 * self.n_hidden, self.n_hidden),
             "bias": (3 * self.n_hidden, 1),
-            "classes": (self.n_classes, self.n_hidden + 1),
+            "classes": (self.n_alone + self.n_classes, self.n_hidden + 1),
             "members": (self.n_classes, self.class_size, self.n_hidden + 1),
         }
 
-    def views(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+    def views(self, vector: np.ndarray) -> Arrays:
         """The arrays of ``layout`` as views of a flat vector."""
         layout = self.layout()
         parts = np.split(vector, np.cumsum([np.prod(sizes) for sizes in layout.values()])[:-1])
@@ -67,107 +77,142 @@ class Shape:
         weights["embedding"][:] = generator.normal(0, 0.1, weights["embedding"].shape)
         for matrix in (weights["input"], weights["recurrent"]):
             matrix[:] = generator.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
-        by_class = (counts + 1.0).reshape(self.n_classes, self.class_size)
-        weights["classes"][:, -1] = np.log(by_class.sum(1) / by_class.sum())
+        shares = (counts + 1) / (counts + 1).sum()
+        by_class = shares[self.n_alone :].reshape(self.n_classes, self.class_size)
+        weights["classes"][:, -1] = np.log([*shares[: self.n_alone], *by_class.sum(1)])
         weights["members"][..., -1] = np.log(by_class / by_class.sum(1, keepdims=True))
         return vector
 
 
-class Window:
-    """The forward pass over ``(step, lane)`` tokens, which keeps what the backward pass needs."""
-
-    def __init__(self, weights: dict, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
-        self._weights, self._inputs = weights, inputs
-        outputs = self._recur(state)
-        self.state = outputs[-1]
-        self.log_probabilities = self._predict(outputs, targets.ravel()).reshape(targets.shape)
-
-    def add_gradients(self, gradients: dict) -> None:
-        """Add those of the mean negative log probability. They stop at the window's first step."""
-        self._back_through_time(self._back_through_softmaxes(gradients), gradients)
-
-    def _recur(self, state: np.ndarray) -> np.ndarray:
-        weights, size = self._weights, len(state)
-        self._embedded = weights["embedding"].take(self._inputs, axis=0)
-        self._goes_on = (self._inputs != END).astype(state.dtype)
-        driven = weights["input"] @ self._embedded.transpose(0, 2, 1)
-        driven += weights["bias"]
-        outputs, self._steps = np.empty((len(driven), *state.shape), state.dtype), []
-        for drive, goes_on, output in zip(driven, self._goes_on, outputs):
-            before = state * goes_on
-            fed_back = weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * size] + fed_back[: 2 * size]))
-            keep, reset, memory = gates[:size], gates[size:], fed_back[2 * size :]
-            proposal = np.tanh(drive[2 * size :] + reset * memory)
-            state = np.add(proposal, keep * (before - proposal), out=output)
-            self._steps.append((before, keep, reset, memory, proposal))
-        return outputs
-
-    def _predict(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Tokens are sorted by class, so that each class needs one matrix product."""
-        members = self._weights["members"]
-        classes, places = np.divmod(targets, members.shape[1])
-        self._order = np.argsort(classes, kind="stable")
-        bounds = bounds_of(np.bincount(classes, minlength=len(members))).tolist()
-        self._ranges = [slice(*ends) for ends in pairwise(bounds)]
-        features = np.ones((*self._inputs.shape, members.shape[2]), outputs.dtype)
-        features[..., :-1] = outputs.transpose(0, 2, 1)
-        self._features = features.reshape(len(targets), -1).take(self._order, axis=0)
-
-        member_logits = np.empty((members.shape[1], len(targets)), outputs.dtype)
-        for matrix, own in zip(members, self._ranges):
-            np.matmul(matrix, self._features[own].T, out=member_logits[:, own])
-        class_logits = self._weights["classes"] @ self._features.T
-
-        self._softmaxes, log_probabilities = [], np.zeros(len(targets), outputs.dtype)
-        for logits, wanted in ((class_logits, classes), (member_logits, places)):
-            chosen = wanted[self._order], np.arange(len(targets))
-            logits -= logits.max(0)
-            chosen_logits = logits[chosen]
-            totals = np.exp(logits, out=logits).sum(0)
-            log_probabilities[self._order] += chosen_logits - np.log(totals)
-            self._softmaxes.append((logits, totals, chosen))
-        return log_probabilities
-
-    def _back_through_softmaxes(self, gradients: dict) -> np.ndarray:
-        weights, features, errors = self._weights, self._features, []
-        for powers, totals, chosen in self._softmaxes:
-            errors.append(powers * (1 / (totals * len(features))))
-            errors[-1][chosen] -= 1 / len(features)
-        class_errors, member_errors = errors
-        gradients["classes"] += class_errors @ features
-        by_class = class_errors.T @ weights["classes"]
-        for matrix, gradient, own in zip(weights["members"], gradients["members"], self._ranges):
-            gradient += member_errors[:, own] @ features[own]
-            by_class[own] += member_errors[:, own].T @ matrix
-        by_place = np.empty_like(by_class)
-        by_place[self._order] = by_class
-        return by_place.reshape(*self._inputs.shape, -1)[..., :-1].transpose(0, 2, 1).copy()
-
-    def _back_through_time(self, output_errors: np.ndarray, gradients: dict) -> None:
-        weights, (n_steps, size, n_lanes) = self._weights, output_errors.shape
-        drive_errors = np.empty((n_steps, 3 * size, n_lanes), output_errors.dtype)
+def run_window(
+    weights: Arrays,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    state: np.ndarray,
+    gradients: Arrays | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of each ``(step, lane)`` target, and the state after the last step.
+
+    Given ``gradients``, those of the summed negative log probability are added to them. They stop
+    at the window's first step.
+    """
+    embedded = weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1).copy()
+    goes_on, tape = (inputs != END).astype(state.dtype), []
+    features = np.empty((len(state) + 1, *inputs.shape), state.dtype)
+    features[-1] = 1
+    for step in range(len(inputs)):
+        state, saved = _step(weights, embedded[step], state * goes_on[step])
+        features[:-1, step] = state
+        if gradients:
+            tape.append(saved)
+
+    # Sorted by class, the tokens of each class need one matrix product.
+    order = np.argsort(targets.ravel(), kind="stable")
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    features, blocks, scores = features.reshape(len(features), -1), [], []
+    for first in range(0, len(order), _BLOCK):
+        some = order[first : first + _BLOCK]
+        blocks.append(features.take(some, axis=1, mode="clip"))
+        scores.append(_predict(weights, blocks[-1], targets.take(some), gradients))
+
+    if gradients:
+        errors = np.hstack(blocks)[:-1].take(back, axis=1, mode="clip").reshape(-1, *inputs.shape)
         carried = 0
-        for step in reversed(range(n_steps)):
-            before, keep, reset, memory, proposal = self._steps[step]
-            error = output_errors[step] + carried
-            kept_error = error * keep
-            renewed_error = error - kept_error
-            proposal_error = renewed_error * (1 - proposal * proposal)
-            errors = drive_errors[step]
-            memory_error = np.multiply(proposal_error, reset, out=errors[2 * size :])
-            np.multiply(renewed_error * keep, before - proposal, out=errors[:size])
-            np.multiply(memory_error * memory, 1 - reset, out=errors[size : 2 * size])
-            gradients["recurrent"] += errors @ before.T
-            carried = (kept_error + weights["recurrent"].T @ errors) * self._goes_on[step]
-            # The input reaches the proposal directly, where the state passes the reset gate.
-            errors[2 * size :] = proposal_error
-        gradients["bias"] += drive_errors.sum(0).sum(1, keepdims=True)
-        gradients["input"] += (drive_errors @ self._embedded).sum(0)
-        width = weights["input"].shape[1]
-        cells = self._inputs.astype(np.intp)[..., None] * width + np.arange(width)
-        embedding_errors = drive_errors.transpose(0, 2, 1) @ weights["input"]
-        np.add.at(gradients["embedding"].ravel(), cells.ravel(), embedding_errors.ravel())
+        for step in reversed(range(len(inputs))):
+            error = errors[:, step] + carried
+            carried = _step_back(weights, embedded[step], tape[step], error, gradients)
+            carried *= goes_on[step]
+        width = embedded.shape[1]
+        cells = inputs.astype(np.intp)[:, None] * width + np.arange(width)[:, None]
+        np.add.at(gradients["embedding"].ravel(), cells.ravel(), embedded.ravel())
+    return np.concatenate(scores)[back].reshape(inputs.shape), state
+
+
+def _step(weights: Arrays, embedded: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The next state, and what ``_step_back`` needs. Working in place keeps arrays in the cache."""
+    size = len(before)
+    drive, fed_back = weights["input"] @ embedded, weights["recurrent"] @ before
+    drive += weights["bias"]
+    gates, memory = fed_back[: 2 * size], fed_back[2 * size :]
+    gates += drive[: 2 * size]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    keep, reset = gates[:size], gates[size:]
+    memory *= reset
+    proposal = drive[2 * size :] + memory
+    np.tanh(proposal, out=proposal)
+    retained = before - proposal
+    retained *= keep
+    return proposal + retained, (before, fed_back, proposal, retained)
+
+
+def _step_back(
+    weights: Arrays, embedded: np.ndarray, saved: tuple, error: np.ndarray, gradients: Arrays
+) -> np.ndarray:
+    """The error of the state before a step. ``embedded`` and ``saved`` become their own errors."""
+    before, errors, proposal, retained = saved
+    keep, reset, memory = errors.reshape(3, *before.shape)
+    carried = error * keep
+    error -= carried
+    np.multiply(error, retained, out=keep)
+    proposal *= proposal
+    error *= np.subtract(1, proposal, out=proposal)
+    memory_error = error * reset
+    np.multiply(error - memory_error, memory, out=reset)
+    memory[:] = memory_error
+    gradients["recurrent"] += errors @ before.T
+    carried += weights["recurrent"].T @ errors
+    # The input reaches the proposal directly, where the state passes the reset gate.
+    memory[:] = error
+    gradients["bias"][:, 0] += errors @ np.ones(errors.shape[1], errors.dtype)
+    gradients["input"] += errors @ embedded.T
+    np.matmul(weights["input"].T, errors, out=embedded)
+    return carried
+
+
+def _predict(
+    weights: Arrays, features: np.ndarray, targets: np.ndarray, gradients: Arrays | None
+) -> np.ndarray:
+    """The log probabilities of targets sorted by class. With gradients, features become errors."""
+    members, is_learning = weights["members"], bool(gradients)
+    n_alone = len(weights["classes"]) - len(members)
+    first = np.searchsorted(targets, n_alone)
+    classes, places = np.divmod(targets[first:] - n_alone, members.shape[1])
+    runs = [(classes[a], slice(a, b)) for a, b in pairwise(run_bounds(classes).tolist())]
+
+    in_bits = features * math.log2(math.e)
+    by_class, shared = weights["classes"] @ in_bits, in_bits[:, first:]
+    by_member = np.empty((members.shape[1], len(places)), features.dtype)
+    for number, own in runs:
+        np.matmul(members[number], shared[:, own], out=by_member[:, own])
+    scores = _softmax(by_class, np.append(targets[:first], n_alone + classes), is_learning)
+    scores[first:] += _softmax(by_member, places, is_learning)
+
+    if is_learning:
+        gradients["classes"] += by_class @ features.T
+        features[:, :first], shared = 0, features[:, first:]
+        for number, own in runs:
+            errors, inputs = by_member[:, own], shared[:, own]
+            gradients["members"][number] += errors @ inputs.T
+            np.matmul(members[number].T, errors, out=inputs)
+        features += weights["classes"].T @ by_class
+    return scores
+
+
+def _softmax(logits: np.ndarray, wanted: np.ndarray, with_errors: bool) -> np.ndarray:
+    """The log probability of one row per column of base-two logits, which may become errors."""
+    cells, chosen = logits.ravel(), wanted.astype(np.intp) * len(wanted) + np.arange(len(wanted))
+    if cells.max(initial=0) > _SAFE_LOGIT or cells[chosen].min(initial=0) < -_SAFE_LOGIT:
+        logits -= logits.max(0)
+    scores = cells[chosen]
+    totals = np.ones(len(logits), logits.dtype) @ np.exp2(logits, out=logits)
+    if with_errors:
+        logits *= 1 / totals
+        cells[chosen] -= 1
+    return scores * math.log(2) - np.log(totals)
 
 
 def train(shape: Shape, start: np.ndarray, tokens: np.ndarray, rate: float) -> np.ndarray:
@@ -178,15 +223,22 @@ def train(shape: Shape, start: np.ndarray, tokens: np.ndarray, rate: float) -> n
     inputs, targets = (row.reshape(n_lanes, -1).T.copy() for row in (np.roll(stream, 1), stream))
     vector = start.copy()
     gradient, mean, variance = np.zeros((3, len(vector)), vector.dtype)
-    gradients = shape.views(gradient)
-    for step, window in enumerate(_windows(shape, vector, inputs, targets), 1):
+    for step, scores in enumerate(_windows(shape, vector, inputs, targets, gradient), 1):
+        # The tiny term keeps unused parameters clear of subnormal numbers, which are very slow.
+        gradient += 1e-12
+        mean *= _MOMENTUM
+        mean += gradient
+        variance *= _VARIANCE_DECAY
+        variance += np.square(gradient, out=gradient)
+        # Both moments are running sums of summed gradients; their scales are applied as numbers.
+        mean_scale = (1 - _MOMENTUM) / (1 - _MOMENTUM**step)
+        deviation_scale = ((1 - _VARIANCE_DECAY) / (1 - _VARIANCE_DECAY**step)) ** 0.5
+        change = np.sqrt(variance, out=gradient)
+        change += _EPSILON * scores.size / deviation_scale
+        np.divide(mean, change, out=change)
+        change *= rate * mean_scale / deviation_scale
+        vector -= change
         gradient[:] = 0
-        window.add_gradients(gradients)
-        # The tiny terms keep unused parameters clear of subnormal numbers, which are very slow.
-        mean += (1 - _MOMENTUM) * (gradient + 1e-20 - mean)
-        variance += (1 - _VARIANCE_DECAY) * (gradient * gradient + 1e-20 - variance)
-        corrected = rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        vector -= corrected * mean / (np.sqrt(variance) + _EPSILON)
     return vector
 
 
@@ -206,18 +258,20 @@ def log_probabilities(
     stream = np.full(n_lanes * n_steps, END, tokens.dtype)
     stream[places] = tokens
     inputs, targets = (row.reshape(n_lanes, -1).T.copy() for row in (np.roll(stream, 1), stream))
-    scores = [window.log_probabilities for window in _windows(shape, vector, inputs, targets)]
-    return np.concatenate(scores).T.ravel()[places]
+    return np.concatenate(list(_windows(shape, vector, inputs, targets))).T.ravel()[places]
 
 
 def _windows(
-    shape: Shape, vector: np.ndarray, inputs: np.ndarray, targets: np.ndarray
-) -> Iterator[Window]:
-    """Consecutive windows, each starting from the state in which the one before ended."""
-    weights = shape.views(vector)
+    shape: Shape,
+    vector: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    gradient: np.ndarray | None = None,
+) -> Iterator[np.ndarray]:
+    """The scores of consecutive windows, each starting from the state in which the last ended."""
+    weights, gradients = shape.views(vector), None if gradient is None else shape.views(gradient)
     state = np.zeros((shape.n_hidden, inputs.shape[1]), vector.dtype)
     for first in range(0, len(inputs), WINDOW):
         steps = slice(first, first + WINDOW)
-        window = Window(weights, inputs[steps], targets[steps], state)
-        state = window.state
-        yield window
+        scores, state = run_window(weights, inputs[steps], targets[steps], state, gradients)
+        yield scores

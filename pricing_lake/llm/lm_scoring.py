@@ -184,8 +184,8 @@ def _averaged(shares: DataFrame, shape: Shape, start: np.ndarray, rate: float) -
     def train_apart(share: pa.Table) -> pa.Table:
         data, _ = bytes_of(share.sort_by("draw")["tokens"].combine_chunks())
         values = train(shape, start, data.view(TOKEN_TYPE), rate)
-        places = np.arange(len(values), dtype=np.int32)
-        return pa.table({"place": places, "value": values, "weight": np.full(len(values), len(data))})
+        places, weights = np.arange(len(values), dtype=np.int32), np.full(len(values), len(data))
+        return pa.table({"place": places, "value": values, "weight": weights})
 
     mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
     means = (
@@ -202,7 +202,8 @@ def _network_score(shape: Shape, parameters: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def log10_probability(texts: pa.Array) -> pa.Array:
         sums = []
-        for part in portions(texts, 2 * PORTION_BYTES):
+        # The more documents run side by side, the less the longest of them holds the others up.
+        for part in portions(texts, 4 * PORTION_BYTES):
             data, bounds = bytes_of(texts[part])
             tokens, bounds = data.view(TOKEN_TYPE), bounds // TOKEN_TYPE.itemsize
             sums.append(sums_between(log_probabilities(shape, parameters, tokens, bounds), bounds))

@@ -12,7 +12,7 @@ from pricing_lake.llm.arrays import bounds_of
 from pricing_lake.llm.lm_scoring import score_documents
 from tests.llm.corpora import documents
 
-SHAPE = gru.Shape(n_classes=3, class_size=4, n_inputs=3, n_hidden=5)
+SHAPE = gru.Shape(n_classes=3, class_size=3, n_inputs=3, n_hidden=5, n_alone=3)
 
 
 @pytest.fixture
@@ -28,16 +28,22 @@ def scored_by_hand(vector, tokens):
         keep, reset = np.split(1 / (1 + np.exp(-drive[:10] - fed_back[:10])), 2)
         state = keep * state + (1 - keep) * np.tanh(drive[10:] + reset * fed_back[10:])
         classes = np.exp(weights["classes"] @ [*state, 1])
-        members = np.exp(weights["members"][token // 4] @ [*state, 1])
-        yield math.log(classes[token // 4] / classes.sum() * members[token % 4] / members.sum())
+        if token < 3:
+            yield math.log(classes[token] / classes.sum())
+        else:
+            own, place = divmod(token - 3, 3)
+            members = np.exp(weights["members"][own] @ [*state, 1])
+            yield math.log(classes[3 + own] / classes.sum() * members[place] / members.sum())
 
 
 def test_state_runs_through_a_whole_document_and_never_into_the_next(vector):
     dice = random.Random(0)
-    texts = [[*dice.choices(range(1, 12), k=size), gru.END] for size in (0, 70, 3, 16, 40, 0, 33, 15)]
+    sizes = (0, 70, 3, 16, 40, 0, 33, 15)
+    texts = [[*dice.choices(range(1, 12), k=size), gru.END] for size in sizes]
     tokens = np.concatenate(texts).astype(gru.TOKEN_TYPE)
     found = gru.log_probabilities(SHAPE, vector, tokens, bounds_of(list(map(len, texts))))
-    assert found == pytest.approx([score for text in texts for score in scored_by_hand(vector, text)])
+    expected = [score for text in texts for score in scored_by_hand(vector, text)]
+    assert found == pytest.approx(expected)
 
 
 def test_gradients_equal_finite_differences(vector):
@@ -46,24 +52,27 @@ def test_gradients_equal_finite_differences(vector):
     inputs[3, 1] = gru.END
     state = dice.normal(size=(5, 4))
 
-    def window(vector):
-        return gru.Window(SHAPE.views(vector), inputs, targets, state)
+    def loss(vector, gradients=None):
+        return -gru.run_window(SHAPE.views(vector), inputs, targets, state, gradients)[0].sum()
 
     gradient = np.zeros_like(vector)
-    window(vector).add_gradients(SHAPE.views(gradient))
-    slopes = [
-        (window(vector - step).log_probabilities - window(vector + step).log_probabilities).mean()
-        for step in 1e-6 * np.eye(len(vector))
-    ]
+    loss(vector, SHAPE.views(gradient))
+    slopes = [loss(vector + step) - loss(vector - step) for step in 1e-6 * np.eye(len(vector))]
     assert gradient == pytest.approx(np.array(slopes) / 2e-6, abs=1e-7)
 
 
+def test_extreme_weights_give_finite_scores(vector):
+    tokens, huge = np.arange(12, dtype=gru.TOKEN_TYPE)[::-1], (500 * vector).astype(np.float32)
+    assert np.isfinite(gru.log_probabilities(SHAPE, huge, tokens, bounds_of([12]))).all()
+
+
 def test_word_order_is_learnt_by_tasks_that_train_apart(spark):
     dice, cycle = random.Random(0), "a b c d e f g h".split()
     rows = [(n, " ".join((cycle * 30)[n % 8 :])) for n in range(1, 9)]
     rows += [(n, " ".join((cycle * 30)[n % 8 :][: 40 + n])) for n in range(9, 160)]
     rows += [(-1, " ".join(cycle * 10)), (-2, " ".join(dice.sample(cycle * 10, 80)))]
-    scores = score_documents(documents(spark, rows), F.col("doc_id") < 0, SHAPE, tokens_per_task=3000)
+    docs = documents(spark, rows)
+    scores = score_documents(docs, F.col("doc_id") < 0, SHAPE, tokens_per_task=3000)
     shuffled, ordered = sorted(scores.where("held_out").collect())
     assert shuffled.base_score == pytest.approx(ordered.base_score)
     assert shuffled.score < shuffled.base_score < 3 * ordered.score < 0
