@@ -6,18 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from pricing_lake.llm.arrays import bounds_of, bytes_of, portions_at, run_bounds
+from pricing_lake.llm.arrays import bounds_of, bytes_of, portions, portions_at, run_bounds
 from pricing_lake.llm.components import LINKS, connected_components, spanning_links
 from pricing_lake.llm.documents import (
     KEY,
-    has_word,
     keyed,
     let,
     parts_for,
     steps,
+    text_or_empty,
     unpacked,
     with_facts,
     with_group_facts,
@@ -30,8 +32,11 @@ SIMILARITY = Similarity()
 BAND_KEYS_PER_CELL = 250_000
 TILE_SIDE = 256
 
+_LINES_PER_BATCH = 20_000
 _VERIFIED_BYTES = 64 << 10
 
+_PLACES = "doc_key long, text_key long, number int, line long"
+
 
 def remove_repeated_lines(
     docs: DataFrame, similarity: Similarity = SIMILARITY, tile_side: int = TILE_SIDE
@@ -47,19 +52,13 @@ def remove_repeated_lines(
     stays with an empty text. Rows equal in id and text count as one document and get one result.
     """
     with steps(docs, "lines") as workspace:
-        lines = (
-            keyed(docs, "text")
-            .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-            .where(has_word(F.col("text")))
-            .withColumn("line", F.xxhash64("text"))
-        )
-        places = workspace.store(lines.drop("text"))
+        texts = keyed(docs, text_or_empty().alias("text"))
+        places = workspace.store(texts.mapInArrow(_places, _PLACES))
         n_cells = parts_for(places.count() * similarity.n_bands, BAND_KEYS_PER_CELL)
-        candidates = workspace.store(_lines_that_share_buckets(lines, similarity, n_cells))
-        texts = workspace.store(
-            lines.join(candidates, "line", "left_semi").select("line", "text").distinct()
-        )
-        links = _verified_links(candidates, texts, similarity, tile_side, workspace)
+        candidates = workspace.store(_lines_that_share_buckets(texts, similarity, n_cells))
+        lines = texts.select("text").mapInArrow(_distinct_lines, "line long, text string")
+        lines = workspace.store(lines.join(candidates, "line", "left_semi").distinct())
+        links = _verified_links(candidates, lines, similarity, tile_side, workspace)
         components = connected_components(links, workspace)
         removals = materialize(_removals(places, components, workspace), "removed-lines")
 
@@ -74,7 +73,42 @@ def remove_repeated_lines(
     return unpacked(with_facts(docs, removals), text=shortened, removed_lines=removed)
 
 
-def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells: int) -> DataFrame:
+def _lines_of(texts: pa.Array) -> pa.RecordBatch:
+    """The lines that have a word: their text's index, their number, their hash and their text."""
+    split = pc.split_pattern(texts, "\n")
+    is_blank = pc.or_(pc.ascii_is_space(split.values), pc.equal(split.values, ""))
+    chosen = pc.indices_nonzero(pc.invert(is_blank)).to_numpy().astype(np.int32)
+    owners, lines = split.value_parent_indices().take(chosen), split.values.take(chosen)
+    contents = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.record_batch(
+        {
+            "owner": owners,
+            "number": chosen - split.offsets.take(owners).to_numpy(),
+            "line": np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64),
+            "text": lines,
+        }
+    )
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in portions(batch["text"]):
+            lines = _lines_of(batch["text"][part])
+            keys = {name: batch[name][part].take(lines["owner"]) for name in KEY}
+            yield pa.record_batch(keys | {name: lines[name] for name in ("number", "line")})
+
+
+def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line once per portion of texts, so that a common line is no hot key later on."""
+    for batch in batches:
+        for part in portions(batch["text"]):
+            lines = _lines_of(batch["text"][part]).select(["line", "text"])
+            _, firsts = np.unique(lines["line"].to_numpy(), return_index=True)
+            for first in range(0, len(firsts), _LINES_PER_BATCH):
+                yield lines.take(firsts[first : first + _LINES_PER_BATCH])
+
+
+def _lines_that_share_buckets(texts: DataFrame, similarity: Similarity, n_cells: int) -> DataFrame:
     """Each ``line`` that has a band in common with a different one, and those ``buckets``.
 
     Nearly all band keys occur once, and they outnumber the lines many times. So they meet in cells
@@ -82,9 +116,8 @@ def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            names, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
-            buckets = similarity.band_keys(batch["text"].take(firsts)).ravel()
+        for batch in _distinct_lines(batches):
+            buckets, names = similarity.band_keys(batch["text"]).ravel(), batch["line"].to_numpy()
             order = np.argsort(buckets)
             buckets, names = buckets[order], names[order // similarity.n_bands]
             # Two lines show a bucket's own cell that it is shared. Two or more others show that
@@ -114,7 +147,7 @@ def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells:
         return pa.table({"bucket": buckets[chosen], "line": names[chosen]})
 
     return (
-        lines.select("line", "text")
+        texts.select("text")
         .mapInArrow(deal, "cell int, bucket array<long>, line array<long>")
         .repartitionById(n_cells, "cell")
         .groupBy("cell")
@@ -126,7 +159,7 @@ def _lines_that_share_buckets(lines: DataFrame, similarity: Similarity, n_cells:
 
 def _verified_links(
     candidates: DataFrame,
-    texts: DataFrame,
+    lines: DataFrame,
     similarity: Similarity,
     tile_side: int,
     workspace: Workspace,
@@ -146,11 +179,10 @@ def _verified_links(
         for links in _links_in_tiles(batches, similarity):
             yield pa.record_batch([*spanning_links(*links)], ["a", "b"])
 
-    items = texts.select("line", F.struct("line", "text").alias("item"))
+    details = lines.selectExpr("line AS item", "struct(line, text) AS detail")
 
     def slices(members: DataFrame) -> DataFrame:
-        with_texts = workspace.store(members.join(items, "line").select("bucket", "item"))
-        return sliced(with_texts, tile_side, workspace)
+        return sliced(members.selectExpr("bucket", "line AS item"), tile_side, workspace, details)
 
     members = candidates.select(
         "line", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
@@ -161,20 +193,18 @@ def _verified_links(
     followers = workspace.store(
         with_group_facts(members, pivots, "bucket", workspace).where("line != pivot")
     )
-    stars = slices(followers.selectExpr("pivot AS bucket", "line").distinct()).join(
-        items, F.col("bucket") == F.col("line")
-    )
+    pairs = workspace.store(followers.selectExpr("pivot AS bucket", "line").distinct())
+    stars = slices(pairs).join(details, F.col("bucket") == F.col("item"))
     to_pivots = workspace.store(
-        stars.selectExpr("array(item) AS left", "items AS right").mapInArrow(all_links, LINKS)
+        stars.selectExpr("array(detail) AS left", "items AS right").mapInArrow(all_links, LINKS)
     )
     outsiders = workspace.store(
         followers.where("size > 2").join(
             to_pivots.toDF("pivot", "line"), ["pivot", "line"], "left_anti"
         )
     )
-    unsettled = with_group_facts(
-        followers, outsiders.select("bucket").distinct(), "bucket", workspace
-    )
+    open_buckets = outsiders.select("bucket").distinct()
+    unsettled = workspace.store(with_group_facts(followers, open_buckets, "bucket", workspace))
     further = tiles(slices(outsiders), slices(unsettled)).mapInArrow(enough_links, LINKS)
     return to_pivots.union(further)
 

@@ -8,10 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pricing_lake.llm.arrays import bounds_of, portions
+from pricing_lake.llm.arrays import bounds_of, bytes_of, portions_at
 
-# Each hash function passes over all shingles of a portion, which should stay in the CPU's cache.
-_PORTION_BYTES = 96 << 10
+# A portion should stay in the CPU's cache, in which even the shortest line takes some room.
+_PORTION_BYTES = 256 << 10
+_BYTES_PER_LINE = 256
+
+# A MinHash value has its turn in the upper bits, and so many bits of a hash below.
+_HASH_BITS = 18
+_EMPTY = np.iinfo(np.uint32).max
 _SEED = 8
 
 
@@ -33,20 +38,14 @@ class Similarity:
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """One row of ``n_bands`` 64-bit keys per line, each a digest of one band of its MinHash."""
-        generator = np.random.default_rng(_SEED)
-        n_hashes = self.n_bands * self.rows_per_band
-        permutations = generator.integers(2**32, size=n_hashes, dtype=np.uint32) | 1
-        weights = generator.integers(2**64, size=n_hashes, dtype=np.uint64) | 1
-        signatures = np.empty((n_hashes, len(lines)), np.uint32)
-        for part in portions(lines, _PORTION_BYTES):
-            points, starts, bounds = self._shingles(lines[part].to_pylist())
-            hashes = _window_hashes(points, self.shingle_chars)[starts]
-            permuted, firsts = np.empty_like(hashes), bounds[:-1].astype(np.intp)
-            for permutation, signature in zip(permutations, signatures):
-                np.multiply(hashes, permutation, out=permuted)
-                np.minimum.reduceat(permuted, firsts, out=signature[part])
-        bands = (signatures * weights[:, None]).reshape(self.n_bands, self.rows_per_band, -1)
-        return bands.sum(1).view(np.int64).T
+        shape = self.n_bands, self.rows_per_band
+        weights = np.random.default_rng(_SEED).integers(2**64, size=shape, dtype=np.uint64) | 1
+        bounds = bytes_of(lines)[1] + _BYTES_PER_LINE * np.arange(len(lines) + 1)
+        keys = [
+            np.einsum("lbr,br->lb", self._signatures(lines[part]).reshape(-1, *shape), weights)
+            for part in portions_at(bounds, _PORTION_BYTES)
+        ]
+        return np.concatenate(keys).view(np.int64)
 
     def matches(
         self, left: Sequence[str], right: Sequence[str], firsts: np.ndarray, ends: np.ndarray
@@ -68,15 +67,49 @@ class Similarity:
         alike = shared / (sizes[len(right) + a] + sizes[b] - shared) >= self.threshold
         return a[alike], b[alike]
 
+    def _signatures(self, lines: pa.Array) -> np.ndarray:
+        """MinHash values, computed as by Dahlgaard et al. (2017) instead of one pass for each.
+
+        In every turn each shingle is hashed anew, and its hash picks the one value that it competes
+        for. Earlier turns win, so a line is done once it has all values. Each value thus comes
+        from a uniformly random shingle, and two lines agree on it as often as they are similar.
+        """
+        width = self.n_bands * self.rows_per_band
+        points, starts, bounds = self._shingles(lines.to_pylist())
+        shingles, sizes = _window_hashes(points, self.shingle_chars)[starts], np.diff(bounds)
+        signatures = np.full((len(lines), width), _EMPTY, np.uint32)
+        unfinished, turn = np.arange(len(lines), dtype=np.uint32), 0
+        while len(unfinished):
+            turns = np.arange(turn, turn := turn + 1 + turn // 3, dtype=np.uint32)[:, None]
+            values = shingles ^ _stirred(turns + 1)
+            values *= _stirred(turns + 2) | 1
+            cells = values >> 16
+            values ^= cells
+            cells *= width
+            cells >>= 16
+            cells += np.repeat(unfinished * width, sizes)
+            values &= (1 << _HASH_BITS) - 1
+            values |= turns << _HASH_BITS
+            np.minimum.at(signatures.ravel(), cells.ravel().astype(np.intp), values.ravel())
+            has_gap = signatures[unfinished].max(1) == _EMPTY
+            shingles = shingles[np.repeat(has_gap, sizes)]
+            unfinished, sizes = unfinished[has_gap], sizes[has_gap]
+        return signatures
+
     def _shingle_sets(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each line as numbers, end to end, and the bounds of each."""
         points, starts, bounds = self._shingles(lines)
-        floors = np.arange(len(bounds)) << 32
-        held = np.repeat(floors[:-1], np.diff(bounds))
-        held += _window_numbers(points, self.shingle_chars).take(starts)
+        owner_bits = len(lines).bit_length()
+        held = _window_codes(points, self.shingle_chars, 63 - owner_bits).take(starts)
+        held <<= owner_bits
+        held |= np.repeat(np.arange(len(lines)), np.diff(bounds))
         held.sort()
         held = held[np.append(True, held[1:] != held[:-1])]
-        return held & 0xFFFFFFFF, np.searchsorted(held, floors)
+        codes = held >> owner_bits
+        held = (held & (1 << owner_bits) - 1) << 32
+        held[1:] |= np.cumsum(codes[1:] != codes[:-1])
+        held.sort()
+        return held & 0xFFFFFFFF, np.searchsorted(held, np.arange(len(bounds)) << 32)
 
     def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All code points, where shingles start in them, and the bounds of each line's shingles."""
@@ -93,24 +126,24 @@ def _window_hashes(points: np.ndarray, size: int) -> np.ndarray:
     n_windows = len(points) - size + 1
     hashes = np.full(n_windows, _SEED, np.uint32)
     for step in range(size):
-        hashes += points[step : step + n_windows]
-        hashes *= np.uint32(0x9E3779B1)
-        hashes ^= hashes >> 15
+        hashes = _stirred(hashes + points[step : step + n_windows])
     return hashes
 
 
-def _window_numbers(points: np.ndarray, size: int) -> np.ndarray:
-    """Small numbers that are equal exactly for equal windows."""
+def _stirred(numbers: np.ndarray) -> np.ndarray:
+    numbers *= np.uint32(0x9E3779B1)
+    numbers ^= numbers >> 15
+    return numbers
 
-    def numbered(values: np.ndarray) -> np.ndarray:
-        return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
+def _window_codes(points: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """Numbers of at most ``bits`` bits that are equal exactly for equal windows."""
     n_windows, base = len(points) - size + 1, int(points.max()) + 1
-    values, limit = np.zeros(n_windows, np.int64), 1
+    codes, limit = np.zeros(n_windows, np.int64), 1
     for step in range(size):
-        if limit * base >= 2**63:
-            values, limit = numbered(values), n_windows
-        values *= base
-        values += points[step : step + n_windows]
+        if limit * base > 2**bits:
+            codes, limit = np.unique_inverse(codes).inverse_indices, n_windows
+        codes *= base
+        codes += points[step : step + n_windows]
         limit *= base
-    return numbered(values)
+    return codes

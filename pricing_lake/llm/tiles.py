@@ -9,21 +9,27 @@ from pricing_lake.llm.documents import with_group_facts
 from pricing_lake.sources.scratch import Workspace
 
 
-def sliced(members: DataFrame, size: int, workspace: Workspace) -> DataFrame:
-    """Gather distinct ``(bucket, item)`` rows into slices of about ``size`` items or fewer."""
+def sliced(
+    members: DataFrame, size: int, workspace: Workspace, details: DataFrame | None = None
+) -> DataFrame:
+    """Gather distinct ``(bucket, item)`` rows into slices of about ``size`` items or fewer.
+
+    Given ``(item, detail)`` rows, a slice holds the details in the place of its items.
+    """
     crowded = (
         members.groupBy("bucket")
         .agg(F.ceil(F.count("*") / size).alias("n_slices"))
         .where("n_slices > 1")
     )
-    return (
-        with_group_facts(members, crowded, "bucket", workspace, "left")
-        .withColumn("slice", F.pmod(F.xxhash64("item"), F.coalesce("n_slices", F.lit(1))))
-        # Without this, all slices of a bucket would be gathered in the partition of the join.
-        .repartition("bucket", "slice")
-        .groupBy("bucket", "slice")
-        .agg(F.collect_list("item").alias("items"))
+    rows = with_group_facts(members, crowded, "bucket", workspace, "left").withColumn(
+        "slice", F.pmod(F.xxhash64("item"), F.coalesce("n_slices", F.lit(1)))
     )
+    if details is None:
+        # Without this, all slices of a bucket would be gathered in the partition of the join.
+        rows = rows.repartition("bucket", "slice")
+    else:
+        rows = rows.join(details, "item").withColumn("item", F.col("detail"))
+    return rows.groupBy("bucket", "slice").agg(F.collect_list("item").alias("items"))
 
 
 def tiles(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
