@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pricing_lake.sources.scratch import Workspace
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 # A document is named by its id and its text, so the name survives retries and repeated ids.
 KEY = ["doc_key", "text_key"]
@@ -38,7 +37,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
 def has_word(text: Column) -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricing_lake.llm.documents import WORD, let, text_or_empty, unpacked, whole_row, words_of
+from pricing_lake.llm.documents import has_word, let, text_or_empty, unpacked, whole_row, words_of
 
 # The commonest function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = tuple(
@@ -21,12 +21,13 @@ STOP_WORDS = tuple(
 )
 
 SYMBOL = r"[#*$%&|<>]"
+BULLET = r"^\s*[-*•‣◦▪]\s"
 REPEAT_WINDOW = 3
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Limits on one count of a text, or on its ratio to the count ``per``. A limit itself passes."""
+    """Limits on one count of a text, or on its ratio to the count ``per``; inclusive."""
 
     name: str
     count: str
@@ -107,14 +108,15 @@ def accepted(
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
     def chars(texts: Column) -> Column:
         return F.length(F.concat_ws("", texts))
 
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
+
+        def matches(pattern: str) -> Column:
+            return F.regexp_count(parts["marked"], F.lit(pattern))
+
         counts = {
             "n_words": F.size(words),
             "word_chars": chars(words),
@@ -127,36 +129,55 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "line_chars": chars(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(_matching(lines, r"^\s*[-*•‣◦▪]\s")),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET))),
             "n_ellipsis_lines": F.size(
                 F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))
             ),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    lines = _matching(F.split(text, "\n"), WORD)
-    return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), count)
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), has_word).alias("lines"),
+        # Patterns for single characters need not pass over the plain letters again and again.
+        F.regexp_replace(text, "[a-z ]+", "").alias("marked"),
+    )
+    return let(parts, count)
+
+
+def _repeat_words(words: Column) -> Column:
+    """Sorting puts equal windows side by side, so a long text costs n log n.
 
+    Numbers sort much faster than texts. So windows are first sorted as a hash beside their start,
+    and only those that share a hash are compared word for word.
+    """
 
-def _matching(lines: Column, pattern: str) -> Column:
-    return F.filter(lines, lambda line: line.rlike(pattern))
+    def members(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
+    def spelled(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("words"), start.alias("start"))
+
+    hashed = F.transform(
+        F.slice(words, REPEAT_WINDOW, F.size(words)),
+        lambda _, start: F.shiftleft(F.xxhash64(*members(start)), 32).bitwiseOR(start),
+    )
+    suspects = _repeated(hashed, lambda window: F.shiftright(window, 32))
+    repeated = _repeated(F.transform(suspects, spelled), lambda window: window["words"])
+    places = F.transform(repeated["start"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-def _repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a long text costs n log n."""
 
-    def window(_: Column, start: Column) -> Column:
-        members = (words[start + step] for step in range(REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+def _repeated(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that share the leading part of their sort order with another."""
 
-    def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda this, place: (this["words"] == F.get(windows, place - 1)["words"])
-            | (this["words"] == F.get(windows, place + 1)["words"]),
+    def beside_their_like(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, place: leading_part(item).isin(
+                *(leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            ),
         )
-        places = F.transform(repeated["start"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    last_words = F.slice(words, REPEAT_WINDOW, F.size(words))
-    return let(F.sort_array(F.transform(last_words, window)), covered)
+    return let(F.sort_array(items), beside_their_like)

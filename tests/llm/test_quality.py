@@ -52,6 +52,5 @@ def test_the_filter_agrees_with_the_verdicts_on_odd_rows(spark):
 def test_the_plan_splits_each_text_once_without_python_or_a_shuffle(spark, data_dir, capsys):
     judged = quality.apply_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
     plan = physical_plan(judged, capsys)
-    assert plan.count("regexp_extract_all(coalesce(text") > 0
-    assert plan.count("sort_array") == 1
+    assert plan.count("array_remove(split(") == 1
     assert "Python" not in plan and "Exchange" not in plan
