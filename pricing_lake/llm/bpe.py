@@ -99,11 +99,10 @@ def encode(docs: DataFrame, ranks_path: str, n_frequent: int = FREQUENT_WORDS) -
             partial(_rare_words, split=split, frequent=frequent),
             "doc_key long, text_key long, position int, word binary",
         )
+        # Stored in between, the join's shuffle files are gone before those of the grouping come.
+        joined = workspace.store(occurrences.join(vocabulary, "word").drop("word", "count"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = materialize(
-            occurrences.join(vocabulary, "word").groupBy(*KEY).agg(in_order.alias("rare_ids")),
-            "rare-word-ids",
-        )
+        rare = materialize(joined.groupBy(*KEY).agg(in_order.alias("rare_ids")), "rare-word-ids")
     layouts = keyed(docs, whole_row(), _layout(text_or_empty(), split, frequent).alias("layout"))
     return unpacked(layouts.join(rare, KEY, "left"), ids=_assembled("layout", "rare_ids", frequent))
 
