@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from pathlib import Path
+import struct
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pricing_lake.llm.arrays import bounds_of, bytes_of, cut_bytes, portions
 from pricing_lake.llm.bin_completion import complete_bins
 from pricing_lake.llm.documents import parts_for, steps, text_or_empty, unpacked, whole_row
 from pricing_lake.llm.pretokens import character_classes, split_pretokens
+from pricing_lake.llm.word_encoder import word_encoder
 from pricing_lake.sources.scratch import materialize
 
 CAPACITY = 1024
@@ -26,7 +26,6 @@ SEARCHES_PER_ZONE = 64
 STEPS_PER_SEARCH = 20_000
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1000
 
 
 def cut_into_pieces(
@@ -40,14 +39,20 @@ def cut_into_pieces(
     over. Repeated rows each give their own pieces.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
-    tokenizer, classes = broadcast(_word_tokenizer(tokenizer_path)), broadcast(character_classes())
+    encoder, classes = broadcast(word_encoder(tokenizer_path)), broadcast(character_classes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[bytes, bytes] = {}
+        encode = encoder.value.encode_ordinary
+
+        @lru_cache(_REMEMBERED_WORDS)
+        def ids_of(word: str) -> bytes:
+            ids = encode(word)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
         for batch in batches:
             for part in portions(batch["text"]):
                 words, bounds = split_pretokens(batch["text"][part], classes.value)
-                data, word_bounds = bytes_of(_encoded(words, tokenizer.value, remembered))
+                data, word_bounds = bytes_of(_encoded(words, ids_of))
                 ends = word_bounds[bounds] // ID_TYPE.itemsize
                 ids = np.insert(data.view(ID_TYPE), ends[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(ends) + 1, capacity)
@@ -101,34 +106,11 @@ def pack(
     )
 
 
-def _word_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, set to take words that are already split."""
-    description = json.loads(Path(path).read_bytes())
-    splitting = description["pre_tokenizer"] or {}
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if description["normalizer"] or any(splitting.get(name) != plain[name] for name in plain):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    splitting["use_regex"] = False
-    description |= {"added_tokens": [], "truncation": None, "padding": None}
-    return Tokenizer.from_str(json.dumps(description))
-
-
-def _encoded(words: pa.Array, tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> pa.Array:
-    """The ids of each word as bytes. The tokenizer sees only words that the task has not met."""
+def _encoded(words: pa.Array, ids_of: Callable[[str], bytes]) -> pa.Array:
+    """The ids of each word as bytes, with one call for each distinct word."""
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    if len(remembered) > _REMEMBERED_WORDS:
-        remembered.clear()
-    new = [word for word in distinct if word not in remembered]
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        some = new[first : first + _WORDS_PER_CALL]
-        tokens = tokenizer.encode(
-            [word.decode() for word in some], is_pretokenized=True, add_special_tokens=False
-        )
-        bounds = bounds_of(np.bincount(tokens.word_ids, minlength=len(some))) * ID_TYPE.itemsize
-        ids = cut_bytes(np.array(tokens.ids, ID_TYPE), bounds)
-        remembered.update(zip(some, ids.to_numpy(zero_copy_only=False)))
-    return pa.array([remembered[word] for word in distinct], pa.binary()).take(coded.indices)
+    distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+    return pa.array(list(map(ids_of, distinct)), pa.binary()).take(coded.indices)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
