@@ -37,10 +37,17 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
 
 
 def frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The rows of the ``limit`` commonest short words, commonest first: safe to broadcast.
+    """The rows of at most ``limit`` of the commonest short words, commonest first.
 
-    Any other word of ordinary length holds under a ``limit``-th of the corpus, so a shuffle join
-    on the remaining words is even.
+    Words of one count are taken together or not at all. Any other word of ordinary length holds
+    under a ``limit``-th of the corpus, so a shuffle join on the remaining words is even.
+
+    A plain top-k would send ``limit`` rows from every partition to one task. The cut-off is read
+    from the distinct counts instead, of which a corpus of n words has fewer than sqrt(2 n).
     """
     short = vocabulary.where(F.length("word") <= FREQUENT_WORD_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    histogram = short.groupBy("count").agg(F.count("*").alias("n_words"))
+    highest = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    left_out = highest["count"].to_numpy()[np.cumsum(highest["n_words"].to_numpy()) > limit]
+    chosen = short.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
+    return chosen.sort_by([("count", "descending"), ("word", "ascending")])
