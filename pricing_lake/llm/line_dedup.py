@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pricing_lake.llm.arrays import bounds_of, bytes_of, portions, portions_at, run_bounds
+from pricing_lake.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    cut_bytes,
+    portions,
+    portions_at,
+    run_bounds,
+)
 from pricing_lake.llm.components import LINKS, connected_components, spanning_links
 from pricing_lake.llm.documents import (
     KEY,
@@ -32,6 +39,7 @@ SIMILARITY = Similarity()
 BAND_KEYS_PER_CELL = 250_000
 TILE_SIDE = 256
 
+_CELLS_PER_TASK = 4
 _LINES_PER_BATCH = 20_000
 _VERIFIED_BYTES = 64 << 10
 
@@ -112,51 +120,64 @@ def _lines_that_share_buckets(texts: DataFrame, similarity: Similarity, n_cells:
     """Each ``line`` that has a band in common with a different one, and those ``buckets``.
 
     Nearly all band keys occur once, and they outnumber the lines many times. So they meet in cells
-    to which they travel as arrays, and only the shared ones ever become rows.
+    to which they travel as packed bytes, and only the shared ones ever become rows.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _distinct_lines(batches):
-            buckets, names = similarity.band_keys(batch["text"]).ravel(), batch["line"].to_numpy()
-            order = np.argsort(buckets)
-            buckets, names = buckets[order], names[order // similarity.n_bands]
-            # Two lines show a bucket's own cell that it is shared. Two or more others show that
-            # to any cell, and go to one that the batch picks, so that no bucket floods a cell.
-            bounds = run_bounds(buckets)
-            sizes = np.diff(bounds)
-            turns = np.arange(len(buckets)) - np.repeat(bounds[:-1], sizes)
-            detour = ((turns >= 2) & np.repeat(sizes >= 4, sizes)) * (names.sum() % n_cells)
-            cells = ((buckets >> 16) + detour) % n_cells
-            order = np.argsort(cells)
-            bounds = run_bounds(cells[order])
-            yield pa.record_batch(
-                {
-                    "cell": cells[order[bounds[:-1]]].astype(np.int32),
-                    "bucket": pa.ListArray.from_arrays(bounds, buckets[order]),
-                    "line": pa.ListArray.from_arrays(bounds, names[order]),
-                }
-            )
-
-    def shared(cell: pa.Table) -> pa.Table:
-        buckets, names = (cell[c].combine_chunks().flatten().to_numpy() for c in ("bucket", "line"))
-        order = np.argsort(buckets)
-        buckets, names = buckets[order], names[order]
-        bounds = run_bounds(buckets)
-        mixed = np.minimum.reduceat(names, bounds[:-1]) < np.maximum.reduceat(names, bounds[:-1])
-        chosen = np.repeat(mixed, np.diff(bounds))
-        return pa.table({"bucket": buckets[chosen], "line": names[chosen]})
+            yield _dealt(similarity.band_keys(batch["text"]), batch["line"].to_numpy(), n_cells)
 
     return (
         texts.select("text")
-        .mapInArrow(deal, "cell int, bucket array<long>, line array<long>")
-        .repartitionById(n_cells, "cell")
+        .mapInArrow(deal, "cell int, bucket binary, line binary")
+        .repartitionById(parts_for(n_cells, _CELLS_PER_TASK), "cell")
         .groupBy("cell")
-        .applyInArrow(shared, "bucket long, line long")
+        .applyInArrow(_shared_buckets, "bucket long, line long")
         .groupBy("line")
         .agg(F.collect_set("bucket").alias("buckets"))
     )
 
 
+def _dealt(band_keys: np.ndarray, names: np.ndarray, n_cells: int) -> pa.RecordBatch:
+    """The band keys of distinct lines, each beside the name of its line, in one row per cell.
+
+    Two lines show a bucket's own cell that it is shared. Two or more others show that to any cell,
+    and go to one that the batch picks, so that no bucket floods a cell.
+    """
+    order = np.argsort(band_keys, axis=None)
+    buckets = band_keys.take(order)
+    # Cells rise with the keys, so the second sort has only the few detours to move.
+    cells = ((buckets >> 32) + 2**31) * n_cells >> 32
+    fourths = np.flatnonzero(buckets[3:] == buckets[:-3]) + 3
+    surplus = np.union1d(fourths - 1, fourths)
+    cells[surplus] = (cells[surplus] + names.sum() % n_cells) % n_cells
+    by_cell = np.argsort(cells, kind="stable")
+    bounds = run_bounds(cells[by_cell])
+    owners = order[by_cell] // band_keys.shape[1]
+    return pa.record_batch(
+        {
+            "cell": cells[by_cell[bounds[:-1]]].astype(np.int32),
+            "bucket": cut_bytes(buckets[by_cell], bounds * buckets.itemsize),
+            "line": cut_bytes(names[owners], bounds * names.itemsize),
+        }
+    )
+
+
+def _shared_buckets(cell: pa.Table) -> pa.Table:
+    """The members of those buckets of a cell that hold different lines."""
+    buckets, names = (
+        np.frombuffer(b"".join(cell[column].to_pylist()), np.int64) for column in ("bucket", "line")
+    )
+    order = np.argsort(buckets)
+    is_repeat = np.diff(buckets[order]) == 0
+    order = order[np.append(is_repeat, False) | np.append(False, is_repeat)]
+    buckets, names = buckets[order], names[order]
+    bounds = run_bounds(buckets)
+    mixed = np.minimum.reduceat(names, bounds[:-1]) < np.maximum.reduceat(names, bounds[:-1])
+    chosen = np.repeat(mixed, np.diff(bounds))
+    return pa.table({"bucket": buckets[chosen], "line": names[chosen]})
+
+
 def _verified_links(
     candidates: DataFrame,
     lines: DataFrame,
@@ -187,8 +208,10 @@ def _verified_links(
     members = candidates.select(
         "line", F.size("buckets").alias("reach"), F.explode("buckets").alias("bucket")
     )
+    # One number, unlike a struct, is aggregated without a sort. Any member is a correct pivot.
+    standing = F.shiftleft(F.col("reach").cast("long"), 40) + F.shiftrightunsigned("line", 24)
     pivots = members.groupBy("bucket").agg(
-        F.max(F.struct("reach", "line"))["line"].alias("pivot"), F.count("*").alias("size")
+        F.max_by("line", standing).alias("pivot"), F.count("*").alias("size")
     )
     followers = workspace.store(
         with_group_facts(members, pivots, "bucket", workspace).where("line != pivot")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +76,7 @@ class Similarity:
         from a uniformly random shingle, and two lines agree on it as often as they are similar.
         """
         width = self.n_bands * self.rows_per_band
-        points, starts, bounds = self._shingles(lines.to_pylist())
-        shingles, sizes = _window_hashes(points, self.shingle_chars)[starts], np.diff(bounds)
+        shingles, sizes = self._shingles(lines.to_numpy(zero_copy_only=False), _window_hashes)
         signatures = np.full((len(lines), width), _EMPTY, np.uint32)
         unfinished, turn = np.arange(len(lines), dtype=np.uint32), 0
         while len(unfinished):
@@ -98,35 +98,42 @@ class Similarity:
 
     def _shingle_sets(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each line as numbers, end to end, and the bounds of each."""
-        points, starts, bounds = self._shingles(lines)
         owner_bits = len(lines).bit_length()
-        held = _window_codes(points, self.shingle_chars, 63 - owner_bits).take(starts)
+        held, sizes = self._shingles(lines, partial(_window_codes, bits=63 - owner_bits))
         held <<= owner_bits
-        held |= np.repeat(np.arange(len(lines)), np.diff(bounds))
+        held |= np.repeat(np.arange(len(lines)), sizes)
         held.sort()
         held = held[np.append(True, held[1:] != held[:-1])]
         codes = held >> owner_bits
         held = (held & (1 << owner_bits) - 1) << 32
         held[1:] |= np.cumsum(codes[1:] != codes[:-1])
         held.sort()
-        return held & 0xFFFFFFFF, np.searchsorted(held, np.arange(len(bounds)) << 32)
+        return held & 0xFFFFFFFF, np.searchsorted(held, np.arange(len(lines) + 1) << 32)
 
-    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All code points, where shingles start in them, and the bounds of each line's shingles."""
+    def _shingles(
+        self, lines: Sequence[str], numbered: Callable[[np.ndarray, int], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A number for the shingle at each code point, end to end, and how many each line has.
+
+        Where a shingle would run past the end of its line, the line's last one stands again. That
+        changes neither a set nor a minimum, and is much cheaper than closing the gaps.
+        """
         # No line holds a line break, so padding with it makes no different lines alike.
         padded = [line.ljust(self.shingle_chars, "\n") for line in lines]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        overlap = self.shingle_chars - 1
-        counts = np.fromiter(map(len, padded), np.int64) - overlap
-        skipped = np.repeat(np.arange(len(lines)) * overlap, counts)
-        return points, np.arange(len(skipped)) + skipped, bounds_of(counts)
+        sizes = np.fromiter(map(len, padded), np.int64)
+        content = "".join([*padded, "\n" * (self.shingle_chars - 1)])
+        shingles = numbered(np.frombuffer(content.encode("utf-32-le"), "<u4"), self.shingle_chars)
+        lasts = np.cumsum(sizes)[:, None] - self.shingle_chars
+        shingles[lasts + np.arange(1, self.shingle_chars)] = shingles[lasts]
+        return shingles, sizes
 
 
 def _window_hashes(points: np.ndarray, size: int) -> np.ndarray:
     n_windows = len(points) - size + 1
     hashes = np.full(n_windows, _SEED, np.uint32)
     for step in range(size):
-        hashes = _stirred(hashes + points[step : step + n_windows])
+        hashes += points[step : step + n_windows]
+        hashes = _stirred(hashes)
     return hashes
 
 

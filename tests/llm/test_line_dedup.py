@@ -87,3 +87,18 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, tile_side):
     rows.append((99, "Menu"))
     result = line_dedup.remove_repeated_lines(documents(spark, rows), tile_side=tile_side)
     assert_same_rows(result, shortened_by_hand(rows))
+
+
+def test_near_copies_that_fill_a_bucket_in_every_batch_leave_one_line(shuffling, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BAND_KEYS_PER_CELL", 200)
+    shuffling.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    footer = prose("footer", 30)
+    rows = [(n, f"{prose(n, 8)}\n{footer} {n}") for n in range(72)]
+    expected = [(*rows[0], []), *((n, prose(n, 8), [1]) for n in range(1, 72))]
+    assert_same_rows(line_dedup.remove_repeated_lines(documents(shuffling, rows)), expected)
+
+
+def test_lines_that_share_no_band_all_stay(spark):
+    rows = [(1, "one short line\nand another"), (2, prose(2, 30))]
+    result = line_dedup.remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(result, [(*row, []) for row in rows])
