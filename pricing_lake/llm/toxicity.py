@@ -24,6 +24,9 @@ DISCOUNT = 0.75
 MIN_LIFT = 10
 MIN_EVIDENCE = 6.63
 
+# With these, not even a sample of one falls short by chance.
+_SPARE_DRAWS = 100
+
 # Symbol zero stands for every word that has no term; terms follow it.
 _OTHER = 0
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
@@ -109,15 +112,23 @@ def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
     return np.hstack([lower_order, interpolated(after_terms, lower_order)])
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+def sampled_labels(labels: DataFrame, max_examples: int) -> DataFrame:
+    """One ``toxic`` flag for each of the ``max_examples`` labelled ids with the least hashes.
+
+    A plain top-k would send that many rows from every partition to one task. Hashes are uniform,
+    so a cut-off that about twice as many pass comes first.
+    """
+    flags = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    draw = F.xxhash64("doc_id")
+    share = (2 * max_examples + _SPARE_DRAWS) / max(flags.count(), 1)
+    return flags.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_examples)
+
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     def least_trigram(words: Column) -> Column:
         def trigram(word: Column, place: Column) -> Column:
             return F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2))
@@ -126,7 +137,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     return (
         docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(sampled_labels(labels, max_examples)), "doc_id")
         .groupBy("toxic", let(words_of(F.col("text")), least_trigram).alias("family"))
         .agg(F.min("text").alias("text"))
         .select("toxic", "text")

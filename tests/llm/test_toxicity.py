@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricing_lake.llm import toxicity
 from tests.builders import frame
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 INSULTS = ["grubworm", "dimwick", "slugbrain", "mudlark"]
@@ -60,3 +62,10 @@ def test_one_class_alone_teaches_nothing(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     model = toxicity.fit(docs, frame(spark, LABELS, (1, 0), (2, 1)), max_examples=1)
     assert [row.score for row in model.score(docs).collect()] == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("max_examples", [1, 300, 9000])
+def test_the_sample_is_the_ids_with_the_least_hashes(spark, max_examples):
+    labels = spark.range(5000).selectExpr("id AS doc_id", "id % 7 = 0 AS toxic")
+    expected = labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    assert_same_rows(toxicity.sampled_labels(labels.union(labels), max_examples), expected)
