@@ -6,11 +6,14 @@ the last return the columns of ``docs``, with ``n_chars`` brought up to date.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricing_lake.llm import line_dedup, packing, pii, quality, settings, simhash
 from pricing_lake.llm.documents import read_documents, steps
+from pricing_lake.session import open_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +62,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return packed(spark, docs, sf_dir)
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the result of ``run`` as a new Parquet table; an existing one is never replaced.
+
+    Anyone could undo pseudonyms under the public key, so a session without its own is refused.
+    """
+    if settings.pseudonym_key(spark) in ("", settings.DEMONSTRATION_KEY):
+        raise ValueError(f"set {settings.PSEUDONYM_KEY_SETTING} to a secret key")
+    run(spark, sf_dir).write.parquet(target)
+
+
+def main() -> None:
+    """Run ``write_sequences`` on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    write_sequences(open_session(), arguments.tables, arguments.target)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the whole row, which its result columns cannot overwrite."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
@@ -69,3 +91,7 @@ def _shaped_like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

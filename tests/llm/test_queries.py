@@ -148,3 +148,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labels, tmp_path):
     assert {cleaned[2][name] for name in CLASHING} == {"extra"}
     firsts = corpus_pipeline.run(spark, folder).where("piece = 0").select("doc_id")
     assert_same_rows(firsts, docs.select("doc_id"))
+
+
+def test_sequences_are_not_written_under_the_public_key(spark, folder, tmp_path):
+    with pytest.raises(ValueError, match="secret key"):
+        corpus_pipeline.write_sequences(spark, folder, str(tmp_path / "sequences"))
+    assert not (tmp_path / "sequences").exists()
