@@ -17,6 +17,8 @@ MAX_SALTED_KEYS = 10_000
 
 # This many key hashes, of 8 bytes each, are safe to broadcast.
 MAX_FILTER_KEYS = 1_000_000
+# A few megabytes of Parquet can hold millions of rows, so a table is counted before its broadcast.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup_join(
@@ -30,7 +32,7 @@ def lookup_join(
     A small table is simply broadcast. For any other, the keys of ``rows`` are counted once. The
     counts tell which keys to salt and, if the keys are few, which part of the table is needed.
     """
-    if is_small(table):
+    if is_small(table) and table.count() <= MAX_BROADCAST_ROWS:
         return _left_join(rows, table, on)
     counts = _key_counts(rows, list(on))
     return _salted_join(rows, narrowed_to(table, counts, on), on, counts, rows_per_salt)
@@ -133,7 +135,8 @@ def _salted_join(
         .withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
         .drop("_hot_key", "_salts")
     )
-    return _left_join(spread, copied, {**on, "_salt": "_salt"}).drop("_salt")
+    # If a query needs few of the table's columns, Spark would take it for small and broadcast it.
+    return _left_join(spread, copied.hint("merge"), {**on, "_salt": "_salt"}).drop("_salt")
 
 
 def _key_hashes(rows: DataFrame, on: Mapping[str, str]) -> tuple[Column, Column]:

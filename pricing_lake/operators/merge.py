@@ -17,6 +17,7 @@ from pricing_lake.operators.keys import require_primary_key
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
+from pricing_lake.sources.limits import measured_broadcasts
 from pricing_lake.sources.scratch import cached, materialize
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -127,7 +128,8 @@ def upsert(table: VersionedTable, source: DataFrame, stamp: Stamp = NOW) -> Comm
     two source rows match the same stored row.
     """
     base = table.commit_of()
-    matches = materialize(_count_matches(table, base, source), "matched-keys")
+    with measured_broadcasts(source.sparkSession):
+        matches = materialize(_count_matches(table, base, source), "matched-keys")
     ambiguous, stored_twice = matches.selectExpr("any(num_rows > 1)", "any(num_stored > 1)").first()
     if ambiguous:
         raise AmbiguousMatchError(table, matches.where("num_rows > 1").drop("num_stored"))
@@ -212,7 +214,10 @@ def append_unseen(table: VersionedTable, source: DataFrame) -> None:
         return
     key = list(table.commit_of().layout.key)
     # Only keys are compared, and once cached the new ones have a known size.
-    with cached(unseen_rows(table, source.select(key).distinct())) as new_keys:
+    with (
+        measured_broadcasts(source.sparkSession),
+        cached(unseen_rows(table, source.select(key).distinct())) as new_keys,
+    ):
         if not new_keys.isEmpty():
             table.append(source.join(new_keys, key, "left_semi"))
 
