@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from pricing_lake.operators.keys import require_primary_key
 from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
+from pricing_lake.operators.sizes import is_small
 from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
 from pricing_lake.sources.limits import measured_broadcasts
 from pricing_lake.sources.scratch import cached, materialize
@@ -34,7 +35,11 @@ def overlay_latest(
     base: DataFrame, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """``base`` after each key's latest change replaced its row or was added; nothing is stored."""
-    untouched = base.join(changes.select(*key).distinct(), list(key), "left_anti")
+    changed = changes.select(*key).distinct()
+    # The keys of a large table look small to Spark, so the whole rows decide on a broadcast.
+    if not is_small(changes):
+        changed = changed.hint("shuffle_hash")
+    untouched = base.join(changed, list(key), "left_anti")
     return untouched.unionByName(latest_per_key(changes, key, order_by).select(*base.columns))
 
 

@@ -35,3 +35,18 @@ def test_the_broadcast_limit_comes_back_even_after_an_error(spark):
         assert limits.broadcast_limit(spark) == limits.MAX_ESTIMATED_BROADCAST_BYTES
         raise OSError("the storage went away")
     assert spark.conf.getAll == before
+
+
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Stored rows that exceed their session's broadcast limit, though their keys alone do not."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    values = (f"double(xxhash64(id, {n})) AS x{n}" for n in range(30))
+    return materialize(session.range(0, 2000, 1, 1).selectExpr("id", *values), "wide")
+
+
+def test_the_keys_of_many_changes_are_not_broadcast_for_an_overlay(wide, capsys):
+    current = merge.overlay_latest(wide, wide.where("id < 1500"), ["id"], ["x0"])
+    assert "Broadcast" not in physical_plan(current, capsys)
+    assert sorted(current.collect()) == sorted(wide.collect())
