@@ -50,3 +50,12 @@ def test_the_keys_of_many_changes_are_not_broadcast_for_an_overlay(wide, capsys)
     current = merge.overlay_latest(wide, wide.where("id < 1500"), ["id"], ["x0"])
     assert "Broadcast" not in physical_plan(current, capsys)
     assert sorted(current.collect()) == sorted(wide.collect())
+
+
+def test_a_large_table_is_not_broadcast_when_only_its_keys_are_needed(wide, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "MAX_FILTER_KEYS", 10)
+    asked = wide.sparkSession.range(1990, 2010).toDF("key")
+    rows = lookup.lookup_join(asked, wide.selectExpr("*", "true AS found"), {"key": "id"})
+    found = rows.select("key", "found")
+    assert dict(found.collect()) == {key: key < 2000 or None for key in range(1990, 2010)}
+    assert "BroadcastHashJoin [key" not in physical_plan(found, capsys)
