@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricing_lake.models import trials
 from pricing_lake.models.learners import RandomForest, Ridge
+from pricing_lake.models.preparation import Preparation
 from pricing_lake.models.price_model import PriceModel
 
 FEATURES = ("beds", "area", "kind")
@@ -49,3 +50,25 @@ def test_the_folds_of_many_rows_take_turns_and_store_no_vectors(homes, monkeypat
 
     trials.cross_validate(homes, Watched(), features=FEATURES)
     assert fits == [(fits[0][0], False)] * 4
+
+
+def test_the_preparation_does_not_depend_on_the_order_of_partitions(spark):
+    def prepared(values):
+        rows = spark.range(0, 3, 1, 3).select(F.lit(values)[F.col("id").cast("int")].alias("x"))
+        return Preparation.fit(rows, ["x"])
+
+    assert prepared([0.1, 0.2, 0.3]) == prepared([0.3, 0.2, 0.1])
+
+
+@pytest.mark.parametrize("divisor", [100, 7])
+def test_a_forest_does_not_depend_on_the_order_in_which_prices_are_added(spark, divisor):
+    def forest(*bounds):
+        rows = spark.range(*bounds, 2).selectExpr(
+            "id % 3 = 0 AS instant",
+            "string(id % 5) AS kind",
+            f"pmod(hash(id), 30000) / {divisor}D AS price",
+            "'train' AS split",
+        )
+        return trials.TrainingData.of(rows, ("instant", "kind"), 2).fit(FOREST).to_record()
+
+    assert forest(0, 600, 1) == forest(599, -1, -1)
