@@ -250,3 +250,10 @@ def test_a_search_tries_all_families_and_then_variations(spark, data_dir, monkey
 def test_training_without_rows_fails_clearly(rows):
     with pytest.raises(ValueError, match="no training rows"), training_data(rows.limit(0)):
         pass
+
+
+def test_a_search_whose_budget_is_too_short_ends_with_its_first_model(lake, data):
+    experiment = Experiment(lake)
+    best = search.search_models(data, experiment, 0.001, starting_points=[Ridge(), Endless()])
+    assert best.name == Ridge.run_name
+    assert sorted(values(experiment.runs(), "run_status")) == ["FINISHED", "KILLED"]
