@@ -1,6 +1,7 @@
 """What is broadcast and what one task holds must not grow with the tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricing_lake.operators import lookup, merge
 from pricing_lake.sources import limits, snapshots
@@ -59,3 +60,16 @@ def test_a_large_table_is_not_broadcast_when_only_its_keys_are_needed(wide, monk
     found = rows.select("key", "found")
     assert dict(found.collect()) == {key: key < 2000 or None for key in range(1990, 2010)}
     assert "BroadcastHashJoin [key" not in physical_plan(found, capsys)
+
+
+def test_a_commit_cuts_its_input_into_small_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(limits, "MAX_TASK_INPUT_BYTES", 64 << 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    before = session.conf.getAll
+    rows = session.range(200_000).repartition("id").withColumn("task", F.spark_partition_id())
+    table = lake.table("things")
+    assert table.create_if_absent(rows).num_rows == 200_000
+    assert max(size for _, size in table.read().groupBy("task").count().collect()) < 30_000
+    assert session.conf.getAll == before
