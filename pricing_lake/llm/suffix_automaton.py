@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from itertools import chain, compress, count
 
 import numpy as np
+import zstandard
 
 
 def build_automaton(passages: Iterable[tuple[Sequence[bytes], int]]) -> bytes:
@@ -36,22 +37,35 @@ def build_automaton(passages: Iterable[tuple[Sequence[bytes], int]]) -> bytes:
     np.savez(
         saved,
         words=np.frombuffer(b" ".join(symbols), np.uint8),
-        sources=(sources * len(symbols) + inputs)[is_kept[targets]],
-        targets=number[targets[is_kept[targets]]],
-        links=number[links[is_kept]],
-        lengths=np.array(full.lengths, np.int32)[is_kept],
+        sources=_as_steps((sources * len(symbols) + inputs)[is_kept[targets]]),
+        targets=_as_steps(number[targets[is_kept[targets]]]),
+        links=_as_steps(number[links[is_kept]]),
+        lengths=_as_steps(np.array(full.lengths, np.int32)[is_kept]),
     )
-    return saved.getvalue()
+    return zstandard.compress(saved.getvalue(), 1)
+
+
+def _as_steps(numbers: np.ndarray) -> np.ndarray:
+    """The differences of neighbours, with a row for each of their bytes, which compresses well."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    sign_last = (steps << 1 ^ steps >> 63).astype("<i8")
+    return np.ascontiguousarray(sign_last.view(np.uint8).reshape(-1, 8).T)
+
+
+def _from_steps(rows: np.ndarray) -> list[int]:
+    """The inverse of ``_as_steps``."""
+    sign_last = rows.T.flatten().view("<i8")
+    return np.cumsum(sign_last >> 1 ^ -(sign_last & 1)).tolist()
 
 
 class RepeatAutomaton:
     """The automaton that ``build_automaton`` saved, ready to have texts streamed through it."""
 
     def __init__(self, saved: bytes):
-        with np.load(io.BytesIO(saved)) as arrays:
+        with np.load(io.BytesIO(zstandard.decompress(saved))) as arrays:
             self._symbols = dict(zip(arrays["words"].tobytes().split(), count()))
-            self._moves = dict(zip(arrays["sources"].tolist(), arrays["targets"].tolist()))
-            self._links, self._lengths = arrays["links"].tolist(), arrays["lengths"].tolist()
+            self._moves = dict(zip(_from_steps(arrays["sources"]), _from_steps(arrays["targets"])))
+            self._links, self._lengths = map(_from_steps, (arrays["links"], arrays["lengths"]))
 
     def matching_statistics(self, words: Sequence[bytes]) -> list[int]:
         """For each word, the length of the longest repeated sequence that ends with it."""

@@ -96,3 +96,11 @@ def test_the_layout_of_what_stays_is_kept(spark):
     result = remove_repeated_spans(documents(spark, rows), min_words=3)
     expected = [(" x\ty\n\nz ", [(1, 4), (6, 9)]), (None, []), ("  b  c ", [])]
     assert_same_rows(result.select("text", "removed_spans"), expected)
+
+
+def test_the_automaton_of_a_full_shard_makes_a_small_row():
+    dice = random.Random(5)
+    passages = [([b"w%d" % dice.randrange(3000) for _ in range(500)], 2) for _ in range(100)]
+    saved = build_automaton(passages)
+    assert len(saved) < 512 << 10
+    assert RepeatAutomaton(saved).matching_statistics(passages[7][0]) == list(range(1, 501))
