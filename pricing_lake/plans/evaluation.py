@@ -15,6 +15,7 @@ from pricing_lake.models.scoring import prediction_by, predictions
 from pricing_lake.operators.lookup import lookup_join, once_per_key
 from pricing_lake.operators.ordering import with_row_number
 from pricing_lake.schemas import FEATURES
+from pricing_lake.sources.limits import measured_broadcasts, small_tasks
 from pricing_lake.sources.scratch import materialize
 
 
@@ -85,14 +86,17 @@ def score_by_address(catalog: ModelCatalog, silver: DataFrame, requests: DataFra
     def score(pairs: DataFrame) -> DataFrame:
         def answered(rows: DataFrame, scores: Column) -> DataFrame:
             found = F.col("found").isNotNull().alias("found")
-            return rows.select(*pairs.columns, found, scores.cast("float").alias("prediction"))
+            answers = rows.select(*pairs.columns, found, scores.cast("float").alias("prediction"))
+            return materialize(answers, "scores")
 
         rows = lookup_join(pairs, features, {"listing_id": "id"})
-        passes = [answered(rows.where("run_id IS NULL"), F.lit(None))]
+        passes = []
         for models in catalog.load_runs(runs):
-            own = rows.where(F.col("run_id").isin(list(models)))
-            scored = answered(own, prediction_by("run_id", models, own))
-            passes.append(materialize(scored, "scores"))
-        return reduce(DataFrame.union, passes)
-
-    return once_per_key(routed, ["listing_id", "run_id"], score)
+            # Pairs without a run go along with the first pass, which saves them a lookup.
+            own = rows.where(F.coalesce(F.col("run_id").isin(list(models)), F.lit(not passes)))
+            passes.append(answered(own, prediction_by("run_id", models, own)))
+        return reduce(DataFrame.union, passes or [answered(rows, F.lit(None))])
+
+    # Each step is stored before the next, so the driver need not hold all their broadcasts at once.
+    with measured_broadcasts(requests.sparkSession), small_tasks(requests, silver):
+        return once_per_key(materialize(routed, "routed"), ["listing_id", "run_id"], score)
