@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricing_lake.functions.values import differing_columns_sql
+from pricing_lake.operators.sizes import is_small
 from pricing_lake.sources.commits import CHANGE
+from pricing_lake.sources.limits import shuffle_partitions
 from pricing_lake.sources.versioned_table import VersionedTable
 
 
@@ -17,7 +19,13 @@ def changed_listings(table: VersionedTable, old: int, new: int) -> DataFrame:
     """
     written = table.changes_between(old, new)
     after = table.read(new) if written is None else written.where(F.col(CHANGE) != "delete")
-    before = table.read(old).join(after.select("id"), "id", "left_semi")
+    before = table.read(old)
+    if is_small(after):
+        before = before.join(after.select("id"), "id", "left_semi")
+    else:
+        # The join sorts whole rows of both versions, so its tasks follow their size.
+        num_tasks = shuffle_partitions(before, after)
+        before, after = before.repartition(num_tasks, "id"), after.repartition(num_tasks, "id")
     compared = sorted(set(before.columns) & set(after.columns))
     differing = differing_columns_sql("old", "new", compared)
     return (
