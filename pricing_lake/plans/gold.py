@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricing_lake.schemas import GOLD_KEY
 from pricing_lake.sources.commits import CHANGE, NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.limits import measured_broadcasts, small_tasks
 from pricing_lake.sources.scratch import cached
 
 # The progress marker that holds the silver version which gold reflects.
@@ -52,7 +53,7 @@ def refresh_gold(lake: Lake, stamp: Stamp = NOW) -> None:
     is_touched = F.expr(base.layout.key_match("gold", "touched"))
     # Cached, the groups have a known size. Spark filters silver by them before aggregating if they
     # are few enough to broadcast, and afterwards if not, so a hot group never skews the join.
-    with cached(groups) as touched:
+    with measured_broadcasts(lake.spark), small_tasks(groups), cached(groups) as touched:
         before, after = (
             totals.alias("gold").join(touched.alias("touched"), is_touched, "left_semi")
             for totals in (lake.gold.rows_of(base), to_gold(lake.silver.read(version)))
