@@ -10,10 +10,16 @@ from pricing_lake.sources.commits import CHANGE, NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.limits import measured_broadcasts, small_tasks
 from pricing_lake.sources.scratch import cached
+from pricing_lake.sources.snapshots import builds_on, is_live_in
 
 # The progress marker that holds the silver version which gold reflects.
 SILVER_VERSION = "silver_version"
 
+# More changed rows than this touch too many groups to filter silver by them.
+MAX_FILTERING_CHANGES = 25_000
+
+_GROUP_CHANGE = "if(num_listings IS NULL, 'delete', if(was_stored, 'update', 'insert'))"
+
 
 def to_gold(scored: DataFrame) -> DataFrame:
     """Total scored listings by the gold key. Nulls form groups, and the sums skip them."""
@@ -47,7 +53,14 @@ def refresh_gold(lake: Lake, stamp: Stamp = NOW) -> None:
         rebuild_gold(lake, stamp)
         return
 
-    base = lake.gold.commit_of()
+    base, stamp = lake.gold.commit_of(), stamp.reaching(SILVER_VERSION, version)
+    old, new = lake.silver.commit_of(reflected), lake.silver.commit_of(version)
+    num_changes = sum(segment.num_rows for segment in new.segments[len(old.segments) :])
+    if builds_on(new, old) and num_changes > MAX_FILTERING_CHANGES:
+        changes = _regrouped(lake.silver.lifespans_of(new), reflected, version)
+        lake.gold.commit_changes(base, changes, stamp)
+        return
+
     replaced = lake.silver.read(reflected).join(changed.select("id"), "id", "left_semi")
     groups = replaced.select(*GOLD_KEY).union(changed.select(*GOLD_KEY)).distinct()
     is_touched = F.expr(base.layout.key_match("gold", "touched"))
@@ -59,7 +72,7 @@ def refresh_gold(lake: Lake, stamp: Stamp = NOW) -> None:
             for totals in (lake.gold.rows_of(base), to_gold(lake.silver.read(version)))
         )
         changes = _group_changes(before, after)
-        lake.gold.commit_changes(base, changes, stamp.reaching(SILVER_VERSION, version))
+        lake.gold.commit_changes(base, changes, stamp)
 
 
 def refreshed_groups(lake: Lake, version: int) -> DataFrame:
@@ -81,14 +94,30 @@ def refreshed_groups(lake: Lake, version: int) -> DataFrame:
     )
 
 
+def _regrouped(lifespans: DataFrame, old: int, new: int) -> DataFrame:
+    """The changes to gold between two versions of silver, from one aggregate over both."""
+    return (
+        lifespans.withColumns({"in_old": is_live_in(old), "in_new": is_live_in(new)})
+        .groupBy(*GOLD_KEY)
+        .agg(
+            F.expr("sum(if(in_new, price, NULL)) AS sum_price"),
+            F.expr("sum(if(in_new, predicted_price, NULL)) AS sum_predicted_price"),
+            F.expr("sum(if(in_new, 1L, NULL)) AS num_listings"),
+            F.expr("any(in_old) AS was_stored"),
+            F.expr("any(in_old != in_new) AS is_touched"),
+        )
+        .where("is_touched")
+        .withColumn(CHANGE, F.expr(_GROUP_CHANGE))
+    )
+
+
 def _group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn some stored groups into their new totals."""
     values = ("sum_price", "sum_predicted_price", "num_listings", "was_stored")
-    change = "if(num_listings IS NULL, 'delete', if(was_stored, 'update', 'insert'))"
     return (
         before.select(*GOLD_KEY, F.lit(True).alias("was_stored"))
         .unionByName(after, allowMissingColumns=True)
         .groupBy(*GOLD_KEY)
         .agg(*(F.max(name).alias(name) for name in values))
-        .withColumn(CHANGE, F.expr(change))
+        .withColumn(CHANGE, F.expr(_GROUP_CHANGE))
     )

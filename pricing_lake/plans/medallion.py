@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricing_lake.models.price_model import PriceModel
 from pricing_lake.plans import bronze
 from pricing_lake.plans.gold import SILVER_VERSION, refresh_gold
 from pricing_lake.plans.journal import STEP, Delivery, take_in
 from pricing_lake.plans.silver import BRONZE_VERSION, refresh_silver, score_unscored
-from pricing_lake.sources.commits import NOW, Commit, Stamp
+from pricing_lake.sources.commits import NOW, VERSION, Commit, Stamp
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.snapshots import HIDDEN_BY, builds_on, is_live_in
 from pricing_lake.sources.versioned_table import VersionedTable
 
 
@@ -32,10 +35,15 @@ def run_medallion(
     nothing but the tables. ``stop_after`` ends the run early, once that layer has that step.
     """
     committed = []
-    for layer_and_step in _commit_steps(lake, listings, updates, delivered, model):
-        committed.append(layer_and_step)
-        if layer_and_step == stop_after:
-            break
+    with (
+        lake.bronze.rewriting_rarely(),
+        lake.silver.rewriting_rarely(),
+        lake.gold.rewriting_rarely(),
+    ):
+        for layer_and_step in _commit_steps(lake, listings, updates, delivered, model):
+            committed.append(layer_and_step)
+            if layer_and_step == stop_after:
+                break
     return committed
 
 
@@ -47,19 +55,50 @@ def step_totals(lake: Lake) -> DataFrame:
         "gold": (lake.gold, "sum_price", "sum_predicted_price"),
     }
     totals = [
-        table.rows_of(commit).selectExpr(
-            f"'{layer}' AS layer",
-            f"{step}L AS step",
-            "count(*) AS num_rows",
-            f"sum({price}) AS sum_price",
-            f"sum({predicted_price}) AS sum_predicted_price",
-        )
+        _totals(table, steps, price, predicted_price).select(F.lit(layer).alias("layer"), "*")
         for layer, (table, price, predicted_price) in layers.items()
-        for step, commit in _first_commit_per_step(table).items()
+        for steps in _sharing_files(_first_commit_per_step(table))
     ]
     return reduce(DataFrame.union, totals)
 
 
+def _sharing_files(steps: dict[int, Commit]) -> Iterator[dict[int, Commit]]:
+    """The steps in groups whose newest commit builds on all the others."""
+    while steps:
+        newest = max(steps.values(), key=attrgetter("version"))
+        shared = {step: commit for step, commit in steps.items() if builds_on(newest, commit)}
+        yield shared
+        steps = {step: commit for step, commit in steps.items() if step not in shared}
+
+
+def _totals(
+    table: VersionedTable, steps: dict[int, Commit], price: str, predicted_price: str
+) -> DataFrame:
+    """The totals of steps that share their files, from one read of those."""
+    spans = (
+        table.lifespans_of(max(steps.values(), key=attrgetter("version")))
+        .groupBy(VERSION, HIDDEN_BY)
+        .agg(
+            F.expr("count(*) AS num_rows"),
+            F.expr(f"sum({price}) AS sum_price"),
+            F.expr(f"sum({predicted_price}) AS sum_predicted_price"),
+        )
+    )
+
+    def total(name: str, commit: Commit) -> Column:
+        return F.sum(F.when(is_live_in(commit.version), F.col(name)))
+
+    rows = [
+        F.struct(
+            F.lit(step).cast("bigint").alias("step"),
+            F.coalesce(total("num_rows", commit), F.lit(0)).alias("num_rows"),
+            *(total(name, commit).alias(name) for name in ("sum_price", "sum_predicted_price")),
+        )
+        for step, commit in steps.items()
+    ]
+    return spans.agg(F.array(rows).alias("steps")).select(F.inline("steps"))
+
+
 def _commit_steps(
     lake: Lake,
     listings: DataFrame,
