@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrameWriter
 
+from pricing_lake.models import trials
 from tests.builders import listing, listings
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -20,3 +21,17 @@ def test_a_commit_keeps_methods_short_unless_the_session_chose_a_length(spark, l
     session.conf.set(METHOD_LIMIT, "20000")
     lake.bronze.append(listings(session, listing(2)))
     assert seen == ["2000", "20000"]
+
+
+def test_training_rows_are_laid_out_in_short_methods(spark, monkeypatch):
+    before, seen, cached = spark.conf.getAll, [], trials.cached
+
+    def watched(rows):
+        seen.append(spark.conf.get(METHOD_LIMIT))
+        return cached(rows)
+
+    monkeypatch.setattr(trials, "cached", watched)
+    rows = trials.labelled(listings(spark, *map(listing, range(20))))
+    with trials.training_data(rows, features=["accommodates"]) as data:
+        assert data.rows.is_cached and spark.conf.getAll == before
+    assert seen == ["2000"] and not data.rows.is_cached
