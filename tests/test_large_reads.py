@@ -46,3 +46,9 @@ def test_the_rows_of_all_versions_are_read_in_small_tasks(merged):
     table = merged.table("things")
     lifespans = table.lifespans_of(table.commit_of())
     assert_first_batch_in_small_tasks(lifespans.where(snapshots.is_live_in(1)))
+
+
+def test_a_numbered_version_is_read_in_small_tasks_from_sql_too(merged):
+    table = merged.table("things")
+    assert_first_batch_in_small_tasks(table.read(1))
+    assert_first_batch_in_small_tasks(merged.spark.table(merged.publish(table, 1)))
