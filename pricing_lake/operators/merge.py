@@ -18,7 +18,7 @@ from pricing_lake.operators.lookup import lookup_join
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.operators.sizes import is_small
 from pricing_lake.sources.commits import CHANGE, NOW, VERSION, Commit, Stamp
-from pricing_lake.sources.limits import measured_broadcasts
+from pricing_lake.sources.limits import measured_broadcasts, small_tasks
 from pricing_lake.sources.scratch import cached, materialize
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -217,10 +217,12 @@ def append_unseen(table: VersionedTable, source: DataFrame) -> None:
     if not table.exists():
         table.append(source)
         return
-    key = list(table.commit_of().layout.key)
+    base = table.commit_of()
+    key = list(base.layout.key)
     # Only keys are compared, and once cached the new ones have a known size.
     with (
         measured_broadcasts(source.sparkSession),
+        small_tasks(source, table.keys_of(base)),
         cached(unseen_rows(table, source.select(key).distinct())) as new_keys,
     ):
         if not new_keys.isEmpty():

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pricing_lake.operators import merge
 from pricing_lake.operators.merge import upsert_unique
 from pricing_lake.operators.ordering import latest_per_key
 from pricing_lake.plans.changes import changed_listings
@@ -54,3 +55,18 @@ def test_many_changed_rows_are_compared_in_many_tasks_without_a_broadcast(narrow
     assert changed.rdd.getNumPartitions() > 4
     counts = dict(changed.groupBy("change_type").count().collect())
     assert counts == {"updated": 5000, "inserted": 2}
+
+
+def test_unseen_keys_are_found_in_small_tasks(narrow, tmp_path, monkeypatch):
+    session, table = narrow.spark, narrow.table("things", Layout(key=("id",)))
+    table.create_if_absent(session.range(15_000))
+    session.range(20_000).write.parquet(path := str(tmp_path / "arrived"))
+    num_tasks, cached = [], merge.cached
+
+    def watched(keys):
+        num_tasks.append(keys.select("*").rdd.getNumPartitions())
+        return cached(keys)
+
+    monkeypatch.setattr(merge, "cached", watched)
+    merge.append_unseen(table, session.read.parquet(path))
+    assert table.commit_of().written.num_inserted == 5000 and num_tasks[0] > 2
