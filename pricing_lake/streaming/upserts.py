@@ -36,7 +36,7 @@ def stream_into_bronze(lake: Lake, listings: DataFrame, feed: Feed) -> Streaming
     def apply(increment: Increment) -> None:
         quarantine_null_ids(lake, increment.rows)
         if increment.is_new_to(lake.bronze):
-            arrivals = last_arrivals(increment.rows)
+            arrivals = last_arrivals(_updates(increment))
             upsert_unique(lake.bronze, arrivals, increment.stamp, newer_by=ARRIVAL_ORDER)
         lake.publish(lake.bronze)
 
@@ -75,7 +75,7 @@ def stream_into_features(store: FeatureStore, listings: DataFrame, feed: Feed) -
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
-            newest = to_silver(latest_per_key(increment.rows, ["id"], CHANGE_ORDER))
+            newest = to_silver(latest_per_key(_updates(increment), ["id"], CHANGE_ORDER))
             whole = padded_with_nulls(table, newest)
             upsert_unique(table, whole, increment.stamp, newer_by=CHANGE_ORDER)
         store.lake.publish(table)

@@ -101,3 +101,11 @@ def test_a_backlog_is_scored_into_silver_in_small_tasks(narrow, backlog, sorted_
     assert sum(sorted_sizes) == 20_000 and max(sorted_sizes) < 5000
     rows = narrow.silver.read().select("id", "price", "predicted_price")
     assert sorted(rows.collect()) == [(key, 19_990 + key, 50) for key in range(10)]
+
+
+def test_a_backlog_is_merged_into_bronze_in_small_tasks(narrow, backlog, sorted_sizes):
+    initial = listings(narrow.spark, listing(0))
+    upserts.stream_into_bronze(narrow, initial, backlog).awaitTermination()
+    assert sum(sorted_sizes) == 20_000 and max(sorted_sizes) < 5000
+    rows = narrow.bronze.read().select("id", "price")
+    assert sorted(rows.collect()) == [(key, 19_990 + key) for key in range(10)]
