@@ -51,3 +51,15 @@ def test_last_arrivals_are_found_after_the_shuffle(lake, one_file, sorting_scans
 def test_a_flood_of_copies_is_not_gathered_in_one_task(one_file):
     arrived = one_file(update(max(n, 6000), 1, max(n, 6000)) for n in range(12_000))
     assert limits.dealt_for_ranking(arrived, ["id"], ["update_id"]) is arrived
+
+
+def test_both_versions_are_counted_after_a_merge_with_a_hot_key(lake, one_file, sorting_scans):
+    lake.bronze.create_if_absent(listings(lake.spark, listing(-1), listing(3000)))
+    arrived = one_file(update(n, 1, max(n, 3000), price=float(n)) for n in range(6000))
+    bronze.merge_updates(lake, arrived)
+    assert [lake.bronze.read(version).count() for version in (0, 1)] == [2, 3001]
+    assert lake.bronze.read().where("id = 3000").first().price == 3000
+    assert not sorting_scans
+    tasks = limits.dealt_for_ranking(arrived, ["id"], ["update_id"])
+    sizes = tasks.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(size for _, size in sizes) < 1500
