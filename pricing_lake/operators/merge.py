@@ -109,7 +109,8 @@ def upsert_batches(
     rows = source.where(F.col(batch).isin(*stamps)).withColumn(VERSION, version)
     slot = [*base.layout.key, VERSION]
 
-    winners = rows.groupBy(*slot).agg(F.max(F.struct(*order_by)).alias("_order"))
+    latest = latest_per_key(rows, slot, order_by)
+    winners = latest.select(*slot, F.struct(*order_by).alias("_order"))
     compared = order_by if only_newer else ()
     paired = with_stored(table, base, winners.select("*", "_order.*"), compared)
     history = Window.partitionBy(*base.layout.key).orderBy(VERSION)
@@ -121,7 +122,7 @@ def upsert_batches(
     change = F.when(is_new, "insert").when(replaces, "update").alias(CHANGE)
     decisions = paired.select(*slot, change).where(F.col(CHANGE).isNotNull())
 
-    changes = latest_per_key(rows, slot, order_by).join(decisions, slot)
+    changes = latest.join(decisions, slot)
     return table.commit_series(base, changes, list(stamps.values()))
 
 

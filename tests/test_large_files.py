@@ -5,11 +5,11 @@ import re
 import pytest
 
 from pricing_lake.plans import bronze
-from pricing_lake.schemas import LISTING_UPDATES
+from pricing_lake.schemas import CHANGE_ORDER, LISTING_UPDATES
 from pricing_lake.sources import limits
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
-from tests.builders import deliver, listing, listings, physical_plan, update
+from tests.builders import day, deliver, listing, listings, physical_plan, update
 
 
 @pytest.fixture
@@ -63,3 +63,14 @@ def test_both_versions_are_counted_after_a_merge_with_a_hot_key(lake, one_file,
     tasks = limits.dealt_for_ranking(arrived, ["id"], ["update_id"])
     sizes = tasks.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(size for _, size in sizes) < 1500
+
+
+def test_newest_changes_are_found_after_the_shuffle(lake, one_file, sorting_scans):
+    initial = listings(lake.spark, listing(-1), listing(0))
+    lake.bronze.create_if_absent(bronze.never_updated(initial, CHANGE_ORDER))
+    first = (update(n, 1, n % 2000, changed_at=day(2)) for n in range(4000))
+    second = (update(4000 + n, 2, n, changed_at=day(1 + n % 2 * 2)) for n in range(2000))
+    bronze.merge_deliveries(lake, one_file([*first, *second]), keep_newest=True)
+    winners = dict(lake.bronze.read().select("id", "update_id").collect())
+    assert winners == {-1: None} | {key: key + (4000 if key % 2 else 2000) for key in range(2000)}
+    assert lake.bronze.versions() == [0, 1, 2] and not sorting_scans
