@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricing_lake.functions import holdout
+from pricing_lake.sources.limits import short_methods
+from pricing_lake.sources.scratch import materialize
 
 # Each pass of the search for a cut-off counts the rows in at most 2**12 hash ranges.
 _BITS_PER_PASS = 12
+# A shortlist has about this many rows for each that is to be drawn.
+_SHORTLISTED_PER_DRAWN = 20
 
 
 def exact_split(
@@ -44,6 +49,30 @@ def draw(rows: DataFrame, size: int, key: str = "id", seed: int = holdout.SPLIT_
     return drawn.withColumn("draw_order", position).drop("_digest")
 
 
+def shortlist(
+    rows: DataFrame,
+    group: str,
+    sizes: Mapping[str, int],
+    key: str = "id",
+    seed: int = holdout.SPLIT_SEED,
+) -> DataFrame:
+    """Rows in which a :func:`draw` of each group's size finds the same as it would in all.
+
+    One pass stores the rows whose digest lies below a cut-off. If that leaves any group short of
+    its size, all rows are returned.
+    """
+    wanted, num_rows = _SHORTLISTED_PER_DRAWN * sum(sizes.values()), rows.count()
+    if num_rows <= wanted:
+        return rows
+    cutoff = f"{(wanted << 64) // num_rows:016x}"
+    # A null key has no digest, and is drawn first.
+    is_early = F.coalesce(holdout.digest(key, seed), F.lit("")) < cutoff
+    with short_methods(rows.sparkSession):
+        early = materialize(rows.where(is_early), "shortlist")
+    counts = dict(early.groupBy(group).count().collect())
+    return early if all(counts.get(name, 0) >= size for name, size in sizes.items()) else rows
+
+
 def _rows_per_range(rows: DataFrame, hashed: Column, shift: int) -> dict[int, int]:
     return dict(rows.groupBy(F.shiftright(hashed, shift)).count().collect())
 

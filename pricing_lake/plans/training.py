@@ -21,7 +21,7 @@ from pricing_lake.models.shapley import rank_features, shapley_values
 from pricing_lake.models.tracking import Experiment, Run
 from pricing_lake.models.trials import labelled, training_data, training_side
 from pricing_lake.operators.lookup import lookup_join
-from pricing_lake.operators.sampling import draw
+from pricing_lake.operators.sampling import draw, shortlist
 from pricing_lake.schemas import FEATURES
 from pricing_lake.sources.commits import as_utc
 from pricing_lake.sources.scratch import materialize
@@ -84,7 +84,9 @@ def example_sample(rows: DataFrame, size: int = NUM_EXAMPLES) -> DataFrame:
 
 def explain_run(experiment: Experiment, run: Run, rows: DataFrame) -> DataFrame:
     """Save the Shapley values of sampled rows, and the features ranked by them, with a run."""
-    values = shapley_values(run.model, example_sample(rows), background_sample(rows))
+    sizes = {holdout.TRAIN: BACKGROUND_SIZE, holdout.VALIDATION: NUM_EXAMPLES}
+    candidates = shortlist(rows, "split", sizes)
+    values = shapley_values(run.model, example_sample(candidates), background_sample(candidates))
     values = experiment.save_artifact(run.run_id, "shapley_values", values)
     experiment.save_artifact(run.run_id, "feature_importance", rank_features(values))
     return values
