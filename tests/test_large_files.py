@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from pricing_lake.plans import bronze
+from pricing_lake.plans import bronze, gold, silver
 from pricing_lake.schemas import CHANGE_ORDER, LISTING_UPDATES
 from pricing_lake.sources import limits
 from pricing_lake.sources.lake import Lake
 from pricing_lake.sources.versioned_table import VersionedTable
-from tests.builders import day, deliver, listing, listings, physical_plan, update
+from tests.builders import day, deliver, guest_model, listing, listings, physical_plan, update
 
 
 @pytest.fixture
@@ -74,3 +74,15 @@ def test_newest_changes_are_found_after_the_shuffle(lake, one_file, sorting_scan
     winners = dict(lake.bronze.read().select("id", "update_id").collect())
     assert winners == {-1: None} | {key: key + (4000 if key % 2 else 2000) for key in range(2000)}
     assert lake.bronze.versions() == [0, 1, 2] and not sorting_scans
+
+
+def test_gold_is_rebuilt_after_a_large_unscored_merge(lake, one_file, sorting_scans):
+    initial = listings(lake.spark, listing(-1), listing(0))
+    lake.silver.create_if_absent(silver.to_silver(initial, guest_model()))
+    gold.rebuild_gold(lake)
+    arrived = one_file(update(n, 1, n % 3000, price=float(n // 3000)) for n in range(6000))
+    silver.merge_into_silver(lake, silver.to_silver(bronze.last_arrivals(arrived)))
+    gold.rebuild_gold(lake)
+    totals = lake.gold.read().select("sum_price", "sum_predicted_price", "num_listings")
+    assert totals.collect() == [(3100, 50, 3001)]
+    assert not sorting_scans
