medallion_resume_after_stop: reuse matches instead of rescanning

Symptom: Each delivery scanned all keys of bronze and again of silver to tell updates from inserts, and even an empty delivery scanned all three layers.
Evidence: On 1.2M listings and 0.5M updates the job read 41.0M rows in 74 scans and 138 stages; the bronze and silver merges read 17.3M of those rows.
Fix: A merge accepts matches that are already known for the table's current version. One scan finds them for all waiting batches, and silver takes its own from bronze's merge. Batches known to be empty or already merged are not searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2688 -> 2188 s, shuffle 11.84 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 5.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 10340 -> 9220 s, shuffle 71.25 -> 60.50 GB, spill 0.00 -> 0.00 GB, read 49.83 -> 33.79 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 281 -> 302 MB; with hot keys, at 1 GB of input CPU 2821 -> 2593 s, shuffle 11.84 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 5.65 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -8,6 +8,7 @@ than once, so it must be deterministic.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ class AmbiguousMatchError(ValueError):
         self.keys = keys
 
 
+class KnownMatches(NamedTuple):
+    """The key of each row that a source matches in one version of a table."""
+
+    version: int
+    keys: DataFrame
+
+
 def overlay_latest(
     base: DataFrame, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -44,39 +52,65 @@ def overlay_latest(
 
 
 def with_stored(
-    table: VersionedTable, base: Commit, source: DataFrame, columns: Sequence[str] = ()
+    table: VersionedTable,
+    base: Commit,
+    source: DataFrame,
+    columns: Sequence[str] = (),
+    known: KnownMatches | None = None,
 ) -> DataFrame:
     """Add the struct ``stored``: the key and ``columns`` of each source row's match, or null.
 
     The table is first narrowed to the source's keys. Spark broadcasts those if they are few, so
-    a small merge scans the table's key but does not shuffle it.
+    a small merge scans the table's key but does not shuffle it. Matches that are ``known`` for
+    this very version spare that scan, unless further columns are needed.
     """
     matches = F.expr(base.layout.key_match("source", "stored"))
     packed = ", ".join(f"`{name}`" for name in (*base.layout.key, *columns))
-    stored = table.rows_of(base) if columns else table.keys_of(base)
-    matched = (
-        stored.alias("stored")
-        .join(source.alias("source"), matches, "left_semi")
-        .selectExpr(f"struct({packed}) AS stored")
-    )
+    if known and known.version == base.version and not columns:
+        narrowed = known.keys
+    else:
+        stored = table.rows_of(base) if columns else table.keys_of(base)
+        narrowed = stored.alias("stored").join(source.alias("source"), matches, "left_semi")
+    matched = narrowed.selectExpr(f"struct({packed}) AS stored")
     return source.alias("source").join(matched, matches, "left")
 
 
+def matches_per_batch(
+    table: VersionedTable, base: Commit, source: DataFrame, batch: str
+) -> DataFrame:
+    """The keys that each batch will match, if all are upserted into ``base`` in ascending order.
+
+    A key matches if it is stored now or an earlier batch brings it, so one scan of the table
+    serves all batches. They are sorted by batch, so that a stored copy can be read batch by batch.
+    """
+    key = base.layout.key
+    arrived = source.select(*key, batch).where(" AND ".join(f"`{n}` IS NOT NULL" for n in key))
+    came_earlier = F.col(batch) > F.min(batch).over(Window.partitionBy(*key))
+    return (
+        with_stored(table, base, arrived.distinct())
+        .withColumn("_is_matched", F.col("stored").isNotNull() | came_earlier)
+        .where("_is_matched")
+        .select(*key, batch)
+        .sortWithinPartitions(batch)
+    )
+
+
 def upsert_unique(
     table: VersionedTable,
     source: DataFrame,
     stamp: Stamp = NOW,
     newer_by: Sequence[str] = (),
     delete_when: Column | None = None,
+    known: KnownMatches | None = None,
 ) -> Commit:
     """Replace matched rows and insert the others, where both sides have one row per key.
 
     With ``newer_by``, a row replaces the stored one only if it is greater by those columns, nulls
     being least; the outcome then does not depend on the order of merges. Source rows that satisfy
-    ``delete_when`` remove their match instead.
+    ``delete_when`` remove their match instead. ``known`` is as in :func:`with_stored`.
     """
     base = table.commit_of()
-    paired = with_stored(table, base, source, newer_by)
+    paired = with_stored(table, base, source, newer_by, known)
     if newer_by:
         paired = paired.where(_outranks_stored(newer_by))
     is_stored = F.col("stored").isNotNull()

@@ -51,9 +51,11 @@ def quarantine_null_ids(lake: Lake, updates: DataFrame) -> None:
     merge.append_unseen(lake.quarantine, updates.where("id IS NULL").distinct())
 
 
-def merge_updates(lake: Lake, updates: DataFrame, stamp: Stamp = NOW) -> Commit:
+def merge_updates(
+    lake: Lake, updates: DataFrame, stamp: Stamp = NOW, known: merge.KnownMatches | None = None
+) -> Commit:
     """Upsert each listing's last arrival into bronze, as one version."""
-    return merge.upsert_unique(lake.bronze, last_arrivals(updates), stamp)
+    return merge.upsert_unique(lake.bronze, last_arrivals(updates), stamp, known=known)
 
 
 def merge_deliveries(

@@ -55,6 +55,10 @@ def refresh_gold(lake: Lake, stamp: Stamp = NOW) -> None:
 
     base, stamp = lake.gold.commit_of(), stamp.reaching(SILVER_VERSION, version)
     old, new = lake.silver.commit_of(reflected), lake.silver.commit_of(version)
+    if list(new.segments) == list(old.segments):
+        no_changes = lake.gold.rows_of(base).limit(0).withColumn(CHANGE, F.lit("update"))
+        lake.gold.commit_changes(base, no_changes, stamp)
+        return
     num_changes = sum(segment.num_rows for segment in new.segments[len(old.segments) :])
     if builds_on(new, old) and num_changes > MAX_FILTERING_CHANGES:
         changes = _regrouped(lake.silver.lifespans_of(new), reflected, version)

@@ -42,14 +42,21 @@ class Delivery(NamedTuple):
 class Arrival(NamedTuple):
     """What bronze lacks of one journal version.
 
-    ``stamps`` has the batches in the order of merging. ``newest`` leaves out the ``rows`` that
-    lose by (batch_id, update_id) to an update of an earlier journal version.
+    ``stamps`` has the batches in the order of merging, and ``filled`` those that have rows.
+    ``newest`` leaves out the ``rows`` that lose by (batch_id, update_id) to an update of an
+    earlier journal version.
     """
 
     stamps: dict[int, Stamp]
+    filled: set[int]
     rows: DataFrame
     newest: DataFrame
 
+    def newest_of(self, batch_id: int) -> DataFrame:
+        """One batch's share of ``newest``. For an empty batch, Spark plans no scan or join."""
+        rows = self.newest.where(F.col("batch_id") == batch_id)
+        return rows if batch_id in self.filled else rows.limit(0)
+
 
 def deliveries(log: DataFrame) -> list[Delivery]:
     """The entries of a delivery log, oldest first."""
@@ -86,12 +93,15 @@ def take_in(
     reached = max(map(_position, (lake.bronze, *other_outlets)))
     versions = range(reached[0], lake.journal.commit_of().version + 1)
     added = {v: in_force(lake, lake.journal.changes_between(v - 1, v)) for v in versions}
-    waiting = {v: {b for b in _batch_ids(added[v]) if (v, b) > reached} for v in versions}
+    if math.isfinite(reached[1]):
+        added[reached[0]] = added[reached[0]].where(F.col("batch_id") > reached[1])
+    filled = {v: set(_batch_ids(added[v])) for v in versions}
 
     progress = lake.bronze.commit_of().progress
     highest = progress.get(HIGHEST_BATCH, reached[1])
     new_batches = {batch_id for batch_id in landings if batch_id > highest}
-    waiting[versions[-1]] |= new_batches.difference(*waiting.values())
+    empty = new_batches.difference(*filled.values())
+    waiting = {**filled, versions[-1]: filled[versions[-1]] | empty}
 
     arrivals, steps = [], count(progress.get(STEP, 0) + 1)
     for version in filter(waiting.get, versions):
@@ -103,7 +113,8 @@ def take_in(
             marks = {JOURNAL_VERSION: version, LAST_BATCH: batch_id, HIGHEST_BATCH: highest}
             stamps[batch_id] = Stamp(at, marks).reaching(STEP, next(steps))
         rows = added[version].where(F.col("batch_id") >= min(stamps)).drop(CHANGE)
-        arrivals.append(Arrival(stamps, rows, _unbeaten(lake, rows, version, min(stamps))))
+        newest = _unbeaten(lake, rows, version, min(stamps))
+        arrivals.append(Arrival(stamps, filled[version], rows, newest))
     return arrivals
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 from operator import attrgetter
 
@@ -10,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.models.price_model import PriceModel
+from pricing_lake.operators.merge import KnownMatches, matches_per_batch
 from pricing_lake.plans import bronze
 from pricing_lake.plans.gold import SILVER_VERSION, refresh_gold
-from pricing_lake.plans.journal import STEP, Delivery, take_in
+from pricing_lake.plans.journal import STEP, Arrival, Delivery, take_in
 from pricing_lake.plans.silver import BRONZE_VERSION, refresh_silver, score_unscored
 from pricing_lake.sources.commits import NOW, VERSION, Commit, Stamp
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.limits import measured_broadcasts, small_tasks
+from pricing_lake.sources.scratch import Workspace
 from pricing_lake.sources.snapshots import HIDDEN_BY, builds_on, is_live_in
 from pricing_lake.sources.versioned_table import VersionedTable
 
@@ -39,8 +43,9 @@ def run_medallion(
         lake.bronze.rewriting_rarely(),
         lake.silver.rewriting_rarely(),
         lake.gold.rewriting_rarely(),
+        closing(_commit_steps(lake, listings, updates, delivered, model)) as steps,
     ):
-        for layer_and_step in _commit_steps(lake, listings, updates, delivered, model):
+        for layer_and_step in steps:
             committed.append(layer_and_step)
             if layer_and_step == stop_after:
                 break
@@ -115,11 +120,29 @@ def _commit_steps(
 
     for arrival in take_in(lake, updates, delivered):
         bronze.quarantine_null_ids(lake, arrival.rows)
-        for batch_id, stamp in arrival.stamps.items():
-            rows = arrival.newest.where(f"batch_id = {batch_id}")
-            bronze.merge_updates(lake, rows, Stamp(progress=stamp.progress))
-            yield "bronze", stamp.progress[STEP]
-            yield from _follow_bronze(lake, model)
+        with Workspace(lake.spark, "matches") as workspace:
+            known = _matches_ahead(lake.bronze, arrival, workspace)
+            for batch_id, stamp in arrival.stamps.items():
+                rows, matches = arrival.newest_of(batch_id), known.get(batch_id)
+                bronze.merge_updates(lake, rows, Stamp(progress=stamp.progress), matches)
+                yield "bronze", stamp.progress[STEP]
+                yield from _follow_bronze(lake, model)
+
+
+def _matches_ahead(
+    table: VersionedTable, arrival: Arrival, workspace: Workspace
+) -> dict[int, KnownMatches]:
+    """What each waiting batch will match at its turn, if there are several to share the search."""
+    if len(arrival.filled) < 2:
+        return {}
+    base = table.commit_of()
+    matches = matches_per_batch(table, base, arrival.newest, "batch_id")
+    with measured_broadcasts(matches.sparkSession), small_tasks(matches):
+        stored = workspace.store(matches)
+    return {
+        batch_id: KnownMatches(version, stored.where(F.col("batch_id") == batch_id))
+        for version, batch_id in enumerate(arrival.stamps, base.version)
+    }
 
 
 def _follow_bronze(lake: Lake, model: PriceModel) -> Iterator[tuple[str, int]]:

@@ -16,6 +16,8 @@ from pricing_lake.sources.lake import Lake
 
 # The progress marker that holds the bronze version which silver reflects.
 BRONZE_VERSION = "bronze_version"
+# This one holds the last version of silver that a refresh left with exactly bronze's ids.
+MIRROR_VERSION = "mirror_version"
 
 UNSCORED = "predicted_price IS NULL"
 
@@ -26,17 +28,20 @@ def to_silver(listings: DataFrame, model: PriceModel | None = None) -> DataFrame
     return rows.withColumn("predicted_price", predicted_price(model, rows)) if model else rows
 
 
-def merge_into_silver(lake: Lake, rows: DataFrame, stamp: Stamp = NOW) -> Commit:
+def merge_into_silver(
+    lake: Lake, rows: DataFrame, stamp: Stamp = NOW, known: merge.KnownMatches | None = None
+) -> Commit:
     """Upsert one silver row per id. Stored columns that the rows lack, such as scores, go null."""
     deleted = F.col(CHANGE) == "delete" if CHANGE in rows.columns else None
     whole = merge.padded_with_nulls(lake.silver, rows)
-    return merge.upsert_unique(lake.silver, whole, stamp, delete_when=deleted)
+    return merge.upsert_unique(lake.silver, whole, stamp, delete_when=deleted, known=known)
 
 
 def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = NOW) -> None:
     """Bring silver up to date with bronze, reading only what changed there since the last time.
 
-    A given model scores the changed rows. If bronze has not moved, nothing is committed.
+    A given model scores the changed rows. If bronze has not moved, nothing is committed. While
+    silver has bronze's ids, the rows that a merge matched there are not looked up here again.
     """
     version = lake.bronze.commit_of().version
     reflected = lake.silver.progress(BRONZE_VERSION)
@@ -44,10 +49,19 @@ def refresh_silver(lake: Lake, model: PriceModel | None = None, stamp: Stamp = N
         return
     stamp = stamp.reaching(BRONZE_VERSION, version)
     changes = None if reflected is None else lake.bronze.changes_between(reflected, version)
+    own_version = lake.silver.commit_of().version if lake.silver.exists() else -1
+    is_mirror = changes is None or _has_bronze_ids(lake, own_version)
+    if is_mirror:
+        stamp = stamp.reaching(MIRROR_VERSION, own_version + 1)
     if changes is None:
         lake.silver.create_or_replace(to_silver(lake.bronze.read(version), model), stamp)
-    else:
-        merge_into_silver(lake, to_silver(changes, model), stamp)
+        return
+    # Over several commits, an update may be that of a row which silver never had.
+    is_one_merge = version == reflected + 1 and lake.bronze.commit_of(version).operation == "MERGE"
+    known = None
+    if is_mirror and is_one_merge:
+        known = merge.KnownMatches(own_version, changes.where(f"{CHANGE} != 'insert'").select("id"))
+    merge_into_silver(lake, to_silver(changes, model), stamp, known)
 
 
 def score_silver(lake: Lake, model: PriceModel, where: str | None = None) -> Commit:
@@ -104,3 +118,13 @@ def merge_and_rescore(lake: Lake, changes: DataFrame, loaded: LoadedModel) -> Co
         for name, fresh in fresh_score.items()
     }
     return lake.silver.commit_changes(base, rows.withColumns(chosen))
+
+
+def _has_bronze_ids(lake: Lake, version: int) -> bool:
+    """Whether, up to a version of silver, only refreshes have added or removed its rows."""
+    since = lake.silver.progress(MIRROR_VERSION)
+    return since is not None and not any(
+        commit.operation == "REPLACE"
+        or (commit.written and commit.written.num_updated < commit.written.num_rows)
+        for commit in map(lake.silver.commit_of, range(since + 1, version + 1))
+    )
