@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricing_lake.models.price_model import PriceModel
+from pricing_lake.operators.merge import KnownMatches
+from pricing_lake.operators.sizes import is_small
 from pricing_lake.plans.bronze import current_listings
 from pricing_lake.plans.gold import refresh_gold
-from pricing_lake.plans.journal import STEP, WITHDRAWN_BATCH, in_force, withdrawn_batches
+from pricing_lake.plans.journal import (
+    LAST_BATCH,
+    STEP,
+    WITHDRAWN_BATCH,
+    in_force,
+    withdrawn_batches,
+)
 from pricing_lake.plans.silver import refresh_silver, score_unscored
-from pricing_lake.sources.commits import CHANGE, NOW
+from pricing_lake.sources.commits import CHANGE, NOW, Commit, Stamp
 from pricing_lake.sources.lake import Lake
+from pricing_lake.sources.limits import measured_broadcasts, small_tasks
 from pricing_lake.sources.scratch import cached
 
 OPERATION = "WITHDRAW BATCH"
@@ -31,17 +40,11 @@ def withdraw_batch(lake: Lake, batch_id: int, model: PriceModel) -> None:
     are not merged. Calling this again finishes an interrupted repair, and else changes nothing.
     """
     stamp = NOW.reaching(f"{WITHDRAWN_BATCH}{batch_id}", batch_id)
+    replaced = None
     if batch_id not in withdrawn_batches(lake):
-        _require_withdrawable(lake, batch_id)
-        base, updates = lake.bronze.commit_of(), in_force(lake, lake.journal.read())
-        with cached(_last_touched_by(updates, batch_id)) as ids:
-            others = updates.where(F.col("batch_id") != batch_id)
-            sources = (rows.join(ids, "id", "left_semi") for rows in (lake.bronze.read(0), others))
-            restored = current_listings(*sources).withColumn(CHANGE, F.lit("update"))
-            changes = ids.join(restored, "id", "left").fillna({CHANGE: "delete"})
-            lake.bronze.commit_changes(base, changes, stamp, f"{OPERATION} {batch_id}")
+        replaced = _repair_bronze(lake, batch_id, stamp)
     score_unscored(lake, model)
-    refresh_silver(lake, model, stamp)
+    refresh_silver(lake, model, stamp, replaced)
     refresh_gold(lake, stamp)
 
 
@@ -71,6 +74,44 @@ def repair_report(lake: Lake, before: int, after: int) -> DataFrame:
     )
 
 
+def _repair_bronze(lake: Lake, batch_id: int, stamp: Stamp) -> KnownMatches | None:
+    """Commit bronze without a batch. Return the ids of its merge if they cover all that changed."""
+    merged = _first_merge_of(lake, batch_id)
+    _require_withdrawable(lake, batch_id, merged)
+    base, updates = lake.bronze.commit_of(), in_force(lake, lake.journal.read())
+    export = lake.bronze.read(0)
+    # No later batch has these ids, so only the earlier ones are searched, and only once.
+    earlier = updates.where(F.col("batch_id") < batch_id)
+    with (
+        measured_broadcasts(lake.spark),
+        small_tasks(export, updates),
+        cached(_last_touched_by(updates, batch_id)) as ids,
+        cached(_among(earlier, ids)) as history,
+    ):
+        restored = current_listings(_among(export, ids), history)
+        marked = restored.withColumn(CHANGE, F.lit("update"))
+        changes = ids.join(marked, "id", "left").fillna({CHANGE: "delete"})
+        lake.bronze.commit_changes(base, changes, stamp, f"{OPERATION} {batch_id}")
+        if merged is None:
+            return None
+        written = lake.bronze.changes_between(merged.version - 1, merged.version).select("id")
+        # Rows that came late for the batch, or that lost to another batch, are not among them.
+        covers_all = ids.join(written, "id", "left_anti").isEmpty()
+        return KnownMatches(base.version, written) if covers_all else None
+
+
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of some cached ids. Only the ids are held; the wide rows stream past."""
+    return rows.join(ids if is_small(ids) else ids.hint("shuffle_hash"), "id", "left_semi")
+
+
+def _first_merge_of(lake: Lake, batch_id: int) -> Commit | None:
+    """The bronze commit that first took the batch in, unless that wrote no rows."""
+    commits = lake.bronze.commits()
+    first = next((c for c in commits if c.progress.get(LAST_BATCH) == batch_id), None)
+    return first if first and first.written else None
+
+
 def _last_touched_by(updates: DataFrame, batch_id: int) -> DataFrame:
     """The ids that are in a batch and in no later one."""
     return (
@@ -82,8 +123,10 @@ def _last_touched_by(updates: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _require_withdrawable(lake: Lake, batch_id: int) -> None:
-    if not lake.journal.exists() or lake.journal.read().where(f"batch_id = {batch_id}").isEmpty():
+def _require_withdrawable(lake: Lake, batch_id: int, merged: Commit | None) -> None:
+    if not lake.journal.exists() or (
+        merged is None and lake.journal.read().where(f"batch_id = {batch_id}").isEmpty()
+    ):
         raise NotWithdrawableError(f"the lake's journal has no batch {batch_id}")
     for before, commit in pairwise(lake.bronze.commits()):
         is_delivery = commit.progress.get(STEP) != before.progress.get(STEP)

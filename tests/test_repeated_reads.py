@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricing_lake.operators.merge import KnownMatches, upsert_unique
-from pricing_lake.plans import bronze, silver
+from pricing_lake.plans import bronze, gold, silver
 from pricing_lake.plans.journal import Delivery
 from pricing_lake.plans.medallion import run_medallion
+from pricing_lake.plans.withdrawal import withdraw_batch
 from pricing_lake.sources.scratch import shared_folder
 from pricing_lake.sources.versioned_table import VersionedTable
 from tests.builders import guest_model, listing, listings, update, updates
@@ -35,8 +36,9 @@ def planned_scans(monkeypatch):
     scans, write = {}, VersionedTable._write
 
     def counting(table, changes, *args):
-        plan = changes._jdf.queryExecution().sparkPlan().toString()
-        scans[table.name] = plan.count("FileScan")
+        leaves = changes._jdf.queryExecution().sparkPlan().collectLeaves()
+        names = (leaves.apply(n).nodeName() for n in range(leaves.size()))
+        scans[table.name] = sum(name.startswith("Scan parquet") for name in names)
         return write(table, changes, *args)
 
     monkeypatch.setattr(VersionedTable, "_write", counting)
@@ -91,3 +93,34 @@ def test_silver_finds_its_own_matches_where_bronzes_do_not_hold(spark, lake):
         bronze.merge_updates(lake, updates(spark, update(key, key, key)))
         silver.refresh_silver(lake)
     assert inserted_and_updated(lake.silver) == [(1, 0), (2, 0), (0, 1), (0, 1)]
+
+
+def build_layers(lake, *files):
+    """All layers from an export that has id 1 twice, and from files of updates taken in turn."""
+    lake.bronze.create_if_absent(listings(lake.spark, *map(listing, (1, *range(1, 20)))))
+    for file in files:
+        bronze.merge_deliveries(lake, updates(lake.spark, *file))
+    silver.refresh_silver(lake, guest_model())
+    gold.refresh_gold(lake)
+
+
+def test_a_withdrawal_reads_neither_the_journal_nor_the_keys_again(lake, key_reads, planned_scans):
+    first = [update(1, 1, 1, price=None), *[update(2, 1, 2, price=2.0)] * 2, update(3, 1, None)]
+    bad = [update(10 + n, 2, key, price=0.0) for n, key in enumerate((1, 2, 3, 4, 30, None))]
+    build_layers(lake, [*first, *bad, update(20, 3, 4, price=4.0)])
+    key_reads.clear()
+    withdraw_batch(lake, 2, guest_model())
+
+    repaired = lake.silver.read().where("id < 5 OR id = 30").select("id", "price")
+    assert_same_rows(repaired, [(1, None), (1, None), (2, 2.0), (3, 100.0), (4, 4.0)])
+    assert lake.silver.commit_of().num_rows == 20
+    assert planned_scans[lake.bronze.name] == 1
+    assert not key_reads
+
+
+def test_a_withdrawal_takes_out_the_late_rows_of_its_batch_too(lake):
+    late = [update(2, 1, 3, price=0.0), update(3, 1, 30)]
+    build_layers(lake, [update(1, 1, 2, price=0.0)], late)
+    withdraw_batch(lake, 1, guest_model())
+    expected = [(key, 100.0) for key in (1, *range(1, 20))]
+    assert_same_rows(lake.silver.read().select("id", "price"), expected)
