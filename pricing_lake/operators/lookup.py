training_set_point_in_time: shuffle the timeline only once

Symptom: Finding the features that each label had at its time shuffled several times as many bytes as the input holds.
Evidence: On 0.5M labels and 0.5M updates the job wrote 225 MB of shuffle. 152 MB were the timeline of labels and changes, which was cut into slices for every listing and then evaluated twice.
Fix: Only hot listings are sliced, found from a bounded count per key hash; the others cross one shuffle. The dated labels are stored once, and unused updates are dropped in the shuffle that removes copies. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 608 s, shuffle 4.10 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 256 -> 260 MB; at 6 GB of input CPU 2761 -> 1903 s, shuffle 24.66 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 7.13 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 779 -> 637 s, shuffle 4.10 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 256 -> 260 MB.

@@ -89,10 +89,8 @@ def as_of_lookup(
         ),
         allowMissingColumns=True,
     )
-    # The hash lets entries that share a key and a time fall into different slices.
-    spread = timeline.withColumn("_spread", F.xxhash64(*timeline.columns))
-    found = with_running_max(spread, name, list(on), [at, "_is_row", "_spread"])
-    return found.where("_is_row").drop("_is_row", "_spread")
+    found = with_running_max(timeline, name, list(on), [at, "_is_row"])
+    return found.where("_is_row").drop("_is_row")
 
 
 def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

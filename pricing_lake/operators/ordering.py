@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricing_lake.operators.sizes import is_small
-from pricing_lake.sources.limits import dealt_for_ranking
+from pricing_lake.sources.limits import MAX_SKEW, dealt_for_ranking, session_partitions
 from pricing_lake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Rows are counted by this many hashes of their key, so the counts are few at any size.
+KEY_BUCKETS = 10_000
+# A key is hot if it has more rows than this, or more than a shuffle partition's share.
+MAX_ORDINARY_ROWS = 20_000
+
 
 def top_per_group(
     rows: DataFrame, group_by: Sequence[str], order_by: Order, limit: int, rank: str
@@ -48,8 +53,37 @@ def with_row_number(
 def with_running_max(
     rows: DataFrame, name: str, group_by: Sequence[str], order_by: Order
 ) -> DataFrame:
-    """Replace the column ``name`` by its greatest value so far in the group."""
-    return _running(rows, name, F.max, F.greatest, group_by, order_by)
+    """Replace the column ``name`` by its greatest value so far in the group.
+
+    Cutting groups into slices takes several shuffles, so only hot ones are cut. The others cross
+    one shuffle, whole.
+    """
+    if is_small(rows):
+        return _running(rows, name, F.max, F.greatest, group_by, order_by)
+    rows = materialize(rows, "groups")
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    greatest = F.max(name).over(so_far.partitionBy(*group_by).orderBy(*order_by))
+    is_hot = hot_key_filter(rows, group_by)
+    if is_hot is None:
+        return rows.withColumn(name, greatest)
+    # The hash lets rows that tie in their order fall into different slices.
+    hot = materialize(rows.where(is_hot).withColumn("_spread", F.xxhash64(*rows.columns)), "hot")
+    sliced = _running(hot, name, F.max, F.greatest, group_by, [*order_by, "_spread"])
+    return rows.where(~is_hot).withColumn(name, greatest).unionByName(sliced.drop("_spread"))
+
+
+def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that picks all rows of hot keys, null included, or None if there are none.
+
+    It also picks all rows of the few keys that share a bucket with a hot one.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    ordinary = min(MAX_ORDINARY_ROWS, total / session_partitions(rows.sparkSession))
+    limit = max(ordinary, MAX_SKEW * total / KEY_BUCKETS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else None
 
 
 def _running(

@@ -11,8 +11,11 @@ from pricing_lake.functions.values import finite
 from pricing_lake.models.feature_store import FeatureLookup, FeatureStore, lookups_of
 from pricing_lake.models.registry import LoadedModel
 from pricing_lake.operators.lookup import as_of_lookup, lookup_join
+from pricing_lake.operators.ordering import hot_key_filter
 from pricing_lake.plans.silver import to_silver
 from pricing_lake.schemas import CHANGE_ORDER, FEATURES
+from pricing_lake.sources.limits import shuffle_partitions, small_tasks
+from pricing_lake.sources.scratch import materialize
 
 LISTING_FEATURES = "listings_features"
 AREA_FEATURES = "neighbourhood_features"
@@ -76,9 +79,12 @@ def point_in_time_features(labels: DataFrame, listings: DataFrame, updates: Data
         "change IS NOT NULL AS is_update",
         "nvl(change.update_id, listing_id) AS state_id",
     )
+    # The lookup reads these rows more than once, and would sort the timeline each time.
+    with small_tasks(keyed):
+        keyed = materialize(keyed, "dated-labels")
     updated = to_silver(updates).selectExpr("true AS is_update", "update_id AS state_id", *FEATURES)
     exported = to_silver(listings).selectExpr("false", "id", *FEATURES)
-    states = updated.distinct().union(exported).withColumn("found", F.lit(True))
+    states = _states_in_use(updated, keyed).union(exported).withColumn("found", F.lit(True))
     rows = lookup_join(keyed, states, {"is_update": "is_update", "state_id": "state_id"})
     return rows.selectExpr(*labels.columns, "update_id", "found IS NOT NULL AS found", *FEATURES)
 
@@ -110,3 +116,13 @@ def daily_lookup_coverage(
             F.expr("count(DISTINCT listing_id) AS num_listings"),
         )
     )
+
+
+def _states_in_use(updated: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The updates that labels refer to, without copies. One shuffle drops both kinds of surplus."""
+    if hot_key_filter(updated, ["state_id"]) is not None:
+        # A flood of copies would meet in one task, so it is first thinned out where it is read.
+        updated = updated.distinct()
+    wanted = keyed.select("is_update", "state_id").distinct().where("is_update").select("state_id")
+    dealt = wanted.repartition(shuffle_partitions(updated), "state_id")
+    return updated.join(dealt.hint("shuffle_hash"), "state_id").select(updated.columns).distinct()
